@@ -1,0 +1,9 @@
+"""Options for JSON that must read back exactly."""
+
+# By default Spark writes times in the session's zone and cuts them to milliseconds.
+UTC_MICROS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreNullFields": "false",
+}
