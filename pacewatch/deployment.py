@@ -10,6 +10,7 @@ from pacewatch.sources.csv_files import Paths
 from pacewatch.sources.store import Store
 from pacewatch.sources.topics import Topics
 from pacewatch.streaming.detector import DETECTOR, detector_jobs, unmatched_audit
+from pacewatch.streaming.intake import INTAKE, QUARANTINE
 from pacewatch.streaming.runner import Runner, RunReport
 
 
@@ -17,8 +18,8 @@ def start_afresh(store: Store, vehicle_files: Paths, camera_files: Paths) -> dic
     """Reload the registries, and forget what the detector has read and found."""
     reports = set_up_store(store, vehicle_files, camera_files)
     unmatched_audit(store).clear()
-    message_quarantine(store, DETECTOR).clear()
-    store.reset_progress(DETECTOR, f"{DETECTOR}_quarantine")
+    message_quarantine(store).clear()
+    store.reset_progress(INTAKE, QUARANTINE, DETECTOR)
     return reports
 
 
@@ -38,9 +39,7 @@ def run_deployment(
     """
     store = runner.store
     start_afresh(store, vehicle_files, camera_files)
-    jobs = detector_jobs(store, topics, list(event_files), skip_backlog=True)
-    runner.drain(*jobs)
+    intake, *readers = detector_jobs(store, topics, list(event_files), skip_backlog=True)
+    runner.drain(intake)
     publish_feeds(store, topics, event_files, multiline=multiline)
-    if topics.max_per_batch:
-        runner.drain(*jobs)
-    return runner.finish(*jobs)
+    return runner.finish(intake, *readers)

@@ -21,10 +21,10 @@ def as_quarantined_records(rejected: DataFrame) -> DataFrame:
     return rejected.withColumn("line_no", F.col("line_no").cast("string"))
 
 
-def message_quarantine(store: Store, reader: str) -> StoredTable:
-    """The messages that the job called ``reader`` refused, with their original bytes, by day."""
+def message_quarantine(store: Store) -> StoredTable:
+    """The messages that are no usable sighting, with their original bytes, by day."""
     schema = schemas.record(schemas.MESSAGE, broker_date=schemas.DATE)
-    return store.quarantine(f"{reader}_messages", schema, "broker_date")
+    return store.quarantine("messages", schema, "broker_date")
 
 
 def as_quarantined_messages(rejected: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def _centres(plates: DataFrame, count: int) -> list[Point]:
     points = (
         plates.repartition(math.ceil(total / PLATES_PER_TASK), "car_plate")
         .sortWithinPartitions("car_plate")
-        .select(F.array("mean_ratio", "speeding_share").alias("features"))
+        .select(array_to_vector(F.array("mean_ratio", "speeding_share")).alias("features"))
     )
     model = KMeans(k=count, seed=SEED, maxIter=100, tol=1e-3).fit(checkpointed(points))
     # The last digits depend on the order in which the tasks' sums were added.

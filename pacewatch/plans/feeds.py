@@ -75,7 +75,7 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of unusable messages: place, reason and size of each."""
     rehearsal = Rehearsal(spark, data_dir)
     rejected = decode_messages(rehearsal.table("feed_messages")).rejected
-    quarantine = message_quarantine(rehearsal.store, "decoder")
+    quarantine = message_quarantine(rehearsal.store)
     quarantine.append(as_quarantined_messages(rejected))
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
     return quarantine.read().select(*_MESSAGE_KEY, "reason", size)

@@ -17,9 +17,9 @@ from pacewatch.schemas import VIOLATION
 from pacewatch.session import concurrently
 from pacewatch.sources.store import Store
 from pacewatch.streaming import detector
-from pacewatch.streaming.intake import subscribe
+from pacewatch.streaming.intake import intake_jobs, landed_feeds
+from pacewatch.streaming.jobs import JobFactory
 from pacewatch.streaming.replay import Replay
-from pacewatch.streaming.runner import JobFactory
 from pacewatch.streaming.watermarks import FeedStream
 
 log = logging.getLogger(__name__)
@@ -200,7 +200,7 @@ FROM (SELECT *, CASE WHEN 2 * micros <= min(micros) OVER () + max(micros) OVER (
 JOIN (SELECT 1 AS run_no, camera_id, speed_limit FROM cameras
       UNION ALL SELECT 2, camera_id, speed_limit FROM {sql.LOADED_CAMERAS})
     USING (run_no, camera_id)
-WHERE speed_reading > speed_limit AND NOT isnan(speed_reading)
+WHERE {sql.IS_SPEEDING}
 """
 
 
@@ -214,9 +214,9 @@ def _fill_topics(rehearsal: Rehearsal, messages: DataFrame | None = None) -> lis
 
 
 def _run_check(spark: SparkSession, data_dir: str, declare: JobFactory) -> Store:
-    """Run one check, beside its quarantine, over all recorded messages."""
+    """Run the intake and one check over all recorded messages."""
     rehearsal = Rehearsal(spark, data_dir)
-    intake = subscribe(rehearsal.store, rehearsal.topics, "check", _fill_topics(rehearsal))
-    job = declare(rehearsal.store, intake.streams)
-    rehearsal.runner("feed_messages").finish(job, intake.quarantine)
-    return rehearsal.store
+    store, feeds = rehearsal.store, _fill_topics(rehearsal)
+    check = declare(store, landed_feeds(store, feeds))
+    rehearsal.runner("feed_messages").finish(*intake_jobs(store, rehearsal.topics, feeds), check)
+    return store

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacewatch.plans import shared_sql as sql
 from pacewatch.plans.rehearsal import Rehearsal
 from pacewatch.streaming import alerts, archive, dashboards, tracking
-from pacewatch.streaming.intake import subscribe
+from pacewatch.streaming.intake import intake_jobs, landed_feeds
 
 
 def stream_sighting_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,11 +15,11 @@ def stream_sighting_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     store, messages = rehearsal.store, rehearsal.table("feed_messages")
     feeds, received = rehearsal.message_feeds(), F.unix_seconds("broker_time")
     is_early = received <= (messages.agg(F.percentile_approx(received, 0.5)).first()[0] or 0)
-    intake = subscribe(store, rehearsal.topics, "archive", feeds)
-    job = archive.archive_job(store, intake.streams)
+    intake = intake_jobs(store, rehearsal.topics, feeds)
+    job = archive.archive_job(store, landed_feeds(store, feeds))
     for delivery in (messages.where(is_early), messages.where(~is_early)):
         rehearsal.deliver_messages(feeds, delivery)
-        rehearsal.runner("feed_messages").drain(job, intake.quarantine)
+        rehearsal.runner("feed_messages").drain(*intake, job)
     archived = archive.sighting_archive(store).read()
     return archived.select(*archive.IDENTITY, "event_date", "event_id", "producer_id")
 

@@ -15,8 +15,9 @@ from pacewatch.sources.scratch import scratch_path
 from pacewatch.sources.snapshot import read_table
 from pacewatch.sources.store import Store
 from pacewatch.sources.topics import FolderTopics
+from pacewatch.streaming.jobs import JobFactory
 from pacewatch.streaming.replay import Replay
-from pacewatch.streaming.runner import JobFactory, Runner
+from pacewatch.streaming.runner import Runner
 from pacewatch.streaming.watermarks import FeedStream
 
 # Up to this much compressed input, all of it fits the heap as streaming state.

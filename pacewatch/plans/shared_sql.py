@@ -4,6 +4,9 @@ DETAIL = (
     "violation_type, camera_id_start, camera_id_end, timestamp_start, timestamp_end, speed_reading"
 )
 
+# Parquet statistics leave NaN out, from which DuckDB may conclude that isnan() never holds.
+IS_SPEEDING = "(speed_reading > speed_limit AND CAST(speed_reading AS VARCHAR) NOT LIKE '%nan')"
+
 
 def integer(text: str) -> str:
     """The value of a well-formed integer, or null."""
@@ -79,7 +82,7 @@ def instant_violations(sightings: str = "sightings", cameras: str = "cameras") -
            camera_id AS camera_id_start, camera_id AS camera_id_end,
            event_time AS timestamp_start, event_time AS timestamp_end, speed_reading
     FROM {usable(sightings)} JOIN {cameras} USING (camera_id)
-    WHERE speed_reading > speed_limit AND NOT isnan(speed_reading))"""
+    WHERE {IS_SPEEDING})"""
 
 
 def average_violations(sightings: str = "sightings", cameras: str = "cameras") -> str:

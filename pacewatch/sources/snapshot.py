@@ -25,3 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of the snapshot in ``data_dir``, in the order of ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table that the snapshot in ``data_dir`` does not have yet."""
+    rows.select(*TABLES[name].names).write.parquet(f"{data_dir}/{name}.parquet")

@@ -1,6 +1,6 @@
 """The store: one folder with a deployment's tables and the progress of its streaming queries."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pacewatch import schemas
@@ -23,6 +23,15 @@ class Store:
         """The two registries and the ledger, by name."""
         return {"vehicles": self.vehicles, "cameras": self.cameras, "violation_ledger": self.ledger}
 
+    def cameras_in_force(self) -> DataFrame:
+        """The camera table as it is now; a later reload does not change what is returned.
+
+        A store that was never set up is an error, since judging by no cameras finds nothing.
+        """
+        if not self.cameras.version():
+            raise ValueError(f"no cameras have been loaded into {self.root}")
+        return self.cameras.read()
+
     def table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
         """The table called ``name``. It comes into being with its first write."""
         table = StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)

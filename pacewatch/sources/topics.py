@@ -19,8 +19,6 @@ from pacewatch.sources import files
 class Topics(Protocol):
     """What the publisher and the detector need of a message broker."""
 
-    max_per_batch: int | None
-
     def publish(self, topic: str, values: DataFrame) -> None:
         """Add the ``msg_value`` of each row to a topic, without a key."""
 

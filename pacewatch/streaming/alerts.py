@@ -17,8 +17,7 @@ from pacewatch.operators.pacing import space_out, trailing_counts
 from pacewatch.schemas import DATE, LONG, TEXT, TIME, record
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
-from pacewatch.streaming.detector import cameras_in_force
-from pacewatch.streaming.runner import StreamJob
+from pacewatch.streaming.jobs import StreamJob
 from pacewatch.streaming.watermarks import FeedStream, watermarked
 
 HITS_FOR_ALERT = 3
@@ -49,9 +48,9 @@ def speeder_alerts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
         alerts.append(raised.withColumn("day", utc_day("alert_time")), delivery)
         recent_hits.rewrite(lambda known: _still_recent(known.union(hits)), delivery=delivery)
 
-    readings = watermarked(store, name, feeds, only=has_text("car_plate") & is_finite("speed_reading"))
     hits = (
-        with_speed_limit(readings, cameras_in_force(store))
+        with_speed_limit(watermarked(store, name, feeds), store.cameras_in_force())
+        .where(has_text("car_plate") & is_finite("speed_reading"))
         .where(is_speeding("speed_reading", "speed_limit"))
         .groupBy(*HIT.names)
         .count()

@@ -9,7 +9,7 @@ from pacewatch.functions.times import utc_day
 from pacewatch.schemas import DATE, SIGHTING, record
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
-from pacewatch.streaming.runner import StreamJob
+from pacewatch.streaming.jobs import StreamJob
 from pacewatch.streaming.watermarks import FeedStream, however_late
 
 # Reports that agree in these are one sighting, whatever their event ids.

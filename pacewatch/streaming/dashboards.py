@@ -14,8 +14,8 @@ from pacewatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, VIOLATION, record
 from pacewatch.session import cached
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
-from pacewatch.streaming.detector import cameras_in_force, violation_stream
-from pacewatch.streaming.runner import StreamJob
+from pacewatch.streaming.detector import violation_stream
+from pacewatch.streaming.jobs import StreamJob
 from pacewatch.streaming.watermarks import FeedStream, however_late, watermarked
 
 LOAD_PERIOD = "15 minutes"
@@ -54,9 +54,9 @@ def camera_outages(store: Store) -> StoredTable:
 def camera_load_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Keep ``camera_load`` current. A period shows up with its first reading and then grows."""
     name = "camera_load"
-    readings = watermarked(store, name, feeds, only=is_finite("speed_reading"))
+    readings = watermarked(store, name, feeds).where(is_finite("speed_reading"))
     periods = (
-        with_speed_limit(readings, cameras_in_force(store))
+        with_speed_limit(readings, store.cameras_in_force())
         .groupBy("camera_id", F.window("event_time", LOAD_PERIOD, LOAD_STEP))
         .agg(
             F.count("*").alias("reading_count"),
@@ -110,7 +110,7 @@ def camera_silence_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
         camera_outages(store).replace(_gaps(activity.read()))
 
     timed = however_late(feeds).where(F.isnotnull("event_time"))
-    reports = at_known_cameras(timed, cameras_in_force(store)).select(
+    reports = at_known_cameras(timed, store.cameras_in_force()).select(
         "camera_id", F.col("event_time").alias("span_start"), F.col("event_time").alias("span_end")
     )
     return StreamJob("camera_silence", reports, write)

@@ -26,12 +26,11 @@ from pacewatch.feeds import FEEDS, Feed
 from pacewatch.functions.times import utc_day
 from pacewatch.ledger.writer import Retry, upsert_violations
 from pacewatch.session import concurrently
-from pacewatch.sources.scratch import written
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.sources.topics import Topics
-from pacewatch.streaming.intake import subscribe
-from pacewatch.streaming.runner import StreamJob
+from pacewatch.streaming.intake import intake_jobs, landed_feeds
+from pacewatch.streaming.jobs import Job, StreamJob
 from pacewatch.streaming.watermarks import FeedStream, however_late, watermarked
 
 DETECTOR = "detector"
@@ -61,25 +60,17 @@ def average_log(store: Store) -> StoredTable:
     return _by_start_date(store, "average_violations", schemas.VIOLATION)
 
 
-def cameras_in_force(store: Store) -> DataFrame:
-    """A copy for this run, which neither a reload nor a cleanup of old versions can disturb."""
-    if not store.cameras.version():
-        raise ValueError(f"no cameras have been loaded into {store.root}")
-    cameras = store.cameras.read().select("camera_id", "position_km", "speed_limit")
-    return written(cameras, "cameras")
-
-
 def detector_jobs(
     store: Store, topics: Topics, feeds: Sequence[Feed] = FEEDS, skip_backlog: bool = False
-) -> list[StreamJob]:
+) -> list[Job]:
     """From the topics through both checks to the ledger, the audit and the quarantine."""
-    intake = subscribe(store, topics, DETECTOR, feeds, skip_backlog)
-    return [ledger_job(store, intake.streams), intake.quarantine]
+    intake = intake_jobs(store, topics, feeds, skip_backlog)
+    return [*intake, ledger_job(store, landed_feeds(store, feeds))]
 
 
 def ledger_job(store: Store, feeds: Sequence[FeedStream], retry: Retry = Retry()) -> StreamJob:
     """Upsert violations of both kinds into the ledger, and audit the unmatched sightings."""
-    cameras = cameras_in_force(store)
+    cameras = store.cameras_in_force()
     pairs = pair_sightings(watermarked(store, DETECTOR, feeds), cameras, "left")
     findings = as_average_violations(pairs, "producer_id", "processing_time").unionByName(
         detect_instant(however_late(feeds), cameras), allowMissingColumns=True
@@ -99,7 +90,7 @@ def ledger_job(store: Store, feeds: Sequence[FeedStream], retry: Retry = Retry()
 
 def violation_stream(store: Store, job: str, feeds: Sequence[FeedStream]) -> DataFrame:
     """Violations of both kinds as they are found, repeats included, for the named job."""
-    cameras = cameras_in_force(store)
+    cameras = store.cameras_in_force()
     average = detect_average(watermarked(store, job, feeds), cameras)
     return average.unionByName(detect_instant(however_late(feeds), cameras))
 
@@ -107,7 +98,7 @@ def violation_stream(store: Store, job: str, feeds: Sequence[FeedStream]) -> Dat
 def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Log every reading above its camera's limit."""
     version = store.cameras.version()
-    speeding = speeding_sightings(however_late(feeds), cameras_in_force(store))
+    speeding = speeding_sightings(however_late(feeds), store.cameras_in_force())
     rows = as_instant_violations(speeding, "speed_limit").withColumn("camera_version", F.lit(version))
     return StreamJob("instant_violations", _dated(rows), instant_log(store).append)
 
@@ -115,14 +106,14 @@ def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 def average_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Log each too-fast pair as soon as both sightings have arrived, in whichever order."""
     name = "average_violations"
-    rows = detect_average(watermarked(store, name, feeds), cameras_in_force(store))
+    rows = detect_average(watermarked(store, name, feeds), store.cameras_in_force())
     return StreamJob(name, _dated(rows), average_log(store).append)
 
 
 def unmatched_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Fill the unmatched audit alone. Not to be run beside ``ledger_job``, which fills it too."""
     name = "unmatched_audit"
-    pairs = pair_sightings(watermarked(store, name, feeds), cameras_in_force(store), "left")
+    pairs = pair_sightings(watermarked(store, name, feeds), store.cameras_in_force(), "left")
     rows = pairs.where(F.isnull("timestamp_end")).select(*UNMATCHED.names)
     return StreamJob(name, _dated(rows), unmatched_audit(store).append, waits_for_watermark=True)
 

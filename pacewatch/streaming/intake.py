@@ -1,43 +1,64 @@
-"""Subscribing to the feeds: one stream of sightings per topic, and a quarantine for the rest."""
+"""The intake: it reads the topics, decodes each message once, and lands the result as Parquet.
+
+Parsing JSON is the costliest step per message, and a stream is read anew for every branch of
+every query that uses it. So all other jobs follow the landed files, where they read only the
+columns that they need.
+"""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pacewatch.feeds import FEEDS, Feed
 from pacewatch.ingest.messages import decode_messages
 from pacewatch.ingest.quarantine import as_quarantined_messages, message_quarantine
-from pacewatch.schemas import SIGHTING
+from pacewatch.operators.checks import Checked
+from pacewatch.schemas import MESSAGE, SIGHTING, TEXT, record
 from pacewatch.session import union_all
+from pacewatch.sources import files
 from pacewatch.sources.store import Store
 from pacewatch.sources.topics import Topics
-from pacewatch.streaming.runner import StreamJob
+from pacewatch.streaming.jobs import Job, LandingJob, StreamJob
 from pacewatch.streaming.watermarks import FeedStream
 
+INTAKE = "intake"
+QUARANTINE = "quarantine"
 
-class Intake(NamedTuple):
-    """The decoded feeds, and the job that must run beside their readers to keep bad messages."""
-
-    streams: list[FeedStream]
-    quarantine: StreamJob
+_LANDED = record(MESSAGE, SIGHTING, reason=TEXT)
 
 
-def subscribe(
-    store: Store,
-    topics: Topics,
-    reader: str,
-    feeds: Sequence[Feed] = FEEDS,
-    skip_backlog: bool = False,
-) -> Intake:
-    """Open the feeds for the job called ``reader``. No bad message ever stops a stream.
+def intake_jobs(
+    store: Store, topics: Topics, feeds: Sequence[Feed] = FEEDS, skip_backlog: bool = False
+) -> list[Job]:
+    """Land one stream per feed, and quarantine the bad messages, which never stop a stream.
 
     With ``skip_backlog``, the first start begins at each topic's newest offsets.
     """
-    name = f"{reader}_quarantine"
-    bookmark = f"{store.progress_path(name)}/backlog" if skip_backlog else None
-    decoded = {feed: decode_messages(topics.stream(feed.topic, bookmark)) for feed in feeds}
-    streams = [
-        FeedStream(checked.accepted.select(*SIGHTING.names), feed.allowance)
-        for feed, checked in decoded.items()
+    bookmark = f"{store.progress_path(INTAKE)}/backlog" if skip_backlog else None
+    messages = union_all(topics.stream(feed.topic, bookmark) for feed in feeds)
+    bytes_if_bad = F.when(F.isnotnull("reason"), F.col("msg_value"))
+    decoded = decode_messages(messages).rows.withColumn("msg_value", bytes_if_bad)
+    rejected = as_quarantined_messages(_landed(store).rejected)
+    return [
+        LandingJob(INTAKE, decoded, _landing_folder(store)),
+        StreamJob(QUARANTINE, rejected, message_quarantine(store).append),
     ]
-    rejected = as_quarantined_messages(union_all(checked.rejected for checked in decoded.values()))
-    return Intake(streams, StreamJob(name, rejected, message_quarantine(store, reader).append))
+
+
+def landed_feeds(store: Store, feeds: Sequence[Feed] = FEEDS) -> list[FeedStream]:
+    """The sightings that the intake lands, as one stream per feed."""
+    accepted = _landed(store).accepted
+
+    def stream_of(feed: Feed) -> DataFrame:
+        return accepted.where(F.col("topic") == feed.topic).select(*SIGHTING.names)
+
+    return [FeedStream(stream_of(feed), feed.allowance) for feed in feeds]
+
+
+def _landed(store: Store) -> Checked:
+    return Checked(store.spark.readStream.schema(_LANDED).parquet(_landing_folder(store)))
+
+
+def _landing_folder(store: Store) -> str:
+    return files.make_folder(store.spark, f"{store.progress_path(INTAKE)}/landed")

@@ -5,14 +5,13 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pacewatch.session import cached, empty_table, fallback_settings
+from pacewatch.session import fallback_settings
 from pacewatch.sources import files
 from pacewatch.sources.store import Store
-from pacewatch.sources.tables import Delivery
-from pacewatch.streaming.watermarks import FeedStream, end_input
+from pacewatch.streaming.jobs import Job, LandingJob, StreamJob
+from pacewatch.streaming.watermarks import end_input
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +36,6 @@ _PROGRESS_ON_MOUNTED_DISK = {
 _TALLY_SECONDS = 10
 
 
-@dataclass(frozen=True)
-class StreamJob:
-    """A named streaming query.
-
-    ``write`` gets each non-empty micro-batch, cached, and must be safe to call twice with the
-    same one. ``waits_for_watermark`` marks a query that holds rows back until time has passed.
-    """
-
-    name: str
-    rows: DataFrame
-    write: Callable[[DataFrame, Delivery], object]
-    output_mode: str = "append"
-    waits_for_watermark: bool = False
-
-
-JobFactory = Callable[[Store, Sequence[FeedStream]], StreamJob]
-
-
 @dataclass
 class RunReport:
     """What one query did in one run.
@@ -90,60 +71,52 @@ class Runner:
     store: Store
     state_in_memory: bool = False
 
-    def follow(self, *jobs: StreamJob, interval: str = "5 seconds") -> dict[str, RunReport]:
+    def follow(self, *jobs: Job, interval: str = "5 seconds") -> dict[str, RunReport]:
         """Process input as it arrives, until any of the jobs ends."""
         return self._run(jobs, {"processingTime": interval}, keep_waiting=all)
 
-    def drain(self, *jobs: StreamJob) -> dict[str, RunReport]:
-        """Process the input that is there now and stop. Rows that still wait are kept."""
-        return self._run(jobs, {"availableNow": True}, keep_waiting=any)
+    def drain(self, *jobs: Job) -> dict[str, RunReport]:
+        """Process the input that is there now and stop. Rows that still wait are kept.
 
-    def finish(self, *jobs: StreamJob) -> dict[str, RunReport]:
-        """Drain for the last time, and release every row that is still waiting.
-
-        Anything that arrives afterwards is late, so drain a rate-limited source first.
+        Landing jobs go first, so that the others see all that they land.
         """
+        reports = {}
+        for kind in (LandingJob, StreamJob):
+            stage = [job for job in jobs if isinstance(job, kind)]
+            reports |= self._run(stage, {"availableNow": True}, keep_waiting=any)
+        return reports
+
+    def finish(self, *jobs: Job) -> dict[str, RunReport]:
+        """Drain for the last time and release every waiting row. Any later row will be late."""
         for job in jobs:
-            end_input(self.store, job.name)
+            if job.waits_for_watermark:
+                end_input(self.store, job.name)
         return self.drain(*jobs)
 
     def _run(
-        self, jobs: Sequence[StreamJob], trigger: dict, keep_waiting: Callable[[list[bool]], bool]
+        self, jobs: Sequence[Job], trigger: dict, keep_waiting: Callable[[list[bool]], bool]
     ) -> dict[str, RunReport]:
-        reports = {job.name: RunReport() for job in jobs}
         queries: list[StreamingQuery] = []
         try:
             for job in jobs:
                 queries.append(self._start(job, trigger))
-            _watch(queries, reports, keep_waiting)
+            reports = _watch(queries, keep_waiting)
         finally:
             for query in queries:
                 query.stop()
-        return reports
-
-    def _start(self, job: StreamJob, trigger: dict) -> StreamingQuery:
-        spark = self.store.spark
-        progress_id = self.store.progress_id(job.name)
-
-        def write(batch: DataFrame, number: int) -> None:
-            # Counting also makes every state partition commit, whatever the job goes on to read.
-            with cached(batch):
-                if batch.count():
-                    # The union hands the batch to the main session, which plans adaptively.
-                    rows = empty_table(spark, batch.schema).union(batch)
-                    job.write(rows, Delivery(progress_id, number))
+        return {job.name: report for job, report in zip(jobs, reports)}
 
+    def _start(self, job: Job, trigger: dict) -> StreamingQuery:
         writer = (
-            job.rows.writeStream.queryName(job.name)
-            .outputMode(job.output_mode)
+            job.writer(self.store)
+            .queryName(f"{job.name}@{self.store.root}")
             .option("checkpointLocation", f"{self.store.progress_path(job.name)}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(write)
         )
-        with fallback_settings(spark, self._settings(job)):
+        with fallback_settings(self.store.spark, self._settings(job)):
             return writer.start()
 
-    def _settings(self, job: StreamJob) -> dict[str, str]:
+    def _settings(self, job: Job) -> dict[str, str]:
         """Defaults for the copy of the session that a query takes when it starts."""
         spark = self.store.spark
         settings = {
@@ -160,11 +133,10 @@ class Runner:
 
 
 def _watch(
-    queries: Sequence[StreamingQuery],
-    reports: dict[str, RunReport],
-    keep_waiting: Callable[[list[bool]], bool],
-) -> None:
+    queries: Sequence[StreamingQuery], keep_waiting: Callable[[list[bool]], bool]
+) -> list[RunReport]:
     """Wait while ``keep_waiting`` holds for the queries' liveness; raise the first failure."""
+    reports = [RunReport() for _ in queries]
     tallied_at = time.monotonic()
     while True:
         active = [query.isActive for query in queries]
@@ -174,8 +146,8 @@ def _watch(
         done = not keep_waiting(active)
         if done or time.monotonic() - tallied_at > _TALLY_SECONDS:
             tallied_at = time.monotonic()
-            for query in queries:
-                reports[query.name].catch_up(query)
+            for report, query in zip(reports, queries):
+                report.catch_up(query)
         if done:
-            return
+            return reports
         queries[active.index(True)].awaitTermination(1)

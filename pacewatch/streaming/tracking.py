@@ -11,7 +11,7 @@ from pacewatch.functions.times import utc_day
 from pacewatch.schemas import DATE, INT, LONG, TEXT, TIME, record
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
-from pacewatch.streaming.runner import StreamJob
+from pacewatch.streaming.jobs import StreamJob
 from pacewatch.streaming.watermarks import FeedStream, however_late, watermarked
 
 # Fixed for the life of a table: it decides in which partition a plate is looked up.
@@ -51,7 +51,8 @@ def plate_trips_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     name = "plate_trips"
     place = F.struct("event_time", "camera_id")
     trips = (
-        watermarked(store, name, feeds, only=is_located())
+        watermarked(store, name, feeds)
+        .where(is_located())
         .groupBy("car_plate", F.session_window("event_time", f"{TRIP_PAUSE} microseconds"))
         .agg(
             F.min(place)["event_time"].alias("trip_start"),

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.session import union_all
 from pacewatch.sources import files
 from pacewatch.sources.store import Store
 
-# Seconds since 1970 of an instant in the year 10208, later than any time a sighting can carry.
+# Seconds since 1970 of an instant in the year 10209, later than any time a sighting can carry.
 _END_OF_INPUT = 260_000_000_000
 
 
@@ -27,29 +27,25 @@ def however_late(feeds: Sequence[FeedStream]) -> DataFrame:
     return union_all(feed.sightings for feed in feeds)
 
 
-def watermarked(
-    store: Store, job: str, feeds: Sequence[FeedStream], only: Column | None = None
-) -> DataFrame:
+def watermarked(store: Store, job: str, feeds: Sequence[FeedStream]) -> DataFrame:
     """The feeds as one stream for ``job``, each with a watermark of its own allowance.
 
     The job goes by the lowest of those watermarks, so no feed loses rows because another runs
     ahead. A watermark moves only when rows arrive. To let the job finish, every feed is joined
     by a signal that ``end_input`` sends, which moves the watermark and is dropped right after.
-
-    Spark moves later filters below the watermark, where they could remove the signal. It passes
-    the null checks that joins imply; any other condition on the sightings belongs in ``only``.
+    Spark moves a job's filters below the watermark, so the signal looks like a usable sighting.
     """
     end = F.timestamp_seconds(F.lit(_END_OF_INPUT))
     signal = store.spark.readStream.text(_signal_folder(store, job)).select(
         end.alias("event_time"),
-        F.lit("").alias("car_plate"),
+        F.lit("END").alias("car_plate"),
         F.lit(0).alias("camera_id"),
         F.lit(0.0).alias("speed_reading"),
     )
-    wanted = F.isnotnull("event_time") & (F.lit(True) if only is None else only)
 
     def with_watermark(feed: FeedStream) -> DataFrame:
-        rows = feed.sightings.where(wanted).unionByName(signal, allowMissingColumns=True)
+        timed = feed.sightings.where(F.isnotnull("event_time"))
+        rows = timed.unionByName(signal, allowMissingColumns=True)
         delay = f"{feed.allowance // timedelta(milliseconds=1)} milliseconds"
         return rows.withWatermark("event_time", delay)
 
