@@ -19,15 +19,19 @@ def usable_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.where(is_located() & F.isnotnull("speed_reading"))
 
 
-def unusable_sightings(sightings: DataFrame) -> DataFrame:
-    """All other sightings, each with the first ``reason`` that applies."""
-    reason = first_fault(
+def why_unusable() -> Column:
+    """The first reason for which a sighting is no evidence, or null if it is."""
+    return first_fault(
         no_plate=~has_text("car_plate"),
         no_camera=F.isnull("camera_id"),
         bad_time=F.isnull("event_time"),
         no_speed=F.isnull("speed_reading"),
     )
-    return sightings.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
+def unusable_sightings(sightings: DataFrame) -> DataFrame:
+    """The sightings that are no evidence, each with its ``reason``."""
+    return sightings.withColumn("reason", why_unusable()).where(F.isnotnull("reason"))
 
 
 def distinct_passes(sightings: DataFrame) -> DataFrame:

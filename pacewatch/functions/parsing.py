@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pacewatch.functions.times import MINUTE, shifted
 from pacewatch.functions.values import ColumnOrName
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -16,7 +17,7 @@ _NUMBER = r"(?i)\A[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity
 _NOT_A_NUMBER = r"(?i)\A[+-]?nan\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
-_OFFSET = r"(Z|[+-][0-9]{2}:[0-5][0-9])"
+_OFFSET = r"[+-]([01][0-9]|2[0-3]):[0-5][0-9]"
 
 
 def parse_integer(text: ColumnOrName) -> Column:
@@ -35,9 +36,18 @@ def parse_number(text: ColumnOrName) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """An ISO date, or a date and time to the microsecond; UTC unless it has an offset."""
     bare = F.trim(text)
-    missing_part = (
-        F.when(bare.rlike(rf"{_DATE}{_CLOCK}\z"), "Z")
-        .when(bare.rlike(rf"{_DATE}\z"), "T00:00:00Z")
-        .when(bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), "")
+
+    def in_utc(local: Column, missing: str) -> Column:
+        return F.concat(local, F.lit(missing)).try_cast("timestamp_ltz")
+
+    # The offset is taken off by hand because a cast refuses one of over 18 hours.
+    local = F.left(bare, F.length(bare) - len("+HH:MM"))
+    offset = F.right(bare, F.lit(len("+HH:MM"))).try_cast("interval hour to minute")
+    return (
+        F.when(bare.rlike(rf"{_DATE}{_CLOCK}Z?\z"), in_utc(F.rtrim(bare, F.lit("Z")), "Z"))
+        .when(bare.rlike(rf"{_DATE}\z"), in_utc(bare, "T00:00:00Z"))
+        .when(
+            bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"),
+            shifted(in_utc(local, "Z"), -offset.cast("bigint") * MINUTE),
+        )
     )
-    return F.concat(bare, missing_part).try_cast("timestamp_ltz")

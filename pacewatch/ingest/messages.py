@@ -1,40 +1,25 @@
 """The JSON messages that carry sightings from the cameras to the detector."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
-from pacewatch import schemas
+from pacewatch.detection.sightings import why_unusable
+from pacewatch.functions.json_text import UTC_MICROS, parse_json_object
 from pacewatch.functions.parsing import parse_time
-from pacewatch.functions.values import first_fault, has_text, is_finite
+from pacewatch.functions.values import is_finite
 from pacewatch.operators.checks import Checked, with_costly_columns
-from pacewatch.sources.json_format import UTC_MICROS
+from pacewatch.schemas import MESSAGE_BODY, SIGHTING
 
 # Spark writes non-finite numbers as strings, which the decoder refuses as the wrong type.
 # These spellings are read back as the same numbers.
 _NON_FINITE_SPELLINGS = {'"NaN"': "NaN", '"Infinity"': "1e999", '"-Infinity"': "-1e999"}
 
-# The JSON values that a field of each type may hold, as schema_of_variant names them.
-_JSON_TYPES = {
-    schemas.TEXT: ["VOID", "STRING"],
-    schemas.LONG: ["VOID", "BIGINT"],
-    schemas.DOUBLE: ["VOID", "BIGINT", "DECIMAL", "DOUBLE"],
-}
-
-_UNTYPED_BODY = schemas.record(
-    **dict.fromkeys([*schemas.MESSAGE_BODY.names, "_seal"], VariantType())
-)
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
 
 def encode_events(events: DataFrame, sent_at: Column | None = None) -> DataFrame:
     """Add ``msg_value``: each typed event as UTF-8 JSON, stamped with the time of sending."""
     sent_at = F.current_timestamp() if sent_at is None else sent_at
     sources = {"timestamp": F.col("event_timestamp"), "kafka_timestamp": sent_at}
-    body = [sources.get(name, F.col(name)).alias(name) for name in schemas.MESSAGE_BODY.names]
+    body = [sources.get(name, F.col(name)).alias(name) for name in MESSAGE_BODY.names]
     text = respelled = F.to_json(F.struct(*body), UTC_MICROS)
     for written, wanted in _NON_FINITE_SPELLINGS.items():
         field = '"speed_reading":'
@@ -45,7 +30,7 @@ def encode_events(events: DataFrame, sent_at: Column | None = None) -> DataFrame
 
 def message_bodies(messages: DataFrame) -> DataFrame:
     """The topic and fields of each message as it was sent, without any check."""
-    body = F.from_json(F.col("msg_value").cast("string"), schemas.MESSAGE_BODY)
+    body = F.from_json(F.col("msg_value").cast("string"), MESSAGE_BODY)
     return messages.select("topic", body.alias("body")).select("topic", "body.*")
 
 
@@ -61,55 +46,11 @@ def decode_messages(messages: DataFrame) -> Checked:
     Unknown fields are ignored, and an ill-formed sending time only leaves ``processing_time``
     null.
     """
-    parsed = with_costly_columns(messages, _values=_parse_sealed(F.col("msg_value")))
-    body = F.get("_values", 0)
-    field = {item.name: body[item.name].try_cast(item.dataType) for item in schemas.MESSAGE_BODY}
-    field["event_time"] = parse_time(field["timestamp"])
-    field["processing_time"] = parse_time(field["kafka_timestamp"])
-    typed = with_costly_columns(
-        parsed,
-        _is_object=_is_one_object(F.col("_values"), F.col("msg_value")),
-        _is_well_typed=_is_well_typed(body),
-        **{name: field[name] for name in schemas.SIGHTING.names},
-    )
-    reason = first_fault(
-        not_json=~F.col("_is_object"),
-        wrong_type=~F.col("_is_well_typed"),
-        no_plate=~has_text("car_plate"),
-        no_camera=F.isnull("camera_id"),
-        bad_time=F.isnull("event_time"),
-        no_speed=F.isnull("speed_reading"),
+    parsed = with_costly_columns(messages, body=parse_json_object("msg_value", MESSAGE_BODY))
+    timed = with_costly_columns(
+        parsed.select(*messages.columns, "body.*"),
+        event_time=parse_time("timestamp"),
+        processing_time=parse_time("kafka_timestamp"),
     )
-    return Checked(typed.select(*messages.columns, *schemas.SIGHTING.names, reason.alias("reason")))
-
-
-def _parse_sealed(value: Column) -> Column:
-    """Parse ``[<value>, {"_seal": <hash of value>}]``, keeping each field's JSON type.
-
-    ``from_json`` stops after the first JSON value and ignores what follows. The seal comes out
-    as the second element only if the message was one value with nothing after it.
-    """
-    text = F.try_validate_utf8(value.cast("string"))
-    seal = F.xxhash64(value).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    return F.from_json(sealed, ArrayType(_UNTYPED_BODY), {"allowSingleQuotes": "false"})
-
-
-def _is_one_object(values: Column, value: Column) -> Column:
-    is_sealed = F.get(values, 1)["_seal"].try_cast("bigint").eqNullSafe(F.xxhash64(value))
-    return F.get(values, 0).isNotNull() & is_sealed & ~_has_bare_infinity(value.cast("string"))
-
-
-def _has_bare_infinity(text: Column) -> Column:
-    """The parser's switch for a bare NaN lets ``Infinity`` and ``+INF`` through as well."""
-    suspect = text.contains("Infinity") | text.contains("INF")
-    return suspect & F.regexp_replace(text, _JSON_STRING, "").contains("I")
-
-
-def _is_well_typed(body: Column) -> Column:
-    def fits(name: str, allowed: list[str]) -> Column:
-        found = F.substring_index(F.schema_of_variant(body[name]), "(", 1)
-        return F.coalesce(found.isin(allowed), F.lit(True))
-
-    checks = (fits(item.name, _JSON_TYPES[item.dataType]) for item in schemas.MESSAGE_BODY)
-    return reduce(and_, checks)
+    reason = F.coalesce("fault", why_unusable()).alias("reason")
+    return Checked(timed.select(*messages.columns, *SIGHTING.names, reason))

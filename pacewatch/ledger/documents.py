@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch import schemas
+from pacewatch.functions.json_text import UTC_MICROS
 from pacewatch.ledger.records import RECORD_KEY
-from pacewatch.sources.json_format import UTC_MICROS
 
 DOCUMENT = schemas.record(
     record_id=schemas.LONG,

@@ -1,10 +1,10 @@
 """Jobs that add to the stored ledger: the upsert of detected violations and the backfill."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ class Retry:
                 return write()
             except Exception as error:
                 log.warning("write attempt %d of %d failed: %s", attempt, self.attempts, error)
-                time.sleep(self.pause_seconds)
+                sleep(self.pause_seconds)
         return write()
 
 

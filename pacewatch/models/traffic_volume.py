@@ -1,15 +1,17 @@
 """Forecasting each camera's hourly number of sightings.
 
-One camera's counts are noisy, but all cameras share a daily rhythm. So the forecast is the
-network's mean count for that hour of a weekday or weekend day, times the camera's share of the
-network. That is the maximum-likelihood fit of a Poisson model with those two factors.
+One camera's counts are noisy, but all cameras share a daily rhythm. So a count is modelled as
+the camera's *level* times the *rhythm* of that hour of a weekday or weekend day. Scaling the two
+in turn until they reproduce the observed totals gives the Poisson maximum-likelihood fit.
+
+The windows run over one row per camera and hour, however many sightings there are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.detection.segments import at_known_cameras
-from pacewatch.functions.times import hour_of_day, hours_of, is_weekend, utc_day, utc_hour
+from pacewatch.functions.times import hour_of_day, is_weekend, utc_day, utc_hour
 from pacewatch.operators.calendar import every_hour
 from pacewatch.sources.scratch import checkpointed
 
@@ -18,8 +20,6 @@ FORECAST_DAYS = 3
 # An hour without a sighting is taken for an outage if this many were to be expected.
 EXPECTED_FOR_OUTAGE = 8
 
-_KEY = ["camera_id", "hour_start"]
-
 
 def hourly_counts(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     """The ``actual_count`` of each known camera in the hours in which it saw anything."""
@@ -28,17 +28,23 @@ def hourly_counts(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     return hours.agg(F.count("*").alias("actual_count"))
 
 
-def forecast_counts(history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``forecast_count`` to the ``wanted`` cameras and hours, from past ``hourly_counts``."""
-    network = history.groupBy("hour_start").agg(F.sum("actual_count").alias("network_count"))
-    weekday, weekend = F.col("weekday_count"), F.col("weekend_count")
-    usual = F.coalesce(F.when(is_weekend("hour_start"), weekend), weekday, weekend)
-    forecast = F.coalesce(usual * F.col("share"), F.lit(0.0)).alias("forecast_count")
-    return (
-        wanted.join(_daily_rhythm(network), hour_of_day("hour_start") == F.col("hour"), "left")
-        .join(_camera_shares(history, network), "camera_id", "left")
-        .select(*wanted.columns, forecast)
+def forecast_counts(hours: DataFrame, known_count: Column) -> DataFrame:
+    """Add ``forecast_count`` to each camera and hour, learning where ``known_count`` is not null.
+
+    A first, rough fit serves only to tell outages from quiet hours and leave them out.
+    """
+    expected = F.coalesce(F.col("level") * F.col("rhythm"), F.lit(0.0))
+    is_outage = (F.col("known") == 0) & (expected >= EXPECTED_FOR_OUTAGE)
+    described = hours.withColumns(
+        {
+            "known": known_count,
+            "hour": hour_of_day("hour_start"),
+            "weekend": is_weekend("hour_start"),
+        }
     )
+    working = _fit(described, 1).withColumn("known", F.when(~is_outage, F.col("known")))
+    # The last digits depend on the order in which the sums were added.
+    return _fit(working, 2).select(*hours.columns, F.round(expected, 6).alias("forecast_count"))
 
 
 def backtest_forecast(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -46,40 +52,24 @@ def backtest_forecast(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     counts = checkpointed(hourly_counts(sightings, cameras))
     day = utc_day("hour_start")
     last_day = F.lit(counts.agg(F.max(day)).first()[0]).cast("date")
-    held_out = sightings.sparkSession.range(FORECAST_DAYS, numPartitions=1).select(
-        F.date_sub(last_day, F.col("id").cast("int"))
-    )
-    wanted = every_hour(cameras.select("camera_id"), held_out).join(counts, _KEY, "left")
-    history = counts.where(F.datediff(last_day, day) >= FORECAST_DAYS)
-    return forecast_counts(history, wanted.fillna({"actual_count": 0}))
-
-
-def _daily_rhythm(network: DataFrame) -> DataFrame:
-    """The network's mean count in each ``hour`` of a weekday and of a weekend day."""
-    days = network.select(utc_day("hour_start").alias("day")).distinct()
-    hours = days.select(F.explode(hours_of("day")).alias("hour_start"))
-    count, weekend = F.coalesce("network_count", F.lit(0)), is_weekend("hour_start")
-    return (
-        hours.join(network, "hour_start", "left")
-        .groupBy(hour_of_day("hour_start").alias("hour"))
-        .agg(
-            F.avg(F.when(~weekend, count)).alias("weekday_count"),
-            F.avg(F.when(weekend, count)).alias("weekend_count"),
-        )
-    )
-
-
-def _camera_shares(history: DataFrame, network: DataFrame) -> DataFrame:
-    """Each camera's ``share`` of the network's sightings over the hours in which it worked."""
-    hours = every_hour(history.select("camera_id").distinct(), history.select(utc_day("hour_start")))
-    own, whole = F.sum("actual_count"), F.sum("network_count")
-    camera = Window.partitionBy("camera_id")
-    expected = F.col("network_count") * (own.over(camera) / whole.over(camera))
-    return (
-        hours.join(network, "hour_start")
-        .join(history, _KEY, "left")
-        .withColumn("expected", expected)
-        .where(F.isnotnull("actual_count") | (F.col("expected") < EXPECTED_FOR_OUTAGE))
-        .groupBy("camera_id")
-        .agg((own / whole).alias("share"))
-    )
+    first_day = F.date_sub(last_day, FORECAST_DAYS - 1)
+    days = counts.select(F.explode(F.array_append(F.sequence(first_day, last_day), day)))
+    hours = every_hour(cameras.select("camera_id"), days)
+    series = hours.join(counts, hours.columns, "left").fillna({"actual_count": 0})
+    known_count = F.when(day < first_day, F.col("actual_count"))
+    return forecast_counts(series, known_count).where(day >= first_day)
+
+
+def _fit(hours: DataFrame, iterations: int) -> DataFrame:
+    def factor(other: str, *group: str) -> Column:
+        over = Window.partitionBy(*group)
+        exposure = F.sum(F.when(F.isnotnull("known"), F.col(other)))
+        return F.try_divide(F.sum("known").over(over), exposure.over(over))
+
+    # A history without a weekend, or with nothing else, lends its rhythm to the other days.
+    rhythm = F.coalesce(factor("level", "hour", "weekend"), factor("level", "hour"))
+    fitted = hours.withColumn("rhythm", F.lit(1.0))
+    for _ in range(iterations):
+        fitted = fitted.withColumn("level", factor("rhythm", "camera_id"))
+        fitted = fitted.withColumn("rhythm", rhythm)
+    return fitted
