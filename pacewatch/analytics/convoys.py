@@ -6,7 +6,7 @@ together if they meet at three or more cameras and on two or more days.
 Meetings are found inside *cells*, each one camera during a few seconds. A real cell holds a
 handful of cars, but a camera with a stuck clock can put any number into one, and pairing them
 all would never end. Such crowded cells are therefore only consulted for pairs of plates that
-have already met elsewhere; ``_split_off_crowds`` shows why no pair is lost by that.
+have already met elsewhere; ``_despite_crowds`` shows why no pair is lost by that.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pacewatch.functions.plates import is_read
 from pacewatch.functions.times import SECOND, elapsed_micros, shifted, time_slot, utc_day
 from pacewatch.operators.components import connected_components
 from pacewatch.operators.ordered import top_per_group
+from pacewatch.operators.sizing import lookup_table
 from pacewatch.sources.scratch import checkpointed
 
 MEETING_GAP = 2 * SECOND
@@ -38,27 +39,9 @@ def travelling_pairs(sightings: DataFrame, max_per_cell: int = MAX_PASSES_PER_CE
     members = passes.withColumn("cell", F.explode(F.array_distinct(F.array(own, earliest))))
 
     crowded = members.groupBy(*_CELL).count().where(F.col("count") > max_per_cell)
-    if crowded.isEmpty():
-        meetings = _all_meetings(members)
-    else:
-        open_members, deferred = _split_off_crowds(members, crowded)
-        found = checkpointed(_all_meetings(open_members))
-        meetings = found.unionByName(_meetings_of(found.select(*_PAIR).distinct(), deferred))
-        meetings = meetings.distinct()
-
-    # A pair has one row per camera and day here, so the sets stay small.
-    day = utc_day(F.least("time_a", "time_b")).alias("day")
-    return (
-        meetings.groupBy(*_PAIR, "camera_id", day)
-        .count()
-        .groupBy(*_PAIR)
-        .agg(
-            F.sum("count").alias("meeting_count"),
-            F.size(F.collect_set("camera_id")).cast("bigint").alias("camera_count"),
-            F.size(F.collect_set("day")).cast("bigint").alias("day_count"),
-        )
-        .where((F.col("camera_count") >= MIN_CAMERAS) & (F.col("day_count") >= MIN_DAYS))
-    )
+    meetings = _all_meetings(members) if crowded.isEmpty() else _despite_crowds(members, crowded)
+    enough = (F.col("camera_count") >= MIN_CAMERAS) & (F.col("day_count") >= MIN_DAYS)
+    return _per_pair(meetings).where(enough)
 
 
 def travelling_groups(sightings: DataFrame) -> DataFrame:
@@ -93,23 +76,41 @@ def _all_meetings(members: DataFrame) -> DataFrame:
     return both.where((F.col("plate_a") < F.col("plate_b")) & _is_meeting())
 
 
-def _meetings_of(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    with_first = pairs.join(_side(members, "a"), "plate_a")
-    return with_first.join(_side(members, "b"), ["plate_b", *_CELL]).where(_is_meeting())
+def _per_pair(meetings: DataFrame) -> DataFrame:
+    """The sets hold a pair's cameras and days, so they stay small however often it meets."""
+    day = utc_day(F.least("time_a", "time_b"))
+    return meetings.groupBy(*_PAIR).agg(
+        F.count("*").alias("meeting_count"),
+        F.size(F.collect_set("camera_id")).cast("bigint").alias("camera_count"),
+        F.size(F.collect_set(day)).cast("bigint").alias("day_count"),
+    )
 
 
-def _split_off_crowds(members: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members that must be paired with their whole cell, and those of the crowded cells.
+def _despite_crowds(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """All meetings of the pairs that can qualify, without pairing up whole crowds.
 
-    Each plate sits out its crowded cells at the two highest cameras where it has any. Two
-    plates that meet only in crowded cells do so at three cameras or more, and the lowest of
-    those is among the two highest for neither plate. So that meeting is still found.
+    In the search for such pairs, each plate sits out its crowded cells at the two highest
+    cameras where it has any. Two plates that meet only in crowded cells do so at three cameras
+    or more, and the lowest of those is among the two highest for neither. So they are found.
     """
+    crowded = lookup_table(crowded)
+    quiet, in_crowds = (members.join(crowded, _CELL, how) for how in ("left_anti", "left_semi"))
     visit = ["car_plate", "camera_id"]
-    in_crowds = members.join(crowded, _CELL, "left_semi")
     visits = in_crowds.select(*visit).distinct()
     sat_out = top_per_group(visits, ["car_plate"], [F.desc("camera_id")], MIN_CAMERAS - 1)
-    open_members = members.join(crowded, _CELL, "left_anti").unionByName(
-        in_crowds.join(sat_out, visit, "left_anti")
+    found = checkpointed(_all_meetings(quiet.unionByName(in_crowds.join(sat_out, visit, "anti"))))
+
+    cameras_in_doubt = crowded.select("camera_id").distinct().count()
+    candidates = checkpointed(
+        found.groupBy(*_PAIR)
+        .agg(F.count_distinct("camera_id").alias("cameras"))
+        .where(F.col("cameras") + cameras_in_doubt >= MIN_CAMERAS)
+        .select(*_PAIR)
+    )
+    amid_crowds = (
+        candidates.join(_side(in_crowds, "a"), "plate_a")
+        .join(_side(in_crowds, "b"), ["plate_b", *_CELL])
+        .where(_is_meeting())
     )
-    return open_members, in_crowds
+    elsewhere = found.join(crowded, _CELL, "left_anti").join(candidates, _PAIR, "left_semi")
+    return elsewhere.unionByName(amid_crowds)

@@ -13,7 +13,8 @@ from pacewatch.detection.pairing import paired_rows
 from pacewatch.detection.sightings import PASS_KEY, usable_sightings
 from pacewatch.functions.times import SECOND, elapsed_micros
 from pacewatch.functions.values import floor_to
-from pacewatch.operators.ordered import max_before, with_neighbours, with_running
+from pacewatch.operators.ordered import max_before, sum_overall, with_neighbours, with_running
+from pacewatch.operators.sizing import lookup_table
 
 CANDIDATE_ALLOWANCES_S = (5, 60, 660, 1860, 3600, 21600)
 
@@ -49,7 +50,7 @@ def lateness(sightings: DataFrame) -> DataFrame:
     lagged = _with_lag(sightings.where(_is_counted()))
     return lagged.groupBy("producer_id").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("batch_id").alias("batch_count"),
+        F.max("batch_count").alias("batch_count"),
         F.count_if(F.col("lag_us") > 0).alias("lagging_rows"),
         F.max("lag_us").alias("max_lag_us"),
     )
@@ -87,7 +88,7 @@ def _is_counted() -> Column:
 
 
 def _with_lag(sightings: DataFrame) -> DataFrame:
-    """Add ``lag_us``, which is zero for a sighting that has no place in a feed."""
+    """Add the feed's ``batch_count``, and ``lag_us``, which is zero outside any feed."""
     newest = F.max("event_time").alias("newest")
     batches = with_running(
         sightings.where(_is_counted()).groupBy(*_BATCH).agg(newest),
@@ -95,6 +96,7 @@ def _with_lag(sightings: DataFrame) -> DataFrame:
         ["batch_id"],
         floor_to("batch_id", BATCHES_PER_BLOCK),
         newest_before=max_before("newest"),
+        batch_count=sum_overall(F.lit(1)),
     )
     lag = F.greatest(elapsed_micros("event_time", "newest_before"), F.lit(0))
-    return sightings.join(batches, _BATCH, "left").select(*sightings.columns, lag.alias("lag_us"))
+    return sightings.join(lookup_table(batches), _BATCH, "left").withColumn("lag_us", lag)

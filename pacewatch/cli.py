@@ -29,6 +29,7 @@ from pacewatch.streaming.runner import Runner
 
 STREAM_JOBS = {
     "detector": detector.ledger_job,
+    "ledger-only": detector.ledger_only_job,
     "instant-log": detector.instant_job,
     "average-log": detector.average_job,
     "archive": archive.archive_job,
@@ -81,7 +82,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     topics = _topics(spark, options, options.max_per_batch)
     jobs = intake_jobs(store, topics, feeds, options.skip_backlog)
     jobs += [STREAM_JOBS[name](store, landed_feeds(store, feeds)) for name in options.jobs]
-    _print_reports(getattr(Runner(store), options.mode)(*jobs))
+    runner = Runner(store, interval=options.interval)
+    modes = {"follow": runner.follow, "drain": runner.drain, "finish": runner.finish}
+    _print_reports(modes[options.mode](*jobs))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -103,6 +106,8 @@ def purge(spark: SparkSession, options: Namespace) -> None:
     """Drop the ledger's expired days and the violations of retired cameras."""
     store = Store(spark, options.store)
     purge_ledger(store, store.cameras_in_force(), options.retention_days)
+    for folder in store.ledger.unused_folders():
+        print(f"no longer used: {folder}")
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -162,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--jobs", nargs="+", choices=STREAM_JOBS, default=["detector"])
     argument("--producers", nargs="+", default=list(ALLOWANCES))
     argument("--mode", choices=["follow", "drain", "finish"], default="follow")
+    argument("--interval", default=Runner.interval, help="between micro-batches when following")
     argument("--skip-backlog", action="store_true", help="begin at the newest offsets")
     argument("--max-per-batch", type=int, help="messages from Kafka, or files from a folder")
 

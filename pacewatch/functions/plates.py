@@ -20,5 +20,8 @@ def is_read(plate: ColumnOrName) -> Column:
 
 def plain_form(plate: ColumnOrName) -> Column:
     """Only the plate's Latin letters and digits, in upper case and normal width."""
-    narrowed = F.translate(plate, _NARROW + _WIDE, _NARROW.upper() * 2)
-    return F.regexp_replace(narrowed, "[^A-Z0-9]", "")
+    # translate is slow, and few plates have anything for it to do.
+    narrowed = F.when(
+        column(plate).rlike("[^A-Z0-9 -]"), F.translate(plate, _NARROW + _WIDE, _NARROW.upper() * 2)
+    )
+    return F.regexp_replace(F.coalesce(narrowed, plate), "[^A-Z0-9]+", "")

@@ -7,6 +7,7 @@ from pacewatch.functions.parsing import parse_integer, parse_number
 from pacewatch.functions.values import all_faults, floor_to, or_blank
 from pacewatch.operators.checks import Checked, with_costly_columns
 from pacewatch.operators.ordered import sum_before, with_running
+from pacewatch.operators.sizing import lookup_table
 
 LINES_PER_BLOCK = 1 << 20
 
@@ -52,8 +53,8 @@ def in_sending_order(events: DataFrame) -> DataFrame:
     """
     batch = ["producer_id", "batch_id"]
     first_lines = events.groupBy(*batch).agg(F.min("line_no").alias("first_line_no"))
-    ordered = events.join(first_lines, batch).orderBy("producer_id", "first_line_no", "line_no")
-    return ordered.select(*events.columns)
+    placed = events.join(lookup_table(first_lines), batch)
+    return placed.orderBy("producer_id", "first_line_no", "line_no").select(*events.columns)
 
 
 def event_batches(events: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from pacewatch.functions.times import utc_day
 from pacewatch.functions.values import is_finite
-from pacewatch.operators.sizing import broadcast_if_small
+from pacewatch.operators.sizing import lookup_table
 from pacewatch.schemas import VIOLATION, VIOLATION_DETAIL
-from pacewatch.sources.scratch import written
 
 RECORD_KEY = ["car_plate", "violation_date"]
 
@@ -53,7 +52,7 @@ def build_records(entries: DataFrame, max_per_row: int = MAX_VIOLATIONS_PER_ROW)
         rows = distinct.groupBy(*RECORD_KEY)
     else:
         rows = (
-            distinct.join(broadcast_if_small(written(oversized, "oversized")), RECORD_KEY, "left")
+            distinct.join(lookup_table(oversized), RECORD_KEY, "left")
             .withColumn("record_id", F.least("record_id", "id"))
             .groupBy(*RECORD_KEY, F.pmod(F.xxhash64("violation"), "parts"))
         )

@@ -11,11 +11,12 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text
 
     Two such texts agree on what stands before and after the edit, so the join is on a hash of
     those two parts. Texts that share a key differ in one position only, which limits a key's
-    rows to the size of the alphabet.
+    rows to the size of the alphabet. The edit distance only guards against hash collisions.
     """
     return (
         _with_edit_keys(left, left_text)
         .join(_with_edit_keys(right, right_text), "_edit_key")
+        .where(F.col(left_text) != F.col(right_text))
         .where(F.levenshtein(left_text, right_text, threshold=1) == 1)
         .drop("_edit_key")
         .distinct()

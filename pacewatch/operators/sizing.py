@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pacewatch.sources import files
+from pacewatch.sources.scratch import written
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_COLLECTED_ROWS = 1_000_000
@@ -20,6 +21,14 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(table) if files.reads_at_most(measured, MAX_BROADCAST_BYTES) else table
 
 
+def lookup_table(summary: DataFrame) -> DataFrame:
+    """Write out a summary of unknown size, and mark it for broadcasting if it turns out small.
+
+    Left to itself, Spark learns that size only after it has shuffled the join's other side.
+    """
+    return broadcast_if_small(written(summary, "lookup"))
+
+
 def collect_small(table: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """All rows of a table that is small by nature, or an error if it is not."""
     rows = table.limit(max_rows + 1).collect()

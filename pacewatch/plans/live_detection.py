@@ -10,6 +10,7 @@ from pacewatch.detection.pairing import pair_sightings
 from pacewatch.detection.sightings import usable_sightings
 from pacewatch.feeds import FEEDS, LONGEST_ALLOWANCE, Feed
 from pacewatch.ledger.records import flatten_records
+from pacewatch.operators.sizing import lookup_table
 from pacewatch.plans import shared_sql as sql
 from pacewatch.plans.rehearsal import Rehearsal
 from pacewatch.registry.loading import load_cameras
@@ -20,6 +21,7 @@ from pacewatch.streaming import detector
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
 from pacewatch.streaming.jobs import JobFactory
 from pacewatch.streaming.replay import Replay
+from pacewatch.streaming.runner import Runner
 from pacewatch.streaming.watermarks import FeedStream
 
 log = logging.getLogger(__name__)
@@ -30,9 +32,9 @@ _WITH_DECODED = f"WITH decoded AS MATERIALIZED {sql.MESSAGE_SIGHTINGS}"
 def stream_violation_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that the whole detector builds from the recorded messages."""
     rehearsal = Rehearsal(spark, data_dir)
-    feeds = _fill_topics(rehearsal)
+    feeds, runner = _fill_topics(rehearsal)
     jobs = detector.detector_jobs(rehearsal.store, rehearsal.topics, feeds)
-    rehearsal.runner("feed_messages").finish(*jobs)
+    runner.finish(*jobs)
     return flatten_records(rehearsal.store.ledger.read())
 
 
@@ -82,13 +84,13 @@ def stream_from_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = rehearsal.table("feed_messages")
     key = ["topic", "msg_partition"]
     middle = (F.min("msg_offset") / 2 + F.max("msg_offset") / 2).alias("middle")
-    placed = messages.join(messages.groupBy(*key).agg(middle), key)
+    placed = messages.join(lookup_table(messages.groupBy(*key).agg(middle)), key)
     is_backlog = F.col("msg_offset") <= F.col("middle")
 
-    feeds = _fill_topics(rehearsal, placed.where(is_backlog))
+    feeds, runner = _fill_topics(rehearsal, placed.where(is_backlog))
     jobs = detector.detector_jobs(rehearsal.store, rehearsal.topics, feeds, skip_backlog=True)
     rehearsal.deliver_messages(feeds, placed.where(~is_backlog))
-    rehearsal.runner("feed_messages").finish(*jobs)
+    runner.finish(*jobs)
     return flatten_records(rehearsal.store.ledger.read())
 
 
@@ -124,15 +126,15 @@ published AS MATERIALIZED (
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a detector that is stopped between the two sightings of a pair and resumed."""
     rehearsal = Rehearsal(spark, data_dir)
-    sightings = rehearsal.table("sightings")
+    sightings = rehearsal.sightings()
     pairs = pair_sightings(sightings, rehearsal.table("cameras"))
     middle_start = pairs.agg(F.percentile_approx(F.unix_micros("timestamp_start"), 0.5))
-    (cut,), _ = concurrently(spark, middle_start.first, lambda: rehearsal.copy_to_store("cameras"))
+    (cut,), runner = concurrently(spark, middle_start.first, lambda: _prepare(rehearsal))
 
     replay = Replay(sightings, F.unix_micros("event_time"), [cut or 0])
     feeds = [FeedStream(replay.stream, LONGEST_ALLOWANCE)]
     for _ in replay.deliveries():
-        rehearsal.runner("sightings").drain(detector.ledger_job(rehearsal.store, feeds))
+        runner.drain(detector.ledger_only_job(rehearsal.store, feeds))
     return flatten_records(rehearsal.store.ledger.read())
 
 
@@ -148,17 +150,17 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     store, producer = rehearsal.store, F.col("producer_id")
     on_feeds = producer.isin([feed.producer_id for feed in FEEDS]) & F.isnotnull("batch_id")
-    replay, _ = concurrently(
+    replay, runner = concurrently(
         spark,
-        lambda: Replay.evenly(rehearsal.table("sightings").where(on_feeds), F.col("batch_id"), 4),
-        lambda: rehearsal.copy_to_store("cameras"),
+        lambda: Replay.evenly(rehearsal.sightings().where(on_feeds), F.col("batch_id"), 4),
+        lambda: _prepare(rehearsal),
     )
     feeds = [
         FeedStream(replay.stream.where(producer == feed.producer_id), feed.allowance)
         for feed in FEEDS
     ]
     jobs = detector.instant_job(store, feeds), detector.average_job(store, feeds)
-    runs = [rehearsal.runner("sightings").drain(*jobs) for _ in replay.deliveries()]
+    runs = [runner.drain(*jobs) for _ in replay.deliveries()]
     log.info("dropped as late: %d rows", sum(job.late_rows for run in runs for job in run.values()))
 
     logs = detector.instant_log(store), detector.average_log(store)
@@ -170,18 +172,18 @@ def stream_camera_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speeding readings when the revised cameras are put in force halfway through time."""
     rehearsal = Rehearsal(spark, data_dir)
     store = rehearsal.store
-    sightings, micros = usable_sightings(rehearsal.table("sightings")), F.unix_micros("event_time")
-    (earliest, latest), _ = concurrently(
+    sightings, micros = usable_sightings(rehearsal.sightings()), F.unix_micros("event_time")
+    (earliest, latest), runner = concurrently(
         spark,
         sightings.agg(F.min(micros), F.max(micros)).first,
-        lambda: rehearsal.copy_to_store("cameras"),
+        lambda: _prepare(rehearsal),
     )
     replay = Replay(sightings, micros, [((earliest or 0) + (latest or 0)) // 2])
     feeds = [FeedStream(replay.stream, LONGEST_ALLOWANCE)]
     for number in replay.deliveries():
         if number == 2:
             load_cameras(store, rehearsal.table("camera_rows"))
-        rehearsal.runner("sightings").drain(detector.instant_job(store, feeds))
+        runner.drain(detector.instant_job(store, feeds))
     return detector.instant_log(store).read().select(
         F.col("camera_version").alias("run_no"),
         "car_plate",
@@ -204,19 +206,30 @@ WHERE {sql.IS_SPEEDING}
 """
 
 
-def _fill_topics(rehearsal: Rehearsal, messages: DataFrame | None = None) -> list[Feed]:
-    """Put the cameras in the store and the messages on their topics; return the feeds."""
-    feeds, _ = concurrently(
-        rehearsal.spark, rehearsal.message_feeds, lambda: rehearsal.copy_to_store("cameras")
-    )
-    rehearsal.deliver_messages(feeds, messages)
-    return feeds
+def _prepare(rehearsal: Rehearsal, input_table: str = "sightings") -> Runner:
+    """Put the snapshot's cameras in force, and choose the runner for the input."""
+    rehearsal.copy_to_store("cameras")
+    return rehearsal.runner(input_table)
+
+
+def _fill_topics(
+    rehearsal: Rehearsal, messages: DataFrame | None = None
+) -> tuple[list[Feed], Runner]:
+    """Prepare the store and put the messages on their topics."""
+
+    def deliver() -> list[Feed]:
+        feeds = rehearsal.message_feeds()
+        rehearsal.deliver_messages(feeds, messages)
+        return feeds
+
+    return concurrently(rehearsal.spark, deliver, lambda: _prepare(rehearsal, "feed_messages"))
 
 
 def _run_check(spark: SparkSession, data_dir: str, declare: JobFactory) -> Store:
     """Run the intake and one check over all recorded messages."""
     rehearsal = Rehearsal(spark, data_dir)
-    store, feeds = rehearsal.store, _fill_topics(rehearsal)
+    store = rehearsal.store
+    feeds, runner = _fill_topics(rehearsal)
     check = declare(store, landed_feeds(store, feeds))
-    rehearsal.runner("feed_messages").finish(*intake_jobs(store, rehearsal.topics, feeds), check)
+    runner.finish(*intake_jobs(store, rehearsal.topics, feeds), check)
     return store

@@ -17,9 +17,10 @@ def stream_sighting_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = received <= (messages.agg(F.percentile_approx(received, 0.5)).first()[0] or 0)
     intake = intake_jobs(store, rehearsal.topics, feeds)
     job = archive.archive_job(store, landed_feeds(store, feeds))
+    runner = rehearsal.runner("feed_messages")
     for delivery in (messages.where(is_early), messages.where(~is_early)):
         rehearsal.deliver_messages(feeds, delivery)
-        rehearsal.runner("feed_messages").drain(*intake, job)
+        runner.drain(*intake, job)
     archived = archive.sighting_archive(store).read()
     return archived.select(*archive.IDENTITY, "event_date", "event_id", "producer_id")
 

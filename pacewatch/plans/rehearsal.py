@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from pacewatch.feeds import FEEDS, LONGEST_ALLOWANCE, Feed
 from pacewatch.operators.sizing import collect_small
-from pacewatch.session import concurrently
-from pacewatch.sources import files
+from pacewatch.session import concurrently, is_local
 from pacewatch.sources.csv_files import CAMERA_CSV, EVENT_CSV, VEHICLE_CSV, write_csv
 from pacewatch.sources.scratch import scratch_path
 from pacewatch.sources.snapshot import read_table
@@ -20,8 +19,8 @@ from pacewatch.streaming.replay import Replay
 from pacewatch.streaming.runner import Runner
 from pacewatch.streaming.watermarks import FeedStream
 
-# Up to this much compressed input, all of it fits the heap as streaming state.
-IN_MEMORY_INPUT_BYTES = 16 * 1024 * 1024
+# The heap to allow for each input row if all of them are to wait in memory at once.
+HEAP_BYTES_PER_ROW = 4096
 
 # Every feed is a stream of its own, so there can only be so many.
 MAX_FEEDS = 1_000
@@ -41,6 +40,10 @@ class Rehearsal:
         """A table of the snapshot."""
         return read_table(self.spark, self.data_dir, name)
 
+    def sightings(self) -> DataFrame:
+        """The archive to replay. Event ids make up half of it and no replayed job reads them."""
+        return self.table("sightings").drop("event_id")
+
     def copy_to_store(self, *names: str) -> None:
         """Start the store off with the snapshot's vehicles, cameras or ledger."""
         stored = self.store.core_tables()
@@ -82,22 +85,24 @@ class Rehearsal:
         concurrently(self.spark, *(partial(deliver, feed.topic) for feed in feeds))
 
     def runner(self, input_table: str) -> Runner:
-        """A runner that keeps state in memory only if the job's whole input is small."""
-        is_small = files.reads_at_most(self.table(input_table), IN_MEMORY_INPUT_BYTES)
-        return Runner(self.store, state_in_memory=is_small)
+        """A runner that keeps state in memory only in a local session with room for all input."""
+        heap_bytes = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        room = heap_bytes // HEAP_BYTES_PER_ROW
+        fits = is_local(self.spark) and self.table(input_table).count() <= room
+        return Runner(self.store, state_in_memory=fits)
 
     def replay_archive(self, declare: JobFactory, *needed_tables: str) -> Store:
         """Run a job over the sightings, oldest first so that nothing is late, and let it finish.
 
         There are at least two deliveries, and the job is restarted for each.
         """
-        replay, _ = concurrently(
+        replay, runner, _ = concurrently(
             self.spark,
-            lambda: Replay.evenly(self.table("sightings"), F.unix_seconds("event_time"), 2),
+            lambda: Replay.evenly(self.sightings(), F.unix_seconds("event_time"), 2),
+            lambda: self.runner("sightings"),
             lambda: self.copy_to_store(*needed_tables),
         )
         job = declare(self.store, [FeedStream(replay.stream, LONGEST_ALLOWANCE)])
-        runner = self.runner("sightings")
         for number in replay.deliveries():
             run = runner.finish if number == replay.count else runner.drain
             run(job)

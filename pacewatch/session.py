@@ -18,6 +18,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch generates more classes than the default 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line of every column expression slows down declaring a job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a few months of daily partitions is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
@@ -31,6 +38,11 @@ def create_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of ``settings`` that the session leaves unset."""
@@ -56,12 +68,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     """Run independent Spark actions side by side and return their results in order."""
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheriting(action)) for action in actions]
-    return [future.result() for future in futures]
+    return tuple(future.result() for future in futures)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

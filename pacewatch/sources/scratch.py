@@ -1,22 +1,26 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 What is written there outlives any executor. Results are read from it lazily, so the library
-leaves it in place; give the folder an expiry rule.
+leaves most of it in place; give the folder an expiry rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewatch.session import is_local
+from pacewatch.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        is_local = context.master == "local" or context.master.startswith("local[")
-        if not configured and not is_local:
+        if not configured and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pacewatch-"))
     return context.getCheckpointDir()
@@ -38,7 +42,20 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the result is columnar and has a true size for the planner to go by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    return _through_parquet(rows.sparkSession, rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``written``, but read by ``spark`` and removed again at the end of the block."""
+    own_folder = scratch_path(spark, "staged")
+    try:
+        yield _through_parquet(spark, rows, own_folder)
+    finally:
+        system, located = files.resolve(spark, own_folder)
+        system.delete(located, True)
+
+
+def _through_parquet(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -30,6 +30,9 @@ READER_GRACE_SECONDS = 3600
 # A partition that appends have spread over this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 100
 
+SMALL_WRITE_BYTES = 4 * 1024 * 1024
+SMALL_WRITE_TASKS = 8
+
 Folders = dict[str, list[str]]
 
 
@@ -84,6 +87,17 @@ class StoredTable:
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not use, for an operator to erase.
+
+        They hold earlier versions and failed writes, and any write that is under way.
+        """
+        in_use = set().union(*self._manifest().folders.values())
+        folders = self._children("data")
+        if self.partition_by:
+            folders = [partition for write in folders for partition in self._children(write)]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table as it is now, or only the named partitions. Empty if never written."""
         return self._scan(_only(self._manifest().folders, partitions))
@@ -156,18 +170,20 @@ class StoredTable:
         target = f"{self.path}/{folder}"
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over tasks.
-            rows.hint("rebalance", self.partition_by).write.parquet(
+            _grouped_for_writing(rows, self.partition_by).write.parquet(
                 target, partitionBy=self.partition_by
             )
-            names = files.list_names(self.spark, target)
-            folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+            folders = {child.rpartition("=")[2]: [child] for child in self._children(folder)}
         else:
             rows.write.parquet(target)
             folders = {"": [folder]}
         self._made_here.update(*folders.values())
         return folders
 
+    def _children(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names]
+
     def _manifest(self) -> _Manifest:
         names = files.list_names(self.spark, f"{self.path}/manifests")
         if not names:
@@ -198,6 +214,16 @@ class StoredTable:
                 del self._replaced_at[name]
 
 
+def _grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Give a small partition one file, and spread a large one over many tasks.
+
+    Rebalancing does both, but would leave a single task to open all files of a small write.
+    """
+    if files.reads_at_most(rows, SMALL_WRITE_BYTES):
+        return rows.repartition(SMALL_WRITE_TASKS, partition_by)
+    return rows.hint("rebalance", partition_by)
+
+
 def _only(folders: Folders, partitions: Iterable[object] | None) -> Folders:
     if partitions is None:
         return folders

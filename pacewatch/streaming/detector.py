@@ -95,6 +95,13 @@ def violation_stream(store: Store, job: str, feeds: Sequence[FeedStream]) -> Dat
     return average.unionByName(detect_instant(however_late(feeds), cameras))
 
 
+def ledger_only_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
+    """Fill the ledger without the audit, in which nearly every sighting ends up."""
+    name = "ledger_only"
+    violations = violation_stream(store, name, feeds)
+    return StreamJob(name, violations, lambda batch, _: upsert_violations(store, batch))
+
+
 def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Log every reading above its camera's limit."""
     version = store.cameras.version()

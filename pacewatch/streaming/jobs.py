@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewatch.session import cached, empty_table
+from pacewatch.sources.scratch import staged
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery
 from pacewatch.streaming.watermarks import FeedStream
@@ -31,8 +31,8 @@ class LandingJob:
 class StreamJob:
     """A query that changes tables of the store.
 
-    ``write`` gets each non-empty micro-batch, cached, and must be safe to call twice with the
-    same one. ``waits_for_watermark`` marks a query that holds rows back until time has passed.
+    ``write`` gets each non-empty micro-batch and must be safe to call twice with the same one.
+    ``waits_for_watermark`` marks a query that holds rows back until time has passed.
     """
 
     name: str
@@ -46,10 +46,9 @@ class StreamJob:
         progress_id = store.progress_id(self.name)
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            # The union hands the batch to the main session, which plans adaptively.
-            with cached(empty_table(store.spark, batch.schema).union(batch)) as rows:
-                # Counting also makes every state partition commit, whatever the job then reads.
-                if rows.count():
+            # Staging runs the stateful steps exactly once, however often the job reads the batch.
+            with staged(store.spark, batch) as rows:
+                if not rows.isEmpty():
                     self.write(rows, Delivery(progress_id, number))
 
         return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)

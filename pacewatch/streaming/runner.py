@@ -21,6 +21,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A mounted disk renames atomically and Hadoop already keeps checksums on it. The general way of
@@ -70,10 +72,11 @@ class Runner:
 
     store: Store
     state_in_memory: bool = False
+    interval: str = "5 seconds"
 
-    def follow(self, *jobs: Job, interval: str = "5 seconds") -> dict[str, RunReport]:
-        """Process input as it arrives, until any of the jobs ends."""
-        return self._run(jobs, {"processingTime": interval}, keep_waiting=all)
+    def follow(self, *jobs: Job) -> dict[str, RunReport]:
+        """Process new input once per ``interval``, until any of the jobs ends."""
+        return self._run(jobs, {"processingTime": self.interval}, keep_waiting=all)
 
     def drain(self, *jobs: Job) -> dict[str, RunReport]:
         """Process the input that is there now and stop. Rows that still wait are kept.
@@ -122,6 +125,8 @@ class Runner:
         settings = {
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(job.waits_for_watermark).lower(),
+            # The feeds' branches differ only in constants, and can then share compiled code.
+            "spark.sql.codegen.useIdInClassName": "false",
             # A busy key's sessions are merged in each task before they meet in one.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }

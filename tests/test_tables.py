@@ -66,6 +66,12 @@ def test_reader_keeps_the_version_that_it_opened(table, notes):
     assert_same_rows(opened, [("a", 1), ("b", 2)])
 
 
+def test_replaced_folders_are_listed_as_unused(table):
+    (replaced,) = Path(table.path).glob("data/*/day=1")
+    table.rewrite(lambda rows: rows, [1])
+    assert table.unused_folders() == [str(replaced)]
+
+
 def test_second_of_two_racing_writers_fails(table, notes):
     draft = table.draft(notes(("slow", 1)))
     table.replace(notes(("quick", 1)))
