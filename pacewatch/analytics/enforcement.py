@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pacewatch.detection.segments import with_speed_limit
 from pacewatch.functions.geo import is_on_globe, latitude_of, longitude_of
 from pacewatch.functions.times import DAY, HOUR, utc_day, utc_hour
-from pacewatch.functions.values import or_zero
 from pacewatch.operators.calendar import every_hour
 from pacewatch.operators.ordered import top_per_group
 from pacewatch.operators.sizing import broadcast_if_small
@@ -52,15 +51,17 @@ def hourly_trend(violations: DataFrame) -> DataFrame:
         )
     )
     kinds, days = hourly.select("violation_type").distinct(), hourly.select(utc_day("hour_start"))
-    series = every_hour(kinds, days).join(hourly, key, "left")
+    series = every_hour(kinds, days).join(hourly, key, "left").fillna({"violation_count": 0})
 
     in_order = Window.partitionBy("violation_type").orderBy(F.unix_micros("hour_start"))
-    day_before = F.sum("violation_count").over(in_order.rangeBetween(-DAY, -HOUR))
-    mean = (F.coalesce(day_before, F.lit(0)) / 24).alias("trailing_mean")
+    day_before = F.zeroifnull(F.sum("violation_count").over(in_order.rangeBetween(-DAY, -HOUR)))
     count = F.col("violation_count")
-    is_spike = (count >= SPIKE_MINIMUM) & (count > SPIKE_FACTOR * F.col("trailing_mean"))
-    filled = series.select(*key, or_zero("violation_count"), "top_speed", mean)
-    return filled.withColumn("is_spike", is_spike)
+    return series.withColumns(
+        {
+            "trailing_mean": day_before / 24,
+            "is_spike": (count >= SPIKE_MINIMUM) & (24 * count > SPIKE_FACTOR * day_before),
+        }
+    )
 
 
 def hidden_speeding(violations: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def camera_overlaps(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
         .withColumn("size", F.hll_sketch_estimate("plates"))
         .withColumn("place", F.row_number().over(Window.orderBy("camera_id")))
     )
-    lower, higher = (sketches.toDF(*(f"{name}_{side}" for name in sketches.columns)) for side in "ab")
+    lower = sketches.toDF(*(f"{name}_a" for name in sketches.columns))
+    higher = sketches.toDF(*(f"{name}_b" for name in sketches.columns))
     pairs = (
         higher.where(F.col("place_b") > 1)
         .repartition(sightings.sparkSession.sparkContext.defaultParallelism, "place_b")

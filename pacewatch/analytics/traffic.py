@@ -7,7 +7,7 @@ from pacewatch.analytics.trips import passages
 from pacewatch.detection.segments import at_known_cameras, with_speed_limit
 from pacewatch.functions.speed import average_speed, is_speeding
 from pacewatch.functions.times import HOUR, SECOND, shifted, utc_day, utc_hour
-from pacewatch.functions.values import has_text, is_finite, is_positive, or_zero
+from pacewatch.functions.values import is_finite, is_positive, or_zero
 from pacewatch.operators import quantiles
 from pacewatch.operators.calendar import every_hour
 from pacewatch.operators.sessions import merge_spans
@@ -29,7 +29,7 @@ def hourly_traffic(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
         .groupBy("camera_id", utc_hour("event_time").alias("hour_start"))
         .agg(
             F.count("*").alias("sighting_count"),
-            F.count_distinct(F.when(has_text("car_plate"), F.col("car_plate"))).alias("plate_count"),
+            F.count_distinct(F.nullif("car_plate", F.lit(""))).alias("plate_count"),
             F.avg(speed).alias("mean_speed"),
             speeders.alias("speeding_count"),
             F.try_divide(speeders, F.count(speed)).alias("speeding_share"),

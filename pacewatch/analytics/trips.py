@@ -12,7 +12,7 @@ from pacewatch.functions.plates import is_read
 from pacewatch.functions.times import MINUTE, SECOND, elapsed_micros, elapsed_seconds, time_slot
 from pacewatch.functions.values import is_finite, is_positive
 from pacewatch.operators.ordered import with_neighbours
-from pacewatch.operators.sessions import label_sessions, merge_spans
+from pacewatch.operators.sessions import aggregate_sessions, merge_spans
 from pacewatch.operators.sizing import broadcast_if_small
 
 BURST_PAUSE = SECOND
@@ -24,27 +24,27 @@ HISTORY_BLOCK = 10 * MINUTE
 
 def report_bursts(sightings: DataFrame) -> DataFrame:
     """One row per real pass: a plate's reports at a camera, each within a second of the last."""
-    key = ["car_plate", "camera_id"]
     finite_speed = F.when(is_finite("speed_reading"), F.col("speed_reading"))
     reports = (
         sightings.where(is_located())
         .groupBy(*PASS_KEY, "event_id")
         .agg(F.count("*").alias("copies"), F.max(finite_speed).alias("speed"))
     )
-    return (
-        label_sessions(reports, key, "event_time", BURST_PAUSE)
-        .groupBy(*key, F.col("session_start").alias("first_time"))
-        .agg(
-            F.max("event_time").alias("last_time"),
-            F.sum("copies").alias("row_count"),
-            F.count_distinct("event_id").alias("event_id_count"),
-            F.max("speed").alias("top_speed"),
-        )
+    bursts = aggregate_sessions(
+        reports,
+        ["car_plate", "camera_id"],
+        "event_time",
+        BURST_PAUSE,
+        F.max("event_time").alias("last_time"),
+        F.sum("copies").alias("row_count"),
+        F.count_distinct("event_id").alias("event_id_count"),
+        F.max("speed").alias("top_speed"),
     )
+    return bursts.withColumnRenamed("session_start", "first_time")
 
 
 def consecutive_passes(passes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Give each distinct pass its plate's ``previous`` and ``following`` one, by time and camera."""
+    """Give each pass its plate's ``previous`` and ``following`` one, by time and then camera."""
     block = time_slot("event_time", HISTORY_BLOCK)
     return with_neighbours(passes, ["car_plate"], ["event_time", "camera_id"], block, carry)
 

@@ -18,6 +18,7 @@ from pacewatch.detection.segments import road_segments
 from pacewatch.detection.sightings import PASS_KEY, distinct_passes, usable_sightings
 from pacewatch.functions.times import HOUR, MINUTE, SECOND, elapsed_micros
 from pacewatch.functions.values import floor_to
+from pacewatch.operators.copies import fold_copies, is_flooded, unfold_copies
 from pacewatch.operators.sizing import broadcast_if_small
 
 # The same for all ordinary segments, so that waiting sightings still pair after limits change.
@@ -41,39 +42,34 @@ PAIR_COLUMNS = (
 _MEETING_KEY = ("car_plate", "segment", "slot")
 
 
-def pair_sightings(sightings: DataFrame, cameras: DataFrame, how: str = "inner") -> DataFrame:
+def pair_sightings(
+    sightings: DataFrame, cameras: DataFrame, how: str = "inner", fold: bool | None = None
+) -> DataFrame:
     """Every too-fast pair, not only the nearest: ``PAIR_COLUMNS`` and the ``distance_km``.
 
     With ``how="left"``, a start without a partner gives one row whose end columns are null.
     A stream needs a watermark on ``event_time``, and gives that row once its time has run out.
+
+    Time slots cannot spread the copies of a single sighting. With ``fold`` they are counted
+    before the join and restored after it, for the same result at the price of more shuffles.
+    By default that is done for a batch in which one instant holds many of the rows.
     """
-    segments = _segments(cameras)
-    usable = usable_sightings(sightings)
-    bound = F.col("min_travel_us")
-    starts = _starts(usable, segments, bound).select(
-        *_MEETING_KEY,
-        F.col("camera_id").alias("camera_id_start"),
-        F.col("event_time").alias("timestamp_start"),
-        F.col("speed_reading").alias("speed_start"),
-        "producer_id",
-        "processing_time",
-        "distance_km",
-        "min_travel_us",
-    )
-    ends = _ends(usable, segments, bound).select(
-        *(F.col(name).alias(f"end_{name}") for name in _MEETING_KEY),
-        F.col("camera_id").alias("camera_id_end"),
-        F.col("event_time").alias("timestamp_end"),
-        F.col("speed_reading").alias("speed_end"),
-    )
+    if fold is None:
+        fold = not sightings.isStreaming and is_flooded(sightings, F.unix_micros("event_time"))
+    starts, ends = _join_sides(usable_sightings(sightings), _segments(cameras))
     condition = [F.col(name) == F.col(f"end_{name}") for name in _MEETING_KEY]
     condition.append(F.col("timestamp_end") > F.col("timestamp_start"))
-    condition.append(elapsed_micros("timestamp_start", "timestamp_end") < bound)
+    condition.append(elapsed_micros("timestamp_start", "timestamp_end") < F.col("min_travel_us"))
     if sightings.isStreaming:
         # Spark can tell when to forget a sighting only from a bound that is a literal.
         longest = F.expr(f"INTERVAL {longest_bound(cameras) // SECOND + 2} SECONDS")
         condition.append(F.col("timestamp_end") < F.col("timestamp_start") + longest)
-    return starts.join(ends, condition, how).select(*PAIR_COLUMNS, "distance_km")
+    if fold:
+        folded = fold_copies(starts, "starts").join(fold_copies(ends, "ends"), condition, how)
+        pairs = unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
+    else:
+        pairs = starts.join(ends, condition, how)
+    return pairs.select(*PAIR_COLUMNS, "distance_km")
 
 
 def longest_bound(cameras: DataFrame) -> int:
@@ -149,6 +145,28 @@ def _ends(rows: DataFrame, segments: DataFrame, reach: Column) -> DataFrame:
     return placed.where(reach.isNotNull()).withColumn("slot", F.explode(slots))
 
 
+def _join_sides(sightings: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The starts and the ends, under the column names that they have in a pair."""
+    bound = F.col("min_travel_us")
+    starts = _starts(sightings, segments, bound).select(
+        *_MEETING_KEY,
+        F.col("camera_id").alias("camera_id_start"),
+        F.col("event_time").alias("timestamp_start"),
+        F.col("speed_reading").alias("speed_start"),
+        "producer_id",
+        "processing_time",
+        "distance_km",
+        "min_travel_us",
+    )
+    ends = _ends(sightings, segments, bound).select(
+        *(F.col(name).alias(f"end_{name}") for name in _MEETING_KEY),
+        F.col("camera_id").alias("camera_id_end"),
+        F.col("event_time").alias("timestamp_end"),
+        F.col("speed_reading").alias("speed_end"),
+    )
+    return starts, ends
+
+
 def _timeline(
     rows: DataFrame, segments: DataFrame, reach: Column, keep: Sequence[str] = PASS_KEY
 ) -> DataFrame:

@@ -69,8 +69,8 @@ def detect_distinct(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     Copies of a sighting are dropped before pairing, where they would multiply each other.
     """
     passes = usable_sightings(sightings).dropDuplicates(list(PASS_KEY))
-    instant = detect_instant(sightings, cameras).distinct()
-    return instant.unionByName(detect_average(passes, cameras))
+    average = as_average_violations(pair_sightings(passes, cameras, fold=False))
+    return detect_instant(sightings, cameras).distinct().unionByName(average)
 
 
 def compare_camera_tables(

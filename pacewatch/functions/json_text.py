@@ -74,7 +74,7 @@ def _thoroughly(text: Column, schema: StructType) -> Column:
     # The parser's switch for a bare NaN lets Infinity and +INF through as well.
     has_bare_infinity = F.regexp_replace(text, _ANY_STRING, "").contains("I")
 
-    def judge(values: Column) -> Column:
+    def convert(values: Column) -> Column:
         body, found_seal = F.get(values, 0), F.get(values, 1)["_seal"].try_cast("bigint")
         fault = first_fault(
             not_json=body.isNull() | ~found_seal.eqNullSafe(seal) | has_bare_infinity,
@@ -85,7 +85,7 @@ def _thoroughly(text: Column, schema: StructType) -> Column:
 
     values = F.from_json(sealed, ArrayType(untyped), {"allowSingleQuotes": "false"})
     # Passing the values to a function has them parsed once, however often it uses them.
-    return F.get(F.transform(F.array(values), judge), 0)
+    return F.get(F.transform(F.array(values), convert), 0)
 
 
 def _is_mistyped(body: Column, field: StructField) -> Column:

@@ -15,7 +15,7 @@ LINES_PER_BLOCK = 1 << 20
 def check_events(records: DataFrame) -> Checked:
     """Reject the records in which one of the three numbers is ill-formed.
 
-    Plate and time are left for the detector to judge. The rows gain the ``parsed`` numbers and
+    Plate and time are left for the detector to check. The rows gain the ``parsed`` numbers and
     a flag for each: ``bad_batch_id``, ``bad_camera_id`` and ``bad_speed``.
     """
     numbers = F.struct(

@@ -13,8 +13,9 @@ from pacewatch.ingest.events import check_events, in_sending_order, typed_events
 from pacewatch.ingest.messages import encode_events
 from pacewatch.ingest.quarantine import as_quarantined_records, record_quarantine
 from pacewatch.operators.checks import Checked
-from pacewatch.session import cached, concurrently
+from pacewatch.session import concurrently
 from pacewatch.sources.csv_files import EVENT_CSV, Paths, read_csv
+from pacewatch.sources.scratch import staged
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import StoredTable
 from pacewatch.sources.topics import Topics
@@ -41,7 +42,7 @@ def publish_feed(
     """
     records = read_csv(store.spark, paths, replace(EVENT_CSV, multiline=multiline))
     records = records.withColumn("producer_id", F.lit(feed.producer_id))
-    with cached(check_events(records).rows) as rows:
+    with staged(store.spark, check_events(records).rows) as rows:
         checked = Checked(rows)
         messages = encode_events(in_sending_order(typed_events(checked)), sent_at)
         concurrently(

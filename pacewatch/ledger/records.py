@@ -32,7 +32,8 @@ def entries_of_violations(violations: DataFrame) -> DataFrame:
 
 def entries_of_records(records: DataFrame) -> DataFrame:
     """The entries of stored records. An empty record gives one whose ``violation`` is null."""
-    return records.select("record_id", *RECORD_KEY, F.explode_outer("violations").alias("violation"))
+    violation = F.explode_outer("violations").alias("violation")
+    return records.select("record_id", *RECORD_KEY, violation)
 
 
 def build_records(entries: DataFrame, max_per_row: int = MAX_VIOLATIONS_PER_ROW) -> DataFrame:

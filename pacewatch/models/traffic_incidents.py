@@ -5,13 +5,14 @@ that comes every rush hour is therefore normal, and the incidents themselves, be
 move the baseline.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.analytics.traffic import SEGMENT
 from pacewatch.analytics.trips import passages
 from pacewatch.functions.speed import average_speed
 from pacewatch.functions.times import SECOND, hour_of_day, is_weekend, utc_day, utc_hour
+from pacewatch.functions.values import first_fault
 from pacewatch.operators import quantiles
 from pacewatch.operators.calendar import every_hour
 from pacewatch.sources.scratch import checkpointed
@@ -42,12 +43,17 @@ def detect_incidents(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
         .join(hourly, hours.columns, "left")
         .fillna({"passage_count": 0})
     )
+    return _with_baseline(series).withColumn("kind", _kind()).where(F.isnotnull("kind"))
 
+
+def _kind() -> Column:
     count, usual = F.col("passage_count"), F.col("usual_count")
-    blocked = (count <= BLOCKAGE_SHARE * usual) & (usual - count > BLOCKAGE_DEVIATIONS * F.sqrt(usual))
-    slowed = (count >= MIN_PASSAGES) & (F.col("median_speed") < SLOWDOWN_SHARE * F.col("usual_speed"))
-    kind = F.when(blocked, "blockage").when(slowed, "slowdown")
-    return _with_baseline(series).withColumn("kind", kind).where(F.isnotnull("kind"))
+    is_no_chance = usual - count > BLOCKAGE_DEVIATIONS * F.sqrt(usual)
+    is_slow = F.col("median_speed") < SLOWDOWN_SHARE * F.col("usual_speed")
+    return first_fault(
+        blockage=(count <= BLOCKAGE_SHARE * usual) & is_no_chance,
+        slowdown=(count >= MIN_PASSAGES) & is_slow,
+    )
 
 
 def _hourly_flow(sightings: DataFrame, cameras: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    best = F.least(*ranked).alias("best")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), best)
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.functions.times import elapsed_micros, time_slot
+from pacewatch.functions.values import floor_to
+from pacewatch.operators.sizing import lookup_table
 
-# A block of label_sessions is this many gaps wide, so few sessions reach its edges.
+# A block of aggregate_sessions is this many gaps wide, so few sessions reach its edges.
 GAPS_PER_BLOCK = 600
 
 
@@ -22,7 +24,7 @@ def merge_spans(
 
     Spans that start in the same slot of one gap always share a session, so they are combined
     before the shuffle. The window then sees one row per slot at most, however busy the key.
-    That suits gaps of minutes or more; for shorter ones use ``label_sessions``.
+    That suits gaps of minutes or more; for shorter ones use ``aggregate_sessions``.
     """
     measures = {"span_start": F.min, "span_end": F.max, **measures}
     merged = [aggregate(name).alias(name) for name, aggregate in measures.items()]
@@ -40,48 +42,69 @@ def merge_spans(
     )
 
 
-def label_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
-    """Add ``session_start``, the time of the first row in each row's session.
+def aggregate_sessions(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: int, *aggregates: Column
+) -> DataFrame:
+    """One row per session, with its keys, its ``session_start`` and any ``aggregates``.
 
-    Sessions are found inside time blocks. A block's first session then takes over the start
-    of the session that it continues, if any, which may lie many blocks back.
+    Sessions are found inside time blocks, and nearly all are aggregated right there. Only the
+    blocks that share a session with a neighbour go on to a second shuffle.
     """
-    width = gap * GAPS_PER_BLOCK
     block_key = [*keys, "_block"]
-    in_block = Window.partitionBy(*block_key).orderBy(time)
-    follows_on = elapsed_micros(F.lag(time).over(in_block), time) <= gap
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    labelled = (
-        rows.withColumn("_block", time_slot(time, width))
-        .withColumn("_opening", F.when(follows_on, None).otherwise(F.col(time)))
-        .withColumn("session_start", F.max("_opening").over(so_far))
-    )
-    blocks = labelled.groupBy(*block_key).agg(
-        F.min(time).alias("_first"),
-        F.max(time).alias("_last"),
-        F.max("session_start").alias("_last_start"),
+    shared = lookup_table(_blocks_sharing_a_session(rows, keys, time, gap))
+    rows = rows.withColumn("_block", time_slot(time, gap * GAPS_PER_BLOCK))
+    alone, linked = (
+        _with_session_start(rows.join(shared, block_key, how), block_key, time, gap)
+        for how in ("left_anti", "left_semi")
     )
-    inherited = F.when(F.col("session_start") == F.col("_first"), F.col("_inherited"))
+    inside = alone.groupBy(*block_key, "session_start").agg(*aggregates).drop("_block")
+    across = _with_true_start(linked, keys, time, gap).groupBy(*keys, "session_start")
+    return inside.unionByName(across.agg(*aggregates))
+
+
+def _blocks_sharing_a_session(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: int
+) -> DataFrame:
+    """Only the few rows within one gap of a block's edge are needed to tell."""
+    width, micros = gap * GAPS_PER_BLOCK, F.unix_micros(time)
+    edge = floor_to(micros + gap, width)
+    pause = F.min(F.when(micros >= edge, micros)) - F.max(F.when(micros < edge, micros))
     return (
-        labelled.join(_inherited_starts(blocks, keys, gap, width), block_key, "left")
-        .withColumn("session_start", F.coalesce(inherited, "session_start"))
-        .select(*rows.columns, "session_start")
+        rows.where(micros < edge + gap)
+        .groupBy(*keys, edge.alias("_edge"))
+        .agg(pause.alias("_pause"))
+        .where(F.col("_pause") <= gap)
+        .select(*keys, F.explode(F.array(F.col("_edge") - width, "_edge")).alias("_block"))
     )
 
 
-def _inherited_starts(blocks: DataFrame, keys: Sequence[str], gap: int, width: int) -> DataFrame:
-    """The blocks that open in the middle of a session, each with that session's true start."""
-    near_start = F.unix_micros("_first") <= F.col("_block") + gap
-    near_end = F.unix_micros("_last") >= F.col("_block") + width - gap
+def _with_session_start(
+    rows: DataFrame, block_key: Sequence[str], time: str, gap: int
+) -> DataFrame:
+    in_block = Window.partitionBy(*block_key).orderBy(time)
+    follows_on = elapsed_micros(F.lag(time).over(in_block), time) <= gap
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    marked = rows.withColumn("_opening", F.when(follows_on, None).otherwise(F.col(time)))
+    return marked.withColumn("session_start", F.max("_opening").over(so_far))
+
+
+def _with_true_start(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
+    """A block's first session takes the start of the one it continues, however far back."""
+    block_key = [*keys, "_block"]
     in_order = Window.partitionBy(*keys).orderBy("_block")
-    continues = elapsed_micros(F.lag("_last").over(in_order), "_first") <= gap
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     runs_through = F.col("_continues") & (F.col("_last_start") == F.col("_first"))
     opened_here = F.when(runs_through, None).otherwise(F.col("_last_start"))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        blocks.where(near_start | near_end)
-        .withColumn("_continues", continues)
+    blocks = (
+        rows.groupBy(*block_key)
+        .agg(
+            F.min(time).alias("_first"),
+            F.max(time).alias("_last"),
+            F.max("session_start").alias("_last_start"),
+        )
+        .withColumn("_continues", elapsed_micros(F.lag("_last").over(in_order), "_first") <= gap)
         .withColumn("_inherited", F.max(opened_here).over(earlier))
-        .where("_continues")
-        .select(*keys, "_block", "_first", "_inherited")
     )
+    inherits = F.col("_continues") & (F.col("session_start") == F.col("_first"))
+    true_start = F.when(inherits, F.col("_inherited")).otherwise(F.col("session_start"))
+    return rows.join(blocks, block_key).withColumn("session_start", true_start)

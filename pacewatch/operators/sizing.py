@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pacewatch.sources import files
+from pacewatch.session import input_bytes
 from pacewatch.sources.scratch import written
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -18,7 +18,7 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     join from the sizes that it measures.
     """
     measured = table if bounded_by is None else bounded_by
-    return F.broadcast(table) if files.reads_at_most(measured, MAX_BROADCAST_BYTES) else table
+    return F.broadcast(table) if input_bytes(measured) <= MAX_BROADCAST_BYTES else table
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pacewatch.sources.snapshot import read_tables
 
 
 def camera_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of the cars that each camera misses, judged by those both its neighbours saw."""
+    """The part of the cars that each camera misses, going by those both its neighbours saw."""
     return camera_health.miss_rates(*read_tables(spark, data_dir, "sightings", "cameras"))
 
 

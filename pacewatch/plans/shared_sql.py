@@ -154,7 +154,8 @@ TRIPS = f"""(
            first(camera_id ORDER BY event_time, camera_id) AS first_camera_id,
            last(camera_id ORDER BY event_time, camera_id) AS last_camera_id,
            count(*) AS sighting_count, count(DISTINCT camera_id) AS camera_count
-    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY car_plate ORDER BY event_time) AS trip
+    FROM (SELECT *, count(*) FILTER (opens)
+                        OVER (PARTITION BY car_plate ORDER BY event_time) AS trip
           FROM (SELECT *, event_time > lag(event_time) OVER history + INTERVAL 30 MINUTE AS opens
                 FROM {LOCATED} WINDOW history AS (PARTITION BY car_plate ORDER BY event_time)))
     GROUP BY car_plate, trip)"""
@@ -222,8 +223,8 @@ DECODED_MESSAGES = rf"""(
         FROM objects)
     SELECT * EXCLUDE (body, text_types, id_types),
            CASE WHEN body IS NULL THEN 'not_json'
-                WHEN len(list_filter(text_types, lambda t: t NOT IN ('VARCHAR', 'NULL'))) > 0
-                  OR len(list_filter(id_types, lambda t: t NOT IN ('BIGINT', 'UBIGINT', 'NULL'))) > 0
+                WHEN NOT list_has_all(['VARCHAR', 'NULL'], text_types)
+                  OR NOT list_has_all(['BIGINT', 'UBIGINT', 'NULL'], id_types)
                   OR (id_types[1] <> 'NULL' AND batch_id IS NULL)
                   OR (id_types[2] <> 'NULL' AND camera_id IS NULL)
                   OR json_type(body, '$.speed_reading')

@@ -10,8 +10,9 @@ from pacewatch.ingest.quarantine import as_quarantined_records, record_quarantin
 from pacewatch.operators.checks import Checked, require_constraints
 from pacewatch.registry.cameras import camera_table, check_cameras
 from pacewatch.registry.vehicles import check_vehicles, merged_vehicles, vehicle_table
-from pacewatch.session import cached, concurrently
+from pacewatch.session import concurrently
 from pacewatch.sources.csv_files import CAMERA_CSV, VEHICLE_CSV, Paths, read_csv
+from pacewatch.sources.scratch import staged
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Draft, StoredTable
 
@@ -104,15 +105,15 @@ def _prepare(
 ) -> _PreparedLoad:
     """Quarantine the refused records and draft a table whose first column is its unique key."""
 
-    def draft_and_check() -> tuple[Draft, int]:
-        draft = table.draft(build(checked))
+    def draft_and_check(rows: DataFrame) -> tuple[Draft, int]:
+        draft = table.draft(build(Checked(rows)))
         return draft, require_constraints(draft.rows, table.schema.names[0], table.schema.names)
 
-    with cached(checked.rows) as rows:
+    with staged(table.spark, checked.rows) as rows:
         (draft, stored), (read, rejected), _ = concurrently(
             table.spark,
-            draft_and_check,
+            lambda: draft_and_check(rows),
             rows.agg(F.count("*"), F.count("reason")).first,
-            lambda: quarantine.replace(as_quarantined_records(checked.rejected)),
+            lambda: quarantine.replace(as_quarantined_records(Checked(rows).rejected)),
         )
     return _PreparedLoad(draft, LoadReport(read, rejected, read - rejected - stored))

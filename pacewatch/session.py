@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
@@ -56,16 +57,10 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. A cache that the caller made is left in place."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is computed from, such as its files. No job is run."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> tuple:

@@ -26,7 +26,7 @@ class Store:
     def cameras_in_force(self) -> DataFrame:
         """The camera table as it is now; a later reload does not change what is returned.
 
-        A store that was never set up is an error, since judging by no cameras finds nothing.
+        A store that was never set up is an error, since without cameras nothing is found.
         """
         if not self.cameras.version():
             raise ValueError(f"no cameras have been loaded into {self.root}")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacewatch.session import empty_table
+from pacewatch.session import empty_table, input_bytes
 from pacewatch.sources import files
 
 # How long a replaced folder stays readable for queries that began before it was replaced.
@@ -219,7 +219,7 @@ def _grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
 
     Rebalancing does both, but would leave a single task to open all files of a small write.
     """
-    if files.reads_at_most(rows, SMALL_WRITE_BYTES):
+    if input_bytes(rows) <= SMALL_WRITE_BYTES:
         return rows.repartition(SMALL_WRITE_TASKS, partition_by)
     return rows.hint("rebalance", partition_by)
 

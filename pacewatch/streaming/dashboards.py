@@ -11,7 +11,7 @@ from pacewatch.functions.times import HOUR, elapsed_micros, utc_day, utc_hour
 from pacewatch.functions.values import is_finite
 from pacewatch.operators.sessions import merge_spans
 from pacewatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, VIOLATION, record
-from pacewatch.session import cached
+from pacewatch.sources.scratch import staged
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.streaming.detector import violation_stream
@@ -33,6 +33,7 @@ CAMERA_LOAD = record(
 VIOLATION_COUNTS = record(
     hour_start=TIME, camera_id_end=LONG, violation_type=TEXT, violation_count=LONG, top_speed=DOUBLE
 )
+ACTIVITY = record(camera_id=LONG, span_start=TIME, span_end=TIME)
 OUTAGE = record(camera_id=LONG, silent_from=TIME, resumed_at=TIME)
 
 
@@ -86,8 +87,8 @@ def violation_counts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
         days = counted.partitions_of(batch)
-        fresh = batch.distinct().join(counted.read(days), VIOLATION.names, "left_anti")
-        with cached(fresh):
+        uncounted = batch.distinct().join(counted.read(days), VIOLATION.names, "left_anti")
+        with staged(store.spark, uncounted) as fresh:
             counts.rewrite(lambda stored: _add_to_counts(stored, fresh), days, delivery)
             counted.append(fresh, delivery)
 
@@ -101,7 +102,7 @@ def camera_silence_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     The job stores each camera's stretches of activity, one row per outage, and merges every
     batch into them. A report that comes late therefore shortens or withdraws an outage.
     """
-    activity = store.table("camera_activity", record(camera_id=LONG, span_start=TIME, span_end=TIME))
+    activity = store.table("camera_activity", ACTIVITY)
 
     def write(batch: DataFrame, _: Delivery) -> None:
         activity.rewrite(

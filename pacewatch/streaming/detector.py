@@ -104,9 +104,9 @@ def ledger_only_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 
 def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Log every reading above its camera's limit."""
-    version = store.cameras.version()
+    version = F.lit(store.cameras.version())
     speeding = speeding_sightings(however_late(feeds), store.cameras_in_force())
-    rows = as_instant_violations(speeding, "speed_limit").withColumn("camera_version", F.lit(version))
+    rows = as_instant_violations(speeding, "speed_limit").withColumn("camera_version", version)
     return StreamJob("instant_violations", _dated(rows), instant_log(store).append)
 
 

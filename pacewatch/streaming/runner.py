@@ -56,7 +56,7 @@ class RunReport:
             if batch.batchId > self.last_batch and "addBatch" in batch.durationMs:
                 late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
                 if late:
-                    log.warning("%s: batch %d dropped %d late rows", query.name, batch.batchId, late)
+                    log.warning("%s dropped %d late rows", query.name, late)
                 self.input_rows += batch.numInputRows
                 self.late_rows += late
                 self.last_batch = batch.batchId

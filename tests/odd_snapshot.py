@@ -44,7 +44,7 @@ SPEEDS = [NAN, INF, -INF, -1.0, 0.0, 30.0, 60.0, 80.0, 90.0, 90.1, 110.0, 131.7,
 LIMITS_S = [0, 1, 2, 8, 32.727272, 40, 300, 600, 1800, 3600, 5400, 7200]
 PAUSES_S = [limit + nudge for limit in LIMITS_S for nudge in (-1e-6, 0, 0, 1e-6)] + [5, 25, 70] * 14
 
-INTEGERS = [None, "", " ", "x", "1.0", "1e1", " +2 ", "003", "-4", "٣", "9223372036854775808", "2\n"]
+INTEGERS = [None, "", " ", "x", "1.0", "1e1", " +2 ", "003", "-4", "٣", str(2**63), "2\n"]
 NUMBERS = [None, "", "88,5", "1.5d", "0x1p3", ".5", "95.", " 1.2E2 ", "NaN", "inf", "-Infinity"]
 TIMES = [
     *(None, "", "2024", "2024-02-30", "2024-04-01T24:00:00", "2024-04-01T10:00", "2024-04-01Z"),

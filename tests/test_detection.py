@@ -6,12 +6,14 @@ from typing import NamedTuple
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pacewatch.detection.pairing import pair_sightings, paired_rows, unmatched_passes
 from pacewatch.detection.segments import road_segments
 from pacewatch.detection.violations import compare_camera_tables, detect_all
+from pacewatch.sources.snapshot import read_tables
 from tests.builders import at, cameras, sighting, sightings
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_result, assert_same_rows
 
 
 class Case(NamedTuple):
@@ -78,6 +80,20 @@ def test_absurdly_long_segment_pairs_any_later_sighting(spark):
     assert pair_sightings(sightings(spark, [(1, -9e9), (2, 9e9)]), road).count() == 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_folding_copies_changes_no_pair(spark, snapshots, how):
+    seen, road = read_tables(spark, snapshots["odd"], "sightings", "cameras")
+    assert_same_result(*(pair_sightings(seen, road, how, fold) for fold in (True, False)))
+
+
+def test_flood_of_one_sighting_is_shared_among_tasks(spark):
+    seen = sightings(spark, [(1, 0), (1, 0), *[(2, 30)] * 45_001])
+    per_task = pair_sightings(seen, cameras(spark)).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 2 * 45_001
+    assert len(sizes) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_equal_camera_tables_catch_nobody_new(spark):
     seen = sightings(spark, CASES["both kinds"].seen)
     impact = compare_camera_tables(seen, cameras(spark), cameras(spark)).collect()

@@ -103,7 +103,7 @@ def test_when_one_query_fails_all_stop(spark, store, runner, feed):
     healthy = detector.average_job(store, [feed.stream])
     failing = crashing_after_write(detector.instant_job(store, [feed.stream]))
     with pytest.raises(StreamingQueryException, match="power cut"):
-        runner.follow(healthy, failing, interval="1 second")
+        runner.follow(healthy, failing)
     assert not spark.streams.active
 
 

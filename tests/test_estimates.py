@@ -71,7 +71,8 @@ def assert_floods_found(found, counts: dict):
     for (producer, _), count in counts.items():
         totals[producer] += count
     reported = {row[:2]: row[2:] for row in rows_of(found)}
-    assert {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]} <= set(reported)
+    floods = {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]}
+    assert floods <= set(reported)
     for key, (feed_rows, estimate) in reported.items():
         assert feed_rows == totals[key[0]]
         assert counts[key] >= 0.004 * feed_rows
@@ -130,7 +131,8 @@ def test_stored_offender_filter_takes_under_four_bytes_a_plate(spark, store):
 
 def test_audit_sample_has_exact_sizes_and_weights(spark, data_dir):
     strata = defaultdict(set)
-    for plate, kind, start, end, *rest in rows_of(run_sql(f"FROM {sql.SOUND_VIOLATIONS}", data_dir)):
+    population = run_sql(f"FROM {sql.SOUND_VIOLATIONS}", data_dir)
+    for plate, kind, start, end, *rest in rows_of(population):
         strata[end, kind].add((plate, start, *rest))
     drawn = defaultdict(list)
     for row in rows_of(violation_audit_sample(spark, data_dir)):

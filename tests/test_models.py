@@ -85,8 +85,9 @@ def test_travel_time_is_learned_from_earlier_days_only(spark):
     held_out = [(1, 3 * DAY_S, 50.0), (2, 3 * DAY_S + 7, 60.0), (3, 3 * DAY_S + 9)]
     no_reading = [(1, 4 * DAY_S, None), (2, 4 * DAY_S + 8)]
     seen = sightings(spark, training + held_out + no_reading)
-    found = backtest_travel_times(seen, cameras(spark)).select("actual_seconds", "predicted_seconds")
-    assert_same_rows(found, [(7.0, 90.0), (2.0, 60.0), (8.0, 45.0)])
+    found = backtest_travel_times(seen, cameras(spark))
+    times = found.select("actual_seconds", "predicted_seconds")
+    assert_same_rows(times, [(7.0, 90.0), (2.0, 60.0), (8.0, 45.0)])
 
 
 HELD_OUT_HOURS = f"""

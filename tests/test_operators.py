@@ -14,7 +14,7 @@ from pacewatch.operators.bloom import build_bloom_filter, passing_bloom_filter
 from pacewatch.operators.components import connected_components
 from pacewatch.operators.edits import one_edit_pairs
 from pacewatch.operators.pacing import space_out, trailing_counts
-from pacewatch.operators.sessions import label_sessions, merge_spans
+from pacewatch.operators.sessions import aggregate_sessions, merge_spans
 from pacewatch.schemas import DOUBLE, LONG, TEXT, TIME, record
 from pacewatch.sources.snapshot import read_table
 from tests.builders import at, table
@@ -73,14 +73,17 @@ def test_running_aggregates_cross_blocks(events):
     assert_same_rows(found.drop("time"), expected)
 
 
-def test_session_labels_run_through_whole_blocks(events):
-    expected = []
+@pytest.mark.parametrize("gap", [1, 2])
+def test_sessions_run_through_whole_blocks(events, gap):
+    sessions = []
     for key, seconds in SECONDS.items():
-        for previous, second in zip([-math.inf, *seconds], seconds):
-            if second - previous > 1:
-                start = second
-            expected.append((key, second, at(start)))
-    assert_same_rows(label_sessions(events, ["key"], "time", SECOND).drop("time"), expected)
+        for previous, second in itertools.pairwise([-math.inf, *seconds]):
+            if second - previous > gap:
+                sessions.append((key, at(second), []))
+            sessions[-1][2].append(second)
+    members = F.sort_array(F.collect_list("second"))
+    found = aggregate_sessions(events, ["key"], "time", gap * SECOND, members)
+    assert_same_rows(found, [(key, start, tuple(seconds)) for key, start, seconds in sessions])
 
 
 def test_long_span_swallows_later_ones(spark):
@@ -161,16 +164,15 @@ def test_bloom_filter_of_many_shards_misses_no_key_and_admits_few_others(spark):
     keys = spark.range(40_000).select("id", F.concat(F.lit("K"), "id").alias("key"))
     bloom_filter = build_bloom_filter(keys.where("id < 20000").select("key"))
     passed = passing_bloom_filter(keys, "key", bloom_filter)
-    members, others = passed.agg(F.count_if(keys.id < 20_000), F.count_if(keys.id >= 20_000)).first()
     assert bloom_filter.count() > 10
-    assert members == 20_000
-    assert others <= 20
+    assert passed.where("id < 20000").count() == 20_000
+    assert passed.where("id >= 20000").count() <= 20
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark, snapshots, monkeypatch):
-    cameras, computed = read_table(spark, snapshots["small"], "cameras"), spark.range(3)
+    cameras, huge = read_table(spark, snapshots["small"], "cameras"), spark.range(10**9)
     assert sizing.broadcast_if_small(cameras) is not cameras
-    assert sizing.broadcast_if_small(computed) is computed
+    assert sizing.broadcast_if_small(huge) is huge
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 100)
     assert sizing.broadcast_if_small(cameras) is cameras
 

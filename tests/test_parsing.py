@@ -48,10 +48,11 @@ def test_times(spark):
 
 
 OFFSETS = st.integers(-1439, 1439).map(lambda minutes: timezone(timedelta(minutes=minutes)))
+INSTANTS = st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=OFFSETS)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1), timezones=OFFSETS), min_size=20))
+@given(st.lists(INSTANTS, min_size=20))
 def test_any_instant_survives_being_written_as_text(spark, instants):
     expected = {instant.isoformat(): instant.astimezone(timezone.utc) for instant in instants}
     assert_parses(spark, parse_time, expected)

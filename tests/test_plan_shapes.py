@@ -45,5 +45,8 @@ def test_pairing_shuffles_each_side_once_and_spreads_a_plate_over_time(plan_of):
     ]
 
 
-def test_each_message_is_parsed_once(plan_of):
-    assert plan_of(feeds.message_decode).count("from_json(") == 1
+def test_filters_do_not_parse_a_message_again(plan_of):
+    steps = plan_of(feeds.message_decode).splitlines()
+    (parsing_step,) = [step for step in steps if "from_json" in step]
+    assert "Generate" in parsing_step
+    assert re.findall(r"from_json\((\w+)", parsing_step) == ["StructField", "ArrayType"]

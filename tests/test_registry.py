@@ -74,7 +74,8 @@ def test_merging_a_file_again_changes_nothing(spark, store):
     actions = dict(loading.merge_vehicles(store, records).collect())
     assert actions == {"later": "updated", "equal": "kept", "gone": "absent", "new": "inserted"}
     merged = rows_of(store.vehicles.read())
-    assert set(dict(loading.merge_vehicles(store, records).collect()).values()) == {"kept", "absent"}
+    actions = dict(loading.merge_vehicles(store, records).collect())
+    assert set(actions.values()) == {"kept", "absent"}
     assert rows_of(store.vehicles.read()) == merged
 
 
