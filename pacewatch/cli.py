@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def setup(spark: SparkSession, options: Namespace) -> None:
-    """Load both registries, empty the ledger and reset the detector's progress."""
+    """Load both registries, empty the ledger and reset the live jobs."""
     _print_reports(start_afresh(Store(spark, options.store), options.vehicles, options.cameras))
 
 

@@ -4,22 +4,18 @@ from collections.abc import Mapping
 
 from pacewatch.feeds import Feed
 from pacewatch.ingest.publish import publish_feeds
-from pacewatch.ingest.quarantine import message_quarantine
 from pacewatch.registry.loading import LoadReport, set_up_store
 from pacewatch.sources.csv_files import Paths
 from pacewatch.sources.store import Store
 from pacewatch.sources.topics import Topics
-from pacewatch.streaming.detector import DETECTOR, detector_jobs, unmatched_audit
-from pacewatch.streaming.intake import INTAKE, QUARANTINE
+from pacewatch.streaming.detector import detector_jobs
 from pacewatch.streaming.runner import Runner, RunReport
 
 
 def start_afresh(store: Store, vehicle_files: Paths, camera_files: Paths) -> dict[str, LoadReport]:
-    """Reload the registries, and forget what the detector has read and found."""
+    """Reload the registries, empty the ledger and reset all live jobs. The archive stays."""
     reports = set_up_store(store, vehicle_files, camera_files)
-    unmatched_audit(store).clear()
-    message_quarantine(store).clear()
-    store.reset_progress(INTAKE, QUARANTINE, DETECTOR)
+    store.reset_progress()
     return reports
 
 

@@ -7,6 +7,9 @@ Sightings meet on plate, segment and a time slot. A start belongs to the slot of
 and an end is offered to each slot in which a partner of it can lie, two at most. So a plate
 that holds much of the traffic, like the placeholder for unread plates, is spread over all tasks
 and each start is compared only with the ends around its own time.
+
+The three are hashed into one number, ``meeting``, because Spark sorts by a single number about
+twice as fast. Plate and segment are still compared, so a hash collision pairs nothing.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,7 @@ from pacewatch.functions.times import HOUR, MINUTE, SECOND, elapsed_micros
 from pacewatch.functions.values import floor_to
 from pacewatch.operators.copies import fold_copies, is_flooded, unfold_copies
 from pacewatch.operators.sizing import broadcast_if_small
+from pacewatch.sources.scratch import written
 
 # The same for all ordinary segments, so that waiting sightings still pair after limits change.
 SLOT_WIDTH = 5 * MINUTE
@@ -39,7 +43,7 @@ PAIR_COLUMNS = (
     "processing_time",
 )
 
-_MEETING_KEY = ("car_plate", "segment", "slot")
+_MEETING_KEY = ("meeting", "car_plate", "segment")
 
 
 def pair_sightings(
@@ -54,21 +58,12 @@ def pair_sightings(
     before the join and restored after it, for the same result at the price of more shuffles.
     By default that is done for a batch in which one instant holds many of the rows.
     """
-    if fold is None:
-        fold = not sightings.isStreaming and is_flooded(sightings, F.unix_micros("event_time"))
-    starts, ends = _join_sides(usable_sightings(sightings), _segments(cameras))
-    condition = [F.col(name) == F.col(f"end_{name}") for name in _MEETING_KEY]
-    condition.append(F.col("timestamp_end") > F.col("timestamp_start"))
-    condition.append(elapsed_micros("timestamp_start", "timestamp_end") < F.col("min_travel_us"))
+    usable = usable_sightings(sightings)
     if sightings.isStreaming:
-        # Spark can tell when to forget a sighting only from a bound that is a literal.
-        longest = F.expr(f"INTERVAL {longest_bound(cameras) // SECOND + 2} SECONDS")
-        condition.append(F.col("timestamp_end") < F.col("timestamp_start") + longest)
-    if fold:
-        folded = fold_copies(starts, "starts").join(fold_copies(ends, "ends"), condition, how)
-        pairs = unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
+        pairs = _pair_stream(usable, cameras, how)
     else:
-        pairs = starts.join(ends, condition, how)
+        fold = is_flooded(sightings, F.unix_micros("event_time")) if fold is None else fold
+        pairs = _pair_batch(usable, cameras, how, fold)
     return pairs.select(*PAIR_COLUMNS, "distance_km")
 
 
@@ -116,24 +111,56 @@ def paired_rows(rows: DataFrame, cameras: DataFrame) -> DataFrame:
     return paired.select(*rows.columns).distinct()
 
 
+def _pair_batch(sightings: DataFrame, cameras: DataFrame, how: str, fold: bool) -> DataFrame:
+    starts, ends = _join_sides(sightings, _segments(cameras))
+    # Written with "between", an equality does not become one more key for Spark to sort by.
+    condition = [
+        F.col("meeting") == F.col("end_meeting"),
+        F.col("car_plate").between(F.col("end_car_plate"), F.col("end_car_plate")),
+        F.col("camera_id_start").between(F.col("end_segment"), F.col("end_segment")),
+        _is_too_fast(),
+    ]
+    if not fold:
+        return starts.join(ends, condition, how)
+    folded = fold_copies(starts, "starts").join(fold_copies(ends, "ends"), condition, how)
+    return unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
+
+
+def _pair_stream(sightings: DataFrame, cameras: DataFrame, how: str) -> DataFrame:
+    starts, ends = _join_sides(sightings, written(_segments(cameras), "segments"))
+    same = [F.col(name) == F.col(f"end_{name}") for name in _MEETING_KEY]
+    # Spark can tell when to forget a sighting only from a bound that is a literal.
+    longest = F.expr(f"INTERVAL {longest_bound(cameras) // SECOND + 2} SECONDS")
+    in_reach = F.col("timestamp_end") < F.col("timestamp_start") + longest
+    return starts.join(ends, [*same, _is_too_fast(), in_reach], how)
+
+
+def _is_too_fast() -> Column:
+    is_later = F.col("timestamp_end") > F.col("timestamp_start")
+    return is_later & (elapsed_micros("timestamp_start", "timestamp_end") < F.col("min_travel_us"))
+
+
 def _segments(cameras: DataFrame) -> DataFrame:
     """The segments, each named by the camera at which it starts."""
-    segments = road_segments(cameras).select(
+    return road_segments(cameras).select(
         F.col("camera_id_start").alias("segment"),
         F.col("camera_id_end").alias("segment_end"),
         "distance_km",
         "min_travel_us",
     )
-    return broadcast_if_small(segments)
 
 
 def _slot(micros: Column, reach: Column) -> Column:
     return floor_to(micros, F.when(reach > SLOT_WIDTH, 2 * reach).otherwise(SLOT_WIDTH))
 
 
+def _meeting(slot: Column) -> Column:
+    return F.xxhash64("car_plate", "segment", slot)
+
+
 def _starts(rows: DataFrame, segments: DataFrame, reach: Column) -> DataFrame:
-    placed = rows.join(segments, F.col("camera_id") == F.col("segment"))
-    return placed.withColumn("slot", _slot(F.unix_micros("event_time"), reach))
+    placed = rows.join(broadcast_if_small(segments), F.col("camera_id") == F.col("segment"))
+    return placed.withColumn("meeting", _meeting(_slot(F.unix_micros("event_time"), reach)))
 
 
 def _ends(rows: DataFrame, segments: DataFrame, reach: Column) -> DataFrame:
@@ -141,8 +168,9 @@ def _ends(rows: DataFrame, segments: DataFrame, reach: Column) -> DataFrame:
     micros = F.unix_micros("event_time")
     own, earliest = _slot(micros, reach), _slot(micros - reach, reach)
     slots = F.when(own == earliest, F.array(own)).otherwise(F.array(own, earliest))
-    placed = rows.join(segments, F.col("camera_id") == F.col("segment_end"))
-    return placed.where(reach.isNotNull()).withColumn("slot", F.explode(slots))
+    placed = rows.join(broadcast_if_small(segments), F.col("camera_id") == F.col("segment_end"))
+    offered = placed.where(reach.isNotNull()).withColumn("slot", F.explode(slots))
+    return offered.withColumn("meeting", _meeting(F.col("slot")))
 
 
 def _join_sides(sightings: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -171,7 +199,7 @@ def _timeline(
     rows: DataFrame, segments: DataFrame, reach: Column, keep: Sequence[str] = PASS_KEY
 ) -> DataFrame:
     """Starts and ends in one table, told apart by ``is_start``."""
-    columns = [*keep, "segment", "slot", "min_travel_us"]
+    columns = [*keep, "meeting", "segment", "min_travel_us"]
     starts = _starts(rows, segments, reach).select(*columns, F.lit(True).alias("is_start"))
     ends = _ends(rows, segments, reach).select(*columns, F.lit(False).alias("is_start"))
     return starts.unionByName(ends)

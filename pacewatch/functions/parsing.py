@@ -43,11 +43,10 @@ def parse_time(text: ColumnOrName) -> Column:
     # The offset is taken off by hand because a cast refuses one of over 18 hours.
     local = F.left(bare, F.length(bare) - len("+HH:MM"))
     offset = F.right(bare, F.lit(len("+HH:MM"))).try_cast("interval hour to minute")
+    without_offset = shifted(in_utc(local, "Z"), -offset.cast("bigint") * MINUTE)
     return (
-        F.when(bare.rlike(rf"{_DATE}{_CLOCK}Z?\z"), in_utc(F.rtrim(bare, F.lit("Z")), "Z"))
+        F.when(bare.rlike(rf"{_DATE}{_CLOCK}\z"), in_utc(bare, "Z"))
         .when(bare.rlike(rf"{_DATE}\z"), in_utc(bare, "T00:00:00Z"))
-        .when(
-            bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"),
-            shifted(in_utc(local, "Z"), -offset.cast("bigint") * MINUTE),
-        )
+        .when(bare.rlike(rf"{_DATE}{_CLOCK}Z\z"), in_utc(bare, ""))
+        .when(bare.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), without_offset)
     )

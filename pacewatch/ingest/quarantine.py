@@ -23,8 +23,8 @@ def as_quarantined_records(rejected: DataFrame) -> DataFrame:
 
 def message_quarantine(store: Store) -> StoredTable:
     """The messages that are no usable sighting, with their original bytes, by day."""
-    schema = schemas.record(schemas.MESSAGE, broker_date=schemas.DATE)
-    return store.quarantine("messages", schema, "broker_date")
+    schema = schemas.record(schemas.MESSAGE, broker_date=schemas.DATE, reason=schemas.TEXT)
+    return store.live_table("message_quarantine", schema, "broker_date")
 
 
 def as_quarantined_messages(rejected: DataFrame) -> DataFrame:

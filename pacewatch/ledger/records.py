@@ -40,20 +40,15 @@ def build_records(entries: DataFrame, max_per_row: int = MAX_VIOLATIONS_PER_ROW)
     """One record per plate and date, with each violation once and in sorted order.
 
     A record keeps the lowest id among its entries; a new one gets a hash of its key, so that
-    building it twice gives the same. ``entries`` is read twice, first to find oversized records.
+    building it twice gives the same. ``entries`` is first counted, to look for oversized records.
     """
     lowest_id = F.min("record_id").alias("record_id")
-    oversized = (
-        entries.groupBy(*RECORD_KEY)
-        .agg(F.ceil(F.count("*") / max_per_row).alias("parts"), F.min("record_id").alias("id"))
-        .where(F.col("parts") > 1)
-    )
     distinct = entries.groupBy(*RECORD_KEY, "violation").agg(lowest_id)
-    if oversized.isEmpty():
+    if _oversized(entries, max_per_row).isEmpty():
         rows = distinct.groupBy(*RECORD_KEY)
     else:
         rows = (
-            distinct.join(lookup_table(oversized), RECORD_KEY, "left")
+            distinct.join(lookup_table(_oversized(distinct, max_per_row)), RECORD_KEY, "left")
             .withColumn("record_id", F.least("record_id", "id"))
             .groupBy(*RECORD_KEY, F.pmod(F.xxhash64("violation"), "parts"))
         )
@@ -89,3 +84,13 @@ def sound_violations(records: DataFrame) -> DataFrame:
     """
     flat = records.select("car_plate", F.inline("violations"))
     return flat.dropna().where(is_finite("speed_reading")).select(*VIOLATION.names).distinct()
+
+
+def _oversized(entries: DataFrame, max_per_row: int) -> DataFrame:
+    """The records that need several ``parts``, each with the lowest ``id`` of its entries."""
+    sized = entries.groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("size"), F.min("record_id").alias("id")
+    )
+    # A hash does not fill the parts evenly, so they are planned to be half full.
+    parts = F.ceil(2 * F.col("size") / max_per_row).alias("parts")
+    return sized.where(F.col("size") > max_per_row).select(*RECORD_KEY, parts, "id")

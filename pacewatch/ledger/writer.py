@@ -62,7 +62,7 @@ def upsert_violations(store: Store, violations: DataFrame, retry: Retry = Retry(
 
     Records are sets, so replaying or reordering batches changes nothing. Only the touched days
     are rewritten, and they change together or not at all. An empty batch writes nothing.
-    ``violations`` is read several times, so cache it if it is costly.
+    ``violations`` is read several times, so write it out first if it is costly.
     """
     checked = check_violations(violations.select(*schemas.VIOLATION.names))
     day_if_accepted = F.when(F.isnull("reason"), utc_day("timestamp_start").cast("string"))

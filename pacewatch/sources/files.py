@@ -39,6 +39,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the folder's last name that matches a glob pattern, if any does."""
+    system, located = resolve(spark, folder)
+    if not system.exists(located):
+        return None
+    matches = system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    spark._jvm.java.util.Arrays.sort(matches)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is an error and is never replaced."""
     system, located = resolve(spark, target)

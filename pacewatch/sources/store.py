@@ -9,7 +9,12 @@ from pacewatch.sources.tables import StoredTable
 
 
 class Store:
-    """The tables under ``root``, which must be a location that all executors share."""
+    """The tables under ``root``, which must be a location that all executors share.
+
+    The streaming queries' progress lies under ``live/<generation>``, together with the tables
+    that would count rows twice if the feeds were read again. So the two are only ever reset
+    together.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,27 +42,27 @@ class Store:
         table = StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
         return self._tables.setdefault(name, table)
 
-    def quarantine(
+    def quarantine(self, name: str, schema: StructType) -> StoredTable:
+        """The table of refused ``name`` rows: their columns and a ``reason``."""
+        return self.table(f"quarantine/{name}", schemas.record(schema, reason=schemas.TEXT))
+
+    def live_table(
         self, name: str, schema: StructType, partition_by: str | None = None
     ) -> StoredTable:
-        """The table of refused ``name`` rows: their columns and a ``reason``."""
-        with_reason = schemas.record(schema, reason=schemas.TEXT)
-        return self.table(f"quarantine/{name}", with_reason, partition_by)
+        """A table that a streaming query fills, and that starts empty when progress is reset."""
+        return self.table(f"live/{self._generation()}/tables/{name}", schema, partition_by)
 
     def progress_id(self, query: str) -> str:
         """Names a streaming query's saved progress. The name changes when that is reset."""
-        return f"{query}/{self._generation(query)}"
+        return f"live/{self._generation()}/progress/{query}"
 
     def progress_path(self, query: str) -> str:
         """The folder in which a streaming query saves its progress."""
-        return f"{self.root}/progress/{self.progress_id(query)}"
+        return f"{self.root}/{self.progress_id(query)}"
 
-    def reset_progress(self, *queries: str) -> None:
-        """Make the queries start afresh. Their earlier progress is left where it is, unused."""
-        for query in queries:
-            following = self._generation(query) + 1
-            files.make_folder(self.spark, f"{self.root}/progress/{query}/{following}")
+    def reset_progress(self) -> None:
+        """Make all streaming queries start afresh. What they had is left in place, unused."""
+        files.make_folder(self.spark, f"{self.root}/live/{self._generation() + 1}")
 
-    def _generation(self, query: str) -> int:
-        names = files.list_names(self.spark, f"{self.root}/progress/{query}")
-        return max(map(int, names), default=0)
+    def _generation(self) -> int:
+        return max(map(int, files.list_names(self.spark, f"{self.root}/live")), default=0)

@@ -185,11 +185,10 @@ class StoredTable:
         return [f"{folder}/{name}" for name in names]
 
     def _manifest(self) -> _Manifest:
-        names = files.list_names(self.spark, f"{self.path}/manifests")
-        if not names:
+        latest = files.last_match(self.spark, f"{self.path}/manifests", "[0-9]*.json")
+        if latest is None:
             return _Manifest()
-        text = files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}")
-        return _Manifest(**json.loads(text))
+        return _Manifest(**json.loads(files.read_text(self.spark, latest)))
 
     def _commit(self, base: _Manifest, folders: Folders, delivery: Delivery | None = None) -> None:
         """Publish the next version. Fails if another writer has published since ``base``."""

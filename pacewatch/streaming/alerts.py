@@ -30,7 +30,7 @@ ALERT = record(car_plate=TEXT, alert_time=TIME, alert_no=LONG, hit_count=LONG)
 
 def speeder_alerts(store: Store) -> StoredTable:
     """All alerts so far, numbered per plate."""
-    return store.table("speeder_alerts", record(ALERT, day=DATE), "day")
+    return store.live_table("speeder_alerts", record(ALERT, day=DATE), "day")
 
 
 def speeder_alerts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
@@ -41,7 +41,7 @@ def speeder_alerts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     which spreads a very busy plate over all tasks.
     """
     name = "speeder_alerts"
-    alerts, recent_hits = speeder_alerts(store), store.table("recent_hits", HIT)
+    alerts, recent_hits = speeder_alerts(store), store.live_table("recent_hits", HIT)
 
     def write(hits: DataFrame, delivery: Delivery) -> None:
         raised = new_alerts(hits, recent_hits.read(), alerts.read())

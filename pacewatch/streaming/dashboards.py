@@ -39,17 +39,17 @@ OUTAGE = record(camera_id=LONG, silent_from=TIME, resumed_at=TIME)
 
 def camera_load(store: Store) -> StoredTable:
     """Volume and speed per camera over 15 minutes, in steps of five."""
-    return store.table("camera_load", record(CAMERA_LOAD, day=DATE), "day")
+    return store.live_table("camera_load", record(CAMERA_LOAD, day=DATE), "day")
 
 
 def violation_counts(store: Store) -> StoredTable:
     """Distinct violations per hour, end camera and type."""
-    return store.table("violation_counts", record(VIOLATION_COUNTS, day=DATE), "day")
+    return store.live_table("violation_counts", record(VIOLATION_COUNTS, day=DATE), "day")
 
 
 def camera_outages(store: Store) -> StoredTable:
     """Silences of more than two hours. One that still lasts has no ``resumed_at``."""
-    return store.table("camera_outages", OUTAGE)
+    return store.live_table("camera_outages", OUTAGE)
 
 
 def camera_load_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
@@ -83,7 +83,7 @@ def violation_counts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob
     """
     name = "violation_counts"
     counts = violation_counts(store)
-    counted = store.table("counted_violations", record(VIOLATION, day=DATE), "day")
+    counted = store.live_table("counted_violations", record(VIOLATION, day=DATE), "day")
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
         days = counted.partitions_of(batch)
@@ -102,7 +102,7 @@ def camera_silence_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     The job stores each camera's stretches of activity, one row per outage, and merges every
     batch into them. A report that comes late therefore shortens or withdraws an outage.
     """
-    activity = store.table("camera_activity", ACTIVITY)
+    activity = store.live_table("camera_activity", ACTIVITY)
 
     def write(batch: DataFrame, _: Delivery) -> None:
         activity.rewrite(

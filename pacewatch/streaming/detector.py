@@ -2,7 +2,7 @@
 
 ``detector_jobs`` is the whole of it: one join finds both the average-speed violations and the
 unmatched sightings for any number of cameras, and the ledger has a single writer. The other
-jobs run one check alone and append to a table of their own.
+jobs each do one part of that work.
 
 A job reads the stored cameras once, when it is declared. New limits need a restart.
 """
@@ -130,4 +130,4 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def _by_start_date(store: Store, name: str, schema: StructType) -> StoredTable:
-    return store.table(name, schemas.record(schema, start_date=schemas.DATE), "start_date")
+    return store.live_table(name, schemas.record(schema, start_date=schemas.DATE), "start_date")

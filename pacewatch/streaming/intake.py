@@ -23,7 +23,6 @@ from pacewatch.streaming.jobs import Job, LandingJob, StreamJob
 from pacewatch.streaming.watermarks import FeedStream
 
 INTAKE = "intake"
-QUARANTINE = "quarantine"
 
 _LANDED = record(MESSAGE, SIGHTING, reason=TEXT)
 
@@ -42,7 +41,7 @@ def intake_jobs(
     rejected = as_quarantined_messages(_landed(store).rejected)
     return [
         LandingJob(INTAKE, decoded, _landing_folder(store)),
-        StreamJob(QUARANTINE, rejected, message_quarantine(store).append),
+        StreamJob("quarantine", rejected, message_quarantine(store).append),
     ]
 
 

@@ -38,12 +38,12 @@ LAST_SEEN = record(
 
 def plate_trips(store: Store) -> StoredTable:
     """Closed trips, by the day on which they end."""
-    return store.table("plate_trips", record(TRIP, day=DATE), "day")
+    return store.live_table("plate_trips", record(TRIP, day=DATE), "day")
 
 
 def last_seen(store: Store) -> StoredTable:
     """One row per plate: where and when it was last seen, and who owned it then."""
-    return store.table("last_seen", record(LAST_SEEN, bucket=INT), "bucket")
+    return store.live_table("last_seen", record(LAST_SEEN, bucket=INT), "bucket")
 
 
 def plate_trips_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:

@@ -38,11 +38,10 @@ def test_instant_check_needs_no_shuffle_and_reads_four_columns(plan_of):
 
 
 def test_pairing_shuffles_each_side_once_and_spreads_a_plate_over_time(plan_of):
-    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan_of(detection.segment_pairs))
-    assert [re.findall(r"([a-z_]+)#", keys) for keys in shuffles] == [
-        ["car_plate", "segment", "slot"],
-        ["end_car_plate", "end_segment", "end_slot"],
-    ]
+    plan = plan_of(detection.segment_pairs)
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["meeting", "end_meeting"]
+    assert plan.count("hashpartitioning") == 2
+    assert re.search(r"xxhash64\(car_plate#\w+, segment#\w+, slot#", plan)
 
 
 def test_filters_do_not_parse_a_message_again(plan_of):
