@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark can reach: local, HDFS or object store."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the folder's last name that matches a glob pattern, if any does."""
-    system, located = resolve(spark, folder)
-    if not system.exists(located):
-        return None
-    matches = system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    spark._jvm.java.util.Arrays.sort(matches)
+    literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    system, located = resolve(spark, f"{literal_folder}/{pattern}")
+    matches = system.globStatus(located)
     return matches[-1].getPath().toString() if matches else None
 
 

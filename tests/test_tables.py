@@ -72,6 +72,13 @@ def test_replaced_folders_are_listed_as_unused(table):
     assert table.unused_folders() == [str(replaced)]
 
 
+def test_latest_of_many_versions_is_found_under_any_folder_name(spark, tmp_path):
+    stored = StoredTable(spark, f"{tmp_path}/[a]{{b}}*", NOTE)
+    for _ in range(12):
+        stored.clear()
+    assert stored.version() == 12
+
+
 def test_second_of_two_racing_writers_fails(table, notes):
     draft = table.draft(notes(("slow", 1)))
     table.replace(notes(("quick", 1)))
