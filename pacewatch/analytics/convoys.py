@@ -17,7 +17,7 @@ from pacewatch.functions.plates import is_read
 from pacewatch.functions.times import SECOND, elapsed_micros, shifted, time_slot, utc_day
 from pacewatch.operators.components import connected_components
 from pacewatch.operators.ordered import top_per_group
-from pacewatch.operators.sizing import lookup_table
+from pacewatch.operators.sizing import lookup_table, with_group_totals
 from pacewatch.sources.scratch import checkpointed
 
 MEETING_GAP = 2 * SECOND
@@ -53,10 +53,8 @@ def travelling_groups(sightings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("link_count"))
     )
     members = connected_components(links).toDF("car_plate", "group")
-    groups = members.groupBy("group").agg(
-        F.min("car_plate").alias("group_plate"), F.count("*").alias("group_size")
-    )
-    return members.join(groups, "group").join(degrees, "car_plate").drop("group")
+    totals = F.min("car_plate").alias("group_plate"), F.count("*").alias("group_size")
+    return with_group_totals(members, ["group"], *totals).join(degrees, "car_plate").drop("group")
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pacewatch.functions.times import HOUR, MINUTE, elapsed_micros, time_slot
 from pacewatch.functions.values import has_text, or_zero
 from pacewatch.operators.components import connected_components
 from pacewatch.operators.edits import one_edit_pairs
-from pacewatch.operators.sizing import broadcast_if_small
+from pacewatch.operators.sizing import broadcast_if_small, with_group_totals
 from pacewatch.sources.scratch import checkpointed
 
 # A pass of the registered plate this close in time backs the guess that it was misread.
@@ -100,13 +100,11 @@ def variant_groups(sightings: DataFrame, vehicles: DataFrame) -> DataFrame:
     plates = checkpointed(plates.fillna({"is_registered": False}))
     doubtful = plates.where(~F.col("is_registered")).select(F.col("car_plate").alias("variant"))
     links = one_edit_pairs(doubtful, plates.select("car_plate"), "variant", "car_plate")
-    components = connected_components(links).toDF("car_plate", "group")
+    components = connected_components(checkpointed(links)).toDF("car_plate", "group")
     members = checkpointed(plates.join(components, "car_plate"))
     most_sighted = F.min(F.struct(-F.col("sighting_count"), "car_plate"))["car_plate"]
-    groups = members.groupBy("group").agg(
-        most_sighted.alias("main_plate"), F.count("*").alias("group_size")
-    )
-    return members.join(groups, "group").drop("group")
+    totals = most_sighted.alias("main_plate"), F.count("*").alias("group_size")
+    return with_group_totals(members, ["group"], *totals).drop("group")
 
 
 def impossible_jumps(sightings: DataFrame, cameras: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pacewatch.functions.parsing import parse_integer, parse_number
 from pacewatch.functions.values import all_faults, floor_to, or_blank
 from pacewatch.operators.checks import Checked, with_costly_columns
 from pacewatch.operators.ordered import sum_before, with_running
-from pacewatch.operators.sizing import lookup_table
+from pacewatch.operators.sizing import with_group_totals
 
 LINES_PER_BLOCK = 1 << 20
 
@@ -51,9 +51,8 @@ def in_sending_order(events: DataFrame) -> DataFrame:
 
     A range sort lets a very large batch run on over neighbouring tasks.
     """
-    batch = ["producer_id", "batch_id"]
-    first_lines = events.groupBy(*batch).agg(F.min("line_no").alias("first_line_no"))
-    placed = events.join(lookup_table(first_lines), batch)
+    first_line = F.min("line_no").alias("first_line_no")
+    placed = with_group_totals(events, ["producer_id", "batch_id"], first_line)
     return placed.orderBy("producer_id", "first_line_no", "line_no").select(*events.columns)
 
 

@@ -7,6 +7,7 @@ from pacewatch.functions.times import utc_day
 from pacewatch.functions.values import or_zero
 from pacewatch.ledger.records import RECORD_KEY
 from pacewatch.ledger.rules import check_violations, is_invalid_element
+from pacewatch.operators.sizing import lookup_table
 from pacewatch.schemas import VIOLATION, VIOLATION_DETAIL
 
 
@@ -32,7 +33,7 @@ def unsound_records(records: DataFrame) -> DataFrame:
         | F.isnotnull("key_records")
     )
     return (
-        counted.join(shared_keys, RECORD_KEY, "left")
+        counted.join(lookup_table(shared_keys), RECORD_KEY, "left")
         .where(is_unsound)
         .select(*counted.columns, F.coalesce("key_records", F.lit(1)).alias("key_records"))
     )

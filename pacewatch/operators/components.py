@@ -17,13 +17,14 @@ from pacewatch.sources.scratch import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph the ``component`` that it belongs to.
 
-    ``links`` has two non-null columns of the same orderable type. The label of a component is
-    one of its nodes, the same one in every run.
+    ``links`` has two non-null columns of the same orderable type, and is read twice. The label
+    of a component is one of its nodes, the same one in every run.
     """
-    links = checkpointed(links.toDF("a", "b"))
+    links = links.toDF("a", "b")
     steps = []
     for seed in itertools.count():
-        steps.append(_leaders(links, seed))
+        # Read back from a checkpoint, the leaders let Spark split a hub's links over tasks.
+        steps.append(checkpointed(_leaders(links, seed)))
         links = checkpointed(_contract(links, steps[-1]))
         if links.isEmpty():
             break

@@ -47,7 +47,7 @@ def space_out(
     """
     events = checkpointed(events)
     times = events.select(F.col(key).alias("key"), F.unix_micros(time).alias("at"))
-    crowded = times.groupBy("key").count().where(F.col("count") > max_per_task)
+    crowded = checkpointed(times.groupBy("key").count().where(F.col("count") > max_per_task))
     if crowded.isEmpty():
         kept = _walk(times, spacing)
     else:

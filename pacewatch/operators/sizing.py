@@ -1,6 +1,8 @@
 """Size checks for the few places where a table is sent to every task or held in Python."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pacewatch.session import input_bytes
@@ -24,11 +26,21 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
 def lookup_table(summary: DataFrame) -> DataFrame:
     """Write out a summary of unknown size, and mark it for broadcasting if it turns out small.
 
-    Left to itself, Spark learns that size only after it has shuffled the join's other side.
+    Left to itself, Spark learns that size only after it has shuffled the join's other side. And
+    it can split a hot key of that side if the summary is read from files, but not if the summary
+    is aggregated in the join's own stage.
     """
     return broadcast_if_small(written(summary, "lookup"))
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, without gathering a group in one task as a window does.
+
+    ``rows`` is read twice, and its keys must not be null.
+    """
+    return rows.join(lookup_table(rows.groupBy(*keys).agg(*aggregates)), list(keys))
+
+
 def collect_small(table: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """All rows of a table that is small by nature, or an error if it is not."""
     rows = table.limit(max_rows + 1).collect()

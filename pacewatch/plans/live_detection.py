@@ -10,7 +10,7 @@ from pacewatch.detection.pairing import pair_sightings
 from pacewatch.detection.sightings import usable_sightings
 from pacewatch.feeds import FEEDS, LONGEST_ALLOWANCE, Feed
 from pacewatch.ledger.records import flatten_records
-from pacewatch.operators.sizing import lookup_table
+from pacewatch.operators.sizing import with_group_totals
 from pacewatch.plans import shared_sql as sql
 from pacewatch.plans.rehearsal import Rehearsal
 from pacewatch.registry.loading import load_cameras
@@ -82,9 +82,8 @@ def stream_from_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rehearsal = Rehearsal(spark, data_dir)
     messages = rehearsal.table("feed_messages")
-    key = ["topic", "msg_partition"]
     middle = (F.min("msg_offset") / 2 + F.max("msg_offset") / 2).alias("middle")
-    placed = messages.join(lookup_table(messages.groupBy(*key).agg(middle)), key)
+    placed = with_group_totals(messages, ["topic", "msg_partition"], middle)
     is_backlog = F.col("msg_offset") <= F.col("middle")
 
     feeds, runner = _fill_topics(rehearsal, placed.where(is_backlog))

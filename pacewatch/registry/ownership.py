@@ -13,6 +13,7 @@ from pacewatch.operators.ordered import (
     sum_before,
     with_running,
 )
+from pacewatch.operators.sizing import with_group_totals
 from pacewatch.registry.vehicles import check_vehicles, registrations
 from pacewatch.sources.scratch import checkpointed
 
@@ -89,9 +90,9 @@ def owner_networks(records: DataFrame) -> DataFrame:
     # Addresses are long, so a digest stands for the owner in every shuffle.
     identity = F.concat_ws(":", F.length("owner_name"), "owner_name", "owner_addr")
     owner = F.unhex(F.sha2(identity, 256)).alias("owner")
-    holdings = records.where(complete).select("car_plate", owner).distinct()
-    first_plates = holdings.groupBy("owner").agg(F.min("car_plate").alias("first_plate"))
-    links = checkpointed(holdings.join(first_plates, "owner").select("car_plate", "first_plate"))
+    holdings = checkpointed(records.where(complete).select("car_plate", owner).distinct())
+    fleets = with_group_totals(holdings, ["owner"], F.min("car_plate").alias("first_plate"))
+    links = checkpointed(fleets.select("car_plate", "first_plate"))
 
     is_first = F.col("car_plate") == F.col("first_plate")
     components = connected_components(links.where(~is_first)).toDF("car_plate", "network")
@@ -101,12 +102,14 @@ def owner_networks(records: DataFrame) -> DataFrame:
         .join(components, "car_plate", "left")
         .withColumn("network", F.coalesce("network", "car_plate"))
     )
-    networks = plates.groupBy("network").agg(
+    networks = with_group_totals(
+        plates,
+        ["network"],
         F.min("car_plate").alias("network_plate"),
         F.count("*").alias("plate_count"),
         F.sum("owners").alias("owner_count"),
     )
-    return plates.join(networks, "network").drop("network", "owners")
+    return networks.drop("network", "owners")
 
 
 def _versions(records: DataFrame) -> DataFrame:

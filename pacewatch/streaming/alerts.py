@@ -15,6 +15,7 @@ from pacewatch.functions.times import HOUR, MINUTE, elapsed_micros, utc_day
 from pacewatch.functions.values import has_text, is_finite
 from pacewatch.operators.pacing import space_out, trailing_counts
 from pacewatch.schemas import DATE, LONG, TEXT, TIME, record
+from pacewatch.sources.scratch import checkpointed
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.streaming.jobs import StreamJob
@@ -71,7 +72,7 @@ def new_alerts(hits: DataFrame, earlier_hits: DataFrame, earlier_alerts: DataFra
     is_due = F.isnull("last_alert") | (elapsed_micros("last_alert", "event_time") >= ALERT_SPACING)
     candidates = (
         counted.where(F.col("is_new") & (F.col("trailing_count") >= HITS_FOR_ALERT))
-        .join(history, "car_plate", "left")
+        .join(checkpointed(history), "car_plate", "left")
         .where(is_due)
     )
     return space_out(candidates, "car_plate", "event_time", ALERT_SPACING).select(
