@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.detection.segments import with_speed_limit
-from pacewatch.functions.times import MINUTE, utc_day
+from pacewatch.functions.times import MINUTE, utc_day, utc_hour
 from pacewatch.operators.components import connected_components
 from pacewatch.operators.ordered import top_per_group
 from pacewatch.operators.sessions import merge_spans
@@ -100,7 +100,9 @@ def sustained_speeding(violations: DataFrame) -> DataFrame:
         for side in ("start", "end")
     )
     averages = violations.where(F.col("violation_type") == AVERAGE)
-    links = checkpointed(averages.select(start, end, "speed_reading"))
+    # With a plate's hour in one task, nearly every chain is complete after a single step.
+    nearby = averages.repartition("car_plate", utc_hour("timestamp_start"))
+    links = checkpointed(nearby.select(start, end, "speed_reading").sortWithinPartitions("start"))
     chains = connected_components(links.select("start", "end")).toDF("start", "chain")
     first, last = F.min(F.least("start", "end")), F.max(F.greatest("start", "end"))
     summary = links.join(chains, "start").groupBy("chain").agg(

@@ -4,21 +4,36 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 step every node joins the node with the lowest hash among itself and its neighbours. The graph
 is expected to shrink by a constant factor per step whatever its shape, so a long path takes a
 logarithmic number of steps and each step costs less than the one before.
+
+Each task also follows the links that it happens to hold as far as they lead. That saves the many
+last steps, in which the graph is too small to be worth a shuffle.
 """
 
 import itertools
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewatch.schemas import LONG, record
 from pacewatch.sources.scratch import checkpointed
 
+# At Spark's default batch size, a task holds half a million links at a time.
+BATCHES_PER_CHUNK = 50
+
+# This module's functions travel with the tasks, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph the ``component`` that it belongs to.
 
-    ``links`` has two non-null columns of the same orderable type, and is read twice. The label
-    of a component is one of its nodes, the same one in every run.
+    ``links`` has two non-null columns of one plain or flat struct type, and is read twice. The
+    label of a component is any one of its nodes.
     """
     links = links.toDF("a", "b")
     steps = []
@@ -40,14 +55,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader. A minimum combines before the shuffle, so a hub costs nothing extra."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    best = F.least(*ranked).alias("best")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), best)
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    """Each node's leader: the lowest-ranked node that any chunk of links connects it to."""
+    node_type = links.schema["a"].dataType
+    ranks = [F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b")]
+    offers = links.select("a", "b", *ranks).mapInArrow(
+        _offers, record(node=node_type, rank=LONG, leader=node_type)
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk, each of its nodes with the lowest-ranked node that the chunk leads it to."""
+    while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
+        links = pa.Table.from_batches(chunk)
+        ends = pa.concat_tables(
+            pa.table({"node": links[end], "rank": links[f"rank_{end}"]}) for end in ("a", "b")
+        )
+        # Nodes are numbered by rank; their fields tell apart any two whose ranks collide.
+        fields = ends.select(["node"]).flatten().columns
+        codes = [field.combine_chunks().dictionary_encode().indices for field in fields]
+        _, places, numbers = np.unique(
+            np.column_stack([ends["rank"], *codes]), axis=0, return_index=True, return_inverse=True
+        )
+        nodes = ends.take(places)
+        best = nodes.take(_lowest_connected(*numbers.reshape(2, -1), len(nodes)))
+        offers = pa.table({"node": nodes["node"], "rank": best["rank"], "leader": best["node"]})
+        yield from offers.to_batches()
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For the numbers below ``count``, the lowest that the links from ``a`` to ``b`` reach."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

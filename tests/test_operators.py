@@ -135,11 +135,15 @@ def test_spacing_counts_from_the_last_event_kept(events, max_per_task):
     assert_same_rows(found.drop("time"), expected)
 
 
-def test_components_of_a_long_path_a_star_a_ring_and_a_loop(spark):
+@pytest.mark.parametrize("links_per_batch", [1, 10_000], ids=["small chunks", "large chunks"])
+def test_components_of_a_long_path_a_star_a_ring_and_a_loop(spark, links_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     path, star, ring = range(400), range(1000, 1300), range(2000, 2005)
     links = [*itertools.pairwise(path), *((star[0], leaf) for leaf in star), (3000, 3000)]
     links += [*itertools.pairwise(ring), (ring[-1], ring[0])] * 2
-    found = connected_components(table(spark, record(a=LONG, b=LONG), links))
+    random.Random(0).shuffle(links)
+    found = connected_components(table(session, record(a=LONG, b=LONG), links))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_same_rows(groups, [(tuple(nodes),) for nodes in (path, star, ring, [3000])])
 
