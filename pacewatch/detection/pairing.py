@@ -8,8 +8,8 @@ and an end is offered to each slot in which a partner of it can lie, two at most
 that holds much of the traffic, like the placeholder for unread plates, is spread over all tasks
 and each start is compared only with the ends around its own time.
 
-The three are hashed into one number, ``meeting``, because Spark sorts by a single number about
-twice as fast. Plate and segment are still compared, so a hash collision pairs nothing.
+The three are hashed into one number, ``meeting``, because Spark sorts faster by a single number.
+Plate and segment are still compared, so a hash collision pairs nothing.
 """
 
 from collections.abc import Sequence

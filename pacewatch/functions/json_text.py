@@ -47,7 +47,7 @@ def parse_json_object(value: ColumnOrName, schema: StructType) -> Column:
     Missing fields are null and unknown ones are ignored.
 
     Nearly all objects are so plain that a pattern can vouch for them. Only the others take the
-    thorough way, which costs about three times as much.
+    slower, thorough way.
     """
     text = F.try_validate_utf8(column(value).cast("string"))
     quick = F.from_json(text, record(schema, fault=TEXT))

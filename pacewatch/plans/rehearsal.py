@@ -41,7 +41,7 @@ class Rehearsal:
         return read_table(self.spark, self.data_dir, name)
 
     def sightings(self) -> DataFrame:
-        """The archive to replay. Event ids make up half of it and no replayed job reads them."""
+        """The archive to replay. Event ids are its widest column, and no such job reads them."""
         return self.table("sightings").drop("event_id")
 
     def copy_to_store(self, *names: str) -> None:
