@@ -78,12 +78,12 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.column_stack([ends["rank"], *codes]), axis=0, return_index=True, return_inverse=True
         )
         nodes = ends.take(places)
-        best = nodes.take(_lowest_connected(*numbers.reshape(2, -1), len(nodes)))
+        best = nodes.take(lowest_connected(*numbers.reshape(2, -1), len(nodes)))
         offers = pa.table({"node": nodes["node"], "rank": best["rank"], "leader": best["node"]})
         yield from offers.to_batches()
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For the numbers below ``count``, the lowest that the links from ``a`` to ``b`` reach."""
     root = np.arange(count)
     while (root[a] != root[b]).any():
