@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pacewatch.llm.decontamination import find_contamination
 from pacewatch.llm.encoding import TextEncoder, ids_crc32
 from pacewatch.llm.language_id import identify_language, train_identifier
+from pacewatch.llm.lm.scoring import score_documents
+from pacewatch.llm.lm.training import train_model
 from pacewatch.llm.packing import pack_documents
 from pacewatch.llm.quality import BASE_RULES, assess_quality
 from pacewatch.llm.simhash import near_duplicate_groups
 from pacewatch.llm.token_counts import count_tokens, sentencepiece_vocabulary
 from pacewatch.llm.token_store import read_token_store, write_token_store
+from pacewatch.llm.warc.pages import read_pages, write_pages
 from pacewatch.llm.workers import tokenizer_path
 from pacewatch.sources.scratch import scratch_path
 
@@ -71,6 +74,22 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of the corpus, of which a fifth is held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, folds=5)
+    model = train_model(documents.where(~held_out), scratch_path(spark, "ngram-model"))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -94,6 +113,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, and report each page's record as it is read back."""
+    path = scratch_path(spark, "page-archive")
+    write_pages(read_corpus_table(spark, data_dir, "pages"), path, min_revisit_bytes=0)
+    archived = read_pages(spark, path)
+    return archived.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences that mirror the corpus's sources."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -5,7 +5,8 @@ import random
 
 import pyarrow.parquet as pq
 
-DOCUMENTS = "doc_id long, text string, lang string, source string"
+TEXTS = "doc_id long, text string"
+DOCUMENTS = f"{TEXTS}, lang string, source string"
 
 ODD_TEXTS = [
     None,

@@ -84,11 +84,12 @@ def test_nothing_to_learn_from_gives_no_language(spark):
     rows = [(1, "words", None, None), (2, None, "en", None), (None, "123", "fr", None)]
     documents = corpus.table_of(spark, rows, corpus.DOCUMENTS)
     for identifier in (train_identifier(documents), train_identifier(documents.limit(0))):
-        assert {row.lang_pred for row in identify_language(documents, identifier).collect()} == {"und"}
+        found = identify_language(documents, identifier).collect()
+        assert {row.lang_pred for row in found} == {"und"}
 
 
 def test_training_does_not_depend_on_partitioning(labelled):
-    one, other = (train_identifier(rows, 30, steps=3) for rows in (labelled, labelled.repartition(5)))
+    one, other = (train_identifier(labelled.repartition(n), 30, steps=3) for n in (1, 5))
     assert one.languages == other.languages == ("de", "en", "es", "fr")
     assert all(map(np.array_equal, one.network, other.network))
 

@@ -21,7 +21,8 @@ from tests.llm.corpus import prose
 def fingerprint_of(text):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), 42) for i in starts], "u8")
+    shingles = [b" ".join(words[start : start + 3]) for start in starts]
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -77,7 +78,7 @@ def test_odd_long_and_repeated_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     first, second = prose(1, 3_000), prose(2, 3_000)
     rows = [(9, first), (4, first), (4, first), (6, first + " end"), (7, second), (None, "no id")]
-    documents = corpus.with_clashes(corpus.table_of(spark, rows, "doc_id long, text string"), "row")
+    documents = corpus.with_clashes(corpus.table_of(spark, rows, corpus.TEXTS), "row")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert set(corpus.by_id(kept)) == {4, 7, None}

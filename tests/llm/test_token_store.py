@@ -48,7 +48,7 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
 def test_odd_rows_come_back_in_order_of_id(spark, tmp_path, encoder, plain_ids):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(corpus.ODD_TEXTS)]
     rows.append((2**62, corpus.prose(1, 30_000)))
-    documents = corpus.table_of(spark, rows[::-1], "doc_id long, text string")
+    documents = corpus.table_of(spark, rows[::-1], corpus.TEXTS)
     write_token_store(corpus.with_clashes(documents, "ids", "shard"), str(tmp_path), encoder, 4)
 
     ids = [[*plain_ids(text), 1] for _, text in rows]
