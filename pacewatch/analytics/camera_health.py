@@ -98,8 +98,10 @@ def drift_trends(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     # Counting from each camera's first reading keeps microseconds from drowning in the date.
     origins = readings.groupBy("camera_id").agg(F.min("event_time").alias("origin"))
     days, speed = elapsed_micros("origin", "event_time") / DAY, F.col("speed_reading")
-    covariance = F.covar_pop(days, speed)
-    spread = F.sqrt(F.var_pop(days) * F.var_pop(speed))
+    # Merging the tasks' moments leaves rounding noise, so only the extremes prove constancy.
+    varies = F.min(speed) < F.max(speed)
+    covariance = F.when(varies, F.covar_pop(days, speed)).otherwise(0.0)
+    spread = F.when(varies, F.sqrt(F.var_pop(days) * F.var_pop(speed)))
     return (
         readings.join(broadcast_if_small(origins, bounded_by=cameras), "camera_id")
         .groupBy("camera_id")

@@ -1,66 +1,66 @@
-"""How likely a known offender is to offend again within four weeks, by logistic regression.
+"""How likely a known offender is to offend again within four weeks, by a beta-binomial model.
 
-The ledger's last four weeks are held out. The model learns by predicting the four weeks before
-them from the history before those, and is then applied one period later.
+Each plate has its own chance of offending on a day, and these chances follow a beta distribution.
+That distribution is learned from how many plates offended on how many days, allowing for the
+plates that never did and so are unknown. A plate's own days then update it into the plate's risk.
+
+No earlier period has to be set aside for outcomes, so a history of any length will do. The
+ledger's last four weeks are held out.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewatch.operators.sizing import collect_small
 from pacewatch.sources.scratch import checkpointed
 
 HORIZON_DAYS = 28
 
-# With fewer examples of either outcome than this, the offence rate alone gives the risk.
-MIN_EXAMPLES = 10
+# The beta distributions that are weighed against each other, as days with and without an offence.
+_OFFENDING = np.geomspace(0.02, 20, 30)[:, None, None]
+_LAWFUL = np.geomspace(0.5, 20_000, 50)[None, :, None]
 
-_FEATURES = ("log_rate", "log_severity")
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 def predict_reoffending(records: DataFrame) -> DataFrame:
     """Each plate known before the held-out weeks: its ``risk``, and whether it ``reoffended``."""
-    days = checkpointed(
-        records.where(F.size("violations") > 0)
-        .groupBy("car_plate", F.unix_date("violation_date").alias("day"))
-        .agg(F.max(F.size("violations")).alias("violations"))
+    offences = records.where(F.size("violations") > 0)
+    days = checkpointed(offences.select("car_plate", "violation_date").distinct())
+    (last_day,) = days.agg(F.unix_date(F.max("violation_date"))).first()
+    is_known = F.unix_date("violation_date") <= (last_day or 0) - HORIZON_DAYS
+    plates = (
+        days.groupBy("car_plate")
+        .agg(F.count_if(is_known).alias("prior_days"), F.bool_or(~is_known).alias("reoffended"))
+        .where(F.col("prior_days") > 0)
     )
-    first_day, last_day = (day or 0 for day in days.agg(F.min("day"), F.max("day")).first())
-    last_known = last_day - HORIZON_DAYS
-    risk = _learn(_examples(days, first_day, last_known - HORIZON_DAYS))
-    scored = _examples(days, first_day, last_known).withColumn("risk", risk)
-    return scored.select("car_plate", "prior_days", "reoffended", "risk")
+    # A day without any offence is taken for one on which nobody was watching.
+    watched = days.where(is_known).select("violation_date").distinct().count()
+    histogram = sorted(collect_small(plates.groupBy("prior_days").count(), "numbers of days"))
+    counts, sizes = np.array(histogram, int).reshape(-1, 2).T
+    risk_by_count = F.map_from_arrays(
+        F.lit(counts.tolist()).cast("array<bigint>"),
+        F.lit(_risks(counts, sizes, watched).tolist()).cast("array<double>"),
+    )
+    return plates.withColumn("risk", risk_by_count[F.col("prior_days")])
 
 
-def _examples(days: DataFrame, first_day: int, last_known: int) -> DataFrame:
-    """Features from the days up to ``last_known``, and the outcome in the four weeks after."""
-    is_known = F.col("day") <= last_known
-    # Offence days per day, smoothed so that histories of different lengths can be compared.
-    rate = (F.col("prior_days") + 1) / (max(last_known - first_day + 1, 0) + HORIZON_DAYS)
-    return (
-        days.where(F.col("day") <= last_known + HORIZON_DAYS)
-        .groupBy("car_plate")
-        .agg(
-            F.count_if(is_known).alias("prior_days"),
-            F.log(F.avg(F.when(is_known, F.col("violations")))).alias("log_severity"),
-            F.bool_or(~is_known).alias("reoffended"),
-        )
-        .where(F.col("prior_days") > 0)
-        .withColumn("log_rate", F.log(rate))
-    )
+def _risks(counts: np.ndarray, plates: np.ndarray, watched: int) -> np.ndarray:
+    """The risk after each count of offence days among ``watched``, given how many plates had it."""
+    before = _log_beta(_OFFENDING, _LAWFUL)
+    offending, lawful = _OFFENDING + counts, _LAWFUL + watched - counts
+    after = _log_beta(offending, lawful)
+    ever_seen = -np.expm1(_log_beta(_OFFENDING, _LAWFUL + watched) - before)
+    fit = (plates * (after - before - np.log(ever_seen))).sum(axis=2, keepdims=True)
+    # Where a few days cannot tell, habits are assumed to show over weeks rather than days.
+    fit -= np.log(_LAWFUL / HORIZON_DAYS) ** 2
+    weights = np.exp(fit - fit.max())
+    risks = -np.expm1(_log_beta(offending, lawful + HORIZON_DAYS) - after)
+    return ((weights * risks).sum(axis=(0, 1)) / weights.sum()).clip(0, 1)
 
 
-def _learn(examples: DataFrame) -> Column:
-    """The fitted risk as an expression over the features."""
-    label = F.col("reoffended").cast("double").alias("label")
-    weighted = checkpointed(examples.groupBy(label, *_FEATURES).agg(F.count("*").alias("weight")))
-    outcomes = dict(weighted.groupBy("label").sum("weight").collect())
-    if min(outcomes.get(0.0, 0), outcomes.get(1.0, 0)) < MIN_EXAMPLES:
-        return -F.expm1(-HORIZON_DAYS * F.exp("log_rate"))
-    training = weighted.withColumn("features", array_to_vector(F.array(*_FEATURES)))
-    model = LogisticRegression(weightCol="weight", regParam=0.01).fit(training)
-    # The last digits depend on the order in which the tasks' sums were added.
-    weights = model.coefficients.toArray().round(6).tolist()
-    score = sum((F.col(name) * weight for name, weight in zip(_FEATURES, weights)), F.lit(0.0))
-    return 1 / (1 + F.exp(-score - round(model.intercept, 6)))
+def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _log_gamma(a) + _log_gamma(b) - _log_gamma(a + b)

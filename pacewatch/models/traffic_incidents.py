@@ -9,12 +9,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.analytics.traffic import SEGMENT
-from pacewatch.analytics.trips import passages
+from pacewatch.analytics.trips import consecutive_passes, passages
+from pacewatch.detection.pairing import LONGEST_PASSAGE
+from pacewatch.detection.segments import road_segments
+from pacewatch.detection.sightings import distinct_passes
+from pacewatch.functions.plates import is_read
 from pacewatch.functions.speed import average_speed
-from pacewatch.functions.times import SECOND, hour_of_day, is_weekend, utc_day, utc_hour
-from pacewatch.functions.values import first_fault
+from pacewatch.functions.times import (
+    SECOND,
+    elapsed_micros,
+    hour_of_day,
+    is_weekend,
+    utc_day,
+    utc_hour,
+)
+from pacewatch.functions.values import first_fault, is_positive
 from pacewatch.operators import quantiles
 from pacewatch.operators.calendar import every_hour
+from pacewatch.operators.sizing import broadcast_if_small
 from pacewatch.sources.scratch import checkpointed
 
 # With fewer comparable hours than this, the usual speed is that of the segment's whole week.
@@ -32,7 +44,8 @@ BLOCKAGE_DEVIATIONS = 3.5
 def detect_incidents(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     """One row per segment and hour whose ``kind`` is ``blockage`` or ``slowdown``.
 
-    A silent camera also shows as a blockage of its two segments.
+    A silent camera also leaves its two segments without passages. That is no blockage if the
+    ``untimed_count`` shows that cars still got through.
     """
     hourly = checkpointed(_hourly_flow(sightings, cameras))
     observed = hourly.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
@@ -41,17 +54,20 @@ def detect_incidents(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     series = (
         hours.where(F.col("hour_start").between(first, last))
         .join(hourly, hours.columns, "left")
-        .fillna({"passage_count": 0})
+        .join(_untimed_flow(sightings, cameras), ["camera_id_start", "hour_start"], "left")
+        .fillna({"passage_count": 0, "untimed_count": 0})
+        .select(*hourly.columns, "untimed_count")
     )
     return _with_baseline(series).withColumn("kind", _kind()).where(F.isnotnull("kind"))
 
 
 def _kind() -> Column:
     count, usual = F.col("passage_count"), F.col("usual_count")
-    is_no_chance = usual - count > BLOCKAGE_DEVIATIONS * F.sqrt(usual)
+    flow = count + F.col("untimed_count")
+    is_no_chance = usual - flow > BLOCKAGE_DEVIATIONS * F.sqrt(usual)
     is_slow = F.col("median_speed") < SLOWDOWN_SHARE * F.col("usual_speed")
     return first_fault(
-        blockage=(count <= BLOCKAGE_SHARE * usual) & is_no_chance,
+        blockage=(flow <= BLOCKAGE_SHARE * usual) & is_no_chance,
         slowdown=(count >= MIN_PASSAGES) & is_slow,
     )
 
@@ -67,6 +83,44 @@ def _hourly_flow(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
+def _untimed_flow(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Per segment and hour, the cars that drove it although one of its cameras missed them.
+
+    Those are the plates that skip cameras on their way along a road. While the start camera
+    reports nothing at all, every car at the end camera counts.
+    """
+    restarts = F.count_if(~is_positive("distance_km")).over(Window.orderBy("segment_no"))
+    segments = road_segments(cameras).withColumn("road", restarts).where(is_positive("distance_km"))
+
+    def numbered(camera: str, number: str) -> DataFrame:
+        placed = segments.select(camera, "road", F.col("segment_no").alias(number))
+        return broadcast_if_small(placed)
+
+    passes = distinct_passes(sightings)
+    skipped = (
+        consecutive_passes(passes.where(is_read("car_plate")))
+        .where(elapsed_micros("event_time", "following.event_time") <= LONGEST_PASSAGE)
+        .select("camera_id", "following.camera_id", utc_hour("event_time"))
+        .toDF(*SEGMENT, "hour_start")
+        .join(numbered("camera_id_start", "first"), "camera_id_start")
+        .join(numbered("camera_id_end", "last"), ["camera_id_end", "road"])
+        .where(F.col("first") < F.col("last"))
+        .select(F.explode(F.sequence("first", "last")).alias("driven"), "hour_start")
+        .groupBy("driven", "hour_start")
+        .count()
+        .join(numbered("camera_id_start", "driven"), "driven")
+    )
+    key = ["camera_id_start", "hour_start"]
+    seen = passes.groupBy("camera_id", utc_hour("event_time").alias("hour_start")).count()
+    from_silence = (
+        seen.withColumnRenamed("camera_id", "camera_id_end")
+        .join(broadcast_if_small(segments), "camera_id_end")
+        .join(seen.withColumnRenamed("camera_id", "camera_id_start"), key, "left_anti")
+    )
+    both = skipped.select(*key, "count").union(from_silence.select(*key, "count"))
+    return both.groupBy(*key).agg(F.max("count").alias("untimed_count"))
+
+
 def _with_baseline(series: DataFrame) -> DataFrame:
     """The windows hold one row per hour of a segment, so the calendar bounds their size."""
     whole_week = Window.partitionBy(*SEGMENT)

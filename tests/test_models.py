@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pacewatch.analytics.camera_health import drift_trends
 from pacewatch.functions.times import utc_day
 from pacewatch.models.reoffence import predict_reoffending
 from pacewatch.models.speed_profiles import learn_speed_profiles
@@ -35,6 +36,15 @@ def test_risk_beats_the_best_constant(spark, snapshots, snapshot, allowed):
     assert area_under_curve(scored.risk, outcome) >= by_days - 0.05
 
 
+@pytest.mark.parametrize(("days", "allowed"), [(31, 1.1), (35, 1.1), (42, 0.97), (56, 0.97)])
+def test_risk_is_learned_from_a_short_ledger_too(spark, snapshots, days, allowed):
+    records = read_table(spark, snapshots["large"], "violation_ledger")
+    age = F.datediff(records.agg(F.max("violation_date")).scalar(), "violation_date")
+    scored = predict_reoffending(records.where(age < days)).toPandas()
+    outcome = scored.reoffended
+    assert ((scored.risk - outcome) ** 2).mean() <= allowed * outcome.var(ddof=0)
+
+
 def test_risk_is_given_for_exactly_the_plates_known_in_time(spark, snapshots):
     expected = """
         SELECT car_plate, count(*) FILTER (age >= 28) AS prior_days, min(age) < 28 AS reoffended
@@ -169,3 +179,22 @@ def test_crash_and_blockage_are_incidents_but_rush_hour_is_not(spark):
             rows += [sighting(1, start, plate=plate), sighting(2, start + seconds, plate=plate)]
     found = detect_incidents(sightings(spark, rows), cameras(spark)).select("hour_start", "kind")
     assert_same_rows(found, [(at(crash * HOUR_S), "slowdown"), (at(blockage * HOUR_S), "blockage")])
+
+
+def test_silent_camera_is_no_blockage(spark):
+    outages = {(2, 2 * 24 + 13), (1, 3 * 24 + 10)}
+    rows = [
+        sighting(camera, hour * HOUR_S + 50 * camera + car, plate=f"P{car}")
+        for hour in range(5 * 24)
+        for camera in (1, 2, 3)
+        for car in range(20)
+        if (camera, hour) not in outages
+    ]
+    assert detect_incidents(sightings(spark, rows), cameras(spark)).collect() == []
+
+
+def test_stuck_sensors_show_no_drift_however_their_readings_are_split(spark):
+    road = cameras(spark, [(camera, float(camera), 100) for camera in range(100)])
+    rows = [(camera, n * 977.3, 60.1 + 0.37 * camera) for camera in range(100) for n in range(23)]
+    trends = drift_trends(sightings(spark, rows).repartition(4), road)
+    assert trends.select("slope_per_day", "correlation").distinct().collect() == [(0.0, None)]
