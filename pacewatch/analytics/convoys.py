@@ -5,8 +5,10 @@ together if they meet at three or more cameras and on two or more days.
 
 Meetings are found inside *cells*, each one camera during a few seconds. A real cell holds a
 handful of cars, but a camera with a stuck clock can put any number into one, and pairing them
-all would never end. Such crowded cells are therefore only consulted for pairs of plates that
-have already met elsewhere; ``_despite_crowds`` shows why no pair is lost by that.
+all would never end. So crowds are first rid of the plates that are seen too little to travel with
+anyone. What remains is, as far as possible, only consulted for pairs that have already met
+elsewhere; ``_despite_crowds`` shows why no pair is lost by that. The rest is paired in tiles that
+are spread over the tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,13 +35,13 @@ _PAIR = ["plate_a", "plate_b"]
 
 def travelling_pairs(sightings: DataFrame, max_per_cell: int = MAX_PASSES_PER_CELL) -> DataFrame:
     """The pairs of plates that travel together, with their meetings, cameras and days counted."""
-    own = time_slot("event_time", CELL_WIDTH)
-    earliest = time_slot(shifted("event_time", -MEETING_GAP), CELL_WIDTH)
     passes = checkpointed(distinct_passes(sightings.where(is_read("car_plate"))))
-    members = passes.withColumn("cell", F.explode(F.array_distinct(F.array(own, earliest))))
-
-    crowded = members.groupBy(*_CELL).count().where(F.col("count") > max_per_cell)
-    meetings = _all_meetings(members) if crowded.isEmpty() else _despite_crowds(members, crowded)
+    members = _members(passes)
+    if _crowded(members, max_per_cell).isEmpty():
+        meetings = _all_meetings(members)
+    else:
+        members = _members(checkpointed(_well_travelled(passes)))
+        meetings = _despite_crowds(members, _crowded(members, max_per_cell))
     enough = (F.col("camera_count") >= MIN_CAMERAS) & (F.col("day_count") >= MIN_DAYS)
     return _per_pair(meetings).where(enough)
 
@@ -57,10 +59,41 @@ def travelling_groups(sightings: DataFrame) -> DataFrame:
     return with_group_totals(members, ["group"], *totals).join(degrees, "car_plate").drop("group")
 
 
-def _side(members: DataFrame, side: str) -> DataFrame:
-    return members.select(
-        *_CELL, F.col("car_plate").alias(f"plate_{side}"), F.col("event_time").alias(f"time_{side}")
+def _members(passes: DataFrame) -> DataFrame:
+    """Each pass in every cell that a meeting of it can belong to."""
+    own = time_slot("event_time", CELL_WIDTH)
+    earliest = time_slot(shifted("event_time", -MEETING_GAP), CELL_WIDTH)
+    return passes.withColumn("cell", F.explode(F.array_distinct(F.array(own, earliest))))
+
+
+def _crowded(members: DataFrame, max_per_cell: int) -> DataFrame:
+    """The cells with too many members, and the number of ``tiles`` to cut those into."""
+    sized = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / max_per_cell).alias("tiles"))
+    return sized.where(F.col("tiles") > 1)
+
+
+def _well_travelled(passes: DataFrame) -> DataFrame:
+    """The passes of plates that can have meetings at enough cameras and on enough days.
+
+    A pass just after midnight can have one on the day before, if another came just before it.
+    """
+    day = utc_day("event_time")
+    before, after = (utc_day(shifted("event_time", gap)) for gap in (-MEETING_GAP, MEETING_GAP))
+    eves = passes.where(after > day).select("camera_id", after.alias("day"), day.alias("eve"))
+    dated = passes.withColumn("day", day)
+    days = F.array_union(F.collect_set("day"), F.collect_set(F.when(before < day, F.col("eve"))))
+    plates = (
+        dated.join(lookup_table(eves.distinct()), ["camera_id", "day"], "left")
+        .groupBy("car_plate")
+        .agg(F.size(F.collect_set("camera_id")).alias("cameras"), F.size(days).alias("days"))
+        .where((F.col("cameras") >= MIN_CAMERAS) & (F.col("days") >= MIN_DAYS))
     )
+    return passes.join(lookup_table(plates.select("car_plate")), "car_plate", "left_semi")
+
+
+def _side(members: DataFrame, side: str, *more: Column) -> DataFrame:
+    names = {"car_plate": f"plate_{side}", "event_time": f"time_{side}"}
+    return members.select(*_CELL, *names, *more).withColumnsRenamed(names)
 
 
 def _is_meeting() -> Column:
@@ -74,6 +107,16 @@ def _all_meetings(members: DataFrame) -> DataFrame:
     return both.where((F.col("plate_a") < F.col("plate_b")) & _is_meeting())
 
 
+def _tiled_meetings(members: DataFrame) -> DataFrame:
+    """As ``_all_meetings``, with a join key of its own for every two ``tiles`` of a cell."""
+    own = F.pmod(F.xxhash64("car_plate", "event_time"), "tiles")
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    a = _side(members, "a", own.alias("row"), every.alias("column"))
+    b = _side(members, "b", every.alias("row"), own.alias("column"))
+    both = a.join(b.hint("shuffle_merge"), [*_CELL, "row", "column"]).drop("row", "column")
+    return both.where((F.col("plate_a") < F.col("plate_b")) & _is_meeting())
+
+
 def _per_pair(meetings: DataFrame) -> DataFrame:
     """The sets hold a pair's cameras and days, so they stay small however often it meets."""
     day = utc_day(F.least("time_a", "time_b"))
@@ -92,11 +135,12 @@ def _despite_crowds(members: DataFrame, crowded: DataFrame) -> DataFrame:
     or more, and the lowest of those is among the two highest for neither. So they are found.
     """
     crowded = lookup_table(crowded)
-    quiet, in_crowds = (members.join(crowded, _CELL, how) for how in ("left_anti", "left_semi"))
+    quiet, in_crowds = (members.join(crowded, _CELL, how) for how in ("left_anti", "inner"))
     visit = ["car_plate", "camera_id"]
     visits = in_crowds.select(*visit).distinct()
     sat_out = top_per_group(visits, ["car_plate"], [F.desc("camera_id")], MIN_CAMERAS - 1)
-    found = checkpointed(_all_meetings(quiet.unionByName(in_crowds.join(sat_out, visit, "anti"))))
+    searched = in_crowds.join(sat_out, visit, "left_anti")
+    found = checkpointed(_all_meetings(quiet).unionByName(_tiled_meetings(searched)))
 
     cameras_in_doubt = crowded.select("camera_id").distinct().count()
     candidates = checkpointed(

@@ -21,3 +21,18 @@ def test_crowds_at_two_cameras_count_without_being_paired_up(spark):
     elsewhere = [sighting(3, 90_000, plate="P1"), sighting(3, 90_002, plate="P2")]
     found = travelling_pairs(sightings(spark, crowds + elsewhere))
     assert_same_rows(found, [("P1", "P2", 3, 3, 2)])
+
+
+@pytest.mark.parametrize("second", [0, 40_000])
+def test_one_day_crowd_at_three_cameras_is_not_paired_up(spark, second):
+    crowds = [sighting(site, second, plate=f"P{n}") for site in (1, 2, 3) for n in range(20_000)]
+    next_day = [sighting(1, 90_000, plate="P1"), sighting(1, 90_002, plate="P2")]
+    found = travelling_pairs(sightings(spark, crowds + next_day))
+    assert_same_rows(found, [("P1", "P2", 4, 3, 2)])
+
+
+def test_plate_seen_on_one_day_can_have_a_meeting_on_the_day_before(spark):
+    ahead = [sighting(camera, 100 * camera - 101, plate="A") for camera in (1, 2, 3)]
+    behind = [sighting(camera, 100 * camera - 99.5, plate="B") for camera in (1, 2, 3)]
+    found = travelling_pairs(sightings(spark, ahead + behind), max_per_cell=1)
+    assert_same_rows(found, [("A", "B", 3, 3, 2)])
