@@ -11,22 +11,28 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text
 
     Two such texts agree on what stands before and after the edit, so the join is on a hash of
     those two parts. Texts that share a key differ in one position only, which limits a key's
-    rows to the size of the alphabet. The edit distance only guards against hash collisions.
+    rows to the size of the alphabet. Only hashes go through that join, however long the texts
+    are. The edit distance guards against their collisions.
     """
+    candidates = (
+        _edit_keys(left, left_text, "_left")
+        .join(_edit_keys(right, right_text, "_right"), "_edit_key")
+        .select("_left", "_right")
+        .distinct()
+    )
     return (
-        _with_edit_keys(left, left_text)
-        .join(_with_edit_keys(right, right_text), "_edit_key")
-        .where(F.col(left_text) != F.col(right_text))
+        candidates.join(left, F.col("_left") == F.xxhash64(left_text))
+        .join(right, F.col("_right") == F.xxhash64(right_text))
         .where(F.levenshtein(left_text, right_text, threshold=1) == 1)
-        .drop("_edit_key")
-        .distinct()
+        .drop("_left", "_right")
     )
 
 
-def _with_edit_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Each row once for every place of its text that can be edited."""
+def _edit_keys(rows: DataFrame, text: str, text_hash: str) -> DataFrame:
+    """The hash of each text, once for every place of it that can be edited."""
     # Even places are the gaps, odd places the characters between them.
-    places = rows.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    place = F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("_place")
+    places = rows.select(text, F.xxhash64(text).alias(text_hash)).select("*", place)
     before = F.left(text, F.shiftright("_place", 1))
     after = F.substr(text, F.shiftright(F.col("_place") + 1, 1) + 1)
-    return places.select(*rows.columns, F.xxhash64(before, after).alias("_edit_key"))
+    return places.select(text_hash, F.xxhash64(before, after).alias("_edit_key"))

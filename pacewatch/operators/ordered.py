@@ -29,22 +29,18 @@ def with_neighbours(
     """
     this = F.struct(*order, *carry)
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = (
-        rows.withColumn("_block", block)
-        .withColumns(
-            {"previous": F.lag(this).over(in_block), "following": F.lead(this).over(in_block)}
-        )
-        .drop("_block")
+    linked = rows.withColumn("_block", block).withColumns(
+        {"previous": F.lag(this).over(in_block), "following": F.lead(this).over(in_block)}
     )
-    at_edge = F.col("previous").isNull() | F.col("following").isNull()
-    among_edges = Window.partitionBy(*keys).orderBy(*order)
-    edges = linked.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(this).over(among_edges)),
-            "following": F.coalesce("following", F.lead(this).over(among_edges)),
-        }
-    )
-    return linked.where(~at_edge).unionByName(edges)
+    # The rows at the edges of a key's blocks meet in one group; all others stay with their block.
+    is_inside = F.col("previous").isNotNull() & F.col("following").isNotNull()
+    among_edges = Window.partitionBy(*keys, "_block").orderBy(*order)
+    across = {
+        "previous": F.coalesce("previous", F.lag(this).over(among_edges)),
+        "following": F.coalesce("following", F.lead(this).over(among_edges)),
+    }
+    regrouped = linked.withColumn("_block", F.when(is_inside, F.col("_block")))
+    return regrouped.withColumns(across).drop("_block")
 
 
 @dataclass(frozen=True)
