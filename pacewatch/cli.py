@@ -17,6 +17,8 @@ from pacewatch.ledger.maintenance import RETENTION_DAYS, compact_ledger, purge_l
 from pacewatch.ledger.writer import backfill_ledger
 from pacewatch.plans.catalog import named_queries
 from pacewatch.registry import loading
+from pacewatch.retention import IDENTITY_DAYS, erase_lawful_drivers
+from pacewatch.review import SHOWN_ROWS, review_tables, reviewable_tables
 from pacewatch.schemas import SIGHTING
 from pacewatch.session import create_session
 from pacewatch.sources.csv_files import CAMERA_CSV, VEHICLE_CSV, read_csv
@@ -72,7 +74,8 @@ def load_vehicles(spark: SparkSession, options: Namespace) -> None:
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Send a feed's event files to its topic."""
     store, feed = Store(spark, options.store), Feed.of_producer(options.producer)
-    publish_feed(store, _topics(spark, options), feed, options.files, multiline=options.multiline)
+    topics = _topics(spark, options, kafka_partitions=options.kafka_partitions)
+    publish_feed(store, topics, feed, options.files, multiline=options.multiline)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -80,9 +83,17 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
     feeds = [Feed.of_producer(producer) for producer in options.producers]
     topics = _topics(spark, options, options.max_per_batch)
-    jobs = intake_jobs(store, topics, feeds, options.skip_backlog)
-    jobs += [STREAM_JOBS[name](store, landed_feeds(store, feeds)) for name in options.jobs]
-    runner = Runner(store, interval=options.interval)
+    paced = bool(options.max_per_batch)
+    streams = landed_feeds(store, feeds, paced)
+    by_producer = dict(zip(options.producers, streams))
+    jobs = [] if options.no_intake else intake_jobs(store, topics, feeds, options.skip_backlog)
+    by_default = [] if options.detector else ["detector"]
+    jobs += [STREAM_JOBS[name](store, streams) for name in options.jobs or by_default]
+    for name, starts, ends, *segments in options.detector:
+        sides = ([by_producer[producer] for producer in side.split(",")] for side in (starts, ends))
+        start_cameras = list(map(int, segments)) or None
+        jobs.append(detector.ledger_job(store, *sides, name=name, segments=start_cameras))
+    runner = Runner(store, options.state_partitions, interval=options.interval, paced=paced)
     modes = {"follow": runner.follow, "drain": runner.drain, "finish": runner.finish}
     _print_reports(modes[options.mode](*jobs))
 
@@ -98,18 +109,34 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Unite ledger records that share a plate and day."""
-    compact_ledger(Store(spark, options.store))
+    """Unite the ledger's records and parts that share a plate and day."""
+    compact_ledger(Store(spark, options.store), options.days)
 
 
 def purge(spark: SparkSession, options: Namespace) -> None:
     """Drop the ledger's expired days and the violations of retired cameras."""
     store = Store(spark, options.store)
     purge_ledger(store, store.cameras_in_force(), options.retention_days)
-    for folder in store.ledger.unused_folders():
+    for folder in store.ledger.parts.unused_folders():
         print(f"no longer used: {folder}")
 
 
+def anonymise(spark: SparkSession, options: Namespace) -> None:
+    """Erase the plates of lawful drivers from the archive's expired days."""
+    store = Store(spark, options.store)
+    stored, cameras = archive.sighting_archive(store), store.cameras_in_force()
+    for folder in erase_lawful_drivers(stored, cameras, options.retention_days):
+        print(f"delete to complete the erasure: {folder}")
+
+
+def review(spark: SparkSession, options: Namespace) -> None:
+    """Show or export the unmatched audit, quarantines or live tables; without names, list them."""
+    store = Store(spark, options.store)
+    if not options.names:
+        print(*reviewable_tables(store), sep="\n")
+    review_tables(store, options.names, options.out, options.rows)
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write the ledger as JSON documents for a document store."""
     export_documents(Store(spark, options.store).ledger.read(), options.out)
@@ -162,9 +189,21 @@ def _parser() -> argparse.ArgumentParser:
     argument("files", nargs="+", metavar="CSV")
     argument("--producer", required=True, help="the feed's id, such as A")
     argument("--multiline", action="store_true", help="fields may hold line breaks")
+    argument("--kafka-partitions", type=int, default=1, help="how many to spread the batches over")
 
     argument = add(stream, topics=True)
-    argument("--jobs", nargs="+", choices=STREAM_JOBS, default=["detector"])
+    argument("--jobs", nargs="+", choices=STREAM_JOBS, help="by default, the detector")
+    argument(
+        "--detector",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("NAME FROM TO", "CAMERA"),
+        help="a named detector for pairs from some feeds to others, such as 'north A B,C',"
+        " optionally only on the segments that start at the given cameras",
+    )
+    argument("--no-intake", action="store_true", help="another process reads the topics")
+    argument("--state-partitions", type=int, help="fixed for good at a job's first start")
     argument("--producers", nargs="+", default=list(ALLOWANCES))
     argument("--mode", choices=["follow", "drain", "finish"], default="follow")
     argument("--interval", default=Runner.interval, help="between micro-batches when following")
@@ -175,11 +214,17 @@ def _parser() -> argparse.ArgumentParser:
     argument("--sightings", metavar="PARQUET", help="an archive other than the store's own")
     argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
-    add(compact)
+    add(compact)("--days", nargs="+", type=date.fromisoformat, help="by default, all")
+    add(anonymise)("--retention-days", type=int, default=IDENTITY_DAYS)
     add(purge)("--retention-days", type=int, default=RETENTION_DAYS)
     add(export)("--out", required=True, help="a new folder")
     add(snapshot)("--out", required=True, help="a new folder")
 
+    argument = add(review)
+    argument("names", nargs="*", metavar="TABLE")
+    argument("--out", help="export every row to new folders under this one")
+    argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to show")
+
     queries = named_queries()
     listing = "\n".join(f"  {name}: {_summary(function)}" for name, function in queries.items())
     layout = argparse.RawDescriptionHelpFormatter
@@ -190,9 +235,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _topics(spark: SparkSession, options: Namespace, max_per_batch: int | None = None) -> Topics:
+def _topics(
+    spark: SparkSession,
+    options: Namespace,
+    max_per_batch: int | None = None,
+    kafka_partitions: int = 1,
+) -> Topics:
     if options.kafka:
-        return KafkaTopics(spark, options.kafka, max_per_batch)
+        return KafkaTopics(spark, options.kafka, max_per_batch, kafka_partitions)
     return FolderTopics(spark, options.topics, max_per_batch)
 
 

@@ -12,7 +12,7 @@ The three are hashed into one number, ``meeting``, because Spark sorts faster by
 Plate and segment are still compared, so a hash collision pairs nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,9 @@ PAIR_COLUMNS = (
     "processing_time",
 )
 
+# Longer than any two timestamps can lie apart, yet safe for 64-bit microsecond arithmetic.
+_FOREVER = 10**18
+
 _MEETING_KEY = ("meeting", "car_plate", "segment")
 
 
@@ -52,24 +55,46 @@ def pair_sightings(
     """Every too-fast pair, not only the nearest: ``PAIR_COLUMNS`` and the ``distance_km``.
 
     With ``how="left"``, a start without a partner gives one row whose end columns are null.
-    A stream needs a watermark on ``event_time``, and gives that row once its time has run out.
 
-    Time slots cannot spread the copies of a single sighting. With ``fold`` they are counted
-    before the join and restored after it, for the same result at the price of more shuffles.
-    By default that is done for a batch in which one instant holds many of the rows.
+    Time slots cannot spread the copies of a single sighting. Spark splits such a flood itself,
+    except among the ends of a left join. With ``fold`` the copies are counted before the join and
+    restored after it, for the same result at the price of more shuffles. By default that is done
+    for a left join in which one instant holds many of the rows.
     """
-    usable = usable_sightings(sightings)
-    if sightings.isStreaming:
-        pairs = _pair_stream(usable, cameras, how)
-    else:
-        fold = is_flooded(sightings, F.unix_micros("event_time")) if fold is None else fold
-        pairs = _pair_batch(usable, cameras, how, fold)
+    if fold is None:
+        fold = how == "left" and is_flooded(sightings, F.unix_micros("event_time"))
+    pairs = _pair_batch(usable_sightings(sightings), cameras, how, fold)
+    return pairs.select(*PAIR_COLUMNS, "distance_km")
+
+
+def pair_streams(
+    starts: DataFrame,
+    ends: DataFrame,
+    cameras: DataFrame,
+    how: str = "inner",
+    start_cameras: Collection[int] | None = None,
+) -> DataFrame:
+    """As ``pair_sightings``, for pairs that start on one stream and end on another or the same.
+
+    Both need a watermark on ``event_time``. A start without a partner gives its row once its time
+    has run out. ``start_cameras`` limits the work to the segments that begin at those cameras.
+    """
+    segments = _segments(cameras)
+    if start_cameras is not None:
+        segments = segments.where(F.col("segment").isin(list(start_cameras)))
+    segments = written(segments, "segments")
+    starts, ends = _join_sides(usable_sightings(starts), usable_sightings(ends), segments)
+    same = [F.col(name) == F.col(f"end_{name}") for name in _MEETING_KEY]
+    # Spark can tell when to forget a sighting only from a bound that is a literal.
+    longest = F.expr(f"INTERVAL {_longest(segments) // SECOND + 2} SECONDS")
+    in_reach = F.col("timestamp_end") < F.col("timestamp_start") + longest
+    pairs = starts.join(ends, [*same, _is_too_fast(), in_reach], how)
     return pairs.select(*PAIR_COLUMNS, "distance_km")
 
 
 def longest_bound(cameras: DataFrame) -> int:
     """The most microseconds that can lie between the two sightings of a pair."""
-    return road_segments(cameras).agg(F.max("min_travel_us")).first()[0] or 0
+    return _longest(_segments(cameras))
 
 
 def unmatched_passes(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -112,7 +137,7 @@ def paired_rows(rows: DataFrame, cameras: DataFrame) -> DataFrame:
 
 
 def _pair_batch(sightings: DataFrame, cameras: DataFrame, how: str, fold: bool) -> DataFrame:
-    starts, ends = _join_sides(sightings, _segments(cameras))
+    starts, ends = _join_sides(sightings, sightings, _segments(cameras))
     # Written with "between", an equality does not become one more key for Spark to sort by.
     condition = [
         F.col("meeting") == F.col("end_meeting"),
@@ -126,13 +151,8 @@ def _pair_batch(sightings: DataFrame, cameras: DataFrame, how: str, fold: bool)
     return unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
 
 
-def _pair_stream(sightings: DataFrame, cameras: DataFrame, how: str) -> DataFrame:
-    starts, ends = _join_sides(sightings, written(_segments(cameras), "segments"))
-    same = [F.col(name) == F.col(f"end_{name}") for name in _MEETING_KEY]
-    # Spark can tell when to forget a sighting only from a bound that is a literal.
-    longest = F.expr(f"INTERVAL {longest_bound(cameras) // SECOND + 2} SECONDS")
-    in_reach = F.col("timestamp_end") < F.col("timestamp_start") + longest
-    return starts.join(ends, [*same, _is_too_fast(), in_reach], how)
+def _longest(segments: DataFrame) -> int:
+    return segments.agg(F.max("min_travel_us")).first()[0] or 0
 
 
 def _is_too_fast() -> Column:
@@ -142,11 +162,12 @@ def _is_too_fast() -> Column:
 
 def _segments(cameras: DataFrame) -> DataFrame:
     """The segments, each named by the camera at which it starts."""
+    bound = F.col("min_travel_us")
     return road_segments(cameras).select(
         F.col("camera_id_start").alias("segment"),
         F.col("camera_id_end").alias("segment_end"),
         "distance_km",
-        "min_travel_us",
+        F.when(bound > _FOREVER, _FOREVER).otherwise(bound).alias("min_travel_us"),
     )
 
 
@@ -173,10 +194,12 @@ def _ends(rows: DataFrame, segments: DataFrame, reach: Column) -> DataFrame:
     return offered.withColumn("meeting", _meeting(F.col("slot")))
 
 
-def _join_sides(sightings: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _join_sides(
+    starts: DataFrame, ends: DataFrame, segments: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The starts and the ends, under the column names that they have in a pair."""
     bound = F.col("min_travel_us")
-    starts = _starts(sightings, segments, bound).select(
+    starts = _starts(starts, segments, bound).select(
         *_MEETING_KEY,
         F.col("camera_id").alias("camera_id_start"),
         F.col("event_time").alias("timestamp_start"),
@@ -186,7 +209,7 @@ def _join_sides(sightings: DataFrame, segments: DataFrame) -> tuple[DataFrame, D
         "distance_km",
         "min_travel_us",
     )
-    ends = _ends(sightings, segments, bound).select(
+    ends = _ends(ends, segments, bound).select(
         *(F.col(name).alias(f"end_{name}") for name in _MEETING_KEY),
         F.col("camera_id").alias("camera_id_end"),
         F.col("event_time").alias("timestamp_end"),

@@ -63,14 +63,18 @@ def detect_all(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
     return detect_instant(sightings, cameras).unionByName(detect_average(sightings, cameras))
 
 
-def detect_distinct(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Violations of both kinds in a batch of sightings, each once.
+def detect_distinct_average(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Each average-speed violation once.
 
     Copies of a sighting are dropped before pairing, where they would multiply each other.
     """
-    passes = usable_sightings(sightings).dropDuplicates(list(PASS_KEY))
-    average = as_average_violations(pair_sightings(passes, cameras, fold=False))
-    return detect_instant(sightings, cameras).distinct().unionByName(average)
+    return detect_average(usable_sightings(sightings).dropDuplicates(list(PASS_KEY)), cameras)
+
+
+def detect_distinct(sightings: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Violations of both kinds in a batch of sightings, each once."""
+    instant = detect_instant(sightings, cameras).distinct()
+    return instant.unionByName(detect_distinct_average(sightings, cameras))
 
 
 def compare_camera_tables(

@@ -11,8 +11,7 @@ SECONDS_PER_HOUR = 3600
 # No car is faster than this; a higher reading is a sensor fault.
 TOP_PLAUSIBLE_SPEED = 300
 
-# Longer than any two timestamps can lie apart, yet safe for 64-bit microsecond arithmetic.
-_FOREVER_SECONDS = 1e12
+_LARGEST_LONG = 2**63 - 1
 
 
 def is_speeding(speed: ColumnOrName, limit: ColumnOrName) -> Column:
@@ -35,9 +34,10 @@ def min_travel_micros(distance_km: ColumnOrName, limit: ColumnOrName) -> Column:
     """The shortest lawful travel time; null unless distance and limit are positive and finite.
 
     The time is taken to the nearest nanosecond before it is cut to microseconds. Otherwise the
-    floating-point error in ``0.3 - 0.1`` km would turn 8 s at 90 km/h into 7.999999 s.
+    floating-point error in ``0.3 - 0.1`` km would turn 8 s at 90 km/h into 7.999999 s. A time
+    too long for 64 bits is given as the largest that fits.
     """
     seconds = F.try_divide(distance_km, column(limit) / SECONDS_PER_HOUR)
-    exact = F.least(seconds, F.lit(_FOREVER_SECONDS)).try_cast("decimal(22,9)")
-    micros = F.floor(exact * SECOND).cast("bigint")
+    exact = F.floor(seconds.try_cast("decimal(22,9)") * SECOND)
+    micros = F.coalesce(exact.try_cast("bigint"), F.lit(_LARGEST_LONG))
     return F.when(is_positive(distance_km) & is_positive(limit), micros)

@@ -8,6 +8,7 @@ from pacewatch.functions.values import all_faults, floor_to, or_blank
 from pacewatch.operators.checks import Checked, with_costly_columns
 from pacewatch.operators.ordered import sum_before, with_running
 from pacewatch.operators.sizing import with_group_totals
+from pacewatch.sources.scratch import written
 
 LINES_PER_BLOCK = 1 << 20
 
@@ -46,36 +47,39 @@ def typed_events(checked: Checked) -> DataFrame:
     )
 
 
-def in_sending_order(events: DataFrame) -> DataFrame:
-    """Sort typed events: batches by their first line, and a batch's events in file order.
-
-    A range sort lets a very large batch run on over neighbouring tasks.
-    """
+def with_sending_place(events: DataFrame) -> DataFrame:
+    """Add a ``place`` that sorts batches by their first line, and their events in file order."""
     first_line = F.min("line_no").alias("first_line_no")
     placed = with_group_totals(events, ["producer_id", "batch_id"], first_line)
-    return placed.orderBy("producer_id", "first_line_no", "line_no").select(*events.columns)
+    return placed.select(*events.columns, F.struct("first_line_no", "line_no").alias("place"))
 
 
 def event_batches(events: DataFrame) -> DataFrame:
     """One row per feed and batch, with its place in the sending order and its event ids.
 
-    ``events`` are typed events whose ``line_no`` is an integer.
+    ``events`` are typed events whose ``line_no`` is an integer. They are read once. A batch is
+    sorted block by block, so the task that gets a very large one only joins its blocks up.
     """
-    listed = F.sort_array(F.collect_list(F.struct("line_no", "event_id")))
-    batch = events.groupBy("producer_id", "batch_id")
-    contents = batch.agg(F.count("*").alias("event_count"), listed["event_id"].alias("event_ids"))
+    ids = F.sort_array(F.collect_list(F.struct("line_no", "event_id")))["event_id"]
+    blocks = F.sort_array(F.collect_list(F.struct("first_line_no", "ids")))["ids"]
+    batches = (
+        events.groupBy("producer_id", "batch_id", floor_to("line_no", LINES_PER_BLOCK))
+        .agg(F.min("line_no").alias("first_line_no"), ids.alias("ids"))
+        .groupBy("producer_id", "batch_id")
+        .agg(F.min("first_line_no").alias("first_line_no"), F.flatten(blocks).alias("event_ids"))
+    )
     places = with_running(
-        batch.agg(F.min("line_no").alias("first_line_no")),
+        written(batches, "batches"),
         ["producer_id"],
         ["first_line_no"],
         floor_to("first_line_no", LINES_PER_BLOCK),
         earlier=sum_before(F.lit(1)),
     )
-    return places.join(contents, ["producer_id", "batch_id"]).select(
+    return places.select(
         "producer_id",
         "batch_id",
         (F.col("earlier") + 1).alias("send_order"),
         "first_line_no",
-        "event_count",
+        F.size("event_ids").cast("bigint").alias("event_count"),
         "event_ids",
     )

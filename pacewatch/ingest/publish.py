@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacewatch.feeds import Feed
-from pacewatch.ingest.events import check_events, in_sending_order, typed_events
+from pacewatch.ingest.events import check_events, typed_events, with_sending_place
 from pacewatch.ingest.messages import encode_events
 from pacewatch.ingest.quarantine import as_quarantined_records, record_quarantine
 from pacewatch.operators.checks import Checked
@@ -44,7 +44,7 @@ def publish_feed(
     records = records.withColumn("producer_id", F.lit(feed.producer_id))
     with staged(store.spark, check_events(records).rows) as rows:
         checked = Checked(rows)
-        messages = encode_events(in_sending_order(typed_events(checked)), sent_at)
+        messages = encode_events(with_sending_place(typed_events(checked)), sent_at)
         concurrently(
             store.spark,
             lambda: topics.publish(feed.topic, messages),

@@ -16,7 +16,7 @@ DOCUMENT = schemas.record(
 
 
 def export_documents(records: DataFrame, folder: str) -> None:
-    """Write one document per stored row to a new folder, losing no digit of a time or speed."""
+    """Write one document per record to a new folder, losing no digit of a time or speed."""
     documents = records.withColumnRenamed("violation_date", "date").select(*DOCUMENT.names)
     documents.write.options(**UTC_MICROS).json(folder)
 

@@ -1,11 +1,12 @@
 """Jobs that repair the stored ledger or take from it."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewatch.ledger.records import build_records, entries_of_records
+from pacewatch.ledger.records import build_parts, entries_of_records, identified
 from pacewatch.operators.sizing import collect_small
 from pacewatch.sources.store import Store
 
@@ -17,17 +18,20 @@ def compacted(records: DataFrame) -> DataFrame:
 
     Null elements are dropped. No element moves to another day, and an empty record stays.
     """
-    return build_records(entries_of_records(records))
+    return build_parts(entries_of_records(records))
 
 
-def compact_ledger(store: Store) -> None:
-    """Repair a ledger in which racing writers left several records for one plate and day."""
-    store.ledger.rewrite(compacted)
+def compact_ledger(store: Store, days: Iterable[date] | None = None) -> None:
+    """Rewrite all days, or some, as one record per plate in as few parts as its size allows.
+
+    That repairs what racing writers left, and spares readers from uniting what upserts added.
+    """
+    store.ledger.parts.rewrite(compacted, days)
 
 
 def import_ledger(store: Store, records: DataFrame) -> None:
     """Take over a ledger kept elsewhere, compacting it on the way in."""
-    store.ledger.replace(compacted(records))
+    store.ledger.parts.replace(compacted(records))
 
 
 def purge_ledger(store: Store, cameras: DataFrame, retention_days: int = RETENTION_DAYS) -> None:
@@ -36,7 +40,7 @@ def purge_ledger(store: Store, cameras: DataFrame, retention_days: int = RETENTI
     A day expires once it lies ``retention_days`` or more before the ledger's latest; such days
     are never read. Records left empty go too. The others keep their id and element order.
     """
-    days = store.ledger.partitions()
+    days = store.ledger.parts.partitions()
     if not days:
         return
     last_expired = F.date_sub(F.lit(date.fromisoformat(days[-1])), retention_days)
@@ -45,11 +49,11 @@ def purge_ledger(store: Store, cameras: DataFrame, retention_days: int = RETENTI
     def stands(element: Column) -> Column:
         return element["camera_id_start"].isin(in_force) & element["camera_id_end"].isin(in_force)
 
-    def purged(records: DataFrame) -> DataFrame:
+    def purged(parts: DataFrame) -> DataFrame:
         return (
-            records.where(F.col("violation_date") > last_expired)
+            identified(parts.where(F.col("violation_date") > last_expired))
             .withColumn("violations", F.filter("violations", stands))
             .where(F.size("violations") > 0)
         )
 
-    store.ledger.rewrite(purged)
+    store.ledger.parts.rewrite(purged)

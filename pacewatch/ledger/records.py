@@ -1,23 +1,86 @@
-"""Moving between the ledger's nested records and flat rows.
+"""The ledger's records, and the parts in which they are stored.
 
-A record is normally one row. One that would hold more than ``MAX_VIOLATIONS_PER_ROW``, as the
-placeholder for unread plates does on a large network, is stored as several rows with the same
-plate, date and ``record_id``, so that no task ever has to hold it whole.
+Every record is stored as one or more *parts*: rows with its plate and date and some of its
+violations. A write adds parts and never opens those that are there, so it costs only its own
+rows. It numbers its parts of a record from 0 and keeps each near ``PART_SIZE``, so that no task
+holds the whole day of the placeholder for unread plates. ``Ledger`` unites the parts on reading.
 
-An *entry* is one element of a record beside the record's other columns.
+A part without a ``record_id`` belongs to the record of its plate and date that has the lowest. If
+none has one, the id is a hash of that key. An *entry* is one violation beside those three columns.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.functions.times import utc_day
 from pacewatch.functions.values import is_finite
-from pacewatch.operators.sizing import lookup_table
-from pacewatch.schemas import VIOLATION, VIOLATION_DETAIL
+from pacewatch.operators.sizing import held_in_plan, lookup_table, with_group_totals
+from pacewatch.schemas import LEDGER, LEDGER_PART, VIOLATION, VIOLATION_DETAIL
+from pacewatch.sources.tables import Delivery, StoredTable
 
 RECORD_KEY = ["car_plate", "violation_date"]
 
-MAX_VIOLATIONS_PER_ROW = 100_000
+PART_SIZE = 50_000
+
+_RECORD = ["record_id", *RECORD_KEY]
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The stored ledger. Readers see each record once, however many ``parts`` hold it."""
+
+    parts: StoredTable
+
+    def read(self, days: Iterable[object] | None = None) -> DataFrame:
+        """One row per record, of all days or the given ones.
+
+        A record in one part comes as it is stored, without a shuffle. One in several has each
+        violation once, in sorted order. Prefer ``violations`` where no list is needed.
+        """
+        whole, scattered = self._by_condition(days)
+        united = scattered.groupBy(*_RECORD).agg(_sorted_violations())
+        return whole.unionByName(united)
+
+    def violations(self, days: Iterable[object] | None = None) -> DataFrame:
+        """One row per violation of those records, with the ``record_size`` of its record."""
+        whole, scattered = self._by_condition(days)
+        sized = with_group_totals(scattered, _RECORD, F.count("violation").alias("record_size"))
+        size = F.size("violations").alias("record_size")
+        return whole.select(*RECORD_KEY, F.inline("violations"), size).unionByName(
+            sized.dropna(subset="violation").select(*RECORD_KEY, "violation.*", "record_size")
+        )
+
+    def add(self, violations: DataFrame, delivery: Delivery | None = None) -> None:
+        """Add valid violations to their records, creating those that are missing."""
+        self.parts.append(build_parts(entries_of_violations(violations)), delivery)
+
+    def replace(self, records: DataFrame) -> None:
+        """Make ``records`` the whole ledger, exactly as they are."""
+        self.parts.replace(records.withColumn("part", F.lit(0)))
+
+    def _by_condition(self, days: Iterable[object] | None) -> tuple[DataFrame, DataFrame]:
+        """The records that are a single part, and the distinct entries of all others."""
+        parts = identified(self.parts.read(days))
+        scattered = entries_of_records(parts.where("has_siblings")).distinct()
+        return parts.where(~F.col("has_siblings")).select(*LEDGER.names), scattered
+
+
+def identified(parts: DataFrame) -> DataFrame:
+    """Give every part its record's id, and tell by ``has_siblings`` if there are more parts."""
+    id_or_hash = F.coalesce(F.min("record_id"), F.xxhash64(*RECORD_KEY))
+    # Only a plate and date's first record is ever written to, so only it can have several parts.
+    is_addition = F.isnull("record_id") | (F.col("part") > 0)
+    first_id = F.when(F.bool_or(is_addition) & (F.count("*") > 1), id_or_hash).alias("first_id")
+    scattered = parts.groupBy(*RECORD_KEY).agg(first_id).where(F.isnotnull("first_id"))
+    record_id = F.coalesce("record_id", "first_id", F.xxhash64(*RECORD_KEY))
+    return (
+        parts.join(lookup_table(scattered), RECORD_KEY, "left")
+        .withColumn("record_id", record_id)
+        .select(*LEDGER_PART.names, F.equal_null("record_id", "first_id").alias("has_siblings"))
+    )
 
 
 def entries_of_violations(violations: DataFrame) -> DataFrame:
@@ -31,50 +94,27 @@ def entries_of_violations(violations: DataFrame) -> DataFrame:
 
 
 def entries_of_records(records: DataFrame) -> DataFrame:
-    """The entries of stored records. An empty record gives one whose ``violation`` is null."""
-    violation = F.explode_outer("violations").alias("violation")
-    return records.select("record_id", *RECORD_KEY, violation)
+    """The entries of records or parts. An empty one gives an entry whose ``violation`` is null."""
+    return records.select(*_RECORD, F.explode_outer("violations").alias("violation"))
 
 
-def build_records(entries: DataFrame, max_per_row: int = MAX_VIOLATIONS_PER_ROW) -> DataFrame:
-    """One record per plate and date, with each violation once and in sorted order.
+def build_parts(entries: DataFrame) -> DataFrame:
+    """The parts of one record per plate and date, each with its violations once and in order.
 
-    A record keeps the lowest id among its entries; a new one gets a hash of its key, so that
-    building it twice gives the same. ``entries`` is first counted, to look for oversized records.
+    A record keeps the lowest id among its entries. ``entries`` is read twice.
     """
-    lowest_id = F.min("record_id").alias("record_id")
-    distinct = entries.groupBy(*RECORD_KEY, "violation").agg(lowest_id)
-    if _oversized(entries, max_per_row).isEmpty():
-        rows = distinct.groupBy(*RECORD_KEY)
-    else:
-        rows = (
-            distinct.join(lookup_table(_oversized(distinct, max_per_row)), RECORD_KEY, "left")
-            .withColumn("record_id", F.least("record_id", "id"))
-            .groupBy(*RECORD_KEY, F.pmod(F.xxhash64("violation"), "parts"))
-        )
-    records = rows.agg(lowest_id, F.sort_array(F.collect_list("violation")).alias("violations"))
-    record_id = F.coalesce("record_id", F.xxhash64(*RECORD_KEY)).alias("record_id")
-    return records.select(record_id, *RECORD_KEY, "violations")
-
-
-def whole_records(records: DataFrame) -> DataFrame:
-    """Each record in a single row with its ``violation_count``, however large it is."""
-    violations = F.sort_array(F.flatten(F.collect_list("violations"))).alias("violations")
-    count = F.sum(F.size("violations")).alias("violation_count")
-    return records.groupBy(*RECORD_KEY, "record_id").agg(count, violations)
-
-
-def flatten_records(records: DataFrame) -> DataFrame:
-    """One row per violation of a compact ledger, with the ``record_size`` of its record."""
-    split = (
-        records.groupBy(*RECORD_KEY)
-        .agg(F.count("*").alias("parts"), F.sum(F.size("violations")).alias("record_size"))
-        .where(F.col("parts") > 1)
+    sized = entries.groupBy(*RECORD_KEY).agg(
+        F.ceil(F.count("*") / PART_SIZE).alias("parts"), F.min("record_id").alias("lowest_id")
     )
-    sized = records.join(split, RECORD_KEY, "left").withColumn(
-        "record_size", F.coalesce("record_size", F.size("violations"))
+    large = held_in_plan(sized.where(F.col("parts") > 1), "records of several parts")
+    part = F.pmod(F.xxhash64("violation"), F.coalesce("parts", F.lit(1))).cast("int")
+    return (
+        entries.groupBy(*RECORD_KEY, "violation")
+        .agg(F.min("record_id").alias("record_id"))
+        .join(large, RECORD_KEY, "left")
+        .groupBy(*RECORD_KEY, part.alias("part"))
+        .agg(F.min(F.least("record_id", "lowest_id")).alias("record_id"), _sorted_violations())
     )
-    return sized.select(*RECORD_KEY, F.inline("violations"), "record_size")
 
 
 def sound_violations(records: DataFrame) -> DataFrame:
@@ -86,11 +126,5 @@ def sound_violations(records: DataFrame) -> DataFrame:
     return flat.dropna().where(is_finite("speed_reading")).select(*VIOLATION.names).distinct()
 
 
-def _oversized(entries: DataFrame, max_per_row: int) -> DataFrame:
-    """The records that need several ``parts``, each with the lowest ``id`` of its entries."""
-    sized = entries.groupBy(*RECORD_KEY).agg(
-        F.count("*").alias("size"), F.min("record_id").alias("id")
-    )
-    # A hash does not fill the parts evenly, so they are planned to be half full.
-    parts = F.ceil(2 * F.col("size") / max_per_row).alias("parts")
-    return sized.where(F.col("size") > max_per_row).select(*RECORD_KEY, parts, "id")
+def _sorted_violations() -> Column:
+    return F.sort_array(F.collect_list("violation")).alias("violations")

@@ -6,25 +6,24 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pacewatch import schemas
 from pacewatch.detection.pairing import longest_bound
-from pacewatch.detection.sightings import unusable_sightings, usable_sightings
-from pacewatch.detection.violations import detect_distinct
-from pacewatch.functions.times import DAY, day_start, shifted, utc_day
-from pacewatch.ledger.records import (
-    RECORD_KEY,
-    build_records,
-    entries_of_records,
-    entries_of_violations,
+from pacewatch.detection.sightings import unusable_sightings, why_unusable
+from pacewatch.detection.violations import (
+    as_instant_violations,
+    detect_distinct_average,
+    flag_speeding,
 )
+from pacewatch.functions.times import DAY, day_start, shifted, utc_day
+from pacewatch.ledger.records import build_parts, entries_of_violations
 from pacewatch.ledger.rules import check_violations
 from pacewatch.session import concurrently
 from pacewatch.sources.scratch import written
 from pacewatch.sources.store import Store
-from pacewatch.sources.tables import StoredTable
+from pacewatch.sources.tables import Delivery, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -48,39 +47,40 @@ class Retry:
 
 
 def refused_violations(store: Store) -> StoredTable:
-    """The violations that the ledger refused, each with its failing columns."""
-    return store.quarantine("violations", schemas.VIOLATION)
+    """The violations that the ledger refused, each with its batch and its failing columns."""
+    return store.quarantine("violations", schemas.VIOLATION_BATCH)
 
 
 def refused_sightings(store: Store) -> StoredTable:
-    """The archived sightings that the latest backfill could not use."""
-    return store.quarantine("sightings", schemas.SIGHTING)
+    """The archived sightings that the latest backfill of their ``event_date`` could not use."""
+    dated = schemas.record(schemas.SIGHTING, event_date=schemas.DATE)
+    return store.quarantine("sightings", dated, "event_date")
 
 
-def upsert_violations(store: Store, violations: DataFrame, retry: Retry = Retry()) -> list[str]:
-    """Add violations to their records, creating those that are missing; return the days touched.
+def upsert_violations(
+    store: Store, violations: DataFrame, delivery: Delivery | None = None, retry: Retry = Retry()
+) -> None:
+    """Add violations to their records, creating those that are missing, and quarantine bad ones.
 
-    Records are sets, so replaying or reordering batches changes nothing. Only the touched days
-    are rewritten, and they change together or not at all. An empty batch writes nothing.
-    ``violations`` is read several times, so write it out first if it is costly.
+    Only the batch is written, all of it or nothing, and an empty one writes nothing. Records are
+    sets, so replaying or reordering batches does not change them. A replayed ``delivery`` also
+    leaves the quarantine as it is. ``violations`` may have a ``batch_id``, and is read several
+    times, so write it out first if it is costly.
     """
-    checked = check_violations(violations.select(*schemas.VIOLATION.names))
-    day_if_accepted = F.when(F.isnull("reason"), utc_day("timestamp_start").cast("string"))
-    found = {day for (day,) in checked.rows.select(day_if_accepted).distinct().collect()}
-    days = sorted(found - {None})
-    entries = entries_of_violations(checked.accepted)
+    if "batch_id" not in violations.columns:
+        violations = violations.withColumn("batch_id", F.lit(delivery and delivery.number))
+    checked = check_violations(violations.select(*schemas.VIOLATION_BATCH.names))
+    total, refused = checked.rows.agg(F.count("*"), F.count("reason")).first()
 
-    def merge() -> None:
-        if days:
-            store.ledger.rewrite(lambda stored: _merged(stored, entries), days)
+    def add() -> None:
+        if total > refused:
+            store.ledger.add(checked.accepted, delivery)
 
     def quarantine() -> None:
-        if None in found:
-            table = refused_violations(store)
-            table.append(checked.rejected.exceptAll(table.read()))
+        if refused:
+            refused_violations(store).append(checked.rejected, delivery)
 
-    concurrently(store.spark, lambda: retry.run(merge), lambda: retry.run(quarantine))
-    return days
+    concurrently(store.spark, lambda: retry.run(add), lambda: retry.run(quarantine))
 
 
 def backfill_ledger(
@@ -89,43 +89,45 @@ def backfill_ledger(
     """Rebuild days of the ledger from archived sightings, leaving all other days alone.
 
     ``period`` gives the first and last day to rebuild. Without it, every day that has a usable
-    sighting is rebuilt, also one that no longer has any violation.
+    sighting is rebuilt, also one that no longer has any violation. The quarantine is replaced for
+    the days that were read, and for the sightings without a time.
     """
+    if "event_date" not in sightings.columns:
+        sightings = sightings.withColumn("event_date", utc_day("event_time"))
+    own = in_reach = sightings
     if period:
-        sightings = _needed_for(sightings, cameras, *period)
-
-    def days_to_replace() -> list:
-        if period:
-            first, last = period
-            return [first + timedelta(days) for days in range((last - first).days + 1)]
-        dated = usable_sightings(sightings).select(utc_day("event_time").alias("violation_date"))
-        return store.ledger.partitions_of(dated)
-
-    def new_records() -> DataFrame:
-        entries = entries_of_violations(detect_distinct(sightings, cameras))
-        if period:
-            entries = entries.where(F.col("violation_date").between(*period))
-        return build_records(written(entries, "backfill"))
-
-    days, records, _ = concurrently(
+        own, in_reach = (_during(sightings, *period, more) for more in (0, longest_bound(cameras)))
+
+    # The archive is scanned twice: once for all that a row tells by itself, and once for pairs.
+    seen = Observation()
+    day, is_usable = F.col("event_date").cast("string"), why_unusable().isNull()
+    days = F.collect_set(day).alias("read"), F.collect_set(F.when(is_usable, day)).alias("usable")
+    flagged = flag_speeding(own.observe(seen, *days), cameras)
+    notable, average = concurrently(
         store.spark,
-        days_to_replace,
-        new_records,
-        lambda: refused_sightings(store).replace(unusable_sightings(sightings)),
+        lambda: written(flagged.where(F.col("is_speeding") | ~is_usable), "notable-sightings"),
+        lambda: written(detect_distinct_average(in_reach, cameras), "average-violations"),
+    )
+    instant = as_instant_violations(notable.where(is_usable))
+    entries, rebuilt = entries_of_violations(instant.unionByName(average)), seen.get["usable"]
+    if period:
+        first, last = period
+        entries = entries.where(F.col("violation_date").between(first, last))
+        rebuilt = [first + timedelta(days) for days in range((last - first).days + 1)]
+    unusable = unusable_sightings(notable)
+    concurrently(
+        store.spark,
+        lambda: store.ledger.parts.rewrite(lambda _: build_parts(entries), rebuilt),
+        lambda: refused_sightings(store).rewrite(lambda _: unusable, [None, *seen.get["read"]]),
     )
-    store.ledger.rewrite(lambda _: records, days)
-
 
-def _merged(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """Only the records that gain entries are taken apart; the others are copied as they are."""
-    keys = entries.select(*RECORD_KEY).distinct()
-    reopened = entries_of_records(stored.join(keys, RECORD_KEY, "left_semi"))
-    untouched = stored.join(keys, RECORD_KEY, "left_anti")
-    return untouched.unionByName(build_records(reopened.unionByName(entries)))
 
+def _during(sightings: DataFrame, first: date, last: date, more_micros: int) -> DataFrame:
+    """The sightings of some days and of a time after them, and those without a time.
 
-def _needed_for(sightings: DataFrame, cameras: DataFrame, first: date, last: date) -> DataFrame:
-    """The period's sightings, those that can end a pair after its last midnight, and undated."""
-    end = shifted(day_start(F.lit(last)), DAY + longest_bound(cameras))
-    in_reach = F.col("event_time").between(day_start(F.lit(first)), end)
-    return sightings.where(in_reach | F.isnull("event_time"))
+    The filter on the date prunes an archive's partitions, and that on the time its row groups.
+    """
+    start, end = day_start(F.lit(first)), shifted(day_start(F.lit(last)), DAY - 1 + more_micros)
+    return sightings.where(
+        F.col("event_date").between(first, utc_day(end)) | F.isnull("event_date")
+    ).where(F.col("event_time").between(start, end) | F.isnull("event_time"))

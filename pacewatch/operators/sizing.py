@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from pacewatch.session import input_bytes
+from pacewatch.session import empty_table, input_bytes
 from pacewatch.sources.scratch import written
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -47,3 +49,15 @@ def collect_small(table: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROW
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} {what}")
     return rows
+
+
+def held_in_plan(table: DataFrame, what: str) -> DataFrame:
+    """A table that is small by nature, computed now and marked for broadcasting.
+
+    Unlike ``lookup_table`` it leaves no files behind, which suits a job that runs for ever.
+    """
+    rows = [row.asDict() for row in collect_small(table, what)]
+    if not rows:
+        return empty_table(table.sparkSession, table.schema)
+    columns = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
+    return F.broadcast(table.sparkSession.createDataFrame(columns, table.schema))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch.ledger import audit, documents, maintenance, writer
-from pacewatch.ledger.records import RECORD_KEY, flatten_records, whole_records
+from pacewatch.ledger.records import RECORD_KEY
 from pacewatch.ledger.rules import check_violations
 from pacewatch.plans import shared_sql as sql
 from pacewatch.plans.rehearsal import Rehearsal
@@ -17,7 +17,7 @@ def ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     store = rehearsal.store
     writer.backfill_ledger(store, rehearsal.table("sightings"), rehearsal.table("cameras"))
-    return whole_records(store.ledger.read()).drop("record_id")
+    return _counted(store.ledger.read()).drop("record_id")
 
 
 LEDGER_BACKFILL_SQL = f"""
@@ -58,7 +58,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("batch_id") <= ((lowest or 0) + (highest or 0)) // 2
     writer.upsert_violations(store, batches.where(is_early))
     writer.upsert_violations(store, batches.where(~is_early))
-    return audit.mark_new(flatten_records(store.ledger.read()), earlier)
+    return audit.mark_new(store.ledger.violations(), earlier)
 
 
 LEDGER_UPSERT_SQL = f"""
@@ -81,7 +81,7 @@ def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.compact_ledger(rehearsal.store)
     sources = rehearsal.table("violation_ledger").groupBy(*RECORD_KEY)
     return (
-        whole_records(rehearsal.store.ledger.read())
+        _counted(rehearsal.store.ledger.read())
         .join(sources.agg(F.count("*").alias("source_records")), RECORD_KEY)
         .select(*RECORD_KEY, "record_id", "source_records", "violation_count", "violations")
     )
@@ -177,3 +177,8 @@ FROM (SELECT *, generate_subscripts(violations, 1) AS element_no, unnest(violati
       FROM violation_ledger
       UNION ALL SELECT *, 0, NULL FROM violation_ledger WHERE len(violations) = 0)
 """
+
+
+def _counted(records: DataFrame) -> DataFrame:
+    count = F.size("violations").cast("bigint").alias("violation_count")
+    return records.select("record_id", *RECORD_KEY, count, "violations")

@@ -1,6 +1,8 @@
 """The streaming detector, rehearsed on recorded messages and archived sightings."""
 
 import logging
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +11,32 @@ from pacewatch.deployment import run_deployment
 from pacewatch.detection.pairing import pair_sightings
 from pacewatch.detection.sightings import usable_sightings
 from pacewatch.feeds import FEEDS, LONGEST_ALLOWANCE, Feed
-from pacewatch.ledger.records import flatten_records
 from pacewatch.operators.sizing import with_group_totals
 from pacewatch.plans import shared_sql as sql
 from pacewatch.plans.rehearsal import Rehearsal
 from pacewatch.registry.loading import load_cameras
+from pacewatch.review import read_export, review_tables
 from pacewatch.schemas import VIOLATION
 from pacewatch.session import concurrently
+from pacewatch.sources.scratch import scratch_path, written
 from pacewatch.sources.store import Store
 from pacewatch.streaming import detector
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
 from pacewatch.streaming.jobs import JobFactory
 from pacewatch.streaming.replay import Replay
-from pacewatch.streaming.runner import Runner
+from pacewatch.streaming.runner import late_total
 from pacewatch.streaming.watermarks import FeedStream
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 _WITH_DECODED = f"WITH decoded AS MATERIALIZED {sql.MESSAGE_SIGHTINGS}"
 
 
 def stream_violation_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that the whole detector builds from the recorded messages."""
-    rehearsal = Rehearsal(spark, data_dir)
-    feeds, runner = _fill_topics(rehearsal)
-    jobs = detector.detector_jobs(rehearsal.store, rehearsal.topics, feeds)
-    runner.finish(*jobs)
-    return flatten_records(rehearsal.store.ledger.read())
+    return _run_check(spark, data_dir, detector.ledger_job).ledger.violations()
 
 
 STREAM_VIOLATION_LEDGER_SQL = f"{_WITH_DECODED} {sql.flat_ledger('decoded')}"
@@ -74,6 +75,82 @@ FROM {sql.pairs("decoded")} WHERE camera_id_end IS NULL
 """
 
 
+def audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's unmatched sightings and refused messages, as read back from their export."""
+    store, folder = _run_check(spark, data_dir, detector.ledger_job), scratch_path(spark, "export")
+    review_tables(store, ["unmatched", "refused_messages"], folder)
+    unmatched = read_export(store, "unmatched", folder).select(
+        F.lit("unmatched").alias("table_name"), *detector.UNMATCHED.names
+    )
+    refused = read_export(store, "refused_messages", folder).select(
+        F.lit("quarantine").alias("table_name"),
+        "topic",
+        "msg_partition",
+        "msg_offset",
+        "reason",
+        F.col("msg_value").alias("value_hex"),
+    )
+    return unmatched.unionByName(refused, allowMissingColumns=True)
+
+
+AUDIT_EXPORT_SQL = f"""
+SELECT 'unmatched' AS table_name, * FROM ({STREAM_UNMATCHED_AUDIT_SQL})
+UNION ALL BY NAME
+SELECT 'quarantine' AS table_name, topic, msg_partition, msg_offset, reason,
+       hex(msg_value) AS value_hex
+FROM {sql.DECODED_MESSAGES} WHERE reason IS NOT NULL
+"""
+
+
+def stream_independent_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What detectors for feeds A to B, B to C and C to A store, when feed C is silent at first.
+
+    ``stored_early`` marks the rows that the store held before C delivered anything.
+    """
+    rehearsal = Rehearsal(spark, data_dir)
+    store, (*talking, silent) = rehearsal.store, FEEDS
+    _prepare(rehearsal, lambda: rehearsal.deliver_messages(talking))
+    streams = dict(zip((feed.producer_id for feed in FEEDS), landed_feeds(store)))
+    jobs = intake_jobs(store, rehearsal.topics) + [
+        detector.ledger_job(store, [streams[start]], [streams[end]], name=start + end)
+        for start, end in ("AB", "BC", "CA")
+    ]
+    rehearsal.runner.drain(*jobs)
+    early = written(_outcomes(store), "early-outcomes")
+    rehearsal.deliver_messages([silent])
+    rehearsal.runner.finish(*jobs)
+    later = _outcomes(store).exceptAll(early).withColumn("stored_early", F.lit(False))
+    return later.unionByName(early.withColumn("stored_early", F.lit(True)))
+
+
+# All of that result but ``stored_early``, in place of which it names the first feed behind a row.
+FEED_PAIR_OUTCOMES_SQL = f"""
+WITH decoded AS MATERIALIZED (
+    SELECT * FROM {sql.MESSAGE_SIGHTINGS}
+    JOIN (VALUES ('A', 'B'), ('B', 'C'), ('C', 'A')) feeds(feed, next_feed)
+      ON topic = 'camera-events-' || feed),
+pairs AS MATERIALIZED (
+    SELECT a.car_plate, a.camera_id AS camera_id_start, b.camera_id AS camera_id_end,
+           a.event_time AS timestamp_start, b.event_time AS timestamp_end,
+           distance_km / ({sql.micros_between("a.event_time", "b.event_time")} / 1e6 / 3600)
+               AS speed_reading,
+           a.feed
+    FROM decoded a JOIN {sql.segments()} s ON s.camera_id_start = a.camera_id
+    LEFT JOIN decoded b
+      ON b.feed = a.next_feed AND b.car_plate = a.car_plate AND b.camera_id = s.camera_id_end
+     AND b.event_time > a.event_time
+     AND epoch_us(b.event_time) < epoch_us(a.event_time) + s.min_travel_us)
+SELECT 'UNMATCHED' AS outcome, * FROM pairs WHERE camera_id_end IS NULL
+UNION ALL
+SELECT 'AVERAGE', * EXCLUDE (feed), min(feed) FROM pairs WHERE camera_id_end IS NOT NULL
+GROUP BY ALL
+UNION ALL
+SELECT 'INSTANTANEOUS', car_plate, camera_id, camera_id, event_time, event_time, speed_reading,
+       min(feed)
+FROM decoded JOIN cameras USING (camera_id) WHERE {sql.IS_SPEEDING} GROUP BY ALL
+"""
+
+
 def stream_from_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a detector that attaches halfway through every partition's offsets.
 
@@ -86,11 +163,11 @@ def stream_from_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = with_group_totals(messages, ["topic", "msg_partition"], middle)
     is_backlog = F.col("msg_offset") <= F.col("middle")
 
-    feeds, runner = _fill_topics(rehearsal, placed.where(is_backlog))
+    feeds = _fill_topics(rehearsal, placed.where(is_backlog))
     jobs = detector.detector_jobs(rehearsal.store, rehearsal.topics, feeds, skip_backlog=True)
     rehearsal.deliver_messages(feeds, placed.where(~is_backlog))
-    runner.finish(*jobs)
-    return flatten_records(rehearsal.store.ledger.read())
+    rehearsal.runner.finish(*jobs)
+    return rehearsal.store.ledger.violations()
 
 
 STREAM_FROM_LATEST_OFFSETS_SQL = f"""
@@ -109,8 +186,8 @@ def enforcement_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = concurrently(
         spark, rehearsal.vehicle_files, rehearsal.camera_files, rehearsal.event_files
     )
-    run_deployment(rehearsal.runner("camera_event_rows"), rehearsal.topics, *inputs, multiline=True)
-    return flatten_records(rehearsal.store.ledger.read())
+    run_deployment(rehearsal.runner, rehearsal.topics, *inputs, multiline=True)
+    return rehearsal.store.ledger.violations()
 
 
 ENFORCEMENT_END_TO_END_SQL = f"""
@@ -128,39 +205,38 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = rehearsal.sightings()
     pairs = pair_sightings(sightings, rehearsal.table("cameras"))
     middle_start = pairs.agg(F.percentile_approx(F.unix_micros("timestamp_start"), 0.5))
-    (cut,), runner = concurrently(spark, middle_start.first, lambda: _prepare(rehearsal))
+    (cut,) = _prepare(rehearsal, middle_start.first)
 
     replay = Replay(sightings, F.unix_micros("event_time"), [cut or 0])
     feeds = [FeedStream(replay.stream, LONGEST_ALLOWANCE)]
     for _ in replay.deliveries():
-        runner.drain(detector.ledger_only_job(rehearsal.store, feeds))
-    return flatten_records(rehearsal.store.ledger.read())
+        rehearsal.runner.drain(detector.ledger_only_job(rehearsal.store, feeds))
+    return rehearsal.store.ledger.violations()
 
 
 STREAM_RESTART_RESUME_SQL = sql.flat_ledger()
 
 
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_data(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
     """The distinct violations found when the archive arrives in its original, unruly order.
 
-    Only a pair with a sighting that comes later than its feed allows can be missing. The number
-    of rows dropped for that is logged.
+    Only a pair with a sighting that comes later than its feed allows can be missing, and the more
+    ``deliveries`` there are, the more of those are. The number of late sightings is stored with
+    the job's progress and logged as a warning.
     """
     rehearsal = Rehearsal(spark, data_dir)
     store, producer = rehearsal.store, F.col("producer_id")
     on_feeds = producer.isin([feed.producer_id for feed in FEEDS]) & F.isnotnull("batch_id")
-    replay, runner = concurrently(
-        spark,
-        lambda: Replay.evenly(rehearsal.sightings().where(on_feeds), F.col("batch_id"), 4),
-        lambda: _prepare(rehearsal),
-    )
+    sightings = rehearsal.sightings().where(on_feeds)
+    replay = _prepare(rehearsal, lambda: Replay.evenly(sightings, F.col("batch_id"), deliveries))
     feeds = [
         FeedStream(replay.stream.where(producer == feed.producer_id), feed.allowance)
         for feed in FEEDS
     ]
     jobs = detector.instant_job(store, feeds), detector.average_job(store, feeds)
-    runs = [runner.drain(*jobs) for _ in replay.deliveries()]
-    log.info("dropped as late: %d rows", sum(job.late_rows for run in runs for job in run.values()))
+    for _ in replay.deliveries():
+        rehearsal.runner.drain(*jobs)
+    log.warning("%d sightings came too late to be paired", late_total(store, jobs[1].name))
 
     logs = detector.instant_log(store), detector.average_log(store)
     instant, average = (table.read().select(*VIOLATION.names) for table in logs)
@@ -172,17 +248,13 @@ def stream_camera_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark, data_dir)
     store = rehearsal.store
     sightings, micros = usable_sightings(rehearsal.sightings()), F.unix_micros("event_time")
-    (earliest, latest), runner = concurrently(
-        spark,
-        sightings.agg(F.min(micros), F.max(micros)).first,
-        lambda: _prepare(rehearsal),
-    )
+    earliest, latest = _prepare(rehearsal, sightings.agg(F.min(micros), F.max(micros)).first)
     replay = Replay(sightings, micros, [((earliest or 0) + (latest or 0)) // 2])
     feeds = [FeedStream(replay.stream, LONGEST_ALLOWANCE)]
     for number in replay.deliveries():
         if number == 2:
             load_cameras(store, rehearsal.table("camera_rows"))
-        runner.drain(detector.instant_job(store, feeds))
+        rehearsal.runner.drain(detector.instant_job(store, feeds))
     return detector.instant_log(store).read().select(
         F.col("camera_version").alias("run_no"),
         "car_plate",
@@ -205,15 +277,12 @@ WHERE {sql.IS_SPEEDING}
 """
 
 
-def _prepare(rehearsal: Rehearsal, input_table: str = "sightings") -> Runner:
-    """Put the snapshot's cameras in force, and choose the runner for the input."""
-    rehearsal.copy_to_store("cameras")
-    return rehearsal.runner(input_table)
+def _prepare(rehearsal: Rehearsal, action: Callable[[], Result]) -> Result:
+    """Put the snapshot's cameras in force while ``action`` runs, and return its result."""
+    return concurrently(rehearsal.spark, action, lambda: rehearsal.copy_to_store("cameras"))[0]
 
 
-def _fill_topics(
-    rehearsal: Rehearsal, messages: DataFrame | None = None
-) -> tuple[list[Feed], Runner]:
+def _fill_topics(rehearsal: Rehearsal, messages: DataFrame | None = None) -> list[Feed]:
     """Prepare the store and put the messages on their topics."""
 
     def deliver() -> list[Feed]:
@@ -221,14 +290,21 @@ def _fill_topics(
         rehearsal.deliver_messages(feeds, messages)
         return feeds
 
-    return concurrently(rehearsal.spark, deliver, lambda: _prepare(rehearsal, "feed_messages"))
+    return _prepare(rehearsal, deliver)
 
 
 def _run_check(spark: SparkSession, data_dir: str, declare: JobFactory) -> Store:
     """Run the intake and one check over all recorded messages."""
     rehearsal = Rehearsal(spark, data_dir)
-    store = rehearsal.store
-    feeds, runner = _fill_topics(rehearsal)
+    store, feeds = rehearsal.store, _fill_topics(rehearsal)
     check = declare(store, landed_feeds(store, feeds))
-    runner.finish(*intake_jobs(store, rehearsal.topics, feeds), check)
+    rehearsal.runner.finish(*intake_jobs(store, rehearsal.topics, feeds), check)
     return store
+
+
+def _outcomes(store: Store) -> DataFrame:
+    """The violations and unmatched sightings that a store holds now."""
+    violations = store.ledger.violations().withColumnRenamed("violation_type", "outcome")
+    unmatched = detector.unmatched_audit(store).read().withColumn("outcome", F.lit("UNMATCHED"))
+    both = violations.unionByName(unmatched, allowMissingColumns=True)
+    return both.select("outcome", *(name for name in VIOLATION.names if name != "violation_type"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacewatch import retention
+from pacewatch.functions.times import utc_day
 from pacewatch.plans import shared_sql as sql
 from pacewatch.plans.rehearsal import Rehearsal
 from pacewatch.streaming import alerts, archive, dashboards, tracking
@@ -17,14 +19,46 @@ def stream_sighting_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = received <= (messages.agg(F.percentile_approx(received, 0.5)).first()[0] or 0)
     intake = intake_jobs(store, rehearsal.topics, feeds)
     job = archive.archive_job(store, landed_feeds(store, feeds))
-    runner = rehearsal.runner("feed_messages")
     for delivery in (messages.where(is_early), messages.where(~is_early)):
         rehearsal.deliver_messages(feeds, delivery)
-        runner.drain(*intake, job)
+        rehearsal.runner.drain(*intake, job)
     archived = archive.sighting_archive(store).read()
     return archived.select(*archive.IDENTITY, "event_date", "event_id", "producer_id")
 
 
+def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after lawful drivers older than a week are erased, with each row's fate."""
+    rehearsal = Rehearsal(spark, data_dir)
+    stored = archive.sighting_archive(rehearsal.store)
+    stored.replace(rehearsal.table("sightings").withColumn("event_date", utc_day("event_time")))
+    retention.erase_lawful_drivers(stored, rehearsal.table("cameras"))
+    action = (
+        F.when(~retention.is_expired(retention.last_expired_day(stored)), "recent")
+        .when(F.isnotnull("car_plate"), "evidence")
+        .otherwise("erased")
+    )
+    return stored.read().withColumn("action", action).drop("event_date")
+
+
+ARCHIVE_RETENTION_SQL = f"""
+WITH pairs AS MATERIALIZED {sql.average_violations()},
+judged AS (
+    SELECT sightings.*,
+           CASE WHEN CAST(event_time AS DATE) + 7 > CAST(max(event_time) OVER () AS DATE)
+                THEN 'recent'
+                WHEN car_plate <> '' AND event_time IS NOT NULL AND speed_reading IS NOT NULL
+                 AND (is_paired OR {sql.IS_SPEEDING}) THEN 'evidence'
+                ELSE 'erased' END AS action
+    FROM sightings LEFT JOIN cameras USING (camera_id)
+    LEFT JOIN (SELECT car_plate, camera_id_start, timestamp_start, true FROM pairs
+               UNION SELECT car_plate, camera_id_end, timestamp_end, true FROM pairs
+    ) paired(car_plate, camera_id, event_time, is_paired) USING (car_plate, camera_id, event_time))
+SELECT * REPLACE (CASE WHEN action <> 'erased' THEN event_id END AS event_id,
+                  CASE WHEN action <> 'erased' THEN car_plate END AS car_plate)
+FROM judged
+"""
+
+
 def stream_camera_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's volume and speed over 15 minutes, in steps of five."""
     store = Rehearsal(spark, data_dir).replay_archive(dashboards.camera_load_job, "cameras")
@@ -80,7 +114,7 @@ STREAM_PLATE_TRIPS_SQL = f"SELECT * FROM {sql.TRIPS}"
 def stream_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each plate was last seen, with its registered owner."""
     store = Rehearsal(spark, data_dir).replay_archive(tracking.last_seen_job, "vehicles")
-    return tracking.last_seen(store).read().drop("bucket")
+    return tracking.last_seen(store)
 
 
 STREAM_LAST_SEEN_SQL = f"""
@@ -96,7 +130,7 @@ LEFT JOIN vehicles USING (car_plate)
 def stream_persistent_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for plates caught three times in ten minutes, at most one an hour each."""
     store = Rehearsal(spark, data_dir).replay_archive(alerts.speeder_alerts_job, "cameras")
-    return alerts.speeder_alerts(store).read().drop("day")
+    return alerts.speeder_alerts(store)
 
 
 STREAM_PERSISTENT_SPEEDERS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pacewatch.feeds import FEEDS, LONGEST_ALLOWANCE, Feed
 from pacewatch.operators.sizing import collect_small
-from pacewatch.session import concurrently, is_local
+from pacewatch.session import concurrently
 from pacewatch.sources.csv_files import CAMERA_CSV, EVENT_CSV, VEHICLE_CSV, write_csv
 from pacewatch.sources.scratch import scratch_path
 from pacewatch.sources.snapshot import read_table
@@ -19,8 +19,8 @@ from pacewatch.streaming.replay import Replay
 from pacewatch.streaming.runner import Runner
 from pacewatch.streaming.watermarks import FeedStream
 
-# The heap to allow for each input row if all of them are to wait in memory at once.
-HEAP_BYTES_PER_ROW = 4096
+# A replay in time order gives the same however it is cut. This bounds the state that it builds.
+ROWS_PER_DELIVERY = 500_000_000
 
 # Every feed is a stream of its own, so there can only be so many.
 MAX_FEEDS = 1_000
@@ -35,6 +35,10 @@ class Rehearsal:
         self.folder = scratch_path(spark, "rehearsal")
         self.store = Store(spark, f"{self.folder}/store")
         self.topics = FolderTopics(spark, f"{self.folder}/topics")
+        # No other cluster will resume this progress, so its state can be sized for this one.
+        partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+        partitions = int(partitions or spark.sparkContext.defaultParallelism)
+        self.runner = Runner(self.store, partitions, paced=False)
 
     def table(self, name: str) -> DataFrame:
         """A table of the snapshot."""
@@ -84,27 +88,20 @@ class Rehearsal:
 
         concurrently(self.spark, *(partial(deliver, feed.topic) for feed in feeds))
 
-    def runner(self, input_table: str) -> Runner:
-        """A runner that keeps state in memory only in a local session with room for all input."""
-        heap_bytes = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        room = heap_bytes // HEAP_BYTES_PER_ROW
-        fits = is_local(self.spark) and self.table(input_table).count() <= room
-        return Runner(self.store, state_in_memory=fits)
-
     def replay_archive(self, declare: JobFactory, *needed_tables: str) -> Store:
         """Run a job over the sightings, oldest first so that nothing is late, and let it finish.
 
         There are at least two deliveries, and the job is restarted for each.
         """
-        replay, runner, _ = concurrently(
-            self.spark,
-            lambda: Replay.evenly(self.sightings(), F.unix_seconds("event_time"), 2),
-            lambda: self.runner("sightings"),
-            lambda: self.copy_to_store(*needed_tables),
-        )
+
+        def cut() -> Replay:
+            deliveries = self.sightings().count() // ROWS_PER_DELIVERY + 2
+            return Replay.evenly(self.sightings(), F.unix_seconds("event_time"), deliveries)
+
+        replay, _ = concurrently(self.spark, cut, lambda: self.copy_to_store(*needed_tables))
         job = declare(self.store, [FeedStream(replay.stream, LONGEST_ALLOWANCE)])
         for number in replay.deliveries():
-            run = runner.finish if number == replay.count else runner.drain
+            run = self.runner.finish if number == replay.count else self.runner.drain
             run(job)
         return self.store
 

@@ -83,7 +83,7 @@ def set_up_store(store: Store, vehicle_files: Paths, camera_files: Paths) -> dic
 
     vehicles, cameras = concurrently(spark, prepare_vehicles, prepare_cameras)
     reports = {"vehicles": vehicles.publish(), "cameras": cameras.publish()}
-    store.ledger.clear()
+    store.ledger.parts.clear()
     return reports
 
 

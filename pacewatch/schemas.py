@@ -99,3 +99,6 @@ VIOLATION_BATCH = record(record(batch_id=LONG), VIOLATION)
 LEDGER = record(
     record_id=LONG, car_plate=TEXT, violation_date=DATE, violations=T.ArrayType(VIOLATION_DETAIL)
 )
+
+# How the store holds the ledger: see ``pacewatch.ledger.records``.
+LEDGER_PART = record(LEDGER, part=INT)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -45,16 +45,25 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply ``settings`` whatever the session says."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Inside the block, apply those of ``settings`` that the session leaves unset."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, unset)
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark can reach: local, HDFS or object store."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -40,6 +41,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, located = resolve(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the folder's last name that matches a glob pattern, if any does."""
     literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
@@ -51,10 +58,9 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is an error and is never replaced."""
     system, located = resolve(spark, target)
-    if system.exists(located):
-        raise FileExistsError(target)
-    if not system.rename(resolve(spark, source)[1], located):
-        raise OSError(f"could not move {source} to {target}")
+    if system.exists(located) or not system.rename(resolve(spark, source)[1], located):
+        failure = FileExistsError if system.exists(located) else OSError
+        raise failure(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -68,7 +74,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file, which readers see either whole or not at all."""
+    """Write a new small file, which readers see either whole or not at all.
+
+    Of two writers that race for a path, one gets ``FileExistsError``.
+    """
     hidden = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
     system, located = resolve(spark, hidden)
     stream = system.create(located, False)
@@ -76,4 +85,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, hidden, path)
+    try:
+        if system.getScheme() == "file":
+            # On a disk, renaming would replace the file of a writer that came just before.
+            os.link(located.toUri().getPath(), resolve(spark, path)[1].toUri().getPath())
+        else:
+            move(spark, hidden, path)
+    finally:
+        system.delete(located, False)

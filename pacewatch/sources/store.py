@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pacewatch import schemas
+from pacewatch.ledger.records import Ledger
 from pacewatch.sources import files
 from pacewatch.sources.tables import StoredTable
 
@@ -22,9 +23,9 @@ class Store:
         self._tables: dict[str, StoredTable] = {}
         self.vehicles = self.table("vehicles", schemas.VEHICLE)
         self.cameras = self.table("cameras", schemas.CAMERA)
-        self.ledger = self.table("violation_ledger", schemas.LEDGER, "violation_date")
+        self.ledger = Ledger(self.table("violation_ledger", schemas.LEDGER_PART, "violation_date"))
 
-    def core_tables(self) -> dict[str, StoredTable]:
+    def core_tables(self) -> dict[str, StoredTable | Ledger]:
         """The two registries and the ledger, by name."""
         return {"vehicles": self.vehicles, "cameras": self.cameras, "violation_ledger": self.ledger}
 
@@ -37,20 +38,26 @@ class Store:
             raise ValueError(f"no cameras have been loaded into {self.root}")
         return self.cameras.read()
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType, partition_by: str | None = None, **options
+    ) -> StoredTable:
         """The table called ``name``. It comes into being with its first write."""
-        table = StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+        table = StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by, **options)
         return self._tables.setdefault(name, table)
 
-    def quarantine(self, name: str, schema: StructType) -> StoredTable:
+    def quarantine(
+        self, name: str, schema: StructType, partition_by: str | None = None
+    ) -> StoredTable:
         """The table of refused ``name`` rows: their columns and a ``reason``."""
-        return self.table(f"quarantine/{name}", schemas.record(schema, reason=schemas.TEXT))
+        with_reason = schemas.record(schema, reason=schemas.TEXT)
+        return self.table(f"quarantine/{name}", with_reason, partition_by)
 
     def live_table(
-        self, name: str, schema: StructType, partition_by: str | None = None
+        self, name: str, schema: StructType, partition_by: str | None = None, **options
     ) -> StoredTable:
         """A table that a streaming query fills, and that starts empty when progress is reset."""
-        return self.table(f"live/{self._generation()}/tables/{name}", schema, partition_by)
+        path = f"live/{self._generation()}/tables/{name}"
+        return self.table(path, schema, partition_by, **options)
 
     def progress_id(self, query: str) -> str:
         """Names a streaming query's saved progress. The name changes when that is reset."""

@@ -7,13 +7,16 @@ that make up the table::
     <table>/data/write=<id>/<partition column>=<value>/*.parquet
     <table>/manifests/<version>.json
 
-A table takes one writer at a time. Readers keep seeing the version that they opened.
+Readers keep seeing the version that they opened. Any number of writers may append at once; of two
+that replace the same rows, the second fails.
 """
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -27,8 +30,11 @@ from pacewatch.sources import files
 # How long a replaced folder stays readable for queries that began before it was replaced.
 READER_GRACE_SECONDS = 3600
 
-# A partition that appends have spread over this many folders is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 100
+# A partition that appends have spread over this many folders has its small ones merged.
+MAX_FOLDERS_PER_PARTITION = 50
+
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 SMALL_WRITE_BYTES = 4 * 1024 * 1024
 SMALL_WRITE_TASKS = 8
@@ -36,6 +42,10 @@ SMALL_WRITE_TASKS = 8
 Folders = dict[str, list[str]]
 
 
+class WriteConflict(FileExistsError):
+    """Another writer has replaced the rows that this one was about to replace."""
+
+
 class Delivery(NamedTuple):
     """One micro-batch of one streaming query. A table takes each delivery once."""
 
@@ -57,20 +67,35 @@ class _Manifest:
     folders: Folders = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return f"manifests/{self.version:012d}.json"
+
     def holds(self, delivery: Delivery | None) -> bool:
         return delivery is not None and delivery.number <= self.deliveries.get(delivery.query, -1)
 
 
 class StoredTable:
-    """A table at ``path``, optionally partitioned by one date or integer column."""
+    """A table at ``path``, optionally partitioned by one date or integer column.
+
+    ``merge`` reduces rows to one per key, in a way that can be repeated on its own results. Such a
+    table is updated by appending, and is merged when it is read and when folders are.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._merge = merge
+        self._lock = threading.Lock()
         self._made_here: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
@@ -82,7 +107,7 @@ class StoredTable:
         """The partition values that hold rows, as text."""
         return sorted(self._manifest().folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partition values that ``rows`` fall in, as text."""
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in values.collect()]
@@ -92,7 +117,7 @@ class StoredTable:
 
         They hold earlier versions and failed writes, and any write that is under way.
         """
-        in_use = set().union(*self._manifest().folders.values())
+        in_use = _all_of(self._manifest().folders)
         folders = self._children("data")
         if self.partition_by:
             folders = [partition for write in folders for partition in self._children(write)]
@@ -100,7 +125,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table as it is now, or only the named partitions. Empty if never written."""
-        return self._scan(_only(self._manifest().folders, partitions))
+        return self._merge(self._scan(_only(self._manifest().folders, partitions)))
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write a replacement for the whole table without putting it in force."""
@@ -125,19 +150,22 @@ class StoredTable:
         """Replace the named partitions, or all, by what ``change`` makes of their rows."""
         base = self._manifest()
         if not base.holds(delivery):
-            self._rewrite(base, _only(base.folders, partitions), change, delivery)
+            self._rewrite(_only(base.folders, partitions), change, delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add ``rows``, folding in any partition that has become fragmented."""
+        """Add ``rows``, together with the small folders of any partition that has too many."""
         base = self._manifest()
-        if not base.holds(delivery):
-            fragmented = {
-                value: folders
-                for value, folders in base.folders.items()
-                if len(folders) >= MAX_FOLDERS_PER_PARTITION
-            }
-            added = rows.select(*self.schema.names)
-            self._rewrite(base, fragmented, lambda stored: stored.unionByName(added), delivery)
+        if base.holds(delivery):
+            return
+
+        def with_rows(stored: DataFrame) -> DataFrame:
+            return self._merge(stored.unionByName(rows.select(*self.schema.names)))
+
+        small = {value: self._worth_merging(folders) for value, folders in base.folders.items()}
+        try:
+            self._rewrite(small, with_rows, delivery)
+        except WriteConflict:
+            self._rewrite({}, with_rows, delivery)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their keys. A key keeps its partition."""
@@ -146,20 +174,48 @@ class StoredTable:
             self.partitions_of(rows) if self.partition_by else None,
         )
 
+    def remove_own_leftovers(self, grace_seconds: float) -> None:
+        """Remove the versions that have been replaced for so long, lest they fill the disk.
+
+        Only what this very object wrote is ever removed.
+        """
+        with self._lock:
+            latest, now = self._manifest(), time.monotonic()
+            for name in self._made_here - _all_of(latest.folders) - {latest.name}:
+                if now - self._replaced_at.setdefault(name, now) >= grace_seconds:
+                    system, located = files.resolve(self.spark, f"{self.path}/{name}")
+                    system.delete(located, True)
+                    self._made_here.remove(name)
+                    del self._replaced_at[name]
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """Folders of which each at least doubles by merging, so a row is seldom written again."""
+        if len(folders) < MAX_FOLDERS_PER_PARTITION:
+            return []
+        sizes = {folder: files.size_of(self.spark, f"{self.path}/{folder}") for folder in folders}
+        small = sorted(folders, key=sizes.get)
+        while small and 2 * sizes[small[-1]] > sum(map(sizes.get, small)):
+            small.pop()
+        return small
+
     def _rewrite(
-        self,
-        base: _Manifest,
-        replaced: Folders,
-        change: Callable[[DataFrame], DataFrame],
-        delivery: Delivery | None,
+        self, replaced: Folders, change: Callable[[DataFrame], DataFrame], delivery: Delivery | None
     ) -> None:
-        folders = {value: kept for value, kept in base.folders.items() if value not in replaced}
-        for value, added in self._write(change(self._scan(replaced))).items():
-            folders[value] = folders.get(value, []) + added
-        self._commit(base, folders, delivery)
+        """Swap some folders for new ones, keeping whatever others have appended meanwhile."""
+        gone, added = _all_of(replaced), self._write(change(self._scan(replaced)))
+        while True:
+            base = self._manifest()
+            if not gone <= _all_of(base.folders):
+                raise WriteConflict(self.path)
+            folders = dict(added)
+            for value, listed in base.folders.items():
+                if kept := [folder for folder in listed if folder not in gone]:
+                    folders[value] = kept + added.get(value, [])
+            with suppress(FileExistsError):
+                return self._commit(base, folders, delivery)
 
     def _scan(self, folders: Folders) -> DataFrame:
-        if not folders:
+        if not any(folders.values()):
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         paths = [f"{self.path}/{folder}" for listed in folders.values() for folder in listed]
@@ -177,7 +233,6 @@ class StoredTable:
         else:
             rows.write.parquet(target)
             folders = {"": [folder]}
-        self._made_here.update(*folders.values())
         return folders
 
     def _children(self, folder: str) -> list[str]:
@@ -194,23 +249,10 @@ class StoredTable:
         """Publish the next version. Fails if another writer has published since ``base``."""
         deliveries = base.deliveries | ({delivery.query: delivery.number} if delivery else {})
         manifest = _Manifest(base.version + 1, folders, deliveries)
-        name = f"manifests/{manifest.version:012d}.json"
-        files.create_text(self.spark, f"{self.path}/{name}", json.dumps(asdict(manifest)))
-        self._made_here.add(name)
-        self._remove_own_leftovers(in_use={name}.union(*folders.values()))
-
-    def _remove_own_leftovers(self, in_use: set[str]) -> None:
-        """Keep a long-running writer from filling the disk with versions that it replaced.
-
-        Only what this very object wrote is ever removed.
-        """
-        now = time.monotonic()
-        for name in self._made_here - in_use:
-            if now - self._replaced_at.setdefault(name, now) >= READER_GRACE_SECONDS:
-                system, located = files.resolve(self.spark, f"{self.path}/{name}")
-                system.delete(located, True)
-                self._made_here.remove(name)
-                del self._replaced_at[name]
+        files.create_text(self.spark, f"{self.path}/{manifest.name}", json.dumps(asdict(manifest)))
+        with self._lock:
+            self._made_here |= {manifest.name} | _all_of(folders) - _all_of(base.folders)
+        self.remove_own_leftovers(READER_GRACE_SECONDS)
 
 
 def _grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -226,4 +268,9 @@ def _grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
 def _only(folders: Folders, partitions: Iterable[object] | None) -> Folders:
     if partitions is None:
         return folders
-    return {value: folders[value] for value in map(str, partitions) if value in folders}
+    values = (_NULL_PARTITION if value is None else str(value) for value in partitions)
+    return {value: folders[value] for value in values if value in folders}
+
+
+def _all_of(folders: Folders) -> set[str]:
+    return set().union(*folders.values())

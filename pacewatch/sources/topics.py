@@ -5,22 +5,34 @@ Both give rows of ``schemas.MESSAGE``, so nothing downstream knows which is in u
 
 import json
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+from pathlib import PurePosixPath
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch.functions.values import row_in_task
 from pacewatch.schemas import MESSAGE
+from pacewatch.session import concurrently
 from pacewatch.sources import files
+from pacewatch.sources.scratch import staged
 
 
 class Topics(Protocol):
     """What the publisher and the detector need of a message broker."""
 
+    max_per_batch: int | None
+
     def publish(self, topic: str, values: DataFrame) -> None:
-        """Add the ``msg_value`` of each row to a topic, without a key."""
+        """Add the ``msg_value`` of each row to a topic, without a key.
+
+        The rows of a ``batch_id`` go to one partition, and each partition gets its rows in the
+        order of their ``place``.
+        """
 
     def stream(self, topic: str, bookmark: str | None = None) -> DataFrame:
         """Follow a topic from its oldest message, reading on past any that were lost.
@@ -32,20 +44,31 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on Kafka brokers. Needs Spark's Kafka connector on the class path."""
+    """Topics on Kafka brokers. Needs Spark's Kafka connector on the class path.
+
+    Publishing uses the first ``partitions`` of a topic, with one task for each.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
     max_per_batch: int | None = None
+    partitions: int = 1
 
     def publish(self, topic: str, values: DataFrame) -> None:
-        writer = values.select(F.col("msg_value").alias("value")).write.format("kafka")
+        writer = self.records(values).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.bootstrap_servers).save(topic=topic)
 
     def stream(self, topic: str, bookmark: str | None = None) -> DataFrame:
         options = self.reader_options(topic, skip_backlog=bookmark is not None)
         return as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
+    def records(self, values: DataFrame) -> DataFrame:
+        """What the connector is given to publish."""
+        partition = F.pmod("batch_id", F.lit(self.partitions)).cast("int")
+        placed = values.select(partition, "place", "msg_value").toDF("partition", "place", "value")
+        by_task = placed.repartitionById(self.partitions, "partition")
+        return by_task.sortWithinPartitions("place").drop("place")
+
     def reader_options(self, topic: str, skip_backlog: bool) -> dict[str, str]:
         """The connector's options. It saves the first offsets in the query's own checkpoint."""
         options = {
@@ -69,7 +92,8 @@ def as_messages(kafka_rows: DataFrame) -> DataFrame:
 class FolderTopics:
     """One folder of Parquet files per topic; ``max_per_batch`` counts files.
 
-    Parquet rather than text lines, because a broken message may hold any bytes.
+    Parquet rather than text lines, because a broken message may hold any bytes. The newest
+    offsets are noted in small files beside them, so nothing has to scan a topic to find its end.
     """
 
     spark: SparkSession
@@ -77,20 +101,26 @@ class FolderTopics:
     max_per_batch: int | None = None
 
     def publish(self, topic: str, values: DataFrame) -> None:
-        partition = F.spark_partition_id()
-        first_free = F.coalesce(_look_up(self._newest_offsets(topic), partition) + 1, F.lit(0))
-        messages = values.select(
-            F.lit(topic).alias("topic"),
-            partition.alias("msg_partition"),
-            (first_free + row_in_task()).alias("msg_offset"),
-            F.current_timestamp().alias("broker_time"),
-            "msg_value",
-        )
-        self.restore(topic, messages)
+        """Number all rows through in partition 0, however many tasks sort and write them."""
+        task, row = F.spark_partition_id().alias("task"), row_in_task().alias("row")
+        with staged(self.spark, values.orderBy("place").select(task, row, "msg_value")) as rows:
+            counts = dict(rows.groupBy("task").count().collect())
+            sizes = (counts.get(number, 0) for number in range(max(counts, default=0) + 1))
+            firsts = list(accumulate(sizes, initial=self._newest_offsets(topic).get(0, -1) + 1))
+            first = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>")[F.col("task")]
+            fields = F.lit(topic), F.lit(0), first + F.col("row"), F.current_timestamp()
+            # If the write fails, its offsets remain as a gap and are never given out twice.
+            self._note_offsets(topic, {0: firsts[-1] - 1})
+            self._write(topic, rows.select(*fields, "msg_value").toDF(*MESSAGE.names))
 
     def restore(self, topic: str, messages: DataFrame) -> None:
         """Add recorded messages to a topic under the partitions and offsets that they had."""
-        messages.select(*MESSAGE.names).write.parquet(self._folder(topic), mode="append")
+        newest = messages.groupBy("msg_partition").max("msg_offset")
+        concurrently(
+            self.spark,
+            lambda: self._note_offsets(topic, dict(newest.collect())),
+            lambda: self._write(topic, messages),
+        )
 
     def read(self, topic: str) -> DataFrame:
         """All messages that a topic holds now."""
@@ -103,16 +133,30 @@ class FolderTopics:
         messages = reader.parquet(self._folder(topic))
         if bookmark is None:
             return messages
-        backlog_end = _look_up(self._backlog_end(topic, bookmark), F.col("msg_partition"))
-        return messages.where(backlog_end.isNull() | (F.col("msg_offset") > backlog_end))
+        # Plain comparisons reach the Parquet reader, which then skips the backlog's row groups.
+        ends, partition = self._backlog_end(topic, bookmark), F.col("msg_partition")
+        newer = ((partition == known) & (F.col("msg_offset") > end) for known, end in ends.items())
+        return messages.where(reduce(or_, newer, ~partition.isin(list(ends))))
 
     def _folder(self, topic: str) -> str:
         return files.make_folder(self.spark, f"{self.root}/{_file_name(topic)}")
 
+    def _write(self, topic: str, messages: DataFrame) -> None:
+        messages.select(*MESSAGE.names).write.parquet(self._folder(topic), mode="append")
+
+    def _notes_folder(self, topic: str) -> str:
+        return f"{self.root}/offsets/{_file_name(topic)}"
+
     def _newest_offsets(self, topic: str) -> dict[int, int]:
-        if not files.list_names(self.spark, self._folder(topic)):
-            return {}
-        return dict(self.read(topic).groupBy("msg_partition").max("msg_offset").collect())
+        latest = files.last_match(self.spark, self._notes_folder(topic), "[0-9]*.json")
+        return dict(json.loads(files.read_text(self.spark, latest))) if latest else {}
+
+    def _note_offsets(self, topic: str, added: dict[int, int]) -> None:
+        folder = self._notes_folder(topic)
+        latest = files.last_match(self.spark, folder, "[0-9]*.json")
+        number = int(PurePosixPath(latest).stem) + 1 if latest else 0
+        newest = dict(sorted([*self._newest_offsets(topic).items(), *added.items()]))
+        files.create_text(self.spark, f"{folder}/{number:012d}.json", json.dumps([*newest.items()]))
 
     def _backlog_end(self, topic: str, bookmark: str) -> dict[int, int]:
         path = f"{bookmark}/{_file_name(topic)}.json"
@@ -124,8 +168,3 @@ class FolderTopics:
 
 def _file_name(topic: str) -> str:
     return f"topic-{quote(topic, safe='')}"
-
-
-def _look_up(offsets: dict[int, int], partition: Column) -> Column:
-    table = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")
-    return F.try_element_at(table, partition.cast("string"))

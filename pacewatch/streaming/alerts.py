@@ -6,32 +6,33 @@ at least the plate's third within ten minutes and the plate's last alert is an h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.detection.segments import with_speed_limit
 from pacewatch.functions.speed import is_speeding
-from pacewatch.functions.times import HOUR, MINUTE, elapsed_micros, utc_day
+from pacewatch.functions.times import HOUR, MINUTE, elapsed_micros, shifted, utc_day
 from pacewatch.functions.values import has_text, is_finite
 from pacewatch.operators.pacing import space_out, trailing_counts
 from pacewatch.schemas import DATE, LONG, TEXT, TIME, record
-from pacewatch.sources.scratch import checkpointed
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.streaming.jobs import StreamJob
-from pacewatch.streaming.watermarks import FeedStream, watermarked
+from pacewatch.streaming.watermarks import FeedStream, real_time, watermarked
 
 HITS_FOR_ALERT = 3
 HIT_HORIZON = 10 * MINUTE
 ALERT_SPACING = HOUR
 
 HIT = record(car_plate=TEXT, event_time=TIME)
-ALERT = record(car_plate=TEXT, alert_time=TIME, alert_no=LONG, hit_count=LONG)
+ALERT = record(car_plate=TEXT, alert_time=TIME, hit_count=LONG)
 
 
-def speeder_alerts(store: Store) -> StoredTable:
-    """All alerts so far, numbered per plate."""
-    return store.live_table("speeder_alerts", record(ALERT, day=DATE), "day")
+def speeder_alerts(store: Store) -> DataFrame:
+    """All alerts so far, with an ``alert_no`` per plate. A plate has at most one an hour."""
+    number = F.row_number().over(Window.partitionBy("car_plate").orderBy("alert_time"))
+    numbered = _alert_log(store).read().withColumn("alert_no", number.cast("bigint"))
+    return numbered.select("car_plate", "alert_time", "alert_no", "hit_count")
 
 
 def speeder_alerts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
@@ -39,13 +40,19 @@ def speeder_alerts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 
     An alert cannot be taken back, so hits wait in state until the watermark has passed them and
     reach the sink in time order. That state is keyed by plate and instant, not by plate alone,
-    which spreads a very busy plate over all tasks.
+    which spreads a very busy plate over all tasks. A batch looks back only ten minutes in the
+    hits and an hour in the alerts.
     """
     name = "speeder_alerts"
-    alerts, recent_hits = speeder_alerts(store), store.live_table("recent_hits", HIT)
+    alerts, recent_hits = _alert_log(store), store.live_table("recent_hits", HIT)
 
     def write(hits: DataFrame, delivery: Delivery) -> None:
-        raised = new_alerts(hits, recent_hits.read(), alerts.read())
+        look_back = shifted("event_time", -ALERT_SPACING)
+        day = F.explode(F.array(utc_day(look_back), utc_day("event_time"))).alias("day")
+        (since,) = hits.agg(F.unix_micros(F.min(look_back))).first()
+        recent_days = alerts.read(alerts.partitions_of(hits.select(day)))
+        recent_alerts = recent_days.where(F.col("alert_time") > F.timestamp_micros(F.lit(since)))
+        raised = new_alerts(hits, recent_hits.read(), recent_alerts)
         alerts.append(raised.withColumn("day", utc_day("alert_time")), delivery)
         recent_hits.rewrite(lambda known: _still_recent(known.union(hits)), delivery=delivery)
 
@@ -55,7 +62,7 @@ def speeder_alerts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
         .where(is_speeding("speed_reading", "speed_limit"))
         .groupBy(*HIT.names)
         .count()
-        .select(*HIT.names)
+        .select("car_plate", real_time("event_time").alias("event_time"))
     )
     return StreamJob(name, hits, write, waits_for_watermark=True)
 
@@ -66,23 +73,24 @@ def new_alerts(hits: DataFrame, earlier_hits: DataFrame, earlier_alerts: DataFra
         earlier_hits.withColumn("is_new", F.lit(False))
     )
     counted = trailing_counts(known, "car_plate", "event_time", HIT_HORIZON)
-    history = earlier_alerts.groupBy("car_plate").agg(
-        F.max("alert_time").alias("last_alert"), F.max("alert_no").alias("last_no")
-    )
+    history = earlier_alerts.groupBy("car_plate").agg(F.max("alert_time").alias("last_alert"))
     is_due = F.isnull("last_alert") | (elapsed_micros("last_alert", "event_time") >= ALERT_SPACING)
     candidates = (
         counted.where(F.col("is_new") & (F.col("trailing_count") >= HITS_FOR_ALERT))
-        .join(checkpointed(history), "car_plate", "left")
+        .join(history, "car_plate", "left")
         .where(is_due)
     )
     return space_out(candidates, "car_plate", "event_time", ALERT_SPACING).select(
         "car_plate",
         F.col("event_time").alias("alert_time"),
-        (F.coalesce("last_no", F.lit(0)) + F.col("ordinal")).alias("alert_no"),
         F.col("trailing_count").alias("hit_count"),
     )
 
 
+def _alert_log(store: Store) -> StoredTable:
+    return store.live_table("speeder_alerts", record(ALERT, day=DATE), "day")
+
+
 def _still_recent(hits: DataFrame) -> DataFrame:
     newest = hits.agg(F.max("event_time")).scalar()
     return hits.where(elapsed_micros("event_time", newest) <= HIT_HORIZON)

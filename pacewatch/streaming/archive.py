@@ -10,6 +10,7 @@ from pacewatch.schemas import DATE, SIGHTING, record
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.streaming.jobs import StreamJob
+from pacewatch.streaming.repeats import already_stored
 from pacewatch.streaming.watermarks import FeedStream, however_late
 
 # Reports that agree in these are one sighting, whatever their event ids.
@@ -32,8 +33,8 @@ def archive_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
         distinct = batch.groupBy(*IDENTITY, "event_date").agg(F.min(provenance).alias("first"))
-        fresh = distinct.join(archive.read(archive.partitions_of(batch)), IDENTITY, "left_anti")
-        archive.append(fresh.select("*", "first.*"), delivery)
+        known = already_stored(archive, batch, IDENTITY, "event_time")
+        archive.append(distinct.join(known, IDENTITY, "left_anti").select("*", "first.*"), delivery)
 
     dated = however_late(feeds).withColumn("event_date", utc_day("event_time"))
     return StreamJob("sighting_archive", dated, write)

@@ -16,7 +16,8 @@ from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.streaming.detector import violation_stream
 from pacewatch.streaming.jobs import StreamJob
-from pacewatch.streaming.watermarks import FeedStream, however_late, watermarked
+from pacewatch.streaming.repeats import already_stored
+from pacewatch.streaming.watermarks import FeedStream, however_late, real_time, watermarked
 
 LOAD_PERIOD = "15 minutes"
 LOAD_STEP = "5 minutes"
@@ -65,7 +66,7 @@ def camera_load_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
             F.max("speed_reading").alias("top_speed"),
             F.count_if(is_speeding("speed_reading", "speed_limit")).alias("speeding_count"),
         )
-        .withColumn("period_start", F.col("window.start"))
+        .withColumn("period_start", real_time("window.start"))
         .select(*CAMERA_LOAD.names, utc_day("period_start").alias("day"))
     )
 
@@ -87,7 +88,8 @@ def violation_counts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
         days = counted.partitions_of(batch)
-        uncounted = batch.distinct().join(counted.read(days), VIOLATION.names, "left_anti")
+        known = already_stored(counted, batch, VIOLATION.names, "timestamp_start")
+        uncounted = batch.distinct().join(known, VIOLATION.names, "left_anti")
         with staged(store.spark, uncounted) as fresh:
             counts.rewrite(lambda stored: _add_to_counts(stored, fresh), days, delivery)
             counted.append(fresh, delivery)

@@ -1,37 +1,45 @@
 """The live detector.
 
 ``detector_jobs`` is the whole of it: one join finds both the average-speed violations and the
-unmatched sightings for any number of cameras, and the ledger has a single writer. The other
-jobs each do one part of that work.
+unmatched sightings for any number of cameras. That join waits for its slowest feed, so where a
+silent feed must not hold up the others, declare a named ``ledger_job`` per pair of feeds instead.
+The other jobs each do one part of the work.
 
 A job reads the stored cameras once, when it is declared. New limits need a restart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewatch import schemas
-from pacewatch.detection.pairing import pair_sightings
+from pacewatch.detection.pairing import pair_streams
+from pacewatch.detection.sightings import usable_sightings
 from pacewatch.detection.violations import (
     as_average_violations,
     as_instant_violations,
-    detect_average,
     detect_instant,
     speeding_sightings,
 )
 from pacewatch.feeds import FEEDS, Feed
 from pacewatch.functions.times import utc_day
 from pacewatch.ledger.writer import Retry, upsert_violations
-from pacewatch.session import concurrently
+from pacewatch.session import concurrently, union_all
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.sources.topics import Topics
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
 from pacewatch.streaming.jobs import Job, StreamJob
-from pacewatch.streaming.watermarks import FeedStream, however_late, watermarked
+from pacewatch.streaming.watermarks import (
+    FeedStream,
+    counting_late,
+    each_watermarked,
+    however_late,
+    real_time,
+)
 
 DETECTOR = "detector"
 
@@ -68,12 +76,25 @@ def detector_jobs(
     return [*intake, ledger_job(store, landed_feeds(store, feeds))]
 
 
-def ledger_job(store: Store, feeds: Sequence[FeedStream], retry: Retry = Retry()) -> StreamJob:
-    """Upsert violations of both kinds into the ledger, and audit the unmatched sightings."""
-    cameras = store.cameras_in_force()
-    pairs = pair_sightings(watermarked(store, DETECTOR, feeds), cameras, "left")
+def ledger_job(
+    store: Store,
+    feeds: Sequence[FeedStream],
+    end_feeds: Sequence[FeedStream] | None = None,
+    *,
+    name: str = DETECTOR,
+    segments: Collection[int] | None = None,
+    retry: Retry = Retry(),
+) -> StreamJob:
+    """A detector that judges the sightings on ``feeds``, and fills the ledger and the audit.
+
+    It looks for their partners on ``end_feeds``, by default the same feeds, and on the
+    ``segments`` that start at the given cameras, by default all. It waits for no other feed.
+    Detectors of different names save their progress apart and can share a store; each sighting
+    at a segment's start should be judged by only one of them.
+    """
+    pairs = _live_pairs(store, name, feeds, end_feeds, "left", segments)
     findings = as_average_violations(pairs, "producer_id", "processing_time").unionByName(
-        detect_instant(however_late(feeds), cameras), allowMissingColumns=True
+        detect_instant(however_late(feeds), store.cameras_in_force()), allowMissingColumns=True
     )
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
@@ -81,25 +102,23 @@ def ledger_job(store: Store, feeds: Sequence[FeedStream], retry: Retry = Retry()
         unmatched = _dated(batch.where(~has_end))
         concurrently(
             store.spark,
-            lambda: upsert_violations(store, batch.where(has_end), retry),
+            lambda: upsert_violations(store, batch.where(has_end), delivery, retry),
             lambda: retry.run(lambda: unmatched_audit(store).append(unmatched, delivery)),
         )
 
-    return StreamJob(DETECTOR, findings, write, waits_for_watermark=True)
+    return StreamJob(name, findings, write, waits_for_watermark=True)
 
 
 def violation_stream(store: Store, job: str, feeds: Sequence[FeedStream]) -> DataFrame:
     """Violations of both kinds as they are found, repeats included, for the named job."""
-    cameras = store.cameras_in_force()
-    average = detect_average(watermarked(store, job, feeds), cameras)
-    return average.unionByName(detect_instant(however_late(feeds), cameras))
+    average = as_average_violations(_live_pairs(store, job, feeds))
+    return average.unionByName(detect_instant(however_late(feeds), store.cameras_in_force()))
 
 
 def ledger_only_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Fill the ledger without the audit, in which nearly every sighting ends up."""
     name = "ledger_only"
-    violations = violation_stream(store, name, feeds)
-    return StreamJob(name, violations, lambda batch, _: upsert_violations(store, batch))
+    return StreamJob(name, violation_stream(store, name, feeds), partial(upsert_violations, store))
 
 
 def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
@@ -113,18 +132,34 @@ def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 def average_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Log each too-fast pair as soon as both sightings have arrived, in whichever order."""
     name = "average_violations"
-    rows = detect_average(watermarked(store, name, feeds), store.cameras_in_force())
+    rows = as_average_violations(_live_pairs(store, name, feeds))
     return StreamJob(name, _dated(rows), average_log(store).append)
 
 
 def unmatched_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Fill the unmatched audit alone. Not to be run beside ``ledger_job``, which fills it too."""
     name = "unmatched_audit"
-    pairs = pair_sightings(watermarked(store, name, feeds), store.cameras_in_force(), "left")
+    pairs = _live_pairs(store, name, feeds, how="left")
     rows = pairs.where(F.isnull("timestamp_end")).select(*UNMATCHED.names)
     return StreamJob(name, _dated(rows), unmatched_audit(store).append, waits_for_watermark=True)
 
 
+def _live_pairs(
+    store: Store,
+    job: str,
+    feeds: Sequence[FeedStream],
+    end_feeds: Sequence[FeedStream] | None = None,
+    how: str = "inner",
+    segments: Collection[int] | None = None,
+) -> DataFrame:
+    sides = feeds, end_feeds or feeds
+    streams = each_watermarked(store, job, [feed for side in sides for feed in side])
+    starts, ends = (union_all(streams[feed] for feed in side) for side in sides)
+    pairs = pair_streams(starts, ends, store.cameras_in_force(), how, segments)
+    times = {name: real_time(name) for name in ("timestamp_start", "timestamp_end")}
+    return counting_late(pairs.withColumns(times), usable_sightings(union_all(streams.values())))
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("start_date", utc_day("timestamp_start"))
 

@@ -2,7 +2,7 @@
 
 Parsing JSON is the costliest step per message, and a stream is read anew for every branch of
 every query that uses it. So all other jobs follow the landed files, where they read only the
-columns that they need.
+columns and the topics that they need.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pacewatch.feeds import FEEDS, Feed
 from pacewatch.ingest.messages import decode_messages
 from pacewatch.ingest.quarantine import as_quarantined_messages, message_quarantine
 from pacewatch.operators.checks import Checked
-from pacewatch.schemas import MESSAGE, SIGHTING, TEXT, record
+from pacewatch.schemas import LONG, MESSAGE, SIGHTING, TEXT, record
 from pacewatch.session import union_all
 from pacewatch.sources import files
 from pacewatch.sources.store import Store
@@ -24,7 +24,8 @@ from pacewatch.streaming.watermarks import FeedStream
 
 INTAKE = "intake"
 
-_LANDED = record(MESSAGE, SIGHTING, reason=TEXT)
+# Folders are named by a checksum of the topic, since not every topic makes a folder name.
+_LANDED = record(MESSAGE, SIGHTING, reason=TEXT, topic_key=LONG)
 
 
 def intake_jobs(
@@ -37,26 +38,39 @@ def intake_jobs(
     bookmark = f"{store.progress_path(INTAKE)}/backlog" if skip_backlog else None
     messages = union_all(topics.stream(feed.topic, bookmark) for feed in feeds)
     bytes_if_bad = F.when(F.isnotnull("reason"), F.col("msg_value"))
-    decoded = decode_messages(messages).rows.withColumn("msg_value", bytes_if_bad)
+    decoded = decode_messages(messages).rows.withColumns(
+        {"msg_value": bytes_if_bad, "topic_key": F.crc32("topic")}
+    )
+    if topics.max_per_batch:
+        # One file per topic and batch, so that a paced reader never takes half a batch.
+        decoded = decoded.repartition(len(feeds), "topic_key")
     rejected = as_quarantined_messages(_landed(store).rejected)
     return [
-        LandingJob(INTAKE, decoded, _landing_folder(store)),
+        LandingJob(INTAKE, decoded, _landing_folder(store), "topic_key"),
         StreamJob("quarantine", rejected, message_quarantine(store).append),
     ]
 
 
-def landed_feeds(store: Store, feeds: Sequence[Feed] = FEEDS) -> list[FeedStream]:
-    """The sightings that the intake lands, as one stream per feed."""
-    accepted = _landed(store).accepted
+def landed_feeds(
+    store: Store, feeds: Sequence[Feed] = FEEDS, paced: bool = False
+) -> list[FeedStream]:
+    """The sightings that the intake lands, as one stream per feed.
+
+    If the intake's topics have a ``max_per_batch``, set ``paced``. A backlog is then read in the
+    same bounded batches, oldest first, instead of entering a job's state all at once.
+    """
+    accepted = _landed(store, **({"maxFilesPerTrigger": len(feeds)} if paced else {})).accepted
 
     def stream_of(feed: Feed) -> DataFrame:
-        return accepted.where(F.col("topic") == feed.topic).select(*SIGHTING.names)
+        own_folder = accepted.where(F.col("topic_key") == F.crc32(F.lit(feed.topic)))
+        return own_folder.where(F.col("topic") == feed.topic).select(*SIGHTING.names)
 
     return [FeedStream(stream_of(feed), feed.allowance) for feed in feeds]
 
 
-def _landed(store: Store) -> Checked:
-    return Checked(store.spark.readStream.schema(_LANDED).parquet(_landing_folder(store)))
+def _landed(store: Store, **options) -> Checked:
+    reader = store.spark.readStream.schema(_LANDED).options(**options)
+    return Checked(reader.parquet(_landing_folder(store)))
 
 
 def _landing_folder(store: Store) -> str:

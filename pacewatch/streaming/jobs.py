@@ -20,11 +20,13 @@ class LandingJob:
     name: str
     rows: DataFrame
     folder: str
+    partition_by: str
     waits_for_watermark: ClassVar[bool] = False
 
     def writer(self, store: Store) -> DataStreamWriter:
         """The query's sink."""
-        return self.rows.writeStream.format("parquet").option("path", self.folder)
+        sink = self.rows.writeStream.format("parquet").option("path", self.folder)
+        return sink.partitionBy(self.partition_by)
 
 
 @dataclass(frozen=True)

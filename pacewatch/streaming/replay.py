@@ -1,16 +1,15 @@
 """Feeding archived rows to a streaming job, to fill its table from history or to try it out."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacewatch.operators.ordered import sum_before, sum_overall, with_running
 from pacewatch.sources import files
 from pacewatch.sources.scratch import scratch_path
 
-# A delivery holds about this many rows per core, which bounds the state that it builds up.
-ROWS_PER_CORE = 2_000_000
+_BLOCK_BITS = 20
 
 
 class Replay:
@@ -23,24 +22,33 @@ class Replay:
     def __init__(self, rows: DataFrame, order: Column, cuts: Sequence[int]):
         self._spark = rows.sparkSession
         self._folder = scratch_path(self._spark, "replay")
+        self.cuts = list(cuts)
         self.count = len(cuts) + 1
-        passed_cuts = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut < order)
+        passed_cuts = F.filter(F.lit(self.cuts).cast("array<bigint>"), lambda cut: cut < order)
         numbered = rows.withColumn("delivery", F.size(passed_cuts) + 1)
         numbered.write.parquet(f"{self._folder}/held", partitionBy="delivery")
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(files.make_folder(self._spark, f"{self._folder}/inbox"))
 
     @classmethod
-    def evenly(cls, rows: DataFrame, order: Column, at_least: int) -> "Replay":
-        """Deliveries that each take about as many distinct values of ``order``."""
-        capacity = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        count = max(at_least, math.ceil(rows.count() / capacity))
-        if count == 1:
-            return cls(rows, order, [])
-        values = rows.select(order.alias("value")).distinct()
-        shares = [number / count for number in range(1, count)]
-        cuts = values.agg(F.percentile_approx("value", shares)).first()[0]
-        return cls(rows, order, sorted(set(cuts or [])))
+    def evenly(cls, rows: DataFrame, order: Column, deliveries: int) -> "Replay":
+        """So many deliveries, as far as there are distinct values of ``order`` to share out.
+
+        The cuts are exact quantiles, so they do not depend on how the rows are partitioned.
+        """
+        ranked = with_running(
+            rows.select(order.alias("value")).dropna().distinct(),
+            [],
+            ["value"],
+            F.shiftright("value", _BLOCK_BITS),
+            earlier=sum_before(F.lit(1)),
+            total=sum_overall(F.lit(1)),
+        )
+        own, following = (
+            F.floor((F.col("earlier") + step) * deliveries / F.col("total")) for step in (0, 1)
+        )
+        cuts = ranked.where((own < following) & (following < deliveries)).collect()
+        return cls(rows, order, sorted(cut.value for cut in cuts))
 
     def deliveries(self) -> Iterator[int]:
         """Release the deliveries in turn, yielding the number of each, from 1."""

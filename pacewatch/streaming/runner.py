@@ -1,13 +1,14 @@
 """Starting, watching and stopping a group of streaming queries as one."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.streaming import StreamingQuery
 
-from pacewatch.session import fallback_settings
+from pacewatch.session import fallback_settings, temporary_settings
 from pacewatch.sources import files
 from pacewatch.sources.store import Store
 from pacewatch.streaming.jobs import Job, LandingJob, StreamJob
@@ -37,77 +38,114 @@ _PROGRESS_ON_MOUNTED_DISK = {
 # Spark keeps a query's last 100 progress reports, so they are picked up this often.
 _TALLY_SECONDS = 10
 
+# A query copies the session's settings when it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass
 class RunReport:
     """What one query did in one run.
 
-    ``late_rows`` counts the rows that stateful steps dropped for being behind the watermark.
-    A sighting that would have both ended and started a segment counts more than once.
+    ``late_rows`` counts what came behind the watermark. For a job that pairs sightings it counts
+    each of them once; for one that aggregates, the groups that they would have changed.
     """
 
-    input_rows: int = 0
+    batches: int = 0
     late_rows: int = 0
     last_batch: int = -1
 
-    def catch_up(self, query: StreamingQuery) -> None:
-        """Add the micro-batches that the query has finished since the last call."""
-        for batch in query.recentProgress:
-            if batch.batchId > self.last_batch and "addBatch" in batch.durationMs:
-                late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
-                if late:
-                    log.warning("%s dropped %d late rows", query.name, late)
-                self.input_rows += batch.numInputRows
-                self.late_rows += late
-                self.last_batch = batch.batchId
+
+def late_total(store: Store, job: str) -> int:
+    """The ``late_rows`` that runners have seen for a job since its progress was last reset."""
+    folder = _late_folder(store, job)
+    names = files.list_names(store.spark, folder)
+    return sum(int(files.read_text(store.spark, f"{folder}/{name}")) for name in names)
 
 
 @dataclass(frozen=True)
 class Runner:
     """Runs jobs, each resuming from its own progress in the store. If one fails, all stop.
 
-    ``state_in_memory`` is faster as long as the waiting rows fit the executors' heaps. Spark
-    fixes that choice, and the number of state partitions, at a job's first start.
+    ``state_partitions`` should suit the largest cluster that a job will ever run on, and defaults
+    to the session's shuffle partitions. ``state_in_memory`` is faster as long as the waiting rows
+    fit the executors' heaps. Spark fixes both at a job's first start.
+
+    Unset ``paced`` if no source limits the size of its batches, which saves ``finish`` a restart.
     """
 
     store: Store
+    state_partitions: int | None = None
     state_in_memory: bool = False
     interval: str = "5 seconds"
+    paced: bool = True
 
     def follow(self, *jobs: Job) -> dict[str, RunReport]:
         """Process new input once per ``interval``, until any of the jobs ends."""
-        return self._run(jobs, {"processingTime": self.interval}, keep_waiting=all)
+        reports = {job.name: RunReport() for job in jobs}
+        self._run(jobs, reports, {"processingTime": self.interval}, keep_waiting=all)
+        return reports
 
     def drain(self, *jobs: Job) -> dict[str, RunReport]:
         """Process the input that is there now and stop. Rows that still wait are kept.
 
         Landing jobs go first, so that the others see all that they land.
         """
-        reports = {}
-        for kind in (LandingJob, StreamJob):
-            stage = [job for job in jobs if isinstance(job, kind)]
-            reports |= self._run(stage, {"availableNow": True}, keep_waiting=any)
-        return reports
+        return self._drain(jobs, {job.name: RunReport() for job in jobs})
 
     def finish(self, *jobs: Job) -> dict[str, RunReport]:
         """Drain for the last time and release every waiting row. Any later row will be late."""
-        for job in jobs:
-            if job.waits_for_watermark:
-                end_input(self.store, job.name)
-        return self.drain(*jobs)
+        reports = {job.name: RunReport() for job in jobs}
+        waiting = [job for job in jobs if job.waits_for_watermark]
+        if self.paced:
+            # Sent any earlier, the end signal would make the remaining batches late.
+            self._drain(jobs, reports)
+            jobs = waiting
+        for job in waiting:
+            end_input(self.store, job.name)
+        return self._drain(jobs, reports)
+
+    def _drain(self, jobs: Sequence[Job], reports: dict[str, RunReport]) -> dict[str, RunReport]:
+        for kind in (LandingJob, StreamJob):
+            stage = [job for job in jobs if isinstance(job, kind)]
+            self._run(stage, reports, {"availableNow": True}, keep_waiting=any)
+        return reports
 
     def _run(
-        self, jobs: Sequence[Job], trigger: dict, keep_waiting: Callable[[list[bool]], bool]
-    ) -> dict[str, RunReport]:
+        self,
+        jobs: Sequence[Job],
+        reports: dict[str, RunReport],
+        trigger: dict,
+        keep_waiting: Callable[[list[bool]], bool],
+    ) -> None:
         queries: list[StreamingQuery] = []
+
+        def tally() -> None:
+            for job, query in zip(jobs, queries):
+                self._tally(job.name, query, reports[job.name])
+
         try:
             for job in jobs:
                 queries.append(self._start(job, trigger))
-            reports = _watch(queries, keep_waiting)
+            _watch(queries, keep_waiting, tally)
         finally:
             for query in queries:
                 query.stop()
-        return {job.name: report for job, report in zip(jobs, reports)}
+            tally()
+
+    def _tally(self, job: str, query: StreamingQuery, report: RunReport) -> None:
+        """Add the micro-batches that the query has finished since the last call."""
+        for batch in query.recentProgress:
+            if batch.batchId <= report.last_batch or "addBatch" not in batch.durationMs:
+                continue
+            gauges = [step for step in batch.stateOperators if step.operatorName == "dedupe"]
+            late = sum(step.numRowsDroppedByWatermark for step in gauges or batch.stateOperators)
+            if late:
+                log.warning("%s dropped %d late rows", query.name, late)
+                note = f"{_late_folder(self.store, job)}/{batch.batchId}"
+                files.create_text(self.store.spark, note, str(late))
+            report.batches += 1
+            report.late_rows += late
+            report.last_batch = batch.batchId
 
     def _start(self, job: Job, trigger: dict) -> StreamingQuery:
         writer = (
@@ -116,14 +154,16 @@ class Runner:
             .option("checkpointLocation", f"{self.store.progress_path(job.name)}/checkpoint")
             .trigger(**trigger)
         )
-        with fallback_settings(self.store.spark, self._settings(job)):
-            return writer.start()
+        spark, count = self.store.spark, self.state_partitions
+        chosen = {"spark.sql.shuffle.partitions": str(count)} if count else {}
+        with _STARTING, temporary_settings(spark, chosen):
+            with fallback_settings(spark, self._settings(job)):
+                return writer.start()
 
     def _settings(self, job: Job) -> dict[str, str]:
         """Defaults for the copy of the session that a query takes when it starts."""
         spark = self.store.spark
         settings = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(job.waits_for_watermark).lower(),
             # The feeds' branches differ only in constants, and can then share compiled code.
             "spark.sql.codegen.useIdInClassName": "false",
@@ -137,22 +177,25 @@ class Runner:
         return settings
 
 
+def _late_folder(store: Store, job: str) -> str:
+    return f"{store.progress_path(job)}/late"
+
+
 def _watch(
-    queries: Sequence[StreamingQuery], keep_waiting: Callable[[list[bool]], bool]
-) -> list[RunReport]:
+    queries: Sequence[StreamingQuery],
+    keep_waiting: Callable[[list[bool]], bool],
+    tally: Callable[[], None],
+) -> None:
     """Wait while ``keep_waiting`` holds for the queries' liveness; raise the first failure."""
-    reports = [RunReport() for _ in queries]
     tallied_at = time.monotonic()
     while True:
         active = [query.isActive for query in queries]
         for query in queries:
             if failure := query.exception():
                 raise failure
-        done = not keep_waiting(active)
-        if done or time.monotonic() - tallied_at > _TALLY_SECONDS:
+        if not keep_waiting(active):
+            return
+        if time.monotonic() - tallied_at > _TALLY_SECONDS:
             tallied_at = time.monotonic()
-            for report, query in zip(reports, queries):
-                report.catch_up(query)
-        if done:
-            return reports
+            tally()
         queries[active.index(True)].awaitTermination(1)

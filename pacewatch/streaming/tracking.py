@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from pacewatch.analytics.trips import TRIP_PAUSE
 from pacewatch.detection.sightings import is_located
 from pacewatch.functions.times import utc_day
-from pacewatch.schemas import DATE, INT, LONG, TEXT, TIME, record
+from pacewatch.schemas import DATE, LONG, TEXT, TIME, record
 from pacewatch.sources.store import Store
-from pacewatch.sources.tables import Delivery, StoredTable
+from pacewatch.sources.tables import StoredTable
 from pacewatch.streaming.jobs import StreamJob
-from pacewatch.streaming.watermarks import FeedStream, however_late, watermarked
-
-# Fixed for the life of a table: it decides in which partition a plate is looked up.
-PLATE_BUCKETS = 16
+from pacewatch.streaming.watermarks import FeedStream, however_late, real_time, watermarked
 
 TRIP = record(
     car_plate=TEXT,
@@ -26,13 +23,12 @@ TRIP = record(
     sighting_count=LONG,
     camera_count=LONG,
 )
-LAST_SEEN = record(
+PLATE_TOTALS = record(
     car_plate=TEXT,
     first_seen=TIME,
     last_seen=TIME,
     last_camera_id=LONG,
     sighting_count=LONG,
-    owner_name=TEXT,
 )
 
 
@@ -41,9 +37,10 @@ def plate_trips(store: Store) -> StoredTable:
     return store.live_table("plate_trips", record(TRIP, day=DATE), "day")
 
 
-def last_seen(store: Store) -> StoredTable:
-    """One row per plate: where and when it was last seen, and who owned it then."""
-    return store.live_table("last_seen", record(LAST_SEEN, bucket=INT), "bucket")
+def last_seen(store: Store) -> DataFrame:
+    """One row per plate: where and when it was last seen, and its registered ``owner_name``."""
+    owners = store.vehicles.read().select("car_plate", "owner_name")
+    return _plate_totals(store).read().join(owners, "car_plate", "left")
 
 
 def plate_trips_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
@@ -55,8 +52,8 @@ def plate_trips_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
         .where(is_located())
         .groupBy("car_plate", F.session_window("event_time", f"{TRIP_PAUSE} microseconds"))
         .agg(
-            F.min(place)["event_time"].alias("trip_start"),
-            F.max(place)["event_time"].alias("trip_end"),
+            real_time(F.min(place)["event_time"]).alias("trip_start"),
+            real_time(F.max(place)["event_time"]).alias("trip_end"),
             F.min(place)["camera_id"].alias("first_camera_id"),
             F.max(place)["camera_id"].alias("last_camera_id"),
             F.count("*").alias("sighting_count"),
@@ -68,27 +65,30 @@ def plate_trips_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 
 
 def last_seen_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
-    """Upsert the plates that each batch changes into ``last_seen``.
+    """Keep ``last_seen`` current by adding one row for each plate that a batch changes.
 
-    The state is one running total per plate, so order and delay make no difference, and writing
-    a batch twice puts the same totals in place.
+    Totals merge in any order, so delay makes no difference and the job needs no state.
     """
-    latest = F.max(F.struct("event_time", "camera_id"))
-    totals = (
-        however_late(feeds)
-        .where(is_located())
-        .groupBy("car_plate")
-        .agg(
-            F.min("event_time").alias("first_seen"),
-            latest["event_time"].alias("last_seen"),
-            latest["camera_id"].alias("last_camera_id"),
-            F.count("*").alias("sighting_count"),
-        )
-        .withColumn("bucket", F.pmod(F.hash("car_plate"), PLATE_BUCKETS))
+    sightings = however_late(feeds).where(is_located())
+    ones = sightings.select(
+        "car_plate",
+        F.col("event_time").alias("first_seen"),
+        F.col("event_time").alias("last_seen"),
+        F.col("camera_id").alias("last_camera_id"),
+        F.lit(1).alias("sighting_count"),
     )
+    return StreamJob("last_seen", ones, _plate_totals(store).append)
+
 
-    def write(changed: DataFrame, _: Delivery) -> None:
-        owners = store.vehicles.read().select("car_plate", "owner_name")
-        last_seen(store).upsert(changed.join(owners, "car_plate", "left"), ["car_plate"])
+def _plate_totals(store: Store) -> StoredTable:
+    return store.live_table("last_seen", PLATE_TOTALS, merge=_merged_totals)
 
-    return StreamJob("last_seen", totals, write, output_mode="update")
+
+def _merged_totals(totals: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_seen", "last_camera_id"))
+    return totals.groupBy("car_plate").agg(
+        F.min("first_seen").alias("first_seen"),
+        latest["last_seen"].alias("last_seen"),
+        latest["last_camera_id"].alias("last_camera_id"),
+        F.sum("sighting_count").alias("sighting_count"),
+    )

@@ -1,18 +1,30 @@
-"""Event time for feeds that run behind by different amounts, and for input that ends."""
+"""Event time for feeds that run behind by different amounts, and for input that ends.
+
+Spark's watermark starts in 1970 and takes everything before for late, but a camera whose clock
+has been reset reports just such times. So the stateful steps run on a clock that is a fixed
+number of days ahead, and ``real_time`` turns their results back.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacewatch.functions.times import DAY, shifted
+from pacewatch.functions.values import ColumnOrName
 from pacewatch.session import union_all
 from pacewatch.sources import files
 from pacewatch.sources.store import Store
 
-# Seconds since 1970 of an instant in the year 10209, later than any time a sighting can carry.
-_END_OF_INPUT = 260_000_000_000
+# Over 2,700 years. Whole days leave every window and time slot where it is.
+_CLOCK_LEAD = 1_000_000 * DAY
+
+# Microseconds since 1970 of an instant that is later, on that clock, than any in the year 9999.
+_END_OF_INPUT = _CLOCK_LEAD + 3_000_000 * DAY
+
+_GAUGE_KEYS = 4_096
 
 
 class FeedStream(NamedTuple):
@@ -28,14 +40,21 @@ def however_late(feeds: Sequence[FeedStream]) -> DataFrame:
 
 
 def watermarked(store: Store, job: str, feeds: Sequence[FeedStream]) -> DataFrame:
-    """The feeds as one stream for ``job``, each with a watermark of its own allowance.
+    """The streams of ``each_watermarked`` as one."""
+    return union_all(each_watermarked(store, job, feeds).values())
+
+
+def each_watermarked(
+    store: Store, job: str, feeds: Sequence[FeedStream]
+) -> dict[FeedStream, DataFrame]:
+    """Each feed for ``job``, on the stateful steps' clock and with a watermark of its allowance.
 
     The job goes by the lowest of those watermarks, so no feed loses rows because another runs
     ahead. A watermark moves only when rows arrive. To let the job finish, every feed is joined
     by a signal that ``end_input`` sends, which moves the watermark and is dropped right after.
     Spark moves a job's filters below the watermark, so the signal looks like a usable sighting.
     """
-    end = F.timestamp_seconds(F.lit(_END_OF_INPUT))
+    end = F.timestamp_micros(F.lit(_END_OF_INPUT))
     signal = store.spark.readStream.text(_signal_folder(store, job)).select(
         end.alias("event_time"),
         F.lit("END").alias("car_plate"),
@@ -45,11 +64,29 @@ def watermarked(store: Store, job: str, feeds: Sequence[FeedStream]) -> DataFram
 
     def with_watermark(feed: FeedStream) -> DataFrame:
         timed = feed.sightings.where(F.isnotnull("event_time"))
-        rows = timed.unionByName(signal, allowMissingColumns=True)
+        ahead = timed.withColumn("event_time", shifted("event_time", _CLOCK_LEAD))
+        rows = ahead.unionByName(signal, allowMissingColumns=True)
         delay = f"{feed.allowance // timedelta(milliseconds=1)} milliseconds"
-        return rows.withWatermark("event_time", delay)
+        return rows.withWatermark("event_time", delay).where(F.col("event_time") < end)
+
+    return {feed: with_watermark(feed) for feed in dict.fromkeys(feeds)}
 
-    return union_all(map(with_watermark, feeds)).where(F.col("event_time") < end)
+
+def real_time(time: ColumnOrName) -> Column:
+    """A time on the stateful steps' clock as the instant that it stands for."""
+    return shifted(time, -_CLOCK_LEAD)
+
+
+def counting_late(result: DataFrame, sightings: DataFrame) -> DataFrame:
+    """``result`` unchanged, in a query that reports each late row of ``sightings`` exactly once.
+
+    A join counts a late sighting for every side and slot that it was offered to. So the sightings
+    also pass a deduplication on a few fixed keys, which yields nothing but its own count.
+    """
+    key = F.pmod(F.xxhash64("car_plate", "event_time"), _GAUGE_KEYS).alias("key")
+    gauge = sightings.select(key, "event_time").dropDuplicates(["key"])
+    nothing = gauge.where(F.unix_micros("event_time") > _END_OF_INPUT).select()
+    return result.unionByName(nothing, allowMissingColumns=True)
 
 
 def end_input(store: Store, job: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pacewatch.session import create_session
 from pacewatch.sources.store import Store
 from pacewatch.streaming.runner import Runner
-from tests.odd_snapshot import write_empty_snapshot, write_odd_snapshot
+from tests.odd_snapshot import ANCIENT_DAYS, scatter, write_empty_snapshot, write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -23,17 +23,26 @@ def spark():
     return create_session("local[*]", settings)
 
 
+class Snapshots(dict):
+    """Folders by name. A test is skipped if it asks for tables that were not provided."""
+
+    def __missing__(self, name):
+        pytest.skip(f"the {name} snapshot needs TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory):
-    """The folders of the snapshots that whole queries are tested on, by name."""
-    given = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{given}/sf0.001",
-        "medium": f"{given}/sf0.01",
-        "large": f"{given}/sf0.1",
-        "odd": write_odd_snapshot(tmp_path_factory.mktemp("odd")),
-        "empty": write_empty_snapshot(tmp_path_factory.mktemp("empty")),
-    }
+    """The folders of the snapshots that whole queries are tested on."""
+    folders = Snapshots(
+        odd=write_odd_snapshot(tmp_path_factory.mktemp("odd")),
+        ancient=write_odd_snapshot(tmp_path_factory.mktemp("ancient"), days=ANCIENT_DAYS),
+        empty=write_empty_snapshot(tmp_path_factory.mktemp("empty")),
+    )
+    if given := os.environ.get("TEST_DATA_DIR"):
+        folders.update(small=f"{given}/sf0.001", medium=f"{given}/sf0.01", large=f"{given}/sf0.1")
+        if os.path.isdir(f"{given}/odd"):
+            folders["scattered"] = scatter(f"{given}/odd", tmp_path_factory.mktemp("scattered"))
+    return folders
 
 
 @pytest.fixture

@@ -66,10 +66,15 @@ MESSAGE_FAULTS = [
 ]
 JSON_VALUES = [None, "", "7", "NaN", 7, 2.0, 2**63, True, [1], {"a": 1}]
 
+# Days of the sightings, from 1 April 2024. The ancient ones are 2 January of the year 1, the two
+# days around the start of 1970, and one of today.
+RECENT_DAYS = [0, 1, 2, 4, 9]
+ANCIENT_DAYS = [-738_975, -19_815, -19_814, 0]
 
-def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
+
+def write_odd_snapshot(folder: Path, seed: int = 0, days: list[int] = RECENT_DAYS) -> str:
     rng = random.Random(seed)
-    sightings = _sightings(rng)
+    sightings = _sightings(rng, days)
     ledger = _ledger(rng)
     tables = {
         "cameras": [
@@ -95,6 +100,16 @@ def write_empty_snapshot(folder: Path) -> str:
     return _write(folder, dict.fromkeys(TABLES, []))
 
 
+def scatter(data_dir: str, folder: Path, files: int = 4) -> str:
+    """Copy a snapshot with each table's rows dealt out over several files, and so tasks."""
+    for name in TABLES:
+        rows = pq.read_table(f"{data_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for number in range(files):
+            pq.write_table(rows[number::files], folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
 def _write(folder: Path, tables: dict[str, list]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
@@ -122,11 +137,11 @@ def _route(rng: random.Random, days: list[int]) -> list[tuple[int, float]]:
     return stops
 
 
-def _sightings(rng: random.Random) -> list[dict]:
+def _sightings(rng: random.Random, days: list[int]) -> list[dict]:
     rows = []
     for _ in range(500):
         plate = rng.choice(PLATES)
-        for camera, seconds in _route(rng, [0, 1, 2, 4, 9]):
+        for camera, seconds in _route(rng, days):
             arrival = seconds + rng.choice([-1, 0, 0, 0, 0, 5, 60, 660, 1860, 1860.000001, 30000])
             row = {
                 "event_id": f"e{rng.randrange(300)}",

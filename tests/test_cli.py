@@ -38,7 +38,7 @@ def test_from_csv_files_to_notices(spark, store, folder):
     run("stream --topics {0}/topics --mode drain --jobs detector archive")
     detected = rows_of(store.ledger.read())
 
-    for command in ("backfill --days 2024-04-01 2024-04-01", "compact", "purge"):
+    for command in ("backfill --days 2024-04-01 2024-04-01", "compact", "purge", "anonymise"):
         run(command)
         assert rows_of(store.ledger.read()) == detected
 
@@ -53,6 +53,23 @@ def test_from_csv_files_to_notices(spark, store, folder):
     assert (notice.owner_name, notice.instant_count, notice.average_count) == ("Ann Lee", 1, 1)
 
 
+def test_named_detector_and_review_of_its_audit(spark, store, folder, capsys):
+    def run(command):
+        main([*command.format(folder).split(), "--store", store.root], spark)
+        return capsys.readouterr().out
+
+    run("setup --vehicles {0}/vehicles.csv --cameras {0}/cameras.csv")
+    run("publish {0}/A.csv --producer A --topics {0}/topics")
+    run("stream --topics {0}/topics --mode finish --detector north A B,C 1 --state-partitions 2")
+    assert "Q 2" in run("review unmatched")
+    names = run("review").split()
+    assert {"refused_events_A", "refused_messages", "last_seen"} < set(names)
+    run(f"review {' '.join(names)} --out {{0}}/export")
+    assert sorted(path.name for path in folder.glob("export/*")) == sorted(names)
+    lines = "".join(path.read_text() for path in folder.glob("export/*/*.json")).splitlines()
+    assert sorted(json.loads(line)["car_plate"] for line in lines) == ["P 1", "Q 2"]
+
+
 def test_fresh_rerun_on_used_topics_gives_the_same_ledger_and_audit(spark, store, runner, folder):
     topics = FolderTopics(spark, f"{folder}/topics")
     events = {Feed.of_producer(name): f"{folder}/{name}.csv" for name in "AB"}

@@ -1,22 +1,29 @@
 """The live detector: disorder, lateness, restarts and failures."""
 
 import json
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pacewatch.feeds import FEEDS
 from pacewatch.ingest.quarantine import message_quarantine
-from pacewatch.ledger.records import flatten_records
 from pacewatch.plans import shared_sql as sql
-from pacewatch.plans.live_detection import stream_late_data
+from pacewatch.plans.live_detection import (
+    FEED_PAIR_OUTCOMES_SQL,
+    stream_independent_detectors,
+    stream_late_data,
+)
 from pacewatch.schemas import MESSAGE
 from pacewatch.sources.topics import FolderTopics
 from pacewatch.streaming import detector
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
-from pacewatch.streaming.runner import Runner
+from pacewatch.streaming.replay import Replay
+from pacewatch.streaming.runner import Runner, late_total
 from tests.builders import at, cameras, sighting, table
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_result, assert_same_rows, rows_of, run_sql
 from tests.live import HandFeed, crashing_after_write
 
 
@@ -27,7 +34,7 @@ def feed(spark, store, tmp_path):
 
 
 def ledger_speeds(store):
-    return flatten_records(store.ledger.read()).select("violation_type", "speed_reading")
+    return store.ledger.violations().select("violation_type", "speed_reading")
 
 
 def unmatched(store):
@@ -44,9 +51,9 @@ def test_waiting_sighting_survives_a_restart_with_state_on_disk(store, feed):
     restart()
     assert_same_rows(ledger_speeds(store), [("INSTANTANEOUS", 130.0), ("AVERAGE", 120.0)])
 
-    version = store.ledger.version()
-    assert restart().input_rows == 0
-    assert store.ledger.version() == version
+    version = store.ledger.parts.version()
+    assert restart().batches == 0
+    assert store.ledger.parts.version() == version
 
 
 def test_batch_replayed_after_a_crash_adds_nothing_twice(store, runner, feed):
@@ -136,7 +143,7 @@ def test_backlog_is_skipped_once_and_bad_messages_are_kept(spark, store, runner,
     assert_same_rows(kept, [(12, b"\xff{", "not_json")])
 
 
-@pytest.mark.parametrize("snapshot", ["medium", "odd"])
+@pytest.mark.parametrize("snapshot", ["medium", "odd", "ancient"])
 def test_only_pairs_with_a_late_sighting_can_be_lost(spark, snapshots, snapshot):
     on_feeds = f"(SELECT * FROM {sql.lagged()} WHERE producer_id IN ('A', 'B', 'C'))"
     in_time = f"""(
@@ -149,3 +156,66 @@ def test_only_pairs_with_a_late_sighting_can_be_lost(spark, snapshots, snapshot)
     least, most = (set(rows_of(run_sql(text, snapshots[snapshot]))) for text in (required, allowed))
     assert least <= set(found) <= most
     assert len(found) == len(set(found))
+
+
+def test_late_sighting_in_the_middle_of_a_road_counts_once(store, runner, feed):
+    job = detector.average_job(store, [feed.stream])
+    for row in [(3, 2000), (3, 2000), (2, 10)]:
+        feed.send(row)
+        report = runner.drain(job)[job.name]
+    assert report.late_rows == late_total(store, job.name) == 1
+
+
+def test_deliveries_are_cut_the_same_however_the_rows_are_spread(spark):
+    for partitions in (1, 7):
+        rows = spark.range(0, 40, 1, partitions).select((F.col("id") % 8 * 10**6).alias("batch"))
+        replay = Replay.evenly(rows, F.col("batch"), 4)
+        assert replay.cuts == [10**6, 3 * 10**6, 5 * 10**6]
+
+
+def test_silent_feed_holds_up_only_the_detectors_that_need_it(spark, store, feed, tmp_path):
+    b, c = (HandFeed(spark, tmp_path / name) for name in "bc")
+    first = detector.ledger_job(store, [feed.stream], [b.stream], name="AB", segments=[1])
+    second = detector.ledger_job(store, [b.stream], [c.stream], name="BC")
+    feed.send((1, 0), sighting(2, 0, plate="other segment"), (3, 9000))
+    b.send((2, 100), (3, 9000))
+    Runner(store, state_partitions=2).drain(first, second)
+    assert_same_rows(unmatched(store), [("P", 1)])
+    assert len(list(Path(store.progress_path("AB"), "checkpoint/state/0").glob("[0-9]*"))) == 2
+
+    c.send((3, 130))
+    Runner(store).finish(second)
+    assert_same_rows(ledger_speeds(store), [("AVERAGE", 120.0)])
+    assert_same_rows(unmatched(store), [("P", 1)])
+
+
+def test_backlog_finished_in_several_batches_loses_nothing(spark, store, runner, feed, tmp_path):
+    topics, feeds = FolderTopics(spark, f"{tmp_path}/topics", max_per_batch=1), FEEDS[:1]
+    for offset, (camera, second) in enumerate([(1, 0), (2, 30), (1, 5000), (2, 5030)]):
+        body = {"car_plate": "P", "camera_id": camera, "timestamp": at(second).isoformat()}
+        value = json.dumps(body | {"speed_reading": 80}).encode()
+        message = table(spark, MESSAGE, [(feeds[0].topic, 0, offset, at(0), value)])
+        topics.restore(feeds[0].topic, message)
+    job = detector.ledger_job(store, landed_feeds(store, feeds, paced=True))
+    report = runner.finish(*intake_jobs(store, topics, feeds), job)[job.name]
+    assert report.batches > 4 and report.late_rows == 0
+    assert_same_rows(ledger_speeds(store), [("AVERAGE", 120.0)] * 2)
+    assert_same_rows(unmatched(store), [("P", 2)] * 2)
+
+
+@pytest.mark.parametrize("snapshot", ["medium", "odd"])
+def test_independent_detectors_lose_and_double_nothing(spark, snapshots, snapshot):
+    found = stream_independent_detectors(spark, snapshots[snapshot]).toArrow()
+    expected = run_sql(FEED_PAIR_OUTCOMES_SQL, snapshots[snapshot])
+    assert_same_result(found.drop_columns("stored_early"), expected.drop_columns("feed"))
+
+    possible = f"""
+        SELECT * EXCLUDE (feed) FROM ({FEED_PAIR_OUTCOMES_SQL})
+        WHERE (feed = 'A' OR (feed = 'B' AND outcome = 'INSTANTANEOUS'))"""
+    certain = f"""{possible} AND (outcome <> 'UNMATCHED' OR epoch_us(timestamp_start)
+        + (SELECT 3600e6 + 2 * max(min_travel_us) FROM {sql.segments()}) < ALL (
+            SELECT epoch_us(max(event_time)) FROM {sql.MESSAGE_SIGHTINGS}
+            WHERE topic IN ('camera-events-A', 'camera-events-B') GROUP BY topic))"""
+    early = found.filter(found["stored_early"]).drop_columns("stored_early")
+    least, most = (run_sql(text, snapshots[snapshot]) for text in (certain, possible))
+    assert Counter(rows_of(least)) <= Counter(rows_of(early)) <= Counter(rows_of(most))

@@ -5,25 +5,23 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pacewatch.ledger import writer
-from pacewatch.ledger.audit import unsound_records
+from pacewatch.cli import main
+from pacewatch.ledger import records, writer
+from pacewatch.ledger.audit import compare_day_sizes, unsound_records
+from pacewatch.ledger.documents import read_documents
 from pacewatch.ledger.maintenance import compact_ledger, purge_ledger
-from pacewatch.ledger.records import (
-    build_records,
-    entries_of_violations,
-    flatten_records,
-    whole_records,
-)
 from pacewatch.ledger.writer import backfill_ledger, upsert_violations
 from pacewatch.schemas import LEDGER, VIOLATION, VIOLATION_DETAIL
+from pacewatch.sources.snapshot import read_table
+from pacewatch.sources.tables import Delivery
 from tests.builders import at, cameras, instant, sighting, sightings, table, violations
-from tests.comparison import assert_same_result, assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 DAY_S = 86400
 
 
 def stored_violations(store):
-    return flatten_records(store.ledger.read()).select(*VIOLATION.names)
+    return store.ledger.violations().select(*VIOLATION.names)
 
 
 def test_replaying_and_reordering_batches_changes_nothing(spark, store):
@@ -32,45 +30,51 @@ def test_replaying_and_reordering_batches_changes_nothing(spark, store):
     second = violations(spark, [instant("P", 5), instant("P", 1)])
     upsert_violations(store, first)
     upsert_violations(store, second)
-    records = rows_of(store.ledger.read())
+    before = rows_of(store.ledger.read())
 
     upsert_violations(store, second)
     upsert_violations(store, first)
-    assert rows_of(store.ledger.read()) == records
-    assert len(records) == 2
+    assert rows_of(store.ledger.read()) == before
+    assert len(before) == 2
     assert_same_rows(
         stored_violations(store), [instant("P", 1), instant("P", 5), instant("Q", DAY_S)]
     )
-    quarantined = writer.refused_violations(store).read()
-    assert_same_rows(quarantined, [(*refused, "violation_type,timestamp_end")])
 
 
-def test_upsert_rewrites_only_the_day_on_which_a_violation_starts(spark, store):
+def test_each_delivery_is_refused_once(spark, store):
+    refused = ("P", "OTHER", 1, 1, at(0), None, 99.0)
+    for number in (4, 4, 5):
+        upsert_violations(store, violations(spark, [refused]), Delivery("job", number))
+    expected = [(number, *refused, "violation_type,timestamp_end") for number in (4, 5)]
+    assert_same_rows(writer.refused_violations(store).read(), expected)
+
+
+def test_upsert_changes_only_the_day_on_which_a_violation_starts(spark, store):
     upsert_violations(store, violations(spark, [instant("Q", -5), instant("Q", 5)]))
-    april_files = store.ledger.read(["2024-04-01"]).inputFiles()
+    april_files = store.ledger.parts.read(["2024-04-01"]).inputFiles()
 
     over_midnight = ("P", "AVERAGE", 1, 2, at(-10), at(20), 120.0)
-    assert upsert_violations(store, violations(spark, [over_midnight])) == ["2024-03-31"]
-    assert store.ledger.read(["2024-04-01"]).inputFiles() == april_files
+    upsert_violations(store, violations(spark, [over_midnight]))
+    assert store.ledger.parts.read(["2024-04-01"]).inputFiles() == april_files
     assert_same_rows(stored_violations(store), [instant("Q", -5), instant("Q", 5), over_midnight])
 
 
 def test_empty_batch_writes_nothing(spark, store):
     upsert_violations(store, violations(spark, []))
-    assert store.ledger.version() == writer.refused_violations(store).version() == 0
+    assert store.ledger.parts.version() == writer.refused_violations(store).version() == 0
 
 
 @pytest.mark.parametrize("failures", [2, 3])
 def test_failed_write_is_tried_three_times_and_then_raised(spark, store, monkeypatch, failures):
     pauses, outcomes = [], iter([OSError("store unreachable")] * failures)
-    rewrite = store.ledger.rewrite
+    append = store.ledger.parts.append
 
-    def flaky_rewrite(*arguments):
+    def flaky_append(*arguments):
         if failure := next(outcomes, None):
             raise failure
-        rewrite(*arguments)
+        append(*arguments)
 
-    monkeypatch.setattr(store.ledger, "rewrite", flaky_rewrite)
+    monkeypatch.setattr(store.ledger.parts, "append", flaky_append)
     monkeypatch.setattr(writer, "sleep", pauses.append)
     batch = violations(spark, [instant("P", 0)])
     if failures < 3:
@@ -82,20 +86,46 @@ def test_failed_write_is_tried_three_times_and_then_raised(spark, store, monkeyp
     assert store.ledger.read().count() == (failures < 3)
 
 
-def test_oversized_record_is_stored_in_parts_but_counts_as_one(spark, store):
-    rows = [instant("NOREAD", second) for second in range(100)] * 2 + [instant("P", 0)]
-    entries = entries_of_violations(violations(spark, rows))
-    split, whole = build_records(entries, max_per_row=20), build_records(entries)
+def test_huge_record_is_written_in_parts_and_is_one_to_every_reader(spark, store, tmp_path):
+    size, times = 120_000, F.timestamp_micros(F.unix_micros("timestamp_start") + F.col("n"))
+    many = violations(spark, [instant("NOREAD", 0)]).withColumn(
+        "n", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    )
+    upsert_violations(store, many.withColumns({"timestamp_start": times, "timestamp_end": times}))
+    upsert_violations(store, violations(spark, [instant("NOREAD", 0), instant("NOREAD", 700)]))
+    parts = store.ledger.parts.read().select(F.size("violations"))
+    stored = sorted(length for (length,) in parts.collect())
+    assert stored[0] == 2 and sum(stored[1:]) == size and stored[-1] <= records.PART_SIZE
+
+    purge_ledger(store, cameras(spark))
+    for command in ("export", "snapshot"):
+        main([command, "--store", store.root, "--out", f"{tmp_path}/{command}"], spark)
+    copied = read_table(spark, f"{tmp_path}/snapshot", "violation_ledger")
+    sizes = compare_day_sizes(copied, read_documents(spark, f"{tmp_path}/export"))
+    assert_same_rows(sizes, [(date(2024, 4, 1), 1, size + 1, 1, size + 1)])
+    assert unsound_records(copied).isEmpty()
+    assert_same_rows(store.ledger.violations().groupBy("record_size").count(), [(size + 1,) * 2])
+
+
+def test_additions_join_an_imported_record_and_keep_its_id(spark, store, monkeypatch):
+    monkeypatch.setattr(records, "PART_SIZE", 2)
+    day, added = date(2024, 4, 1), [instant("P", second) for second in range(7)]
+    store.ledger.replace(table(spark, LEDGER, [(5, "P", day, details(instant("P", 3, camera=99)))]))
+    upsert_violations(store, violations(spark, added))
+    purge_ledger(store, cameras(spark))
+    for _ in range(2):
+        assert_same_rows(store.ledger.read(), [(5, "P", day, tuple(row[1:] for row in added))])
+        compact_ledger(store)
 
-    assert whole.count() == 2
-    assert split.agg(F.max(F.size("violations"))).first()[0] <= 20
-    assert unsound_records(split).isEmpty()
-    assert_same_result(flatten_records(split), flatten_records(whole))
-    assert_same_result(whole_records(split), whole_records(whole))
 
-    store.ledger.replace(split)
-    upsert_violations(store, violations(spark, [instant("NOREAD", 7), instant("NOREAD", 700)]))
-    assert_same_rows(stored_violations(store), [*set(rows), instant("NOREAD", 700)])
+def test_backfill_of_a_period_leaves_the_quarantine_of_others_alone(spark, store):
+    seen = [sighting(1, day * DAY_S, plate="") for day in (0, 1)]
+    seen.append(sighting(1, 0, event_time=None))
+    days = [date(2024, 4, 1), date(2024, 4, 2)]
+    for day in days:
+        backfill_ledger(store, sightings(spark, seen), cameras(spark), (day, day))
+    refused = writer.refused_sightings(store).read().select("event_date")
+    assert_same_rows(refused, [(day,) for day in (None, *days)])
 
 
 def test_backfill_replaces_the_days_that_it_covers(spark, store):

@@ -1,15 +1,20 @@
 """The tables that follow the feeds, under disorder, restarts and replayed batches."""
 
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pacewatch.functions.times import utc_day
 from pacewatch.plans.feeds import MESSAGE_DECODE_SQL
 from pacewatch.plans.live_tables import stream_sighting_archive
 from pacewatch.schemas import VEHICLE
+from pacewatch.sources.scratch import written
 from pacewatch.streaming import alerts, archive, dashboards, tracking
-from tests.builders import at, cameras, sighting, table
+from pacewatch.streaming.repeats import already_stored
+from tests.builders import at, cameras, sighting, sightings, table
 from tests.comparison import assert_same_result, assert_same_rows, rows_of, run_sql
 from tests.live import HandFeed, crashing_after_write
 
@@ -113,7 +118,7 @@ def test_older_sighting_never_replaces_the_last_seen(spark, store, runner, feed)
     feed.send((3, 0))
     drain_with_a_replay(runner, job)
     assert_same_rows(
-        tracking.last_seen(store).read().drop("bucket"),
+        tracking.last_seen(store),
         [("P", at(0), at(900 * HOUR_S), 2, 2, "Made-up Owner"), ("Q", at(0), at(0), 99, 1, None)],
     )
 
@@ -127,5 +132,29 @@ def test_recent_hits_and_last_alert_survive_restarts(store, runner, feed):
     drain_with_a_replay(runner, hits_then_quiet_until(2000, 700, 600))
     runner.drain(hits_then_quiet_until(4300, 4200, 4000))
     runner.finish(hits_then_quiet_until(4300, 4199, 4100))
-    raised = alerts.speeder_alerts(store).read().drop("day")
+    raised = alerts.speeder_alerts(store)
     assert_same_rows(raised, [("P", at(600), 1, 3), ("P", at(4200), 2, 4)])
+
+
+def test_small_batch_adds_only_its_own_plates_to_the_last_seen(store, runner, feed):
+    job = tracking.last_seen_job(store, [feed.stream])
+    for plates in (500, 1):
+        feed.send(*(sighting(1, plates, plate=f"P{number}") for number in range(plates)))
+        runner.drain(job)
+    stored = Path(store.root).glob("live/*/tables/last_seen/**/*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == 501
+    assert tracking.last_seen(store).count() == 500
+
+
+def test_looking_for_resends_shuffles_none_of_the_archive(spark, store, capsys):
+    def dated(*rows):
+        return sightings(spark, rows).withColumn("event_date", utc_day("event_time"))
+
+    stored = archive.sighting_archive(store)
+    stored.append(dated((1, 0), (1, 50), (1, 99 * HOUR_S)))
+    batch = written(dated((1, 50), (2, 60)), "batch")
+    known = already_stored(stored, batch, archive.IDENTITY, "event_time")
+    known.explain()
+    stored_side = capsys.readouterr().out.partition("BroadcastExchange")[0]
+    assert "FileScan" in stored_side and "Exchange" not in stored_side
+    assert_same_rows(known, [("P", 1, at(50), 80.0)])

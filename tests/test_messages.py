@@ -10,6 +10,7 @@ from pacewatch.feeds import Feed
 from pacewatch.ingest.messages import decode_messages, encode_events
 from pacewatch.ingest.publish import publish_feed, skipped_events
 from pacewatch.plans import feeds
+from pacewatch.sources.store import Store
 from pacewatch.sources.topics import FolderTopics, KafkaTopics, as_messages
 from tests.builders import at, table
 from tests.comparison import assert_same_result, assert_same_rows, run_sql
@@ -84,6 +85,42 @@ def test_publisher_keeps_batches_together_and_reports_what_it_skips(spark, store
     assert_same_rows(skipped, [("bad", "bad_batch_id"), ("short", "bad_camera_id,bad_speed")])
 
 
+def test_batches_stay_together_when_many_tasks_publish_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    batches = [line * 7 % 5 for line in range(3_000)]
+    lines = (f"{line},{batch},P,1,2024-04-01,80\n" for line, batch in enumerate(batches))
+    (tmp_path / "events.csv").write_text(HEADER + "".join(lines))
+    topics, feed = FolderTopics(session, f"{tmp_path}/topics"), Feed.of_producer("A")
+    publish_feed(Store(session, f"{tmp_path}/store"), topics, feed, f"{tmp_path}/events.csv")
+
+    assert len(topics.read(feed.topic).inputFiles()) > 5
+    sent = topics.read(feed.topic).orderBy("msg_offset").collect()
+    assert [(row.msg_partition, row.msg_offset) for row in sent] == [(0, n) for n in range(3_000)]
+    in_order = sorted(range(3_000), key=lambda line: batches.index(batches[line]))
+    assert [int(json.loads(row.msg_value)["event_id"]) for row in sent] == in_order
+
+
+def test_publishing_does_not_read_the_topic(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path))
+    topics.restore("t", table(spark, schemas.MESSAGE, [("t", 0, 41, at(0), b"old")]))
+    # The earlier messages are made unreadable on purpose.
+    for path in tmp_path.glob("topic-t/*.parquet"):
+        path.write_bytes(b"unreadable")
+    topics.publish("t", spark.range(1).selectExpr("id AS place", "binary('new') AS msg_value"))
+    readable = spark.read.schema(schemas.MESSAGE).option("ignoreCorruptFiles", True)
+    assert_same_rows(readable.parquet(f"{tmp_path}/topic-t").select("msg_offset"), [(42,)])
+
+
+def test_kafka_gets_each_batch_in_one_partition_and_from_one_task(spark):
+    values = spark.range(60).selectExpr("id % 5 AS batch_id", "-id AS place", "id AS msg_value")
+    records = KafkaTopics(spark, "broker.example:9092", partitions=3).records(values)
+    sent = records.select("*", F.spark_partition_id()).collect()
+    expected = [(value % 5 % 3, value, value % 5 % 3) for value in reversed(range(60))]
+    assert sent == sorted(expected, key=lambda record: record[0])
+
+
 def test_published_messages_are_exactly_the_typed_records(spark, snapshots):
     statement = f"""
         SELECT 'camera-events-' || producer_id AS topic, * EXCLUDE (line_no, producer_id),

@@ -1,11 +1,14 @@
 """Properties of the physical plans that keep the jobs workable on large tables."""
 
 import re
+import uuid
 
 import pytest
 
-from pacewatch.plans import cameras, detection, feeds, offences, traffic
+from pacewatch.analytics.trips import passages
+from pacewatch.plans import cameras, detection, feeds, ledger, offences, traffic
 from pacewatch.plans.catalog import named_queries
+from pacewatch.sources.snapshot import read_table, read_tables
 
 AREAS = {area.__name__ for area in (cameras, detection, offences, traffic)}
 REPORTS = {name: query for name, query in named_queries().items() if query.__module__ in AREAS}
@@ -49,3 +52,44 @@ def test_filters_do_not_parse_a_message_again(plan_of):
     (parsing_step,) = [step for step in steps if "from_json" in step]
     assert "Generate" in parsing_step
     assert re.findall(r"from_json\((\w+)", parsing_step) == ["StructField", "ArrayType"]
+
+
+def test_passages_come_from_one_scan(plan_of):
+    def query(spark, data_dir):
+        return passages(*read_tables(spark, data_dir, "sightings", "cameras"))
+
+    plan = plan_of(query)
+    assert (plan.count("sightings.parquet"), plan.count("hashpartitioning")) == (1, 3)
+
+
+def rows_read(spark, action) -> int:
+    """How many rows all tasks read from files during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return so_far()
+
+
+def test_declaring_the_average_check_reads_nothing(spark, snapshots):
+    assert rows_read(spark, lambda: detection.average_violations(spark, snapshots["odd"])) == 0
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [(feeds.sighting_batches, "camera_event_rows", 1), (ledger.ledger_backfill, "sightings", 2)],
+)
+def test_large_table_is_scanned_no_more_than_needed(spark, snapshots, query, table, scans):
+    size = read_table(spark, snapshots["large"], table).count()
+    assert rows_read(spark, lambda: query(spark, snapshots["large"]).toArrow()) // size == scans

@@ -10,6 +10,18 @@ from tests.comparison import assert_same_result, run_sql
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+WITH_WATERMARK = [
+    "enforcement_end_to_end",
+    "stream_average_violations",
+    "stream_camera_load",
+    "stream_from_latest_offsets",
+    "stream_persistent_speeders",
+    "stream_plate_trips",
+    "stream_restart_resume",
+    "stream_unmatched_audit",
+    "stream_violation_counts",
+    "stream_violation_ledger",
+]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +38,7 @@ def results(request, spark, snapshots):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("snapshot", ["medium", "odd", "empty"])
+@pytest.mark.parametrize("snapshot", ["medium", "scattered", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, snapshots, name, snapshot):
     expected = run_sql(sql_of(QUERIES[name]), snapshots[snapshot])
@@ -34,6 +46,13 @@ def test_query_matches_its_sql(results, snapshots, name, snapshot):
     assert_same_result(results[name, snapshot].result(), expected)
 
 
+@pytest.mark.parametrize("snapshot", ["ancient"])
+@pytest.mark.parametrize("name", WITH_WATERMARK)
+def test_sightings_up_to_1970_are_not_late(results, snapshots, name, snapshot):
+    expected = run_sql(sql_of(QUERIES[name]), snapshots[snapshot])
+    assert_same_result(results[name, snapshot].result(), expected)
+
+
 @pytest.mark.parametrize("snapshot", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_gives_no_rows_for_no_input(results, name, snapshot):

@@ -1,5 +1,6 @@
 """Stored tables change all at once, and take each delivery once."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacewatch.schemas import INT, TEXT, record
+from pacewatch.session import concurrently
 from pacewatch.sources import tables
 from pacewatch.sources.scratch import shared_folder
 from pacewatch.sources.tables import Delivery, StoredTable
@@ -101,6 +103,37 @@ def test_fragmented_partition_is_folded_without_loss(table, notes, monkeypatch):
     assert_same_rows(table.read([1]), [(text, 1) for text in "axyz"])
 
 
+def test_folding_leaves_a_large_folder_alone(spark, table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 4)
+    table.replace(spark.range(5_000).selectExpr("md5(string(id)) AS text", "1 AS day"))
+    large_files = set(table.read().inputFiles())
+    for text in "wxyz":
+        table.append(notes((text, 1)))
+    assert len(set(table.read().inputFiles()) ^ large_files) == 1
+    assert table.read().count() == 5_004
+
+
+def test_writers_that_append_at_once_lose_nothing(spark, table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 3)
+
+    def write(name):
+        own = StoredTable(spark, table.path, NOTE, "day")
+        for number in range(3):
+            own.append(notes((name, 3)), Delivery(name, number))
+
+    concurrently(spark, *(partial(write, name) for name in "wxyz"))
+    assert_same_rows(table.read([3]), [(name, 3) for name in "wxyz"] * 3)
+
+
+def test_rewrite_keeps_what_is_appended_meanwhile(table, notes):
+    def upper_case(rows):
+        table.append(notes(("new", 1)))
+        return rows.withColumn("text", F.upper("text"))
+
+    table.rewrite(upper_case)
+    assert_same_rows(table.read(), [("A", 1), ("B", 2), ("new", 1)])
+
+
 def test_writer_removes_only_what_it_wrote_and_replaced_itself(spark, table, notes, monkeypatch):
     monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
     earlier_files = set(Path(table.path).rglob("*.parquet"))
