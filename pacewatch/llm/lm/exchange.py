@@ -21,6 +21,7 @@ FAN_OUT = 256
 PARCELS = "target int, parcel binary"
 
 _TABLE_BYTES = 8 * 1024 * 1024
+_MAX_TASKS = 100_000
 
 Batches = Iterator[pa.RecordBatch]
 Tables = Iterator[pa.Table]
@@ -43,8 +44,9 @@ def to_whole_shards(
     The caller should fold equal keys in ``produce``, so that a frequent one is not sent often.
     """
     roll_call = rows.sparkSession.range(0, route.shards, 1, 1).selectExpr("int(id)", "binary(NULL)")
-    parcels = _send(rows, produce, route).union(roll_call).repartitionById(route.shards, "target")
-    return _receive(parcels, route, use, result)
+    parcels = _send(rows, produce, route).union(roll_call)
+    tasks = min(route.shards, _MAX_TASKS)
+    return _receive(parcels.repartitionById(tasks, "target"), route, use, result)
 
 
 def to_split_shards(

@@ -1,5 +1,7 @@
 """Fixtures for the tests of the text operators."""
 
+import os
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -7,7 +9,14 @@ from pacewatch.llm.workers import tokenizer_path
 
 
 @pytest.fixture(scope="session")
-def plain_ids():
+def tokenizer_files():
+    """Skips a test unless the vocabularies were provided."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("the vocabularies need TOKENIZER_DIR")
+
+
+@pytest.fixture(scope="session")
+def plain_ids(tokenizer_files):
     """A text's ids straight from the tokenizer, with no cache in between."""
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

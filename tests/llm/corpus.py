@@ -4,6 +4,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 TEXTS = "doc_id long, text string"
 DOCUMENTS = f"{TEXTS}, lang string, source string"
@@ -53,6 +54,8 @@ def with_clashes(rows, *names: str):
 
 def given_folder(scale: str = "sf0.001") -> str:
     """A folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("the realistic tables need TEST_DATA_DIR")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

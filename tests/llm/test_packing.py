@@ -13,6 +13,8 @@ from pacewatch.llm.mixture import Mixture
 from pacewatch.llm.packing import assemble_sequences, pack_documents
 from tests.llm import corpus
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 @pytest.fixture(scope="module")
 def encoder():

@@ -7,6 +7,8 @@ from pacewatch.sources.scratch import written
 from tests.llm import corpus
 from tests.llm.corpus import prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 @pytest.fixture
 def folder(spark, tmp_path):

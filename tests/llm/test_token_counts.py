@@ -12,6 +12,8 @@ from pacewatch.llm.words import WordCache
 from pacewatch.llm.workers import tokenizer_path
 from tests.llm import corpus
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 def greedy_count(word, vocabulary):
     count = 0

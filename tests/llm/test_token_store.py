@@ -18,6 +18,8 @@ from pacewatch.llm.workers import tokenizer_path
 from pacewatch.sources import files
 from tests.llm import corpus
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 @pytest.fixture(scope="module")
 def encoder():
