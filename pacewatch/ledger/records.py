@@ -2,8 +2,9 @@
 
 Every record is stored as one or more *parts*: rows with its plate and date and some of its
 violations. A write adds parts and never opens those that are there, so it costs only its own
-rows. It numbers its parts of a record from 0 and keeps each near ``PART_SIZE``, so that no task
-holds the whole day of the placeholder for unread plates. ``Ledger`` unites the parts on reading.
+rows. It numbers its parts of a record from 1 and keeps each near ``PART_SIZE``, so that no task
+holds the whole day of the placeholder for unread plates. Part 0 is a record that was taken over
+as it stood. ``Ledger`` unites the parts on reading.
 
 A part without a ``record_id`` belongs to the record of its plate and date that has the lowest. If
 none has one, the id is a hash of that key. An *entry* is one violation beside those three columns.
@@ -19,7 +20,7 @@ from pacewatch.functions.times import utc_day
 from pacewatch.functions.values import is_finite
 from pacewatch.operators.sizing import held_in_plan, lookup_table, with_group_totals
 from pacewatch.schemas import LEDGER, LEDGER_PART, VIOLATION, VIOLATION_DETAIL
-from pacewatch.sources.tables import Delivery, StoredTable
+from pacewatch.sources.tables import StoredTable
 
 RECORD_KEY = ["car_plate", "violation_date"]
 
@@ -53,9 +54,9 @@ class Ledger:
             sized.dropna(subset="violation").select(*RECORD_KEY, "violation.*", "record_size")
         )
 
-    def add(self, violations: DataFrame, delivery: Delivery | None = None) -> None:
+    def add(self, violations: DataFrame) -> None:
         """Add valid violations to their records, creating those that are missing."""
-        self.parts.append(build_parts(entries_of_violations(violations)), delivery)
+        self.parts.append(build_parts(entries_of_violations(violations)))
 
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` the whole ledger, exactly as they are."""
@@ -72,8 +73,7 @@ def identified(parts: DataFrame) -> DataFrame:
     """Give every part its record's id, and tell by ``has_siblings`` if there are more parts."""
     id_or_hash = F.coalesce(F.min("record_id"), F.xxhash64(*RECORD_KEY))
     # Only a plate and date's first record is ever written to, so only it can have several parts.
-    is_addition = F.isnull("record_id") | (F.col("part") > 0)
-    first_id = F.when(F.bool_or(is_addition) & (F.count("*") > 1), id_or_hash).alias("first_id")
+    first_id = F.when((F.max("part") > 0) & (F.count("*") > 1), id_or_hash).alias("first_id")
     scattered = parts.groupBy(*RECORD_KEY).agg(first_id).where(F.isnotnull("first_id"))
     record_id = F.coalesce("record_id", "first_id", F.xxhash64(*RECORD_KEY))
     return (
@@ -107,7 +107,7 @@ def build_parts(entries: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / PART_SIZE).alias("parts"), F.min("record_id").alias("lowest_id")
     )
     large = held_in_plan(sized.where(F.col("parts") > 1), "records of several parts")
-    part = F.pmod(F.xxhash64("violation"), F.coalesce("parts", F.lit(1))).cast("int")
+    part = F.pmod(F.xxhash64("violation"), F.coalesce("parts", F.lit(1))).cast("int") + 1
     return (
         entries.groupBy(*RECORD_KEY, "violation")
         .agg(F.min("record_id").alias("record_id"))

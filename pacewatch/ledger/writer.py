@@ -74,7 +74,7 @@ def upsert_violations(
 
     def add() -> None:
         if total > refused:
-            store.ledger.add(checked.accepted, delivery)
+            store.ledger.add(checked.accepted)
 
     def quarantine() -> None:
         if refused:

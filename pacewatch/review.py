@@ -58,7 +58,7 @@ def review_tables(
 
 
 def read_export(store: Store, name: str, folder: str) -> DataFrame:
-    """The rows that ``review_tables`` exported for a table. A line that does not fit is an error."""
+    """The rows that ``review_tables`` exported for a table. A misfit line is an error."""
     reader = store.spark.read.schema(_legible(store, name).schema)
     return reader.options(mode="FAILFAST", **UTC_MICROS).json(f"{folder}/{name}")
 
@@ -68,4 +68,4 @@ def _legible(store: Store, name: str) -> DataFrame:
     if name not in readers:
         raise ValueError(f"no table named {name}; there are {', '.join(readers)}")
     rows = readers[name]()
-    return rows.withColumns({field: F.hex(field) for field, kind in rows.dtypes if kind == "binary"})
+    return rows.withColumns({one: F.hex(one) for one, kind in rows.dtypes if kind == "binary"})

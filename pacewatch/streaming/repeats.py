@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewatch.functions.times import HOUR, time_slot
 from pacewatch.operators.sizing import broadcast_if_small
 from pacewatch.sources.tables import StoredTable
 
@@ -14,11 +15,14 @@ def already_stored(
 ) -> DataFrame:
     """The ``keys``, one of which is ``time``, that both the batch and the partitioned table have.
 
-    Only the batch's partitions and its span of time are scanned. A small batch is taken to the
-    stored rows, so that only the matches among them reach a shuffle.
+    Only the batch's partitions and its span of time are scanned, and only its hours are kept. A
+    small batch is taken to the stored rows, so that only the matches among them reach a shuffle.
     """
     partition, micros = F.col(table.partition_by).cast("string"), F.unix_micros(time)
-    partitions, *span = batch.agg(F.collect_set(partition), F.min(micros), F.max(micros)).first()
+    hour = time_slot(time, HOUR)
+    partitions, hours, *span = batch.agg(
+        F.collect_set(partition), F.collect_set(hour), F.min(micros), F.max(micros)
+    ).first()
     in_span = F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in span))
-    stored = table.read(partitions).where(in_span).select(*keys)
+    stored = table.read(partitions).where(in_span & hour.isin(hours)).select(*keys)
     return stored.join(broadcast_if_small(batch.select(*keys).distinct()), list(keys), "left_semi")

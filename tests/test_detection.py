@@ -116,3 +116,9 @@ def test_pairing_across_time_slots_equals_comparing_everything(spark, starts, en
     assert_same_rows(found, [(at(start), at(end)) for start, end in pairs])
     assert_same_rows(paired_rows(seen, road).select("camera_id", "event_time"), list(paired))
     assert_same_rows(unmatched_passes(seen, road).select("timestamp_start"), unmatched)
+
+
+def test_absurdly_long_segment_keeps_its_bound_and_still_pairs(spark):
+    road = cameras(spark, [(1, 0.0, 36), (2, 5e10, 36), (3, 1e300, 36)])
+    assert_same_rows(road_segments(road).select("min_travel_us"), [(5 * 10**18,), (2**63 - 1,)])
+    assert pair_sightings(sightings(spark, [(1, 0), (2, 10**9), (3, 10**10)]), road).count() == 2

@@ -107,11 +107,13 @@ def test_huge_record_is_written_in_parts_and_is_one_to_every_reader(spark, store
     assert_same_rows(store.ledger.violations().groupBy("record_size").count(), [(size + 1,) * 2])
 
 
-def test_additions_join_an_imported_record_and_keep_its_id(spark, store, monkeypatch):
-    monkeypatch.setattr(records, "PART_SIZE", 2)
+@pytest.mark.parametrize("part_size", [2, 100])
+def test_additions_join_an_imported_record_and_keep_its_id(spark, store, monkeypatch, part_size):
+    monkeypatch.setattr(records, "PART_SIZE", part_size)
     day, added = date(2024, 4, 1), [instant("P", second) for second in range(7)]
     store.ledger.replace(table(spark, LEDGER, [(5, "P", day, details(instant("P", 3, camera=99)))]))
-    upsert_violations(store, violations(spark, added))
+    upsert_violations(store, violations(spark, added[:5]))
+    upsert_violations(store, violations(spark, added[3:]))
     purge_ledger(store, cameras(spark))
     for _ in range(2):
         assert_same_rows(store.ledger.read(), [(5, "P", day, tuple(row[1:] for row in added))])

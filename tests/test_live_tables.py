@@ -158,3 +158,17 @@ def test_looking_for_resends_shuffles_none_of_the_archive(spark, store, capsys):
     stored_side = capsys.readouterr().out.partition("BroadcastExchange")[0]
     assert "FileScan" in stored_side and "Exchange" not in stored_side
     assert_same_rows(known, [("P", 1, at(50), 80.0)])
+
+
+def test_alerts_of_earlier_days_are_not_read_again(store, runner, feed):
+    job = alerts.speeder_alerts_job(store, [feed.stream])
+    feed.send(*((1, second, 150.0) for second in range(3)), (3, HOUR_S))
+    runner.drain(job)
+    (old,) = Path(store.root).glob("live/*/tables/speeder_alerts/**/*.parquet")
+    # The first day's alert is made unreadable on purpose, for as long as the job runs.
+    content = old.read_bytes()
+    old.write_bytes(b"unreadable")
+    feed.send(*((1, 99 * HOUR_S + second, 150.0) for second in range(3)), (3, 100 * HOUR_S))
+    runner.drain(job)
+    old.write_bytes(content)
+    assert_same_rows(alerts.speeder_alerts(store).select("alert_no"), [(1,), (2,)])
