@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_i
 ``pages`` (page_id, url, html). Large outputs are summed up by digests, so runs can be compared.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from pacewatch.sources.scratch import scratch_path
 STORE_END_ID = 1
 PACKING_END_ID = 2
 
+_ALPHANUMERIC_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``data_dir``."""
@@ -57,6 +63,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item_id, {_ALPHANUMERIC_WORDS} FROM benchmark),
+texts AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} FROM documents),
+windows AS MATERIALIZED (
+    SELECT item_id, words[start:start + 12] AS run
+    FROM items, generate_series(1, greatest(len(words) - 12, 1)) starts(start)
+    WHERE len(words) > 0),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + len(run))) AS place
+    FROM (SELECT doc_id, start, words[start:start + size - 1] AS run
+          FROM (SELECT *, generate_subscripts(words, 1) AS start FROM texts),
+               (SELECT DISTINCT len(run) AS size FROM windows))
+    JOIN windows USING (run))
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, to measure it by."""
     documents = read_corpus_table(spark, data_dir, "documents")

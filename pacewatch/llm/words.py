@@ -35,7 +35,8 @@ def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into consecutive runs of about one batch's bytes. No text is ever cut."""
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     runs = max(1, round(bounds[-1] / BATCH_BYTES))
-    cuts = np.searchsorted(bounds, bounds[-1] * np.arange(1, runs) // runs).tolist()
+    cuts = np.unique(np.searchsorted(bounds, bounds[-1] * np.arange(1, runs) // runs))
+    cuts = cuts[cuts < len(texts)].tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 

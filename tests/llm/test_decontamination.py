@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 
+import duckdb
 import pytest
 
 from pacewatch.llm import decontamination, queries
 from pacewatch.llm.decontamination import drop_contaminated, find_contamination
+from tests.comparison import assert_same_result
 from tests.llm import corpus
 from tests.llm.corpus import prose
 
@@ -101,3 +103,12 @@ def test_query_reads_and_splits_each_text_once_and_matches_brute_force(spark):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         assert list(found[row["doc_id"]].values())[1:5] == [n_words, len(hit), len(ids), digest]
     assert any(row["contaminated"] for row in found.values())
+
+
+def test_query_matches_its_sql(spark):
+    folder = corpus.given_folder()
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        expected = connection.sql(queries.BENCHMARK_OVERLAP_SQL).to_arrow_table()
+    assert_same_result(queries.benchmark_overlap(spark, folder), expected)

@@ -45,6 +45,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     }
 
 
-def test_no_documents_give_no_pieces(spark, folder):
+def test_no_documents_give_no_sequences(spark, folder):
     corpus.documents_of(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).collect() == []
+    corpus_pipeline.main(["--data", folder, "--out", f"{folder}/sequences"], spark)
+    sequences = spark.read.parquet(f"{folder}/sequences")
+    assert sequences.columns == ["sequence_id", "n_tokens", "piece_offsets", "ids"]
+    assert sequences.collect() == []
