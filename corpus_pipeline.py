@@ -3,16 +3,22 @@
 Each stage takes the documents that the stage before it kept. All but the last only remove rows,
 so any further columns pass through, and an empty table stays empty. Every result is written
 before the next stage reads it, so a lost executor never repeats an earlier stage.
+
+As a script, it writes the finished sequences: ``corpus_pipeline.py --data FOLDER --out FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewatch.llm.decontamination import drop_contaminated
 from pacewatch.llm.language_id import keep_languages, train_identifier
-from pacewatch.llm.packing import pack_documents
+from pacewatch.llm.packing import assemble_sequences, pack_documents
 from pacewatch.llm.quality import keep_quality
 from pacewatch.llm.queries import PACKING_END_ID, read_corpus_table, word_encoder
 from pacewatch.llm.simhash import drop_near_duplicates
+from pacewatch.session import create_session
 from pacewatch.sources.scratch import written
 
 
@@ -61,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Clean a corpus and write it as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder")
+    parser.add_argument("--pad-id", type=int, default=PACKING_END_ID)
+    options = parser.parse_args(arguments)
+    pieces = run(spark or create_session(), options.data)
+    assemble_sequences(pieces, options.pad_id).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
