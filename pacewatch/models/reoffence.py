@@ -38,7 +38,7 @@ def predict_reoffending(records: DataFrame) -> DataFrame:
         .where(F.col("prior_days") > 0)
     )
     # A day without any offence is taken for one on which nobody was watching.
-    watched = days.where(is_known).select("violation_date").distinct().count()
+    watched = days.where(is_known).select("violation_date").distinct().count() or 1
     histogram = sorted(collect_small(plates.groupBy("prior_days").count(), "numbers of days"))
     counts, sizes = np.array(histogram, int).reshape(-1, 2).T
     risk_by_count = F.map_from_arrays(

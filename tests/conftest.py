@@ -52,4 +52,4 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def runner(store):
-    return Runner(store, state_in_memory=True)
+    return Runner(store, state_partitions=2, state_in_memory=True)
