@@ -49,11 +49,23 @@ def to_whole_shards(
     return _receive(parcels.repartitionById(tasks, "target"), route, use, result)
 
 
-def to_split_shards(
-    rows: DataFrame, produce: Callable[[Batches], Tables], route: Route, use: Consumer, result: str
+def round_trip(
+    rows: DataFrame,
+    ask: Callable[[Batches], Tables],
+    there: Route,
+    answer: Callable[[int, Tables], Tables],
+    back: Route,
+    use: Consumer,
+    result: str,
 ) -> DataFrame:
-    """Call ``use`` with a shard and some of its records. Several tasks share a busy shard."""
-    return _receive(_send(rows, produce, route).hint("rebalance", "target"), route, use, result)
+    """Send questions to the shards that ``answer`` them, and send the answers on to ``use``.
+
+    Both are called with a shard and some of its records, since several tasks share a busy one.
+    """
+    questions = _balanced(_send(rows, ask, there))
+    divide = _first_hop(back)
+    answers = _receive(questions, there, lambda *asked: divide(answer(*asked)), PARCELS)
+    return _receive(_balanced(_further_hops(answers, back)), back, use, result)
 
 
 def pack(table: pa.Table, target: int = 0) -> pa.RecordBatch:
@@ -77,18 +89,33 @@ def unpack(batches: Batches) -> Tables:
 
 
 def _send(rows: DataFrame, produce: Callable[[Batches], Tables], route: Route) -> DataFrame:
-    """Parcels whose target is a shard. On the way there, a target stands for ``span`` shards."""
-    span = 1
-    while span * FAN_OUT < route.shards:
-        span *= FAN_OUT
-    first_hop = partial(_divide, route, span, 0)
-    parcels = rows.mapInArrow(lambda batches: first_hop(produce(batches)), PARCELS)
-    while span := span // FAN_OUT:
-        next_hop = partial(_divide, route, span)
-        parcels = _receive(parcels.hint("rebalance", "target"), route, next_hop, PARCELS)
+    """Parcels whose target is a shard."""
+    divide = _first_hop(route)
+    return _further_hops(rows.mapInArrow(lambda batches: divide(produce(batches)), PARCELS), route)
+
+
+def _spans(route: Route) -> list[int]:
+    """For each hop, the number of shards that one of its targets stands for."""
+    spans = [1]
+    while spans[0] * FAN_OUT < route.shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _first_hop(route: Route) -> Callable[[Tables], Batches]:
+    return partial(_divide, route, _spans(route)[0], 0)
+
+
+def _further_hops(parcels: DataFrame, route: Route) -> DataFrame:
+    for span in _spans(route)[1:]:
+        parcels = _receive(_balanced(parcels), route, partial(_divide, route, span), PARCELS)
     return parcels
 
 
+def _balanced(parcels: DataFrame) -> DataFrame:
+    return parcels.hint("rebalance", "target")
+
+
 def _divide(route: Route, span: int, _origin: int, tables: Tables) -> Batches:
     for table in filter(len, tables):
         targets = route.key(table) % route.shards // span

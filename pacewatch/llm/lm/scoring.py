@@ -1,5 +1,6 @@
 """Scoring documents: words and trigrams go to their shards, and sums per document come back."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.llm.lm import tokens
-from pacewatch.llm.lm.exchange import Batches, Route, Tables, to_split_shards
+from pacewatch.llm.lm.exchange import Batches, Route, Tables, round_trip
 from pacewatch.llm.lm.model import TIDY_SHUFFLES, NgramModel, map_arrays
 from pacewatch.llm.lm.trie import VALUE_STEP, Trie, steps_at
 from pacewatch.llm.words import Words, bounds_of
@@ -19,6 +20,7 @@ from pacewatch.sources.scratch import written
 
 _OCCURRENCES = pa.schema({"word": pa.string(), "doc_ids": pa.list_(pa.int64())})
 _QUESTIONS = pa.schema({"path": pa.int64(), "doc_id": pa.int64()})
+_OF_WORDS = ("n_tokens", "n_known", "log_counts", "in_class")
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -34,23 +36,10 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     spark = documents.sparkSession
     prepare_workers(spark)
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    of_words = to_split_shards(
-        rows,
-        _occurrences,
-        Route(_OCCURRENCES, tokens.by_word, model.word_shards),
-        partial(_look_up_words, model.path),
-        "doc_id long, n_tokens double, n_known double, log_counts double, in_class double",
-    )
-    of_ngrams = to_split_shards(
-        rows,
-        _questions,
-        Route(_QUESTIONS, tokens.by_pair, model.trie_shards),
-        partial(_look_up_ngrams, model.path),
-        "doc_id long, steps double",
-    )
-    with fallback_settings(spark, TIDY_SHUFFLES):
-        of_words = written(_summed(of_words), "word-scores")
-        of_ngrams = written(_summed(of_ngrams), "ngram-scores")
+    by_word = Route(_OCCURRENCES, tokens.by_word, model.word_shards)
+    by_ending = Route(_QUESTIONS, tokens.by_pair, model.trie_shards)
+    of_words = _sums(rows, _occurrences, by_word, partial(_look_up_words, model.path), _OF_WORDS)
+    of_ngrams = _sums(rows, _questions, by_ending, partial(_look_up_ngrams, model.path), ["steps"])
     log_total = float(np.log10(model.tokens + 0.5 * (model.distinct_tokens + 1)))
     return _summed(of_words.unionByName(of_ngrams, allowMissingColumns=True)).select(
         "doc_id",
@@ -61,6 +50,37 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     )
 
 
+def _sums(
+    rows: DataFrame,
+    ask: Callable[[Batches], Tables],
+    there: Route,
+    answer: Callable[[int, Tables], Tables],
+    measures: Sequence[str],
+) -> DataFrame:
+    """Each document's sums of the shards' answers, written out.
+
+    Every shard that a document touches has a part of its sums, so with many shards the parts are
+    nearly as many as the tokens. They therefore travel in parcels too.
+    """
+    spark = rows.sparkSession
+    parts = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(measures, pa.float64())})
+    back = Route(parts, _by_owner, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    result = ", ".join(["doc_id long", *(f"{name} double" for name in measures)])
+    sums = _summed(round_trip(rows, ask, there, answer, back, _add_up, result))
+    with fallback_settings(spark, TIDY_SHUFFLES):
+        return written(sums, "document-scores")
+
+
+def _by_owner(parts: pa.Table) -> np.ndarray:
+    return tokens.scrambled(parts["doc_id"].fill_null(0).to_numpy())
+
+
+def _add_up(_shard: int, tables: Tables) -> Batches:
+    for parts in tables:
+        measures = {name: parts[name].to_numpy() for name in parts.column_names[1:]}
+        yield from _by_document(parts["doc_id"].combine_chunks(), measures).to_batches()
+
+
 def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
@@ -79,7 +99,7 @@ def _occurrences(batches: Batches) -> Tables:
         yield pa.table([words.distinct, lists], schema=_OCCURRENCES)
 
 
-def _look_up_words(path: str, shard: int, tables: Tables) -> Batches:
+def _look_up_words(path: str, shard: int, tables: Tables) -> Tables:
     known = map_arrays(f"{path}/words-{shard}.arrow")
     # An unseen class has the mass of one unseen word, which so gets all of its probability.
     masses = np.full(tokens.ID_COUNT, 0.5)
@@ -105,7 +125,7 @@ def _questions(batches: Batches) -> Tables:
         yield pa.table([paths[order], doc_ids], schema=_QUESTIONS)
 
 
-def _look_up_ngrams(path: str, shard: int, tables: Tables) -> Batches:
+def _look_up_ngrams(path: str, shard: int, tables: Tables) -> Tables:
     unigrams = map_arrays(f"{path}/root.arrow")["values"]
     trie = Trie(map_arrays(f"{path}/trie-{shard}.arrow"))
     for table in tables:
@@ -117,9 +137,9 @@ def _look_up_ngrams(path: str, shard: int, tables: Tables) -> Batches:
 
 def _by_document(
     doc_ids: pa.Array, measures: dict[str, np.ndarray], repeats: np.ndarray | int = 1
-) -> pa.RecordBatch:
+) -> pa.Table:
     """The sums of measures, each of which holds for the next ``repeats`` of ``doc_ids``."""
     encoded = doc_ids.dictionary_encode(null_encoding="encode")
     owners = encoded.indices.to_numpy().astype(np.intp)
     sums = [np.bincount(owners, one.repeat(repeats)).astype(float) for one in measures.values()]
-    return pa.record_batch([encoded.dictionary, *sums], ["doc_id", *measures])
+    return pa.table([encoded.dictionary, *sums], ["doc_id", *measures])

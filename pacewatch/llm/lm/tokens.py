@@ -67,5 +67,9 @@ def by_word(table: pa.Table) -> np.ndarray:
 
 def by_pair(table: pa.Table) -> np.ndarray:
     """A key that keeps paths together if their first two ids agree, and spreads a frequent word."""
-    pairs = table["path"].to_numpy().view(np.uint64) >> ID_BITS
-    return (pairs * 0x9E3779B97F4A7C15 >> 32).view(np.int64)
+    return scrambled(table["path"].to_numpy() >> ID_BITS)
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A non-negative hash of each long, by multiplying with the golden ratio."""
+    return (numbers.view(np.uint64) * 0x9E3779B97F4A7C15 >> 32).view(np.int64)
