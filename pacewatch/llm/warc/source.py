@@ -73,7 +73,7 @@ _COMPARISONS = {
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session."""
+    """Make ``format("warc")`` available in a session. Read through ``read_warc``, not directly."""
     prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(WarcSource)
