@@ -89,7 +89,7 @@ def _faults(node: Column) -> Column:
     path, value, schema = node["path"], node["value"], node["schema"]
     allowed = F.coalesce(_part(schema, "type", _TEXTS), F.array(_part(schema, "type", "string")))
 
-    def judge(text: Column) -> Column:
+    def broken_by(text: Column) -> Column:
         kinds = F.create_map(*(F.lit(part) for entry in _TYPES.items() for part in entry))
         kind = F.coalesce(kinds[F.substring(text, 1, 1)], F.lit("number"))
         number = F.when(kind == "number", _part(value, "", "double"))
@@ -108,4 +108,4 @@ def _faults(node: Column) -> Column:
     present = F.map_keys(_part(value, "", _MEMBERS))
     absent = F.array_except(_part(schema, "required", _TEXTS), present)
     missing = F.transform(absent, lambda key: F.concat(F.lit("missing "), path, F.lit("."), key))
-    return _joined(let(F.to_json(value), judge), missing)
+    return _joined(let(F.to_json(value), broken_by), missing)
