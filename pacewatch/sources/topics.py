@@ -115,10 +115,9 @@ class FolderTopics:
 
     def restore(self, topic: str, messages: DataFrame) -> None:
         """Add recorded messages to a topic under the partitions and offsets that they had."""
-        newest = messages.groupBy("msg_partition").max("msg_offset")
         concurrently(
             self.spark,
-            lambda: self._note_offsets(topic, dict(newest.collect())),
+            lambda: self._note_offsets(topic, _newest_of(messages)),
             lambda: self._write(topic, messages),
         )
 
@@ -148,8 +147,12 @@ class FolderTopics:
         return f"{self.root}/offsets/{_file_name(topic)}"
 
     def _newest_offsets(self, topic: str) -> dict[int, int]:
-        latest = files.last_match(self.spark, self._notes_folder(topic), "[0-9]*.json")
-        return dict(json.loads(files.read_text(self.spark, latest))) if latest else {}
+        """The latest note. Only a topic that was filled by other means has to be scanned."""
+        if latest := files.last_match(self.spark, self._notes_folder(topic), "[0-9]*.json"):
+            return dict(json.loads(files.read_text(self.spark, latest)))
+        if not files.list_names(self.spark, self._folder(topic)):
+            return {}
+        return _newest_of(self.read(topic))
 
     def _note_offsets(self, topic: str, added: dict[int, int]) -> None:
         folder = self._notes_folder(topic)
@@ -166,5 +169,9 @@ class FolderTopics:
         return dict(json.loads(files.read_text(self.spark, path)))
 
 
+def _newest_of(messages: DataFrame) -> dict[int, int]:
+    return dict(messages.groupBy("msg_partition").max("msg_offset").collect())
+
+
 def _file_name(topic: str) -> str:
     return f"topic-{quote(topic, safe='')}"
