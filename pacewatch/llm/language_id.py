@@ -135,11 +135,11 @@ def _examples(labelled: DataFrame, max_examples: int, seed: int) -> list[Row]:
         return []
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**31))
     # A row's draw times its language's size estimates its rank within that language.
-    rank = draw.cast("double") * F.create_map(*(F.lit(v) for row in sizes for v in row))[rows.lang]
+    rank = draw / 2**31 * F.create_map(*(F.lit(value) for row in sizes for value in row))[rows.lang]
     room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1
     excerpt = F.substring("text", (draw % room + 1).cast("int"), EXCERPT_CHARACTERS)
     ranked = rows.select(rank.alias("rank"), "lang", excerpt.alias("excerpt"))
-    usable = ranked.where(F.col("excerpt").rlike(_LETTER))
+    usable = ranked.where((F.col("rank") < max_examples) & F.col("excerpt").rlike(_LETTER))
     return usable.orderBy(*usable.columns).limit(max_examples).repartition(1).collect()
 
 
