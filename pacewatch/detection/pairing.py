@@ -56,13 +56,12 @@ def pair_sightings(
 
     With ``how="left"``, a start without a partner gives one row whose end columns are null.
 
-    Time slots cannot spread the copies of a single sighting. Spark splits such a flood itself,
-    except among the ends of a left join. With ``fold`` the copies are counted before the join and
-    restored after it, for the same result at the price of more shuffles. By default that is done
-    for a left join in which one instant holds many of the rows.
+    Time slots cannot spread the copies of a single sighting. With ``fold`` they are counted
+    before the join and restored after it, for the same result at the price of more shuffles.
+    By default that is done for a batch in which one instant holds many of the rows.
     """
     if fold is None:
-        fold = how == "left" and is_flooded(sightings, F.unix_micros("event_time"))
+        fold = is_flooded(sightings, F.unix_micros("event_time"))
     pairs = _pair_batch(usable_sightings(sightings), cameras, how, fold)
     return pairs.select(*PAIR_COLUMNS, "distance_km")
 

@@ -68,7 +68,8 @@ def detect_distinct_average(sightings: DataFrame, cameras: DataFrame) -> DataFra
 
     Copies of a sighting are dropped before pairing, where they would multiply each other.
     """
-    return detect_average(usable_sightings(sightings).dropDuplicates(list(PASS_KEY)), cameras)
+    passes = usable_sightings(sightings).dropDuplicates(list(PASS_KEY))
+    return as_average_violations(pair_sightings(passes, cameras, fold=False))
 
 
 def detect_distinct(sightings: DataFrame, cameras: DataFrame) -> DataFrame:

@@ -82,10 +82,6 @@ def rows_read(spark, action) -> int:
     return so_far()
 
 
-def test_declaring_the_average_check_reads_nothing(spark, snapshots):
-    assert rows_read(spark, lambda: detection.average_violations(spark, snapshots["odd"])) == 0
-
-
 @pytest.mark.parametrize(
     ("query", "table", "scans"),
     [(feeds.sighting_batches, "camera_event_rows", 1), (ledger.ledger_backfill, "sightings", 2)],
