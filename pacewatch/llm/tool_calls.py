@@ -5,8 +5,8 @@ see each call after the results that it depends on, and each result right after
 and results are hash-joined on their id, and the calls of a message are put into layers by Kahn's
 topological sort. Each layer becomes a message, followed by its results.
 
-The joins have one row per id on their build side, and a transcript is cut into parts of bounded
-length, so no task gathers a very long conversation.
+The joins have one row per id on their build side, and a transcript is cut into rows of bounded
+length, so no task gathers a very long conversation, even if all its messages claim the same turn.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,17 +23,22 @@ MESSAGES = (
     f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
 )
 TURNS_PER_PART = 1_024
+MESSAGES_PER_PIECE = 4_096
 
 _KEY = ["conv_id", "call_id"]
+_PART_KEY = ["conv_id", "part"]
 
 
 def format_tool_chats(
-    messages: DataFrame, tools: DataFrame, turns_per_part: int = TURNS_PER_PART
+    messages: DataFrame,
+    tools: DataFrame,
+    turns_per_part: int = TURNS_PER_PART,
+    messages_per_piece: int = MESSAGES_PER_PIECE,
 ) -> DataFrame:
     """Link, order, check and serialise ``MESSAGES``, in which results have the role ``tool``.
 
     ``tools`` holds each tool's ``name`` and the JSON Schema of its ``parameters``. The result has
-    a row per ``conv_id`` and ``part`` of ``turns_per_part`` turns, with:
+    a row per ``conv_id``, ``part`` of ``turns_per_part`` turns and ``piece``, with:
 
     - ``transcript``, a JSON array of ``n_messages`` messages. It has no white space and no null
       fields, and keys are sorted at every depth, so equal content gives equal text;
@@ -49,7 +54,9 @@ def format_tool_chats(
     - of a result, which then stays at its own turn: ``orphan_result`` or ``duplicate_result``;
     - ``unplaced``, for a message without ``conv_id`` or ``turn``. It is a row of its own.
 
-    Messages of the same turn are ordered by a hash of their content.
+    Messages of the same turn are ordered by a hash of their content. A part is piece 0, unless such
+    ties give it over ``messages_per_piece`` messages. It then comes in pieces of about that size at
+    most, whose numbers rise, with gaps, in the order of the transcript.
     """
     content = F.to_json(F.struct("turn", "role", "text", "tool_calls", "tool_call_id"))
     rows = messages.select(
@@ -72,7 +79,10 @@ def format_tool_chats(
         _call_problems(calls, links, tools),
         _dependency_problems(calls, links),
     ]
-    return _transcripts(union_all(entries), turns_per_part)
+    part = F.when(_is_placed(), F.floor(F.col("place.turn") / turns_per_part))
+    crowded = _crowded_parts(rows.withColumn("part", part), messages_per_piece)
+    parted = union_all(entries).withColumn("part", part).join(crowded, _PART_KEY, "left")
+    return _transcripts(parted.withColumn("piece", _piece(turns_per_part)))
 
 
 def _place(turn: Column, digest: Column, layer: Column, slot: Column) -> Column:
@@ -231,24 +241,38 @@ def _dependency_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     return _entries(unmet, F.col("place"), None, F.lit(["unmet_dependency"]))
 
 
-def _transcripts(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    """Gather the entries by part. Sets fold exact repeats before they are shuffled."""
+def _crowded_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """The parts with over ``limit`` different messages, and the ``slices`` that a turn needs."""
+    too_many = F.col("count") > limit
+    # A plain count reads no text and clears nearly every part.
+    suspects = lookup_table(rows.groupBy(*_PART_KEY).count().where(too_many))
+    distinct = rows.join(suspects, _PART_KEY, "left_semi").select(*_PART_KEY, "place").distinct()
+    sizes = distinct.groupBy(*_PART_KEY).count().where(too_many)
+    return lookup_table(sizes.select(*_PART_KEY, F.ceil(F.col("count") / limit).alias("slices")))
+
+
+def _piece(turns_per_part: int) -> Column:
+    """Cut each turn of a crowded part into equal ranges of the digests that order its messages."""
+    slices = F.col("slices")
+    within_turn = F.shiftright((F.shiftright("place.digest", 32) + 2**31) * slices, 32)
+    return F.coalesce(F.pmod("place.turn", F.lit(turns_per_part)) * slices + within_turn, F.lit(0))
+
+
+def _transcripts(entries: DataFrame) -> DataFrame:
+    """Gather the entries by piece. Sets fold exact repeats before they are shuffled."""
     turn = F.col("place.turn")
     problems = F.transform(
         "problems", lambda one: F.struct(turn.alias("turn"), "call_id", one.alias("problem"))
     )
     message = F.when(F.col("message").isNotNull(), F.struct("place", "calls", "message"))
-    parts = entries.groupBy(
-        "conv_id",
-        F.when(_is_placed(), F.floor(turn / turns_per_part)).alias("part"),
-        F.when(~_is_placed(), F.col("place.digest")).alias("alone"),
-    ).agg(
+    alone = F.when(~_is_placed(), F.col("place.digest")).alias("alone")
+    pieces = entries.groupBy(*_PART_KEY, "piece", alone).agg(
         F.sort_array(F.collect_set(message)).alias("messages"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(problems)))).alias("problems"),
     )
-    return parts.select(
-        "conv_id",
-        "part",
+    return pieces.select(
+        *_PART_KEY,
+        "piece",
         F.concat(F.lit("["), F.array_join("messages.message", ","), F.lit("]")).alias("transcript"),
         F.size("messages").alias("n_messages"),
         F.aggregate("messages.calls", F.lit(0), lambda total, more: total + more).alias("n_calls"),

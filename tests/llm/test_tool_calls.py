@@ -74,13 +74,13 @@ CHATS = {
 }
 
 
-def transcripts(spark, rows):
+def transcripts(spark, rows, **options):
     tools = [("any", None), ("weather", json.dumps(WEATHER)), ("weather", json.dumps(WEATHER))]
     messages = corpus.with_clashes(corpus.table_of(spark, rows, MESSAGES), "place", "call_id")
     schemas = corpus.table_of(spark, tools, "name string, parameters string")
-    result = format_tool_chats(messages, schemas)
+    result = format_tool_chats(messages, schemas, **options)
     corpus.assert_native(result)
-    return result.orderBy("part", "transcript").collect()
+    return result.orderBy("part", "piece", "transcript").collect()
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +103,7 @@ def test_a_transcript_is_ordered_by_dependency_and_canonical(formatted):
         {"role": "assistant", "content": "No."},
     ]
     text = json.dumps(expected, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert formatted["tidy"] == [(0, 0, text, 6, 2, [])]
+    assert formatted["tidy"] == [(0, 0, 0, text, 6, 2, [])]
 
 
 def test_layers_match_a_topological_sort(formatted):
@@ -151,6 +151,19 @@ def test_a_long_conversation_comes_in_parts(formatted):
     assert parts == [(0, 1024), (1, 1024), (2, 452)]
 
 
+def test_a_crowded_turn_comes_in_pieces_that_join_up_to_the_same_transcript(spark):
+    tied = [say(1, "user", f"tie {n}") for n in range(1_000)]
+    rows = [(0, *row) for row in [*CHATS["tidy"][:4], answer(4, "a"), answer(1, "stray"), *tied]]
+    rows += [(1, *say(turn, "user", "again")) for turn in range(3)] * 500
+    whole, repeated = sorted(transcripts(spark, rows))
+    *pieces, still_repeated = sorted(transcripts(spark, rows, messages_per_piece=100))
+    assert still_repeated == repeated
+    assert max(row.n_messages for row in pieces) < 150
+    joined = [message for row in pieces for message in json.loads(row.transcript)]
+    assert joined == json.loads(whole.transcript)
+    assert [problem for row in pieces for problem in row.problems] == whole.problems != []
+
+
 def test_no_messages_give_no_transcripts(spark):
     assert transcripts(spark, []) == []
 
