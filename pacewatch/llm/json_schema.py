@@ -1,9 +1,18 @@
 """Parsing JSON and checking it against a JSON Schema, as column expressions.
 
-The keywords that are checked are ``type``, ``enum``, ``minimum``, ``maximum``, ``required``,
-``properties``, ``additionalProperties`` and ``items``, at any depth. Others are ignored.
+These keywords are checked, at any depth:
+
+- of any value: ``type``, ``enum``, ``const`` and ``allOf``;
+- of numbers: ``minimum``, ``maximum``, ``exclusiveMinimum`` and ``exclusiveMaximum``;
+- of strings: ``minLength`` and ``maxLength``, in code points;
+- of arrays: ``items``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+- of objects: ``required``, ``properties`` and ``additionalProperties``.
+
+Others, such as ``anyOf``, ``pattern`` and ``$ref``, are ignored.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,12 +65,21 @@ def _part(variant: Column, key: str, kind: str) -> Column:
     return F.try_variant_get(variant, f"$.{key}" if key else "$", kind)
 
 
+def _json(schema: Column, key: str) -> Column:
+    return F.to_json(_part(schema, key, "variant"))
+
+
+def _bound(schema: Column, key: str) -> Column:
+    """A keyword's number. A plain cast would take the booleans of older schemas for 0 and 1."""
+    return _json(schema, key).try_cast("double")
+
+
 def _joined(*lists: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*lists)))
 
 
 def _children(node: Column) -> Column:
-    """The members and elements of a node's value that have a schema of their own."""
+    """The members and elements that have a schema of their own, and the value under ``allOf``."""
     path, value, schema = node["path"], node["value"], node["schema"]
 
     def members(declared: Column) -> Column:
@@ -80,7 +98,8 @@ def _children(node: Column) -> Column:
         _part(value, "", _ELEMENTS),
         lambda one, i: _node(F.format_string("%s[%d]", path, i), one, items),
     )
-    children = _joined(let(_part(schema, "properties", _MEMBERS), members), elements)
+    again = F.transform(_part(schema, "allOf", _ELEMENTS), lambda one: _node(path, value, one))
+    children = _joined(let(_part(schema, "properties", _MEMBERS), members), elements, again)
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
@@ -95,12 +114,21 @@ def _faults(node: Column) -> Column:
         number = F.when(kind == "number", _part(value, "", "double"))
         own_types = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
         choices = F.transform(_part(schema, "enum", _ELEMENTS), lambda one: F.to_json(one))
+        length = F.when(text.startswith('"'), F.length(_part(value, "", "string")))
+        elements = F.when(text.startswith("["), _part(value, "", _ELEMENTS))
+        size = F.array_size(elements)
+        different = F.array_size(F.array_distinct(F.transform(elements, lambda e: F.to_json(e))))
+        bound = partial(_bound, schema)
         broken = {
             "not_allowed": ~_part(schema, "", "boolean"),
             "wrong_type": ~F.arrays_overlap(allowed, own_types),
             "not_in_enum": ~F.array_contains(choices, text),
-            "too_small": number < _part(schema, "minimum", "double"),
-            "too_large": number > _part(schema, "maximum", "double"),
+            "not_the_constant": _json(schema, "const") != text,
+            "too_small": (number < bound("minimum")) | (number <= bound("exclusiveMinimum")),
+            "too_large": (number > bound("maximum")) | (number >= bound("exclusiveMaximum")),
+            "too_short": (length < bound("minLength")) | (size < bound("minItems")),
+            "too_long": (length > bound("maxLength")) | (size > bound("maxItems")),
+            "repeated_items": _part(schema, "uniqueItems", "boolean") & (different < size),
         }
         named = (F.when(test, F.concat(F.lit(f"{name} "), path)) for name, test in broken.items())
         return F.array_compact(F.array(*named))

@@ -168,6 +168,12 @@ def test_no_messages_give_no_transcripts(spark):
     assert transcripts(spark, []) == []
 
 
+def violations(spark, texts, schema):
+    table = corpus.table_of(spark, [(text,) for text in texts], "text string", 1)
+    found = schema_violations(parse_json(F.col("text")), parse_json(F.lit(json.dumps(schema))))
+    return dict(table.select("text", found).collect())
+
+
 def test_schema_violations(spark):
     cases = {
         '{"city": "x", "days": 2.0, "unit": "F", "stops": [{"km": 1e3}]}': [],
@@ -183,9 +189,29 @@ def test_schema_violations(spark):
         ],
         "[1]": ["wrong_type $"],
     }
-    texts = corpus.table_of(spark, [(text,) for text in cases], "text string", 1)
-    found = schema_violations(parse_json(F.col("text")), parse_json(F.lit(json.dumps(WEATHER))))
-    assert dict(texts.select("text", found).collect()) == cases
+    assert violations(spark, cases, WEATHER) == cases
+
+
+def test_lengths_open_bounds_constants_and_combined_schemas(spark):
+    properties = {
+        "code": {"minLength": 2, "maxLength": 3},
+        "tags": {"minItems": 1, "maxItems": 2, "uniqueItems": True},
+        "share": {"exclusiveMinimum": 0, "exclusiveMaximum": 1},
+        "old": {"minimum": 0, "exclusiveMinimum": False},
+        "none": {"const": None},
+        "both": {"allOf": [{"type": "integer"}, {"allOf": [{"const": 2}]}]},
+    }
+    cases = {
+        '{"code": "😀😀😀", "tags": [1, "1"], "share": 0.5, "old": 0, "none": null}': [],
+        '{"code": [], "tags": "", "share": "7", "both": 2.0}': [],
+        '{"code": "a", "tags": []}': ["too_short $.code", "too_short $.tags"],
+        '{"code": "abcd", "tags": [1, 2, 3]}': ["too_long $.code", "too_long $.tags"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2, "a": 1}]}': ["repeated_items $.tags"],
+        '{"share": 0, "none": 0}': ["not_the_constant $.none", "too_small $.share"],
+        '{"share": 1}': ["too_large $.share"],
+        '{"both": 2.5}': ["wrong_type $.both", "not_the_constant $.both"],
+    }
+    assert violations(spark, cases, {"properties": properties}) == cases
 
 
 def test_only_one_whole_value_is_json(spark):
