@@ -8,6 +8,7 @@ member has to be inflated to find its end, but is thrown away piece by piece.
 import base64
 import hashlib
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -19,6 +20,7 @@ _GZIP_WITH_LENGTHS = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _LENGTHS = struct.Struct("<II")
 _RECORD_END = b"\r\n\r\n"
 _MAX_LINE_BYTES = 16 * 1024 * 1024
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(;[^\r\n]*)?\r\n")
 
 
 class Record:
@@ -75,6 +77,24 @@ def read_fields(stream: BinaryIO | Record) -> dict[str, str]:
     return fields
 
 
+def join_chunks(body: bytes) -> bytes:
+    """An HTTP body without its chunked transfer coding.
+
+    Some crawlers undo the coding but keep its header, so a body that is no complete series of
+    chunks is returned as it is.
+    """
+    chunks, place = [], 0
+    while size := _CHUNK_SIZE.match(body, place):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[start:end])
+        place = end + 2
+    return body
+
+
 def format_head(first_line: str, fields: Mapping[str, object]) -> bytes:
     """A first line, the fields that are not None, and the blank line that ends them."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]

@@ -85,8 +85,9 @@ def read_warc(
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     Name the ``columns`` that you need, since Spark does not prune those of a Python source. A
-    header that a record lacks is null. A damaged record, or a payload that does not match its
-    SHA-1 digest, is an error. The options are ``partition_bytes`` and ``verify_digests``.
+    header that a record lacks is null. A chunked payload is joined, but keeps any content coding.
+    A damaged record, or a payload that does not match its SHA-1 digest, is an error. The options
+    are ``partition_bytes`` and ``verify_digests``.
     """
     register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
@@ -189,10 +190,14 @@ class WarcReader(datasource.DataSourceReader):
             found["http_status"] = int(status) if status.isdigit() else None
             found["http_headers"] = records.read_fields(record)
         if "payload" in columns and row["record_type"] != "revisit":
-            found["payload"] = record.read()
+            body = record.read()
+            coding = found.get("http_headers", {}).get("transfer-encoding", "").lower()
+            found["payload"] = records.join_chunks(body) if coding.endswith("chunked") else body
             stated = row["payload_digest"] or ""
             checkable = stated.startswith("sha1:") and len(stated) == len("sha1:") + 32
-            if self._verify and checkable and stated != records.payload_digest(found["payload"]):
+            # Writers disagree on whether the digest covers the framing of chunks.
+            digests = map(records.payload_digest, [found["payload"], body])
+            if self._verify and checkable and stated not in digests:
                 raise ValueError(f"the payload at byte {record.offset} does not match its digest")
         return found
 

@@ -26,6 +26,8 @@ FOREIGN = [
     b"Content-Length: 0\r\n\r\n\r\n\r\n",
 ]
 
+CHUNKED = b"5\r\none\r\n\r\nC;note=1\r\ntwo and more\r\n0\r\nExpires: 0\r\n\r\n"
+
 
 def expected_records(pages, min_bytes=0):
     first = {}
@@ -115,6 +117,25 @@ def test_a_payload_must_match_its_digest(tmp_path):
         read_directly(tmp_path / "crawl.warc")
 
 
+@pytest.mark.parametrize(
+    ("body", "digested", "payload"),
+    [
+        (CHUNKED, b"one\r\ntwo and more", b"one\r\ntwo and more"),
+        (CHUNKED, CHUNKED, b"one\r\ntwo and more"),
+        (b"0\r\n\r\n", b"", b""),
+        (b"already joined",) * 3,
+        (CHUNKED[:20],) * 3,
+    ],
+    ids=["digest of the payload", "digest of the chunks", "empty", "not chunked", "cut off"],
+)
+def test_a_chunked_response_gives_its_payload(tmp_path, body, digested, payload):
+    head = records.format_head("HTTP/1.1 200 OK", {"Transfer-Encoding": "Chunked"})
+    digest = records.payload_digest(digested)
+    fields = {"Content-Type": "application/http", "WARC-Payload-Digest": digest}
+    (tmp_path / "crawl.warc").write_bytes(records.format_record(fields, head + body))
+    assert [row["payload"] for row in read_directly(tmp_path)] == [payload]
+
+
 def test_header_filters_are_pushed_down_and_do_not_outlive_their_query(spark, tmp_path):
     (tmp_path / "crawl.warc").write_bytes(b"".join(FOREIGN))
     table = read_warc(spark, str(tmp_path), ["record_type", "target_uri"])
