@@ -36,3 +36,10 @@ def lower_words(text: Column | str, separators: str = WHITE_SPACE) -> Column:
 def window_starts(count: Column, width: Column | int) -> Column:
     """The places, from 0, at which ``width`` of ``count`` items begin; 0 alone if too few."""
     return F.sequence(F.lit(0), F.greatest(count - width, F.lit(0)))
+
+
+def run_starts(lists: Column) -> Column:
+    """Where each list begins, from 0, once they are flattened. Takes time linear in their size."""
+    marks = F.transform(lists, lambda one: F.sequence(F.lit(0), F.size(one)))
+    marked = F.transform(F.flatten(marks), lambda mark, place: F.when(mark == 0, place))
+    return F.transform(F.array_compact(marked), lambda place, marks_before: place - marks_before)

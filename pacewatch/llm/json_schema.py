@@ -2,13 +2,18 @@
 
 These keywords are checked, at any depth:
 
-- of any value: ``type``, ``enum``, ``const`` and ``allOf``;
-- of numbers: ``minimum``, ``maximum``, ``exclusiveMinimum`` and ``exclusiveMaximum``;
-- of strings: ``minLength`` and ``maxLength``, in code points;
-- of arrays: ``items``, ``minItems``, ``maxItems`` and ``uniqueItems``;
-- of objects: ``required``, ``properties`` and ``additionalProperties``.
-
-Others, such as ``anyOf``, ``pattern`` and ``$ref``, are ignored.
+- of any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not``, ``if``,
+  ``then``, ``else``, and ``$ref`` with a pointer into the same schema, which may recurse;
+- of numbers: ``minimum``, ``maximum``, their exclusive forms and ``multipleOf``;
+- of strings: ``minLength`` and ``maxLength``, in code points, and ``pattern``, as Java reads it;
+- of arrays: ``prefixItems``, ``items``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+- of objects: ``required``, ``properties``, ``patternProperties`` and ``additionalProperties``.
+
+Others, such as ``format`` and ``contains``, are ignored.
+
+Expressions cannot call themselves, so the check makes two sweeps. The first goes down level by
+level, pairing parts of the value with the schemas that apply to them. The second goes up again,
+and judges each pair by its own faults and the verdicts of its children.
 """
 
 from functools import partial
@@ -16,12 +21,24 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pacewatch.llm.expressions import let
+from pacewatch.llm.expressions import let, run_starts
 
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
 _TEXTS = "array<string>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+
+# A node's ``role`` is the keyword that decides what its faults mean to its parent, and its
+# ``references`` are those that were followed since the last step into the value.
+_NODES = (
+    "array<struct<path: string, value: variant, schema: variant, role: string,"
+    f" references: {_TEXTS}>>"
+)
+_LEVELS = (
+    f"array<array<struct<path: string, role: string, faults: {_TEXTS},"
+    " first_child: int, children: int>>>"
+)
+_VERDICTS = f"array<struct<role: string, faults: {_TEXTS}>>"
+_BINDING = "allOf"
 
 # A JSON value's type by its first character; anything else starts a number.
 _TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
@@ -40,29 +57,71 @@ def parse_json(text: Column) -> Column:
 def schema_violations(value: Column, schema: Column) -> Column:
     """What the variant ``value`` breaks of the variant ``schema``, such as ``missing $.query``.
 
-    The value is walked one level at a time. A null schema allows everything.
+    A null schema allows everything. A ``pattern`` that does not compile, or a reference that leads
+    nowhere or in a circle, gives ``bad_schema`` for the value that it should have judged. Among
+    ``patternProperties``, such a pattern matches no key.
     """
 
     def descend(state: Column, _level: Column) -> Column:
-        faults = F.concat(state["faults"], F.flatten(F.transform(state["nodes"], _faults)))
-        children = F.flatten(F.transform(state["nodes"], _children))
-        return F.struct(children.alias("nodes"), faults.alias("faults"))
+        nodes = state["nodes"]
 
-    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array()).cast(
-        f"struct<nodes: {_NODES}, faults: {_TEXTS}>"
-    )
-    # A schema cannot be nested deeper than it has braces.
-    depth = F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0))
-    return F.aggregate(F.sequence(F.lit(0), depth), start, descend)["faults"]
+        def deeper(families: Column) -> Column:
+            def summary(first: Column, i: Column) -> Column:
+                node = nodes[i]
+                return F.struct(
+                    node["path"].alias("path"),
+                    node["role"].alias("role"),
+                    let(node, lambda bound: _faults(bound, schema)).alias("faults"),
+                    first.alias("first_child"),
+                    F.size(families[i]).alias("children"),
+                )
+
+            levels = F.array_prepend(state["levels"], F.transform(run_starts(families), summary))
+            return F.struct(F.flatten(families).alias("nodes"), levels.alias("levels"))
 
+        families = F.transform(nodes, lambda node: _children(node, schema))
+        return F.when(F.size(nodes) > 0, let(families, deeper)).otherwise(state)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    def ascend(below: Column, level: Column) -> Column:
+        def judged(node: Column) -> Column:
+            children = F.slice(below, node["first_child"] + 1, node["children"])
+            return let(children, lambda verdicts: _verdict(node, verdicts))
+
+        return F.transform(level, judged)
+
+    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array()).cast(
+        f"struct<nodes: {_NODES}, levels: {_LEVELS}>"
+    )
+    walked = F.aggregate(F.sequence(F.lit(0), _most_levels(value, schema)), start, descend)
+    return F.aggregate(walked["levels"], F.array().cast(_VERDICTS), ascend)[0]["faults"]
+
+
+def _most_levels(value: Column, schema: Column) -> Column:
+    """Each level enters an object of the schema. Only a reference leads to the same one again."""
+    text = F.to_json(schema)
+    visits = F.when(text.contains('"$ref"'), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")) + 1)
+    return F.coalesce(F.regexp_count(text, F.lit(r"\{")), F.lit(0)) * F.coalesce(visits, F.lit(1))
+
+
+def _node(
+    path: Column,
+    value: Column,
+    schema: Column,
+    role: Column | str = _BINDING,
+    references: Column | None = None,
+) -> Column:
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        schema.alias("schema"),
+        F.lit(role).alias("role"),
+        (F.array().cast(_TEXTS) if references is None else references).alias("references"),
+    )
 
 
 def _part(variant: Column, key: str, kind: str) -> Column:
     """A member, or without a key the value itself, if it has the given type; else null."""
-    return F.try_variant_get(variant, f"$.{key}" if key else "$", kind)
+    return F.try_variant_get(variant, f"$['{key}']" if key else "$", kind)
 
 
 def _json(schema: Column, key: str) -> Column:
@@ -78,35 +137,108 @@ def _joined(*lists: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*lists)))
 
 
-def _children(node: Column) -> Column:
-    """The members and elements that have a schema of their own, and the value under ``allOf``."""
-    path, value, schema = node["path"], node["value"], node["schema"]
+def _matches(text: Column, pattern: Column) -> Column:
+    """Whether the pattern occurs in the text; null, and no failed job, if it does not compile."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull() & compiled.isNotNull(), F.rlike(text, pattern))
 
-    def members(declared: Column) -> Column:
-        others = _part(schema, "additionalProperties", "variant")
-        return F.transform(
-            F.map_entries(_part(value, "", _MEMBERS)),
-            lambda entry: _node(
-                F.concat_ws(".", path, entry["key"]),
-                entry["value"],
-                F.coalesce(declared[entry["key"]], others),
-            ),
-        )
-
-    items = _part(schema, "items", "variant")
-    elements = F.transform(
-        _part(value, "", _ELEMENTS),
-        lambda one, i: _node(F.format_string("%s[%d]", path, i), one, items),
-    )
-    again = F.transform(_part(schema, "allOf", _ELEMENTS), lambda one: _node(path, value, one))
-    children = _joined(let(_part(schema, "properties", _MEMBERS), members), elements, again)
+
+def _target(node: Column, root: Column) -> Column:
+    """The schema that a node refers to; null if there is none or the node has come from there."""
+
+    def enter(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(_part(schema, "", _ELEMENTS), key.try_cast("int"))
+        return F.coalesce(_part(schema, "", _MEMBERS)[key], element)
+
+    reference = _part(node["schema"], "$ref", "string")
+    pointer = F.try_url_decode(F.replace(reference, F.lit("+"), F.lit("%2B")))
+    usable = reference.rlike("^#(/|$)") & ~F.array_contains(node["references"], reference)
+    tokens = F.regexp_extract_all(pointer, F.lit("/([^/]*)"))
+    return F.when(usable, F.aggregate(tokens, root, enter))
+
+
+def _children(node: Column, root: Column) -> Column:
+    """The members and elements that have a schema of their own, and the value under subschemas."""
+    children = _joined(_members(node), _elements(node), _subschemas(node, root))
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
-def _faults(node: Column) -> Column:
+def _members(node: Column) -> Column:
+    schema = node["schema"]
+    patterns = F.map_entries(_part(schema, "patternProperties", _MEMBERS))
+    others = F.array(_part(schema, "additionalProperties", "variant"))
+
+    def with_schemas(declared: Column) -> Column:
+        def member(entry: Column) -> Column:
+            key, path = entry["key"], F.concat_ws(".", node["path"], entry["key"])
+            matching = F.filter(patterns, lambda one: _matches(key, one["key"]))["value"]
+            own = F.array_compact(_joined(F.array(declared[key]), matching))
+            chosen = let(own, lambda found: F.when(F.size(found) > 0, found).otherwise(others))
+            return F.transform(chosen, lambda one: _node(path, entry["value"], one))
+
+        return F.flatten(F.transform(F.map_entries(_part(node["value"], "", _MEMBERS)), member))
+
+    return let(_part(schema, "properties", _MEMBERS), with_schemas)
+
+
+def _elements(node: Column) -> Column:
+    def element(value: Column, i: Column) -> Column:
+        leading = F.get(_part(node["schema"], "prefixItems", _ELEMENTS), i)
+        schema = F.coalesce(leading, _part(node["schema"], "items", "variant"))
+        return _node(F.format_string("%s[%d]", node["path"], i), value, schema)
+
+    return F.transform(_part(node["value"], "", _ELEMENTS), element)
+
+
+def _subschemas(node: Column, root: Column) -> Column:
+    schema, followed = node["schema"], node["references"]
+    again = partial(_node, node["path"], node["value"], references=followed)
+
+    def branches(keyword: str) -> Column:
+        return F.transform(_part(schema, keyword, _ELEMENTS), lambda one: again(one, keyword))
+
+    single = [again(_part(schema, key, "variant"), key) for key in ("not", "if", "then", "else")]
+    now_followed = F.array_append(followed, _part(schema, "$ref", "string"))
+    referred = again(_target(node, root), references=now_followed)
+    return _joined(F.array(referred, *single), *map(branches, ("allOf", "anyOf", "oneOf")))
+
+
+def _named(broken: dict[str, Column], path: Column) -> Column:
+    named = (F.when(test, F.concat(F.lit(f"{name} "), path)) for name, test in broken.items())
+    return F.array_compact(F.array(*named))
+
+
+def _verdict(node: Column, children: Column) -> Column:
+    """A node's own faults, and those that follow from the verdicts of its children."""
+
+    def passed(role: str) -> Column:
+        faultless = F.filter(children, lambda c: (c["role"] == role) & (F.size(c["faults"]) == 0))
+        return F.size(faultless)
+
+    def all_failed(role: str) -> Column:
+        return F.array_contains(children["role"], role) & (passed(role) == 0)
+
+    def inherited(branch: Column) -> Column:
+        return F.flatten(F.filter(children, lambda c: c["role"].isin(_BINDING, branch))["faults"])
+
+    broken = {
+        "no_alternative": all_failed("anyOf") | all_failed("oneOf"),
+        "several_alternatives": passed("oneOf") > 1,
+        "not_allowed": passed("not") > 0,
+    }
+    taken = F.when(passed("if") > 0, "then").when(all_failed("if"), "else")
+    together = F.concat(node["faults"], _named(broken, node["path"]), let(taken, inherited))
+    faults = F.when(F.size(children) > 0, together).otherwise(node["faults"])
+    return F.struct(node["role"].alias("role"), faults.alias("faults"))
+
+
+def _faults(node: Column, root: Column) -> Column:
     """What a node's own value breaks, leaving aside what it contains."""
     path, value, schema = node["path"], node["value"], node["schema"]
     allowed = F.coalesce(_part(schema, "type", _TEXTS), F.array(_part(schema, "type", "string")))
+    pattern = _part(schema, "pattern", "string")
+    dangling = _part(schema, "$ref", "string").isNotNull() & _target(node, root).isNull()
 
     def broken_by(text: Column) -> Column:
         kinds = F.create_map(*(F.lit(part) for entry in _TYPES.items() for part in entry))
@@ -114,24 +246,29 @@ def _faults(node: Column) -> Column:
         number = F.when(kind == "number", _part(value, "", "double"))
         own_types = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
         choices = F.transform(_part(schema, "enum", _ELEMENTS), lambda one: F.to_json(one))
-        length = F.when(text.startswith('"'), F.length(_part(value, "", "string")))
+        # Decimals keep 0.3 a multiple of 0.1.
+        exact = (one.try_cast("decimal(38, 18)") for one in (text, _json(schema, "multipleOf")))
+        string = F.when(text.startswith('"'), _part(value, "", "string"))
+        length, matches = F.length(string), _matches(string, pattern)
         elements = F.when(text.startswith("["), _part(value, "", _ELEMENTS))
         size = F.array_size(elements)
         different = F.array_size(F.array_distinct(F.transform(elements, lambda e: F.to_json(e))))
         bound = partial(_bound, schema)
         broken = {
+            "bad_schema": dangling | (pattern.isNotNull() & string.isNotNull() & matches.isNull()),
             "not_allowed": ~_part(schema, "", "boolean"),
             "wrong_type": ~F.arrays_overlap(allowed, own_types),
             "not_in_enum": ~F.array_contains(choices, text),
             "not_the_constant": _json(schema, "const") != text,
             "too_small": (number < bound("minimum")) | (number <= bound("exclusiveMinimum")),
             "too_large": (number > bound("maximum")) | (number >= bound("exclusiveMaximum")),
+            "not_a_multiple": F.try_mod(*exact) != 0,
             "too_short": (length < bound("minLength")) | (size < bound("minItems")),
             "too_long": (length > bound("maxLength")) | (size > bound("maxItems")),
+            "wrong_pattern": ~matches,
             "repeated_items": _part(schema, "uniqueItems", "boolean") & (different < size),
         }
-        named = (F.when(test, F.concat(F.lit(f"{name} "), path)) for name, test in broken.items())
-        return F.array_compact(F.array(*named))
+        return _named(broken, path)
 
     present = F.map_keys(_part(value, "", _MEMBERS))
     absent = F.array_except(_part(schema, "required", _TEXTS), present)

@@ -214,6 +214,55 @@ def test_lengths_open_bounds_constants_and_combined_schemas(spark):
     assert violations(spark, cases, {"properties": properties}) == cases
 
 
+def test_alternatives_negations_and_conditions(spark):
+    properties = {
+        "maybe": {"items": {"anyOf": [{"type": "string", "minLength": 2}, {"type": "null"}]}},
+        "one": {"oneOf": [{"multipleOf": 0.2}, {"anyOf": [{"multipleOf": 0.3}, {"const": 7.7}]}]},
+        "other": {"not": {"not": {"not": {"required": ["x"]}}}},
+        "post": {"if": {"type": "string"}, "then": {"pattern": r"\d{5}"}, "else": {"minimum": 1}},
+        "loose": {"then": False, "else": False},
+    }
+    cases = {
+        '{"maybe": ["ab", null], "one": 0.9, "other": {}, "post": "50667", "loose": 1}': [],
+        '{"maybe": [1, null, "a"]}': ["no_alternative $.maybe[0]", "no_alternative $.maybe[2]"],
+        '{"one": 7.7, "post": 1}': [],
+        '{"one": 0.6}': ["several_alternatives $.one"],
+        '{"one": 0.5}': ["no_alternative $.one"],
+        '{"other": {"x": 1}}': ["not_allowed $.other"],
+        '{"post": "5066"}': ["wrong_pattern $.post"],
+        '{"post": 0}': ["too_small $.post"],
+        json.dumps({"maybe": [None] * 20_000 + [1]}): ["no_alternative $.maybe[20000]"],
+    }
+    assert violations(spark, cases, {"properties": properties}) == cases
+
+
+def test_references_tuples_and_unusable_schemas(spark):
+    tree = {"properties": {"n": {"type": "integer"}, "kids": {"items": {"$ref": "#/$defs/a~1b"}}}}
+    schema = {
+        "$defs": {"a/b": tree, "x y": [{"multipleOf": 2}]},
+        "properties": {
+            "tree": {"$ref": "#/$defs/a~1b"},
+            "pair": {"prefixItems": [True, {"$ref": "#/$defs/x%20y/0"}], "items": False},
+            "self": {"$ref": "#"},
+            "loop": {"$ref": "#/properties/loop"},
+            "lost": {"$ref": "#/$defs/none"},
+            "open": {"pattern": "("},
+        },
+        "patternProperties": {"^x-": {"type": "string"}},
+        "additionalProperties": False,
+    }
+    deep = '{"kids": [' * 40 + '{"n": "1"}' + "]}" * 40
+    cases = {
+        '{"tree": {"kids": [{"n": 1}, {}]}, "pair": ["a", 4], "x-note": "", "open": 1}': [],
+        f'{{"tree": {deep}}}': [f"wrong_type $.tree{'.kids[0]' * 40}.n"],
+        '{"pair": ["a", 3, 0]}': ["not_a_multiple $.pair[1]", "not_allowed $.pair[2]"],
+        '{"self": {"self": {"x-": 1}}, "y": 1}': ["wrong_type $.self.self.x-", "not_allowed $.y"],
+        '{"loop": 1, "lost": 1}': ["bad_schema $.loop", "bad_schema $.lost"],
+        '{"open": "a"}': ["bad_schema $.open"],
+    }
+    assert violations(spark, cases, schema) == cases
+
+
 def test_only_one_whole_value_is_json(spark):
     texts = [None, "", "{", "{} x", "1,2", "{}]", '{"a": 1, "a": 2}', "NaN", "{'a': 1}"]
     table = corpus.table_of(spark, [(text,) for text in [*texts, " null "]], "text string", 1)
