@@ -12,6 +12,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -20,7 +21,27 @@ _GZIP_WITH_LENGTHS = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _LENGTHS = struct.Struct("<II")
 _RECORD_END = b"\r\n\r\n"
 _MAX_LINE_BYTES = 16 * 1024 * 1024
+_READ_BYTES = 1024 * 1024
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(;[^\r\n]*)?\r\n")
+_POSSIBLE_START = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/\d\.\d+\r\n")
+_SEARCH_BYTES, _PROBE_BYTES = 256 * 1024, 4_096
+
+
+class Damage(ValueError):
+    """The record or gzip member at ``offset`` cannot be read."""
+
+    def __init__(self, offset: int, reason: str):
+        super().__init__(reason)
+        self.offset = offset
+
+
+@contextmanager
+def damage_at(offset: int) -> Iterator[None]:
+    """Blame a failure to decode on the record or gzip member at ``offset``."""
+    try:
+        yield
+    except (ValueError, zlib.error) as error:
+        raise Damage(offset, str(error)) from error
 
 
 class Record:
@@ -31,7 +52,7 @@ class Record:
         self.headers = read_fields(stream)
         self._stream = stream
         if not self.headers.get("content-length", "").isdecimal():
-            raise ValueError(f"the record at byte {offset} has no length")
+            raise ValueError("the record has no length")
         self.unread = int(self.headers["content-length"])
 
     def readline(self, limit: int = _MAX_LINE_BYTES) -> bytes:
@@ -42,11 +63,14 @@ class Record:
 
     def read(self) -> bytes:
         """The rest of the block."""
-        rest = self._stream.read(self.unread)
-        self.unread -= len(rest)
+        # A damaged header may state any length, so it must not size a buffer.
+        parts = []
+        while part := self._stream.read(min(self.unread, _READ_BYTES)):
+            parts.append(part)
+            self.unread -= len(part)
         if self.unread:
-            raise ValueError(f"the record at byte {self.offset} is cut off")
-        return rest
+            raise ValueError("the record is cut off")
+        return b"".join(parts)
 
 
 def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Record]:
@@ -55,13 +79,30 @@ def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Reco
     while (offset := file.tell()) < end:
         head = file.read(len(_GZIP_WITH_LENGTHS) + _LENGTHS.size)
         file.seek(offset)
-        if head.startswith(_GZIP_MAGIC):
-            yield from _member_records(file, offset, head)
-        elif _starts_record(file.readline(_MAX_LINE_BYTES), offset):
-            yield (record := Record(offset, file))
-            if file.tell() + record.unread > end:
-                raise ValueError(f"the record at byte {offset} is cut off")
-            file.seek(record.unread, io.SEEK_CUR)
+        with damage_at(offset):
+            if not head:
+                raise ValueError("the file is cut off")
+            if head.startswith(_GZIP_MAGIC):
+                yield from _member_records(file, offset, head)
+            elif _starts_record(file.readline(_MAX_LINE_BYTES)):
+                record = Record(offset, file)
+                if file.tell() + record.unread > end:
+                    raise ValueError("the record is cut off")
+                yield record
+                file.seek(record.unread, io.SEEK_CUR)
+
+
+def next_start(file: io.BufferedReader, offset: int, end: int) -> int:
+    """Where the first record after ``offset`` seems to begin, or ``end`` if none does before it."""
+    for base in range(offset, end, _SEARCH_BYTES):
+        file.seek(base)
+        data = file.read(_SEARCH_BYTES + _PROBE_BYTES)
+        for found in _POSSIBLE_START.finditer(data, 1):
+            if _opens_record(data[found.start() : found.start() + _PROBE_BYTES]):
+                return min(base + found.start(), end)
+        if len(data) <= _SEARCH_BYTES:
+            break
+    return end
 
 
 def read_fields(stream: BinaryIO | Record) -> dict[str, str]:
@@ -119,9 +160,18 @@ def payload_digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _starts_record(line: bytes, offset: int) -> bool:
+def _opens_record(data: bytes) -> bool:
+    if not data.startswith(_GZIP_MAGIC):
+        return data.startswith(b"WARC/")
+    try:
+        return zlib.decompressobj(wbits=31).decompress(data, len(b"WARC/")) == b"WARC/"
+    except zlib.error:
+        return False
+
+
+def _starts_record(line: bytes) -> bool:
     if line.strip() and not line.startswith(b"WARC/"):
-        raise ValueError(f"no record starts at byte {offset}")
+        raise ValueError("no record starts here")
     return bool(line.strip())
 
 
@@ -131,13 +181,16 @@ def _member_records(file: io.BufferedReader, offset: int, head: bytes) -> Iterat
     packed, unpacked = _LENGTHS.unpack(head[-_LENGTHS.size :]) if stated else (0, 0)
     member = io.BufferedReader(_Inflating(file), buffer_size=1_024)
     while line := member.readline(_MAX_LINE_BYTES):
-        if _starts_record(line, offset):
+        if _starts_record(line):
             yield (record := Record(offset, member))
-            if record.unread and member.tell() + record.unread + len(_RECORD_END) == unpacked:
+            is_last = member.tell() + record.unread + len(_RECORD_END) == unpacked
+            if record.unread and is_last and packed > len(head):
                 file.seek(offset + packed)
                 return
-            while skipped := member.read(min(record.unread, 1024 * 1024)):
+            while skipped := member.read(min(record.unread, _READ_BYTES)):
                 record.unread -= len(skipped)
+            if record.unread:
+                raise ValueError("the record is cut off")
 
 
 class _Inflating(io.RawIOBase):

@@ -9,22 +9,17 @@ attempts that Spark accepted, so the leftovers of a lost executor are never read
 """
 
 import io
-import json
 import operator
-import uuid
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, datasource, types
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pacewatch import schemas
-from pacewatch.llm.warc import records
+from pacewatch.llm.warc import layout, records
 from pacewatch.llm.workers import BATCH_BYTES, file_system, prepare_workers
 
 # The columns that are a header field as it stands.
@@ -50,13 +45,11 @@ _BLOCK_COLUMNS = {
     "http_headers": _FIELD_MAP,
     "payload": schemas.BYTES,
 }
-COLUMNS = {**_HEADER_COLUMNS, "headers": _FIELD_MAP, **_BLOCK_COLUMNS}
+COLUMNS = {**_HEADER_COLUMNS, "headers": _FIELD_MAP, **_BLOCK_COLUMNS, "damage": schemas.TEXT}
 
 PARTITION_BYTES = 64 * 1024 * 1024
 SPLIT_BYTES = 4 * 1024 * 1024
 
-_MANIFEST = "_manifest.json"
-_SUFFIXES = (".warc", ".warc.gz")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_ROWS = 2_000
 
@@ -86,8 +79,13 @@ def read_warc(
 
     Name the ``columns`` that you need, since Spark does not prune those of a Python source. A
     header that a record lacks is null. A chunked payload is joined, but keeps any content coding.
-    A damaged record, or a payload that does not match its SHA-1 digest, is an error. The options
-    are ``partition_bytes`` and ``verify_digests``.
+    The options are ``partition_bytes``, ``verify_digests`` and ``on_damage``.
+
+    A damaged record, or a payload that does not match its SHA-1 digest, is an error. With
+    ``on_damage="report"`` it is described in the column ``damage`` instead, so one bad file does
+    not end a job over a whole crawl. Bytes that cannot be read then give a row with only ``path``,
+    ``offset`` and ``damage``, and reading resumes at the next gzip member or line that starts a
+    record. Damage goes unnoticed in bytes that the requested columns let the reader step over.
     """
     register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
@@ -113,17 +111,11 @@ class WarcSource(datasource.DataSource):
     def writer(self, schema: types.StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("an archive is only ever appended to")
+        # Even a first write that never commits must leave a manifest that disowns its files.
+        layout.add_to_manifest(self.options["path"].rstrip("/"), {})
         return WarcWriter(self.options)
 
 
-class Span(NamedTuple):
-    """The records of a file that begin from ``start`` up to ``end``."""
-
-    location: str
-    start: int
-    end: int
-
-
 @dataclass
 class WrittenFile(datasource.WriterCommitMessage):
     """A finished file, with offsets at which it can be cut. The last is its size."""
@@ -141,6 +133,9 @@ class WarcReader(datasource.DataSourceReader):
         self._partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
         self._min_partitions = int(options.get("min_partitions", 1))
         self._verify = options.get("verify_digests", "true").lower() == "true"
+        self._on_damage = options.get("on_damage", "fail")
+        if self._on_damage not in ("fail", "report"):
+            raise ValueError("on_damage must be 'fail' or 'report'")
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
@@ -148,14 +143,8 @@ class WarcReader(datasource.DataSourceReader):
         return [one for one in filters if _column_of(one) not in _HEADER_COLUMNS]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        spans = _spans(self._location)
-        total = sum(span.end - span.start for span in spans)
-        target = min(self._partition_bytes, total // self._min_partitions + 1)
-        groups, before = {}, 0
-        for span in spans:
-            groups.setdefault(before // target, []).append(span)
-            before += span.end - span.start
-        return [datasource.InputPartition(group) for group in groups.values() or [[]]]
+        groups = layout.plan_partitions(self._location, self._partition_bytes, self._min_partitions)
+        return [datasource.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self._schema), [], 0
@@ -169,19 +158,38 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, span: Span) -> Iterator[dict]:
+    def _rows(self, span: layout.Span) -> Iterator[dict]:
         system, path = file_system(span.location)
+        with io.BufferedReader(system.open_input_file(path), 256 * 1024) as file:
+            while span.start < span.end:
+                try:
+                    yield from self._readable_rows(file, span)
+                    return
+                except records.Damage as damage:
+                    row = {**dict.fromkeys(COLUMNS), "path": span.location, "offset": damage.offset}
+                    row = self._tolerated(row | {"damage": str(damage)})
+                    if self._wants(row):
+                        yield row
+                    span = span._replace(start=records.next_start(file, damage.offset, span.end))
+
+    def _readable_rows(self, file: io.BufferedReader, span: layout.Span) -> Iterator[dict]:
         block_columns = _BLOCK_COLUMNS.keys() & set(self._schema.names)
-        try:
-            with io.BufferedReader(system.open_input_file(path), 256 * 1024) as file:
-                for record in records.read_records(file, span.start, span.end):
-                    row = {name: record.headers.get(key.lower()) for name, key in FIELDS.items()}
-                    row |= {"path": span.location, "offset": record.offset}
-                    row |= {"content_length": record.unread, "headers": record.headers}
-                    if all(_holds(one, row) for one in self._filters):
-                        yield row | self._block(record, row, block_columns)
-        except (ValueError, zlib.error) as error:
-            raise ValueError(f"{span.location}: {error}") from error
+        for record in records.read_records(file, span.start, span.end):
+            row = {name: record.headers.get(key.lower()) for name, key in FIELDS.items()}
+            row |= {"path": span.location, "offset": record.offset}
+            row |= {"content_length": record.unread, "headers": record.headers}
+            if self._wants(row):
+                with records.damage_at(record.offset):
+                    row |= self._block(record, row, block_columns)
+                yield self._tolerated(row)
+
+    def _wants(self, row: dict) -> bool:
+        return all(_holds(one, row) for one in self._filters)
+
+    def _tolerated(self, row: dict) -> dict:
+        if "damage" in row and self._on_damage == "fail":
+            raise ValueError("{path}, byte {offset}: {damage}".format_map(row))
+        return row
 
     def _block(self, record: records.Record, row: dict, columns: set[str]) -> dict:
         found = {}
@@ -198,7 +206,7 @@ class WarcReader(datasource.DataSourceReader):
             # Writers disagree on whether the digest covers the framing of chunks.
             digests = map(records.payload_digest, [found["payload"], body])
             if self._verify and checkable and stated not in digests:
-                raise ValueError(f"the payload at byte {record.offset} does not match its digest")
+                found["damage"] = "the payload does not match its digest"
         return found
 
 
@@ -217,8 +225,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         system, folder = file_system(self._location)
         system.create_dir(folder)
-        suffix = ".warc.gz" if self._level else ".warc"
-        name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{suffix}"
+        name = layout.attempt_name(TaskContext.get().partitionId(), gzipped=self._level != 0)
         cuts, size = [0], 0
         with system.open_output_stream(f"{folder}/{name}.open", None, 1024 * 1024) as file:
             for row in (row for batch in iterator for row in batch.to_pylist()):
@@ -229,13 +236,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return WrittenFile(name, [*cuts[1:], size])
 
     def commit(self, messages: list[WrittenFile]) -> None:
-        system, folder = file_system(self._location)
-        system.create_dir(folder)
-        listed = [*(_manifest(self._location) or []), *(m for m in messages if m and m.cuts[-1])]
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as file:
-            file.write(json.dumps([asdict(entry) for entry in listed]).encode())
-        system.move(draft, f"{folder}/{_MANIFEST}")
+        filled = {file.name: file.cuts for file in messages if file and file.cuts[-1]}
+        layout.add_to_manifest(self._location, filled)
 
     def _record(self, row: dict) -> bytes:
         payload, revisit = row["payload"] or b"", row["record_type"] == "revisit"
@@ -253,30 +255,6 @@ def _schema(names: Iterable[str]) -> types.StructType:
     return schemas.record(**{name: COLUMNS[name] for name in names})
 
 
-def _manifest(location: str) -> list[WrittenFile] | None:
-    system, path = file_system(f"{location}/{_MANIFEST}")
-    if system.get_file_info(path).type != FileType.File:
-        return None
-    with system.open_input_stream(path) as file:
-        return [WrittenFile(**entry) for entry in json.load(file)]
-
-
-def _spans(location: str) -> list[Span]:
-    """The smallest stretches into which the archives can be cut without reading them."""
-    system, path = file_system(location)
-    if (info := system.get_file_info(path)).type == FileType.File:
-        return [Span(location, 0, info.size)]
-    if (listed := _manifest(location)) is None:
-        found = system.get_file_info(FileSelector(path, recursive=True))
-        archives = [one for one in found if one.is_file and one.path.endswith(_SUFFIXES)]
-        listed = [WrittenFile(one.path.removeprefix(f"{path}/"), [one.size]) for one in archives]
-    return sorted(
-        Span(f"{location}/{entry.name}", start, end)
-        for entry in listed
-        for start, end in zip([0, *entry.cuts], entry.cuts)
-    )
-
-
 def _column_of(condition: datasource.Filter) -> str:
     if isinstance(condition, datasource.Not):
         return _column_of(condition.child)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import datasource
 
 from pacewatch.llm import queries
-from pacewatch.llm.warc import records
+from pacewatch.llm.warc import layout, records
 from pacewatch.llm.warc.pages import read_pages, write_pages
 from pacewatch.llm.warc.source import WarcSource, read_warc
 from tests.llm import corpus
@@ -39,9 +39,9 @@ def expected_records(pages, min_bytes=0):
         yield page_id, len(payload), digest, *kind
 
 
-def read_directly(path, *filters):
+def read_directly(path, *filters, **options):
     """The rows that the source's reader gives, without Spark around it."""
-    source = WarcSource({"path": str(path)})
+    source = WarcSource({"path": str(path), **options})
     reader = source.reader(source.schema())
     assert not reader.pushFilters(list(filters))
     batches = [batch for partition in reader.partitions() for batch in reader.read(partition)]
@@ -110,6 +110,70 @@ def test_a_damaged_file_is_an_error(content):
         list(records.read_records(io.BufferedReader(io.BytesIO(content)), 0, len(content)))
 
 
+def numbered_record(number, **fields):
+    payload = random.Random(number).randbytes(300_000)
+    return records.format_record({"WARC-Record-ID": number, **fields}, payload)
+
+
+# Each case corrupts a record on purpose.
+@pytest.mark.parametrize(
+    ("pack", "spoil"),
+    [
+        (bytes, lambda record: b"junk" + record),
+        (bytes, lambda record: record.replace(b"Content-Length: ", b"Content-Length: 9999999")),
+        (gzip.compress, lambda member: member[:-1_000]),
+        (gzip.compress, lambda member: member[:5_000] + bytes(9) + member[5_009:]),
+        (gzip.compress, lambda _: gzip.compress(b"WARC/1.1\r\nContent-Length: 99999999999999\r\n")),
+        (lambda record: records.gzip_member(record, 1), lambda member: b"\0" + member[1:]),
+    ],
+    ids=["junk", "too long", "member cut off", "checksum", "absurd length", "no magic"],
+)
+def test_reported_damage_costs_only_its_own_record(tmp_path, pack, spoil):
+    first, second, third = (pack(numbered_record(number)) for number in range(3))
+    (tmp_path / "crawl.warc").write_bytes(first + spoil(second) + third + third[:-500])
+    rows = read_directly(tmp_path, on_damage="report")
+    found = [(row["record_id"], row["damage"] is not None) for row in rows]
+    assert found == [("0", False), (None, True), ("2", False), (None, True)]
+    assert rows[1]["offset"] == len(first)
+    named = datasource.IsNotNull(("record_id",))
+    assert read_directly(tmp_path, named, on_damage="report") == rows[::2]
+    with pytest.raises(ValueError, match=f"crawl.warc, byte {len(first)}"):
+        read_directly(tmp_path, named)
+
+
+def test_a_reported_digest_keeps_its_record_and_the_rest_of_the_member(spark, tmp_path):
+    wrong = numbered_record(0, **{"WARC-Payload-Digest": records.payload_digest(b"")})
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(wrong + numbered_record(1)))
+    read = read_warc(spark, str(tmp_path), ["payload", "damage"], on_damage="report")
+    found = read.selectExpr("length(payload)", "damage LIKE '%digest'").collect()
+    assert found == [(300_000, True), (300_000, None)]
+
+
+def test_a_file_shorter_than_its_manifest_says_is_damage(tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(FOREIGN[0])
+    layout.add_to_manifest(str(tmp_path), {"crawl.warc": [len(FOREIGN[0]) + 100]})
+    rows = read_directly(tmp_path, on_damage="report")
+    assert [row["damage"] for row in rows] == [None, "the file is cut off"]
+
+
+def test_nested_folders_give_accepted_and_foreign_files_but_no_leftovers(tmp_path):
+    accepted, lost, uncommitted = (layout.attempt_name(0, gzipped=False) for _ in range(3))
+    layout.add_to_manifest(str(tmp_path / "monday"), {accepted: [len(FOREIGN[0])]})
+    WarcSource({"path": str(tmp_path / "tuesday")}).writer(None, overwrite=False)
+    for name in (f"monday/{accepted}", f"monday/{lost}", f"tuesday/{uncommitted}"):
+        (tmp_path / name).write_bytes(FOREIGN[0])
+    (tmp_path / "monday/crawl.warc").write_bytes(FOREIGN[2])
+    for folder in (tmp_path, tmp_path / "monday"):
+        assert [row["record_type"] for row in read_directly(folder)] == ["resource", "warcinfo"]
+
+
+def test_a_partition_has_one_span_per_file(tmp_path):
+    layout.add_to_manifest(str(tmp_path), {"a.warc": list(range(10, 151, 10)), "b.warc": [60, 90]})
+    a, b = f"{tmp_path}/a.warc", f"{tmp_path}/b.warc"
+    planned = layout.plan_partitions(str(tmp_path), partition_bytes=100, min_partitions=1)
+    assert planned == [[(a, 0, 100)], [(a, 100, 150), (b, 0, 60)], [(b, 60, 90)]]
+
+
 def test_a_payload_must_match_its_digest(tmp_path):
     record = records.format_record({"WARC-Payload-Digest": records.payload_digest(b"a")}, b"b")
     (tmp_path / "crawl.warc").write_bytes(record)
