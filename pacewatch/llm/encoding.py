@@ -16,6 +16,9 @@ from pacewatch.llm.words import WordCache, bounded_slices, bounds_of, split_word
 
 IDS = pa.list_(pa.int32())
 
+# Encoding briefly needs over ten times the memory of its text, which Arrow would then hold on to.
+_SLICE_BYTES = 2 * 1024 * 1024
+
 _SPACING_PROBE = " It's  12 o'clock,\tn'est-ce pas ?\n\nNew York ́x\r\n"
 
 
@@ -47,7 +50,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids without special tokens, then the end id. Null counts as empty."""
-        return pa.concat_arrays([self._encode_slice(texts[rows]) for rows in bounded_slices(texts)])
+        parts = []
+        for rows in bounded_slices(texts, _SLICE_BYTES):
+            parts.append(self._encode_slice(texts[rows]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         tokenizer, cache = _worker_state(self.definition)
