@@ -9,6 +9,7 @@ As a script, it writes the finished sequences: ``corpus_pipeline.py --data FOLDE
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,8 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces, with their token ids, that fill evenly mixed sequences."""
-    return pack_documents(docs, word_encoder(PACKING_END_ID))
+    # The earlier stages have grown the executors' heaps, which leaves less room for Python.
+    return pack_documents(docs, replace(word_encoder(PACKING_END_ID), frugal=True))
 
 
 STAGES = [

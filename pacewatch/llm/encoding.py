@@ -27,12 +27,14 @@ class TextEncoder:
     """A tokenizer and the id that ends each document.
 
     It travels with the tasks, so only the machine that creates it needs the tokenizer's file.
+    A ``frugal`` one gives the same ids with less memory, but takes longer.
     """
 
     definition: str = field(repr=False)
     end_id: int
     by_word: bool
     largest_id: int
+    frugal: bool = False
 
     @classmethod
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "TextEncoder":
@@ -50,6 +52,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids without special tokens, then the end id. Null counts as empty."""
+        if not self.frugal:
+            return pa.concat_arrays([self._encode_slice(texts[at]) for at in bounded_slices(texts)])
         parts = []
         for rows in bounded_slices(texts, _SLICE_BYTES):
             parts.append(self._encode_slice(texts[rows]))

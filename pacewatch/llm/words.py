@@ -31,10 +31,10 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def bounded_slices(texts: pa.Array, run_bytes: int = BATCH_BYTES) -> Iterator[slice]:
-    """Cut texts into consecutive runs of about ``run_bytes``. No text is ever cut."""
+def bounded_slices(texts: pa.Array, run_bytes: int | None = None) -> Iterator[slice]:
+    """Cut texts into consecutive runs of about ``run_bytes``, or one batch's. No text is ever cut."""
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    runs = max(1, round(bounds[-1] / run_bytes))
+    runs = max(1, round(bounds[-1] / (run_bytes or BATCH_BYTES)))
     cuts = np.unique(np.searchsorted(bounds, bounds[-1] * np.arange(1, runs) // runs))
     cuts = cuts[cuts < len(texts)].tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])

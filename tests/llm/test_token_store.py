@@ -1,6 +1,7 @@
 """Encoding against the plain tokenizer, and the ORC store by round trips and by its metadata."""
 
 import zlib
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from pacewatch.llm import encoding, queries
+from pacewatch.llm import encoding, queries, words
 from pacewatch.llm.encoding import TextEncoder
 from pacewatch.llm.token_store import read_token_store, write_token_store
 from pacewatch.llm.workers import tokenizer_path
@@ -33,9 +34,11 @@ def test_encoding_word_by_word_changes_no_id(encoder, plain_ids, texts):
     assert found == [[*plain_ids(text), 1] for text in texts]
 
 
-def test_a_large_batch_is_encoded_in_slices(encoder, plain_ids, monkeypatch):
+@pytest.mark.parametrize("frugal", [False, True])
+def test_a_large_batch_is_encoded_in_slices(encoder, plain_ids, monkeypatch, frugal):
+    monkeypatch.setattr(words, "BATCH_BYTES", 50)
     monkeypatch.setattr(encoding, "_SLICE_BYTES", 50)
-    found = encoder.encode(pa.array(corpus.ODD_TEXTS)).to_pylist()
+    found = replace(encoder, frugal=frugal).encode(pa.array(corpus.ODD_TEXTS)).to_pylist()
     assert found == [[*plain_ids(text), 1] for text in corpus.ODD_TEXTS]
 
 
