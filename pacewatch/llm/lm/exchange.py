@@ -62,25 +62,46 @@ def round_trip(
 
     Both are called with a shard and some of its records, since several tasks share a busy one.
     """
+    return _receive(_balanced(answered(rows, ask, there, answer, back)), back, use, result)
+
+
+def answered(
+    rows: DataFrame,
+    ask: Callable[[Batches], Tables],
+    there: Route,
+    answer: Callable[[int, Tables], Tables],
+    back: Route,
+) -> DataFrame:
+    """The answers of a ``round_trip``, as parcels whose target is a shard of ``back``."""
     questions = _balanced(_send(rows, ask, there))
     divide = _first_hop(back)
     answers = _receive(questions, there, lambda *asked: divide(answer(*asked)), PARCELS)
-    return _receive(_balanced(_further_hops(answers, back)), back, use, result)
+    return _further_hops(answers, back)
 
 
 def pack(table: pa.Table, target: int = 0) -> pa.RecordBatch:
     """A table as one row of ``PARCELS``."""
+    return pa.record_batch({"target": np.int32([target]), "parcel": [to_parcel(table)]})
+
+
+def to_parcel(table: pa.Table) -> bytes:
+    """A table as compressed bytes."""
     sink = pa.BufferOutputStream()
     pq.write_table(
         table,
         sink,
         compression="zstd",
-        use_dictionary=["doc_id", "doc_ids.list.element"],
+        use_dictionary=["doc_id"],
         use_byte_stream_split=[f.name for f in table.schema if pa.types.is_primitive(f.type)],
         write_statistics=False,
         store_schema=False,
     )
-    return pa.record_batch({"target": np.int32([target]), "parcel": [sink.getvalue().to_pybytes()]})
+    return sink.getvalue().to_pybytes()
+
+
+def from_parcel(parcel: pa.Buffer) -> pa.Table:
+    """The inverse of ``to_parcel``."""
+    return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
 
 
 def unpack(batches: Batches) -> Tables:
@@ -148,7 +169,7 @@ def _merged(parcels: Iterable[pa.Buffer | None], if_none: pa.Schema | None = Non
         if size >= _TABLE_BYTES:
             table, held, size = pa.concat_tables(held).combine_chunks(), [], 0
             yield table
-        held.append(pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False))
+        held.append(from_parcel(parcel))
         size += held[-1].nbytes
     if held or if_none:
         yield pa.concat_tables(held or [if_none.empty_table()]).combine_chunks()

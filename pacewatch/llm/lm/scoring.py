@@ -1,11 +1,10 @@
 """Scoring documents: words and trigrams go to their shards, and sums per document come back."""
 
-from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +12,13 @@ from pacewatch.llm.lm import tokens
 from pacewatch.llm.lm.exchange import Batches, Route, Tables, round_trip
 from pacewatch.llm.lm.model import TIDY_SHUFFLES, NgramModel, map_arrays
 from pacewatch.llm.lm.trie import VALUE_STEP, Trie, steps_at
-from pacewatch.llm.words import Words, bounds_of
+from pacewatch.llm.lm.vocabulary import ids_of_blocks, numbered, owners, staged_blocks
 from pacewatch.llm.workers import prepare_workers
 from pacewatch.session import fallback_settings
-from pacewatch.sources.scratch import written
+from pacewatch.sources.scratch import staged, written
 
-_OCCURRENCES = pa.schema({"word": pa.string(), "doc_ids": pa.list_(pa.int64())})
-_QUESTIONS = pa.schema({"path": pa.int64(), "doc_id": pa.int64()})
-_OF_WORDS = ("n_tokens", "n_known", "log_counts", "in_class")
+_QUESTIONS = pa.schema({**tokens.PATH, "doc_id": pa.int64()})
+_PARTS = pa.schema({"doc_id": pa.int64(), "steps": pa.float64()})
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -36,39 +34,54 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     spark = documents.sparkSession
     prepare_workers(spark)
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    by_word = Route(_OCCURRENCES, tokens.by_word, model.word_shards)
-    by_ending = Route(_QUESTIONS, tokens.by_pair, model.trie_shards)
-    of_words = _sums(rows, _occurrences, by_word, partial(_look_up_words, model.path), _OF_WORDS)
-    of_ngrams = _sums(rows, _questions, by_ending, partial(_look_up_ngrams, model.path), ["steps"])
+    measures = {
+        "n_known": partial(_is_known, model.path),
+        "log_counts": partial(_log_counts, model.path),
+        "steps": partial(_unigram_steps, model.path),
+    }
+    with fallback_settings(spark, TIDY_SHUFFLES), ExitStack() as until_scored:
+        with staged_blocks(rows) as blocks:
+            texts = until_scored.enter_context(staged(spark, numbered(blocks, model, **measures)))
+        of_words = texts.select(F.inline(F.arrays_zip("doc_id", "n_tokens", *measures)))
+        of_words = written(of_words, "document-scores")
+        of_ngrams = written(_gains(texts.drop(*measures), model), "document-scores")
     log_total = float(np.log10(model.tokens + 0.5 * (model.distinct_tokens + 1)))
     return _summed(of_words.unionByName(of_ngrams, allowMissingColumns=True)).select(
         "doc_id",
         F.col("n_tokens").cast("long"),
         F.col("n_known").cast("long"),
         (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("steps") * VALUE_STEP + F.col("in_class")).alias("score"),
+        (F.col("steps") * VALUE_STEP).alias("score"),
     )
 
 
-def _sums(
-    rows: DataFrame,
-    ask: Callable[[Batches], Tables],
-    there: Route,
-    answer: Callable[[int, Tables], Tables],
-    measures: Sequence[str],
-) -> DataFrame:
-    """Each document's sums of the shards' answers, written out.
+def _counts(path: str, shard: int, places: np.ndarray) -> np.ndarray:
+    return np.append(map_arrays(f"{path}/words-{shard}.arrow")["counts"], 0)[places]
 
-    Every shard that a document touches has a part of its sums, so with many shards the parts are
+
+def _is_known(path: str, shard: int, places: np.ndarray) -> np.ndarray:
+    return np.int32(_counts(path, shard, places) > 0)
+
+
+def _log_counts(path: str, shard: int, places: np.ndarray) -> np.ndarray:
+    return np.log10(_counts(path, shard, places) + 0.5)
+
+
+def _unigram_steps(path: str, shard: int, places: np.ndarray) -> np.ndarray:
+    return np.int32(steps_at(map_arrays(f"{path}/root-{shard}.arrow")["values"], places))
+
+
+def _gains(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """The ``steps`` that longer matches add to those of each document's unigrams.
+
+    Every shard that a document touches has a part of its sum, so with many shards the parts are
     nearly as many as the tokens. They therefore travel in parcels too.
     """
-    spark = rows.sparkSession
-    parts = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(measures, pa.float64())})
-    back = Route(parts, _by_owner, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    result = ", ".join(["doc_id long", *(f"{name} double" for name in measures)])
-    sums = _summed(round_trip(rows, ask, there, answer, back, _add_up, result))
-    with fallback_settings(spark, TIDY_SHUFFLES):
-        return written(sums, "document-scores")
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    there = Route(_QUESTIONS, tokens.by_ending, model.trie_shards)
+    back = Route(_PARTS, _by_owner, partitions)
+    answer, result = partial(_look_up_ngrams, model.path), "doc_id long, steps double"
+    return _summed(round_trip(texts, _questions, there, answer, back, _add_up, result))
 
 
 def _by_owner(parts: pa.Table) -> np.ndarray:
@@ -77,69 +90,31 @@ def _by_owner(parts: pa.Table) -> np.ndarray:
 
 def _add_up(_shard: int, tables: Tables) -> Batches:
     for parts in tables:
-        measures = {name: parts[name].to_numpy() for name in parts.column_names[1:]}
-        yield from _by_document(parts["doc_id"].combine_chunks(), measures).to_batches()
+        yield from _by_document(parts["doc_id"], parts["steps"].to_numpy()).to_batches()
 
 
 def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
-def _owners(words: Words) -> np.ndarray:
-    """The row of each token."""
-    return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-
-
-def _occurrences(batches: Batches) -> Tables:
-    for rows, words in tokens.tokenize(batches):
-        by_word = np.sort(words.codes.astype(np.int64) << 32 | _owners(words))
-        bounds = bounds_of(np.bincount(words.codes, minlength=len(words.distinct)))
-        doc_ids = rows["doc_id"].take(by_word & (2**32 - 1))
-        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), doc_ids)
-        yield pa.table([words.distinct, lists], schema=_OCCURRENCES)
-
-
-def _look_up_words(path: str, shard: int, tables: Tables) -> Tables:
-    known = map_arrays(f"{path}/words-{shard}.arrow")
-    # An unseen class has the mass of one unseen word, which so gets all of its probability.
-    masses = np.full(tokens.ID_COUNT, 0.5)
-    masses[known["classes"]] = known["masses"]
-    for table in tables:
-        places = pc.index_in(table["word"], value_set=known["words"])
-        counts = pc.take(known["counts"], places).fill_null(0).to_numpy()
-        measures = {
-            "n_tokens": np.ones(len(table)),
-            "n_known": counts > 0,
-            "log_counts": np.log10(counts + 0.5),
-            "in_class": np.log10((counts + 0.5) / masses[tokens.by_word(table)]),
-        }
-        lists = table["doc_ids"].combine_chunks()
-        yield _by_document(lists.flatten(), measures, lists.value_lengths().to_numpy())
-
-
 def _questions(batches: Batches) -> Tables:
-    for rows, words in tokens.tokenize(batches):
-        paths = tokens.path_of(*tokens.trigrams(words)[::-1])
-        order = np.argsort(paths)
-        doc_ids = rows["doc_id"].take(_owners(words)[order])
-        yield pa.table([paths[order], doc_ids], schema=_QUESTIONS)
+    for block, ids in ids_of_blocks(batches):
+        paths = tokens.trigrams(ids)
+        doc_ids = block["doc_id"].values.take(owners(block))
+        yield pa.table([*paths, doc_ids], schema=_QUESTIONS).take(tokens.sort_order(paths))
 
 
 def _look_up_ngrams(path: str, shard: int, tables: Tables) -> Tables:
-    unigrams = map_arrays(f"{path}/root.arrow")["values"]
     trie = Trie(map_arrays(f"{path}/trie-{shard}.arrow"))
     for table in tables:
-        table = table.take(np.argsort(table["path"].to_numpy(), kind="stable"))
-        paths = table["path"].to_numpy()
-        steps = trie.longest_match(paths, steps_at(unigrams, tokens.ids_of(paths)[0]))
-        yield _by_document(table["doc_id"].combine_chunks(), {"steps": steps})
-
-
-def _by_document(
-    doc_ids: pa.Array, measures: dict[str, np.ndarray], repeats: np.ndarray | int = 1
-) -> pa.Table:
-    """The sums of measures, each of which holds for the next ``repeats`` of ``doc_ids``."""
-    encoded = doc_ids.dictionary_encode(null_encoding="encode")
-    owners = encoded.indices.to_numpy().astype(np.intp)
-    sums = [np.bincount(owners, one.repeat(repeats)).astype(float) for one in measures.values()]
-    return pa.table([encoded.dictionary, *sums], ["doc_id", *measures])
+        table = table.take(tokens.sort_order(tokens.paths_of(table)))
+        paths, nothing = tokens.paths_of(table), np.zeros(len(table), np.int64)
+        gains = trie.longest_match(paths, nothing) - trie.longest_match(paths[:1], nothing)
+        yield _by_document(table["doc_id"], gains)
+
+
+def _by_document(doc_ids: pa.ChunkedArray, steps: np.ndarray) -> pa.Table:
+    """The sum of the steps of each of ``doc_ids``."""
+    encoded = doc_ids.combine_chunks().dictionary_encode(null_encoding="encode")
+    sums = np.bincount(encoded.indices.to_numpy().astype(np.intp), steps).astype(float)
+    return pa.table([encoded.dictionary, sums], schema=_PARTS)

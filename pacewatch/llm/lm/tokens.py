@@ -1,12 +1,11 @@
-"""The model's tokens and their ids.
+"""The model's tokens, and n-grams of their ids.
 
-A word's id is a hash, so tasks agree on it without a shared vocabulary, and three ids fit one
-long. Words with the same id form a class in the sense of Brown et al. (1992): n-grams predict the
-class, and the exact count of each word divides the class's probability among its words.
+A path is an n-gram ``u v w`` read from its last word. Paths are kept as one array of ids for each
+of their places, and in tables as the columns ``w``, ``v`` and ``u``.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +14,17 @@ import pyarrow.compute as pc
 from pacewatch.llm.words import Words, bounded_slices, split_words
 
 ORDER = 3
-ID_BITS = 21
-ID_COUNT = 2**ID_BITS
-ID_MASK = ID_COUNT - 1
+ID_BITS = 32
+PATH = dict.fromkeys("wvu", pa.uint32())
+
+# Stands for any word that training has not seen, so no n-gram of a model holds it.
+UNSEEN_ID = 2**ID_BITS - 1
 
 # The token that ends a document, and so also stands before the next one's first word.
 END_WORD, END_ID = "", 0
 
+Paths = Sequence[np.ndarray]
+
 
 def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Bounded runs of rows, each with the lower-cased words and the end of every ``text``."""
@@ -32,42 +35,52 @@ def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
         yield rows, Words(distinct, ended, bounds + np.arange(len(bounds)))
 
 
-def word_ids(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Each word's id. Only the end has ``END_ID``."""
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(zlib.crc32, spellings), np.int64, len(words))
-    return np.where(pc.binary_length(words).to_numpy() > 0, 1 + hashes % ID_MASK, END_ID)
+def trigrams(ids: np.ndarray) -> Paths:
+    """For each token, its own id and those of the two tokens before it."""
+    return ids, np.roll(ids, 1), np.roll(ids, 2)
 
 
-def trigrams(tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token, the ids of the two tokens before it and its own."""
-    ids = word_ids(tokens.distinct)[tokens.codes]
-    return np.roll(ids, 2), np.roll(ids, 1), ids
+def paths_of(table: pa.Table, places: str = "wvu") -> Paths:
+    """The ids in some columns of a table."""
+    return [table[name].to_numpy() for name in places]
 
 
-def path_of(first: np.ndarray, second: np.ndarray, third: np.ndarray | int) -> np.ndarray:
-    """Three ids as one number that sorts by the first."""
-    return first << 2 * ID_BITS | second << ID_BITS | third
+def sort_order(paths: Paths) -> np.ndarray:
+    """The order that sorts by the first id, then the second, then the third."""
+    first, second, third = paths
+    pairs = joined(first, second)
+    order = np.argsort(pairs)
+    return order[np.argsort(joined(np.cumsum(run_starts(pairs[order])), third[order]))]
 
 
-def ids_of(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inverse of ``path_of``."""
-    return paths >> 2 * ID_BITS, paths >> ID_BITS & ID_MASK, paths & ID_MASK
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two ids as one number that sorts by the first."""
+    return first.astype(np.uint64) << ID_BITS | second.astype(np.uint64)
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Whether each of some non-negative values differs from the one before it."""
-    return np.diff(values, prepend=-1) != 0
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of some columns differs from the one before it."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for values in columns:
+        starts[1:] |= values[1:] != values[:-1]
+    return starts
 
 
 def by_word(table: pa.Table) -> np.ndarray:
-    """A key that keeps the words of a class together."""
-    return word_ids(table["word"])
+    """A key that keeps equal words together. That of the end is zero."""
+    spellings = table["word"].cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, spellings), np.int64, len(table))
+
+
+def by_ending(table: pa.Table) -> np.ndarray:
+    """A key that keeps n-grams together if they end in one pair, and spreads a frequent word."""
+    return scrambled(joined(*paths_of(table, "wv")))
 
 
-def by_pair(table: pa.Table) -> np.ndarray:
-    """A key that keeps paths together if their first two ids agree, and spreads a frequent word."""
-    return scrambled(table["path"].to_numpy() >> ID_BITS)
+def by_context(table: pa.Table) -> np.ndarray:
+    """The key that ``by_ending`` gives to the first two words of each trigram."""
+    return scrambled(joined(*paths_of(table, "vu")))
 
 
 def scrambled(numbers: np.ndarray) -> np.ndarray:

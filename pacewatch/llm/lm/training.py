@@ -14,7 +14,7 @@ Space-Efficient Storage" (2012), each token pays them in advance for the next, a
 gets back those that it did not need. Over a document the two cancel, and a node needs one value.
 """
 
-from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from pacewatch.llm.lm import tokens
 from pacewatch.llm.lm.exchange import PARCELS, Batches, Route, Tables, pack, to_whole_shards, unpack
-from pacewatch.llm.lm.model import TIDY_SHUFFLES, NgramModel, full_location, map_arrays, save_arrays
-from pacewatch.llm.lm.tokens import END_ID, ID_BITS, ID_COUNT, ids_of, path_of, run_starts
+from pacewatch.llm.lm.model import TIDY_SHUFFLES, NgramModel, full_location, save_arrays
+from pacewatch.llm.lm.tokens import END_ID, PATH, Paths, joined, paths_of, run_starts, sort_order
 from pacewatch.llm.lm.trie import encode_trie, quantise
+from pacewatch.llm.lm.vocabulary import build_words, ids_of_blocks, numbered, staged_blocks
 from pacewatch.llm.workers import prepare_workers
 from pacewatch.session import fallback_settings
 from pacewatch.sources import files
@@ -37,17 +38,21 @@ from pacewatch.sources.scratch import staged
 TEXT_BYTES_PER_SHARD = 10 * 1024 * 1024
 
 _TRIES_PER_WORD_SHARD = 4
-_MAX_ROOT_SHARDS = 1_024
+_PARCEL_ROWS = 250_000
 
-_WORDS = pa.schema({"word": pa.string(), "count": pa.int64()})
-_TRIGRAMS = pa.schema({"path": pa.int64(), "count": pa.int64()})
-# A bigram's weight is its count; a trigram's is its discounted count over its context's reserve.
+_TRIGRAMS = pa.schema({**PATH, "count": pa.int64()})
+# A unigram's weight is its probability, a bigram's its count, and a trigram's its discounted count
+# over its context's reserve. Only a unigram has a reserve, and names the trie that it is meant for.
 _NODES = pa.schema(
-    {"path": pa.int64(), "order": pa.int32(), "weight": pa.float32(), "backoff": pa.float32()}
+    {**PATH, "order": pa.int32(), "trie": pa.int32()}
+    | dict.fromkeys(["weight", "backoff", "reserve"], pa.float32())
 )
-_CLASSES = pa.schema(
-    {"id": pa.int64(), "count": pa.float64(), "reserve": pa.float64(), "follows": pa.float64()}
+# What the bigrams of one trie add to a word's sums.
+_SHARES = pa.schema(
+    {"w": pa.uint32(), "trie": pa.int32()}
+    | dict.fromkeys(["count", "reserve", "follows"], pa.float64())
 )
+_COUNTED = f"{PARCELS}, level long, size long"
 
 
 class Smoothing(NamedTuple):
@@ -79,181 +84,179 @@ def train_model(
         raise FileExistsError(path)
     prepare_workers(spark)
     path = files.make_folder(spark, full_location(spark, path))
-    texts = documents.select("text")
+    texts = documents.select(F.lit(None).cast("long").alias("doc_id"), "text")
     if shards is None:
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = text_bytes // TEXT_BYTES_PER_SHARD + 1
     word_shards = -(-shards // _TRIES_PER_WORD_SHARD)
 
-    by_context = Route(_TRIGRAMS, tokens.by_pair, shards)
+    by_context = Route(_TRIGRAMS, tokens.by_context, shards)
     discount = partial(_discount, smoothing)
-    nodes = to_whole_shards(texts, _count_trigrams, by_context, discount, PARCELS)
-    with fallback_settings(spark, TIDY_SHUFFLES), staged(spark, nodes) as nodes:
-        model = NgramModel(path, shards, word_shards, *_build_words(texts, path, word_shards))
-        _build_root(nodes, model, smoothing)
-        _build_tries(nodes, model, smoothing)
+    with fallback_settings(spark, TIDY_SHUFFLES), ExitStack() as until_built:
+        with staged_blocks(texts) as blocks:
+            model = NgramModel(path, shards, word_shards, *build_words(blocks, path, word_shards))
+            with staged(spark, numbered(blocks, model).select("ids")) as ids:
+                counted = to_whole_shards(ids, _count_trigrams, by_context, discount, _COUNTED)
+                counted = until_built.enter_context(staged(spark, counted))
+        with staged(spark, _unigrams(counted, model, smoothing)) as unigrams:
+            longer = counted.where("level > 1").select(*unigrams.columns)
+            _build_tries(longer.union(unigrams), model, smoothing)
     model.save(spark)
     return model
 
 
-def _build_words(texts: DataFrame, path: str, shards: int) -> tuple[int, int]:
-    """Store the word counts, and return the number of tokens and of distinct ones."""
-    route, store = Route(_WORDS, tokens.by_word, shards), partial(_store_words, path)
-    sizes = to_whole_shards(texts, _count_words, route, store, "tokens long, distinct long")
-    return tuple(sizes.agg(F.sum("tokens"), F.sum("distinct")).first())
+def _count_trigrams(batches: Batches) -> Tables:
+    for _, ids in ids_of_blocks(batches):
+        ones = np.ones(len(ids), np.int64)
+        yield _folded(pa.table([*tokens.trigrams(ids), ones], schema=_TRIGRAMS))
 
 
-def _count_words(batches: Batches) -> Tables:
-    for _, (distinct, codes, _) in tokens.tokenize(batches):
-        counts = np.bincount(codes, minlength=len(distinct))
-        yield pa.table([distinct, counts], schema=_WORDS).filter(counts > 0)
+def _folded(trigrams: pa.Table) -> pa.Table:
+    """Each distinct trigram with its whole count, sorted by context."""
+    order = sort_order(paths_of(trigrams, "vuw"))
+    paths = [ids[order] for ids in paths_of(trigrams)]
+    starts = np.flatnonzero(run_starts(*paths))
+    counts = np.add.reduceat(trigrams["count"].to_numpy()[order], starts)
+    return pa.table([*(ids[starts] for ids in paths), counts], schema=_TRIGRAMS)
 
 
-def _store_words(path: str, shard: int, tables: Tables) -> Batches:
-    """Save exact word counts, and each class's mass: a half more per word and for the unseen."""
-    known = _WORDS.empty_table()
+def _summed(tables: Tables) -> pa.Table:
+    """All tables folded into one. Folding whenever they double keeps memory to the distinct."""
+    held, distinct = _TRIGRAMS.empty_table(), 0
     for table in tables:
-        grouped = pa.concat_tables([known, table]).group_by("word", use_threads=False)
-        known = grouped.aggregate([("count", "sum")]).rename_columns(_WORDS.names)
-    words, counts = known["word"].combine_chunks(), known["count"].to_numpy()
-    classes, members = np.unique(tokens.word_ids(words), return_inverse=True)
-    masses = np.bincount(members, counts + 0.5) + 0.5 * (classes != END_ID)
-    arrays = {"words": words, "counts": counts, "classes": classes, "masses": masses}
-    save_arrays(f"{path}/words-{shard}.arrow", arrays)
-    yield pa.record_batch({"tokens": [int(counts.sum())], "distinct": [len(words)]})
-
+        if len(held) > 2 * max(distinct, len(table)):
+            held = _folded(held)
+            distinct = len(held)
+        held = pa.concat_tables([held, table])
+    return _folded(held)
 
-def _count_trigrams(batches: Batches) -> Tables:
-    for _, words in tokens.tokenize(batches):
-        counted = np.unique(path_of(*tokens.trigrams(words)), return_counts=True)
-        yield pa.table(list(counted), schema=_TRIGRAMS)
 
+def _discount(smoothing: Smoothing, shard: int, tables: Tables) -> Batches:
+    """From all trigrams of some contexts, the nodes of both, and the shares of the words.
 
-def _discount(smoothing: Smoothing, _shard: int, tables: Tables) -> Batches:
-    """From all trigrams of some contexts, the nodes of those contexts and of the trigrams."""
-    paths, counts = _summed(tables)
-    new = run_starts(paths >> ID_BITS)
+    These contexts are the bigrams of the trie with the same number.
+    """
+    trigrams = _summed(tables)
+    (w, v, u), counts = paths_of(trigrams), trigrams["count"].to_numpy()
+    new = run_starts(v, u)
     context = np.cumsum(new) - 1
     totals = np.bincount(context, counts)
     taken = np.bincount(context, counts.clip(max=smoothing.trigram_discount))
     reserves = taken + smoothing.strength
+    yield from _counted(1, _shares(smoothing, shard, (v[new], u[new]), totals))
 
     # No context reaches across the end of a document.
-    first, second, _ = ids_of(paths[new])
-    backoffs = np.where(second == END_ID, 1, reserves / (totals + smoothing.strength))
-    yield from _nodes(path_of(second, first, 0), 2, totals, backoffs)
+    backoffs = np.where(v[new] == END_ID, 1, reserves / (totals + smoothing.strength))
+    yield from _counted(2, _nodes(2, w=v[new], v=u[new], weight=totals, backoff=backoffs))
 
-    kept = np.flatnonzero(counts > smoothing.trigram_discount)
-    kept = kept[ids_of(paths[kept])[1] != END_ID]
+    kept = np.flatnonzero((counts > smoothing.trigram_discount) & (v != END_ID))
+    kept = kept[np.argsort(joined(w[kept], v[kept]))]
     weights = (counts[kept] - smoothing.trigram_discount) / reserves[context[kept]]
-    yield from _nodes(path_of(*ids_of(paths[kept])[::-1]), 3, weights, np.ones(len(kept)))
-
-
-def _summed(tables: Tables) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct paths and their counts. Folding as they come keeps memory to those."""
-    paths = counts = np.empty(0, np.int64)
-    for table in tables:
-        paths = np.concatenate([paths, table["path"].to_numpy()])
-        order = np.argsort(paths, kind="stable")
-        paths, counts = paths[order], np.concatenate([counts, table["count"].to_numpy()])[order]
-        starts = np.flatnonzero(run_starts(paths))
-        paths, counts = paths[starts], np.add.reduceat(counts, starts)
-    return paths, counts
-
-
-def _nodes(paths: np.ndarray, order: int, weights: np.ndarray, backoffs: np.ndarray) -> Batches:
-    columns = [paths, np.full(len(paths), order, np.int32), *np.float32([weights, backoffs])]
-    table = pa.table(columns, schema=_NODES).take(np.argsort(paths))
-    return (pack(pa.table(part)) for part in table.to_batches(250_000))
+    yield from _counted(3, _nodes(3, w=w[kept], v=v[kept], u=u[kept], weight=weights))
 
 
-def _build_root(nodes: DataFrame, model: NgramModel, smoothing: Smoothing) -> None:
-    """Sum the bigrams by word id in two steps, of which the last sees each id at most once."""
-    route = Route(_CLASSES, _by_id, min(model.word_shards, _MAX_ROOT_SHARDS))
-    sums = to_whole_shards(nodes, partial(_count_classes, smoothing), route, _sum_classes, PARCELS)
-    store = partial(_store_root, model.path, smoothing)
-    to_whole_shards(sums, unpack, route._replace(shards=1), store, "classes long").collect()
-
-
-def _by_id(table: pa.Table) -> np.ndarray:
-    return table["id"].to_numpy()
+def _shares(smoothing: Smoothing, trie: int, bigrams: Paths, counts: np.ndarray) -> pa.Table:
+    words, places = np.unique(np.concatenate(bigrams), return_inverse=True)
+    last, first = np.split(places, 2)
+    parts = [(first, counts), (first, counts.clip(max=smoothing.bigram_discount)), (last, None)]
+    sums = (np.bincount(*part, minlength=len(words)).astype(float) for part in parts)
+    return pa.table([words, np.full(len(words), trie, np.int32), *sums], schema=_SHARES)
 
 
-def _count_classes(smoothing: Smoothing, batches: Batches) -> Tables:
-    sums = np.zeros((3, ID_COUNT))
-    for table in unpack(batches):
-        paths, counts, _ = _of_order(table, 2)
-        last, first, _ = ids_of(paths)
-        np.add.at(sums[0], first, counts)
-        np.add.at(sums[1], first, counts.clip(max=smoothing.bigram_discount))
-        np.add.at(sums[2], last, 1.0)
-    yield _sparse(sums)
+def _nodes(order: int, **columns: np.ndarray) -> pa.Table:
+    """Nodes of one order. The columns that they do not use hold zeros."""
+    zeros = np.zeros(len(columns["w"]), np.int32)
+    columns["order"] = zeros + order
+    kinds = {field.name: field.type.to_pandas_dtype() for field in _NODES}
+    arrays = [np.asarray(columns.get(name, zeros.view(kind)), kind) for name, kind in kinds.items()]
+    return pa.table(arrays, schema=_NODES)
 
 
-def _sum_classes(_shard: int, tables: Tables) -> Batches:
-    yield pack(_sparse(_dense(tables)))
+def _counted(level: int, table: pa.Table) -> Batches:
+    for part in table.to_batches(_PARCEL_ROWS):
+        row = pack(pa.table(part)).append_column("level", pa.array([level]))
+        yield row.append_column("size", pa.array([len(part)]))
 
 
-def _sparse(sums: np.ndarray) -> pa.Table:
-    ids = np.flatnonzero(sums.any(axis=0))
-    return pa.table([ids, *(row[ids] for row in sums)], schema=_CLASSES)
+def _unigrams(counted: DataFrame, model: NgramModel, smoothing: Smoothing) -> DataFrame:
+    """Parcels of each word's node, once for every trie that needs it. They also save the root."""
+    bigrams = counted.where("level = 2").agg(F.sum("size")).first()[0] or 0
+    # All unseen words count as one event.
+    mass = bigrams + 0.5 * (model.distinct_tokens + 1)
+    route = Route(_SHARES, _by_id, model.word_shards)
+    store = partial(_store_root, model, smoothing, mass)
+    return to_whole_shards(counted.where("level = 1"), unpack, route, store, PARCELS)
 
 
-def _dense(tables: Tables) -> np.ndarray:
-    sums = np.zeros((3, ID_COUNT))
-    for table in tables:
-        for row, name in zip(sums, _CLASSES.names[1:]):
-            np.add.at(row, _by_id(table), table[name].to_numpy())
-    return sums
-
-
-def _store_root(path: str, smoothing: Smoothing, _shard: int, tables: Tables) -> Batches:
-    """Save the unigram level, whose size is fixed. All unseen classes count as one event."""
-    counts, reserves, follows = _dense(tables)
-    seen = np.count_nonzero(follows)
-    reserves += smoothing.strength
+def _by_id(table: pa.Table) -> np.ndarray:
+    return table["w"].to_numpy()
+
+
+def _store_root(
+    model: NgramModel, smoothing: Smoothing, mass: float, shard: int, tables: Tables
+) -> Batches:
+    """Save the unigram values of one shard of words, followed by that of an unseen word."""
+    shares = pa.concat_tables(tables)
+    ids = _by_id(shares)
+    places = ids.astype(np.int64) // model.word_shards
+    counts, taken, follows = (
+        np.append(np.bincount(places, shares[name].to_numpy()), 0) for name in _SHARES.names[2:]
+    )
+    reserves = taken + smoothing.strength
     root = {
-        "probabilities": np.float32((follows + 0.5) / (follows.sum() + 0.5 * (seen + 1))),
-        "reserves": np.float32(reserves),
-        "backoffs": np.float32(reserves / (counts + smoothing.strength)),
+        "weight": np.float32((follows + 0.5) / mass),
+        "backoff": np.float32(reserves / (counts + smoothing.strength)),
+        "reserve": np.float32(reserves),
     }
-    values = quantise(np.log10(root["probabilities"]) + np.log10(root["backoffs"]))
-    save_arrays(f"{path}/root.arrow", {**root, "values": values})
-    yield pa.record_batch({"classes": [seen]})
+    values = quantise(np.log10(root["weight"].astype(float) * root["backoff"]))
+    save_arrays(f"{model.path}/root-{shard}.arrow", {"values": values})
+    asked = {name: column[places] for name, column in root.items()}
+    nodes = _nodes(1, w=ids, trie=shares["trie"].to_numpy(), **asked)
+    return (pack(pa.table(part)) for part in nodes.to_batches(_PARCEL_ROWS))
 
 
 def _build_tries(nodes: DataFrame, model: NgramModel, smoothing: Smoothing) -> None:
-    by_ending = Route(_NODES, tokens.by_pair, model.trie_shards)
+    by_trie = Route(_NODES, _by_trie, model.trie_shards)
     store = partial(_store_trie, model.path, smoothing)
-    to_whole_shards(nodes, unpack, by_ending, store, "nodes long").agg(F.sum("nodes")).collect()
+    to_whole_shards(nodes, unpack, by_trie, store, "nodes long").agg(F.sum("nodes")).collect()
+
+
+def _by_trie(nodes: pa.Table) -> np.ndarray:
+    is_unigram = nodes["order"].to_numpy() == 1
+    return np.where(is_unigram, nodes["trie"].to_numpy(), tokens.by_ending(nodes))
 
 
 def _store_trie(path: str, smoothing: Smoothing, shard: int, tables: Tables) -> Batches:
     """Save the trie of the n-grams ``u v w`` and ``v w`` that end in this shard's pairs."""
-    root = map_arrays(f"{path}/root.arrow")
-    nodes = pa.concat_tables(tables).sort_by("path")
-    (pairs, counts, pair_backoffs), (triples, weights, _) = (_of_order(nodes, n) for n in (2, 3))
-    w, v, _ = ids_of(pairs)
-    words, pairs = w[run_starts(w)], pairs >> ID_BITS
+    levels = _levels(smoothing, pa.concat_tables(tables))
+    save_arrays(f"{path}/trie-{shard}.arrow", encode_trie(levels))
+    yield pa.record_batch({"nodes": [sum(len(values) for _, values in levels)]})
+
+
+def _levels(smoothing: Smoothing, nodes: pa.Table) -> list[tuple[Paths, np.ndarray]]:
+    (words,), probabilities, backoffs, reserves = _of_order(nodes, 1, "backoff", "reserve")
+    pairs, counts, pair_backoffs = _of_order(nodes, 2, "backoff")
+    triples, weights = _of_order(nodes, 3)
+    w, v = (np.searchsorted(words, ids) for ids in pairs)
 
     # Each of these is a probability divided by the backoffs that the previous token paid.
-    own_mass = (counts - smoothing.bigram_discount).clip(min=0) / root["reserves"][v]
-    bigram = root["probabilities"][w] + own_mass
-    parent = np.searchsorted(pairs, triples >> ID_BITS)
-    trigram = bigram[parent] + weights / root["backoffs"][v[parent]]
-
-    advance = pair_backoffs * root["backoffs"][w]
-    levels = [
-        (words, np.log10(root["probabilities"][words]) + np.log10(root["backoffs"][words])),
+    own_mass = (counts - smoothing.bigram_discount).clip(min=0) / reserves[v]
+    bigram = probabilities[w] + own_mass
+    parent = np.searchsorted(joined(*pairs), joined(*triples[:2]))
+    trigram = bigram[parent] + weights / backoffs[v[parent]]
+
+    advance, last = pair_backoffs * backoffs[w], w[run_starts(w)]
+    return [
+        ([words[last]], np.log10(probabilities[last] * backoffs[last])),
         (pairs, np.log10(bigram * advance)),
         (triples, np.log10(trigram * advance[parent])),
     ]
-    save_arrays(f"{path}/trie-{shard}.arrow", encode_trie(levels))
-    yield pa.record_batch({"nodes": [len(nodes)]})
 
 
-def _of_order(nodes: pa.Table, order: int) -> Iterator[np.ndarray]:
-    """The paths, weights and backoffs of the bigrams or of the trigrams."""
-    chosen = nodes.filter(nodes["order"].to_numpy() == order)
-    yield chosen["path"].to_numpy()
-    yield from (chosen[name].to_numpy().astype(float) for name in ("weight", "backoff"))
+def _of_order(nodes: pa.Table, order: int, *further: str) -> tuple:
+    """The sorted paths of one order, then their weights and any further columns."""
+    chosen = nodes.select([*PATH, "weight", *further]).filter(nodes["order"].to_numpy() == order)
+    paths = paths_of(chosen)
+    places = sort_order(paths)
+    values = (chosen[name].to_numpy()[places].astype(float) for name in ("weight", *further))
+    return [ids[places] for ids in paths[:order]], *values

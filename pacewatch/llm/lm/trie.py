@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 
 from pacewatch.llm.lm.elias_fano import EliasFano, PackedInts
-from pacewatch.llm.lm.tokens import ID_BITS, ID_MASK, ORDER, run_starts
+from pacewatch.llm.lm.tokens import ORDER, Paths, joined, run_starts
 
 # Logarithms are rounded to one fixed grid, so a score does not depend on how a model is sharded.
 VALUE_BITS = 12
@@ -31,23 +31,26 @@ def steps_at(quantised: np.ndarray, places: np.ndarray) -> np.ndarray:
     return PackedInts(quantised)[places] - _ZERO
 
 
-def encode_trie(levels: Sequence[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+def encode_trie(levels: Sequence[tuple[Paths, np.ndarray]]) -> dict[str, np.ndarray]:
     """The arrays of a trie, from each level's sorted distinct paths and their logarithms.
 
-    A path holds one word id per level, the first in the highest bits. Its prefix must be there.
+    A path holds one word id per level. Its prefix must be there.
     """
-    arrays, above = {}, np.zeros(1, np.int64)
+    arrays, above, n_parents = {}, [], 1
     for depth, (paths, logarithms) in enumerate(levels):
-        parents, ids = paths >> ID_BITS, paths & ID_MASK
+        parents, ids = np.zeros(len(logarithms), np.int64), paths[-1].astype(np.int64)
+        for nodes, words in zip(above, paths):
+            parents = np.searchsorted(nodes, joined(parents, words))
         gaps = np.where(run_starts(parents), ids + 1, np.diff(ids, prepend=0))
         sequences = {
-            "pointers": np.append(np.searchsorted(parents, above), len(paths)),
+            "pointers": np.searchsorted(parents, np.arange(n_parents + 1)),
             "ids": np.append(0, np.cumsum(gaps)),
         }
         for name, sequence in sequences.items():
             low, high = EliasFano.encode(sequence)
             arrays |= {f"{name}{depth}_low": low, f"{name}{depth}_high": high}
-        arrays[f"values{depth}"], above = quantise(logarithms), paths
+        arrays[f"values{depth}"], n_parents = quantise(logarithms), len(ids)
+        above.append(joined(parents, ids))
     return arrays
 
 
@@ -63,14 +66,14 @@ class Trie:
             for depth in range(ORDER)
         ]
 
-    def longest_match(self, paths: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-        """For sorted paths of full length, the steps at the deepest node that each one reaches."""
+    def longest_match(self, paths: Paths, otherwise: np.ndarray) -> np.ndarray:
+        """For sorted paths, the steps at the deepest node that each one reaches."""
         steps = otherwise.copy()
-        alive, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
-        for depth, (pointers, ids, values) in enumerate(self._levels, start=1):
-            prefixes = paths[alive] >> ID_BITS * (ORDER - depth)
-            new = run_starts(prefixes)
-            children = _children(pointers, ids, nodes[new], prefixes[new] & ID_MASK)
+        alive, nodes = np.arange(len(steps)), np.zeros(len(steps), np.int64)
+        for (pointers, ids, values), words in zip(self._levels, paths):
+            words = words[alive]
+            new = run_starts(nodes, words)
+            children = _children(pointers, ids, nodes[new], words[new])
             nodes = children[np.cumsum(new) - 1]
             alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
             steps[alive] = steps_at(values, nodes)

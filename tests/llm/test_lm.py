@@ -15,7 +15,7 @@ from pacewatch.llm.lm import exchange
 from pacewatch.llm.lm.elias_fano import EliasFano
 from pacewatch.llm.lm.model import NgramModel
 from pacewatch.llm.lm.scoring import score_documents
-from pacewatch.llm.lm.tokens import ID_BITS, ID_MASK, path_of
+from pacewatch.llm.lm.tokens import sort_order
 from pacewatch.llm.lm.training import Smoothing, train_model
 from pacewatch.llm.lm.trie import VALUE_STEP, Trie, encode_trie
 from tests.llm import corpus
@@ -25,23 +25,17 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), b""]
 
 
-def class_of(word):
-    return 1 + zlib.crc32(word) % ID_MASK if word else 0
-
-
 class PlainModel:
     """The interpolated model in dictionaries, with nothing paid in advance and nothing rounded."""
 
     def __init__(self, texts, smoothing=Smoothing()):
         self.smoothing = smoothing
         self.words = Counter(word for text in texts for word in tokens_of(text))
-        self.after, self.masses = defaultdict(Counter), Counter()
-        for word, count in self.words.items():
-            self.masses[class_of(word)] += count + 0.5
+        self.after = defaultdict(Counter)
         for text in texts:
             for history, word in self.events(text):
                 for context in {history, history[-1:]}:
-                    self.after[context][class_of(word)] += 1
+                    self.after[context][word] += 1
         self.follows = Counter(c for h, seen in self.after.items() if len(h) == 1 for c in seen)
         self.follows_mass = self.follows.total() + 0.5 * (len(self.follows) + 1)
         self.word_mass = self.words.total() + 0.5 * (len(self.words) + 1)
@@ -51,23 +45,19 @@ class PlainModel:
         }
 
     def events(self, text):
-        history = (0,)
+        history = (b"",)
         for word in tokens_of(text):
             yield history, word
-            history = history[-1], class_of(word)
+            history = history[-1], word
 
-    def of_class(self, history, number):
+    def probability(self, history, word):
         if not history:
-            return (self.follows[number] + 0.5) / self.follows_mass
+            return (self.follows[word] + 0.5) / self.follows_mass
         total, taken = self.sums.get(history, (0, 0))
-        own = max(self.after[history][number] - self.smoothing[len(history) - 1], 0)
-        shorter = (taken + self.smoothing.strength) * self.of_class(history[1:], number)
+        own = max(self.after[history][word] - self.smoothing[len(history) - 1], 0)
+        shorter = (taken + self.smoothing.strength) * self.probability(history[1:], word)
         return (own + shorter) / (total + self.smoothing.strength)
 
-    def probability(self, history, word):
-        mass = self.masses[class_of(word)] + 0.5 * bool(word)
-        return self.of_class(history, class_of(word)) * (self.words[word] + 0.5) / mass
-
     def assert_matches(self, row, text):
         counts = [self.words[word] for word in tokens_of(text)]
         base = sum(math.log10((count + 0.5) / self.word_mass) for count in counts)
@@ -93,36 +83,53 @@ def test_a_coded_sequence_is_near_its_bound_in_size():
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 9, ID_MASK]), min_size=1, max_size=3)))
+@given(st.lists(st.lists(st.sampled_from([0, 1, 9, 2**32 - 1]), min_size=1, max_size=3)))
 def test_a_trie_finds_the_longest_stored_prefix(ngrams):
     stored = sorted({tuple(ngram[: size + 1]) for ngram in ngrams for size in range(len(ngram))})
     levels = []
     for size in (1, 2, 3):
         own = [ngram for ngram in stored if len(ngram) == size]
-        paths = [sum(word << ID_BITS * n for n, word in enumerate(ngram[::-1])) for ngram in own]
-        levels.append((np.array(paths, int), np.array(list(map(stored.index, own))) * VALUE_STEP))
-    ids = [0, 1, 5, 9, ID_MASK]
+        paths = np.array(own, np.uint32).reshape(-1, size).T
+        levels.append((paths, np.array(list(map(stored.index, own))) * VALUE_STEP))
+    ids = [0, 1, 5, 9, 2**32 - 1]
     asked = [(a, b, c) for a in ids for b in ids for c in ids]
     expected = [
         max((n for n, ngram in enumerate(stored) if path[: len(ngram)] == ngram), default=-7)
         for path in asked
     ]
-    found = Trie(encode_trie(levels)).longest_match(path_of(*np.array(asked).T), np.full(125, -7))
+    found = Trie(encode_trie(levels)).longest_match(np.uint32(asked).T, np.full(125, -7))
     assert found.tolist() == expected
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21, 2**31, 2**32 - 1])] * 3)))
+def test_paths_sort_by_all_bits_of_their_ids(paths):
+    order = sort_order(np.array(paths, np.uint32).reshape(-1, 3).T)
+    assert [paths[place] for place in order] == sorted(paths)
+
+
 def test_the_formula_is_a_distribution():
     model = PlainModel(["a b a b c", "a b", "", "c c c c"])
-    unseen = class_of(b"unseen")
-    for history in [*model.after, (unseen, class_of(b"a")), (unseen, unseen)]:
-        assert sum(model.of_class(history, c) for c in [*model.follows, unseen]) == pytest.approx(1)
+    words = [*model.follows, b"unseen"]
+    for history in [*model.after, (b"unseen", b"a"), (b"unseen", b"unseen")]:
+        assert sum(model.probability(history, word) for word in words) == pytest.approx(1)
+
+
+def test_words_with_one_hash_do_not_share_their_contexts(spark, tmp_path):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    learned = ["a plumless tree"] * 20
+    texts = ["a plumless tree", "a buckeroo tree", "a leafless tree"]
+    model = train_model(corpus.documents_of(spark, learned), str(tmp_path))
+    found = corpus.by_id(score_documents(corpus.documents_of(spark, texts), model))
+    assert found[0]["score"] > found[1]["score"] == found[2]["score"]
+    for doc_id, text in enumerate(texts):
+        PlainModel(learned).assert_matches(found[doc_id], text)
 
 
 @pytest.mark.parametrize(("shards", "smoothing"), [(1, Smoothing()), (5, Smoothing(0.5, 0.7, 0.1))])
 def test_scores_follow_the_formula_at_any_sharding(spark, tmp_path, monkeypatch, shards, smoothing):
     monkeypatch.setattr(exchange, "FAN_OUT", 3)
     chance = random.Random(1)
-    # The first two words have the same CRC-32, and so share a class.
+    # The first two words have the same CRC-32, and so share a shard.
     vocabulary = ["plumless", "buckeroo", "a", "B", "b", "c"]
     babble = [" ".join(chance.choices(vocabulary, k=chance.randrange(7))) for _ in range(200)]
     learned = [*corpus.ODD_TEXTS, *babble[:100], corpus.prose(1, 20_000)]
