@@ -91,7 +91,7 @@ def to_parcel(table: pa.Table) -> bytes:
         table,
         sink,
         compression="zstd",
-        use_dictionary=["doc_id"],
+        use_dictionary=["doc_id", *(f.name for f in table.schema if pa.types.is_floating(f.type))],
         use_byte_stream_split=[f.name for f in table.schema if pa.types.is_primitive(f.type)],
         write_statistics=False,
         store_schema=False,

@@ -40,6 +40,9 @@ TEXT_BYTES_PER_SHARD = 10 * 1024 * 1024
 _TRIES_PER_WORD_SHARD = 4
 _PARCEL_ROWS = 250_000
 
+# The tries are built in turns, so that only a part of the nodes lies in shuffle files at a time.
+_TURNS = 3
+
 _TRIGRAMS = pa.schema({**PATH, "count": pa.int64()})
 # A unigram's weight is its probability, a bigram's its count, and a trigram's its discounted count
 # over its context's reserve. Only a unigram has a reserve, and names the trie that it is meant for.
@@ -52,18 +55,17 @@ _SHARES = pa.schema(
     {"w": pa.uint32(), "trie": pa.int32()}
     | dict.fromkeys(["count", "reserve", "follows"], pa.float64())
 )
-_COUNTED = f"{PARCELS}, level long, size long"
+_COUNTED = f"{PARCELS}, level long, turn long, size long"
 
 
 class Smoothing(NamedTuple):
     """The discounts and the strength, all positive.
 
-    A trigram whose whole count is discounted takes no room, so the default stores none that
-    occurs only once. It is still counted, and its mass goes to the shorter context.
+    Discounts below 1 leave every counted n-gram some mass of its own, so all of them are stored.
     """
 
     bigram_discount: float = 0.8
-    trigram_discount: float = 1.0
+    trigram_discount: float = 0.8
     strength: float = 2.0
 
 
@@ -91,16 +93,17 @@ def train_model(
     word_shards = -(-shards // _TRIES_PER_WORD_SHARD)
 
     by_context = Route(_TRIGRAMS, tokens.by_context, shards)
-    discount = partial(_discount, smoothing)
+    discount = partial(_discount, smoothing, shards)
     with fallback_settings(spark, TIDY_SHUFFLES), ExitStack() as until_built:
-        with staged_blocks(texts) as blocks:
-            model = NgramModel(path, shards, word_shards, *build_words(blocks, path, word_shards))
-            with staged(spark, numbered(blocks, model).select("ids")) as ids:
-                counted = to_whole_shards(ids, _count_trigrams, by_context, discount, _COUNTED)
-                counted = until_built.enter_context(staged(spark, counted))
+        with ExitStack() as until_counted:
+            with staged_blocks(texts) as blocks:
+                sizes = build_words(blocks, path, word_shards)
+                model = NgramModel(path, shards, word_shards, *sizes)
+                ids = until_counted.enter_context(staged(spark, numbered(blocks, model)))
+            counted = to_whole_shards(ids, _count_trigrams, by_context, discount, _COUNTED)
+            counted = until_built.enter_context(staged(spark, counted))
         with staged(spark, _unigrams(counted, model, smoothing)) as unigrams:
-            longer = counted.where("level > 1").select(*unigrams.columns)
-            _build_tries(longer.union(unigrams), model, smoothing)
+            _build_tries(counted.where("level > 1").union(unigrams), model, smoothing)
     model.save(spark)
     return model
 
@@ -131,7 +134,7 @@ def _summed(tables: Tables) -> pa.Table:
     return _folded(held)
 
 
-def _discount(smoothing: Smoothing, shard: int, tables: Tables) -> Batches:
+def _discount(smoothing: Smoothing, shards: int, shard: int, tables: Tables) -> Batches:
     """From all trigrams of some contexts, the nodes of both, and the shares of the words.
 
     These contexts are the bigrams of the trie with the same number.
@@ -143,16 +146,16 @@ def _discount(smoothing: Smoothing, shard: int, tables: Tables) -> Batches:
     totals = np.bincount(context, counts)
     taken = np.bincount(context, counts.clip(max=smoothing.trigram_discount))
     reserves = taken + smoothing.strength
-    yield from _counted(1, _shares(smoothing, shard, (v[new], u[new]), totals))
+    yield from _counted(_shares(smoothing, shard, (v[new], u[new]), totals), level=1)
 
     # No context reaches across the end of a document.
     backoffs = np.where(v[new] == END_ID, 1, reserves / (totals + smoothing.strength))
-    yield from _counted(2, _nodes(2, w=v[new], v=u[new], weight=totals, backoff=backoffs))
+    yield from _nodes(2, shards, w=v[new], v=u[new], weight=totals, backoff=backoffs)
 
     kept = np.flatnonzero((counts > smoothing.trigram_discount) & (v != END_ID))
     kept = kept[np.argsort(joined(w[kept], v[kept]))]
     weights = (counts[kept] - smoothing.trigram_discount) / reserves[context[kept]]
-    yield from _counted(3, _nodes(3, w=w[kept], v=v[kept], u=u[kept], weight=weights))
+    yield from _nodes(3, shards, w=w[kept], v=v[kept], u=u[kept], weight=weights)
 
 
 def _shares(smoothing: Smoothing, trie: int, bigrams: Paths, counts: np.ndarray) -> pa.Table:
@@ -163,19 +166,24 @@ def _shares(smoothing: Smoothing, trie: int, bigrams: Paths, counts: np.ndarray)
     return pa.table([words, np.full(len(words), trie, np.int32), *sums], schema=_SHARES)
 
 
-def _nodes(order: int, **columns: np.ndarray) -> pa.Table:
-    """Nodes of one order. The columns that they do not use hold zeros."""
+def _nodes(order: int, shards: int, **columns: np.ndarray) -> Batches:
+    """Parcels of nodes of one order, turn by turn. The columns that they do not use hold zeros."""
     zeros = np.zeros(len(columns["w"]), np.int32)
     columns["order"] = zeros + order
     kinds = {field.name: field.type.to_pandas_dtype() for field in _NODES}
     arrays = [np.asarray(columns.get(name, zeros.view(kind)), kind) for name, kind in kinds.items()]
-    return pa.table(arrays, schema=_NODES)
+    nodes = pa.table(arrays, schema=_NODES)
+    turns = _trie_of(shards, nodes) % _TURNS
+    for turn in range(_TURNS):
+        yield from _counted(nodes.filter(turns == turn), order, turn)
 
 
-def _counted(level: int, table: pa.Table) -> Batches:
+def _counted(table: pa.Table, level: int, turn: int = 0) -> Batches:
     for part in table.to_batches(_PARCEL_ROWS):
-        row = pack(pa.table(part)).append_column("level", pa.array([level]))
-        yield row.append_column("size", pa.array([len(part)]))
+        row = pack(pa.table(part))
+        for name, value in {"level": level, "turn": turn, "size": len(part)}.items():
+            row = row.append_column(name, pa.array([value]))
+        yield row
 
 
 def _unigrams(counted: DataFrame, model: NgramModel, smoothing: Smoothing) -> DataFrame:
@@ -185,7 +193,7 @@ def _unigrams(counted: DataFrame, model: NgramModel, smoothing: Smoothing) -> Da
     mass = bigrams + 0.5 * (model.distinct_tokens + 1)
     route = Route(_SHARES, _by_id, model.word_shards)
     store = partial(_store_root, model, smoothing, mass)
-    return to_whole_shards(counted.where("level = 1"), unpack, route, store, PARCELS)
+    return to_whole_shards(counted.where("level = 1"), unpack, route, store, _COUNTED)
 
 
 def _by_id(table: pa.Table) -> np.ndarray:
@@ -211,25 +219,33 @@ def _store_root(
     values = quantise(np.log10(root["weight"].astype(float) * root["backoff"]))
     save_arrays(f"{model.path}/root-{shard}.arrow", {"values": values})
     asked = {name: column[places] for name, column in root.items()}
-    nodes = _nodes(1, w=ids, trie=shares["trie"].to_numpy(), **asked)
-    return (pack(pa.table(part)) for part in nodes.to_batches(_PARCEL_ROWS))
+    return _nodes(1, model.trie_shards, w=ids, trie=shares["trie"].to_numpy(), **asked)
 
 
 def _build_tries(nodes: DataFrame, model: NgramModel, smoothing: Smoothing) -> None:
-    by_trie = Route(_NODES, _by_trie, model.trie_shards)
-    store = partial(_store_trie, model.path, smoothing)
-    to_whole_shards(nodes, unpack, by_trie, store, "nodes long").agg(F.sum("nodes")).collect()
+    for turn in range(min(_TURNS, model.trie_shards)):
+        tries = range(turn, model.trie_shards, _TURNS)
+        route = Route(_NODES, partial(_place_in_turn, model.trie_shards), len(tries))
+        store = partial(_store_trie, model.path, smoothing, tries)
+        own = nodes.where(F.col("turn") == turn)
+        to_whole_shards(own, unpack, route, store, "nodes long").agg(F.sum("nodes")).collect()
 
 
-def _by_trie(nodes: pa.Table) -> np.ndarray:
+def _trie_of(shards: int, nodes: pa.Table) -> np.ndarray:
     is_unigram = nodes["order"].to_numpy() == 1
-    return np.where(is_unigram, nodes["trie"].to_numpy(), tokens.by_ending(nodes))
+    return np.where(is_unigram, nodes["trie"].to_numpy(), tokens.by_ending(nodes) % shards)
+
 
+def _place_in_turn(shards: int, nodes: pa.Table) -> np.ndarray:
+    return _trie_of(shards, nodes) // _TURNS
 
-def _store_trie(path: str, smoothing: Smoothing, shard: int, tables: Tables) -> Batches:
-    """Save the trie of the n-grams ``u v w`` and ``v w`` that end in this shard's pairs."""
+
+def _store_trie(
+    path: str, smoothing: Smoothing, tries: range, place: int, tables: Tables
+) -> Batches:
+    """Save the trie of the n-grams ``u v w`` and ``v w`` that end in one shard's pairs."""
     levels = _levels(smoothing, pa.concat_tables(tables))
-    save_arrays(f"{path}/trie-{shard}.arrow", encode_trie(levels))
+    save_arrays(f"{path}/trie-{tries[place]}.arrow", encode_trie(levels))
     yield pa.record_batch({"nodes": [sum(len(values) for _, values in levels)]})
 
 

@@ -28,7 +28,7 @@ from pacewatch.llm.lm.exchange import (
     to_whole_shards,
 )
 from pacewatch.llm.lm.model import NgramModel, map_arrays, save_arrays
-from pacewatch.llm.lm.tokens import UNSEEN_ID
+from pacewatch.llm.lm.tokens import END_WORD, UNSEEN_ID
 from pacewatch.sources.scratch import staged
 
 _BLOCKS = "place int, words binary, codes binary, doc_id array<long>, n_tokens array<long>"
@@ -121,14 +121,15 @@ def _word_counts(batches: Batches) -> Tables:
 
 
 def _store_words(path: str, shards: int, shard: int, tables: Tables) -> Batches:
-    """Save a shard sorted, so that a repeated task gives the same ids and the end gets its own."""
+    """Save a shard in a fixed order: the end, then frequent words, as small ids compress well."""
     known = _WORDS.empty_table()
     for table in tables:
         grouped = pa.concat_tables([known, table]).group_by("word", use_threads=False)
         known = grouped.aggregate([("count", "sum")]).rename_columns(_WORDS.names)
     if (len(known) - 1) * shards + shard >= UNSEEN_ID:
         raise OverflowError("the corpus has more distinct words than there are ids")
-    known = known.sort_by("word")
+    known = known.append_column("is_end", pc.equal(known["word"], END_WORD))
+    known = known.sort_by([(name, "descending") for name in ("is_end", "count", "word")])
     words, counts = known["word"].combine_chunks(), known["count"].to_numpy()
     save_arrays(f"{path}/words-{shard}.arrow", {"words": words, "counts": counts})
     yield pa.record_batch({"tokens": [int(counts.sum())], "distinct": [len(words)]})

@@ -125,6 +125,13 @@ def test_words_with_one_hash_do_not_share_their_contexts(spark, tmp_path):
         PlainModel(learned).assert_matches(found[doc_id], text)
 
 
+def test_a_trigram_seen_once_is_matched(spark, tmp_path):
+    # Both texts consist of equally frequent bigrams, but only the first was seen whole.
+    model = train_model(corpus.documents_of(spark, ["a b c", "d b e"]), str(tmp_path))
+    found = corpus.by_id(score_documents(corpus.documents_of(spark, ["a b c", "a b e"]), model))
+    assert found[0]["score"] > found[1]["score"] + 2 * VALUE_STEP
+
+
 @pytest.mark.parametrize(("shards", "smoothing"), [(1, Smoothing()), (5, Smoothing(0.5, 0.7, 0.1))])
 def test_scores_follow_the_formula_at_any_sharding(spark, tmp_path, monkeypatch, shards, smoothing):
     monkeypatch.setattr(exchange, "FAN_OUT", 3)
