@@ -3,7 +3,7 @@
 Every source is a queue of its documents' tokens, in an order shuffled by a hash. A running sum,
 computed in blocks so that a large source is spread over tasks, gives each document its place in
 the queue. ``Mixture`` then tells each task where its documents' tokens go. The texts are encoded
-once and the ids are shuffled once.
+once and the ids are shuffled once, or twice for the small sources, which share a queue.
 """
 
 from collections.abc import Iterator, Mapping
@@ -19,13 +19,13 @@ from pacewatch.llm.encoding import TextEncoder
 from pacewatch.llm.mixture import Mixture
 from pacewatch.llm.words import bounded_slices, bounds_of
 from pacewatch.llm.workers import prepare_workers
-from pacewatch.operators.ordered import sum_before, with_running
+from pacewatch.operators.ordered import sum_before, sum_overall, with_running
 from pacewatch.sources.scratch import written
 
 SEQUENCE_TOKENS = 4_096
 
 # Smaller sources share one queue. That bounds the queues, and spares those sources from being
-# cut into pieces of a token or two.
+# cut into pieces of a token or two. Each of them is spread evenly over that queue.
 MIN_QUEUE_SHARE = 1 / 256
 
 _BLOCK_TOKENS = 1_000_000
@@ -65,12 +65,19 @@ def pack_documents(
     mixture = Mixture(sizes, _weights([*sources, None], sizes, shares), sequence_tokens)
 
     rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 1)
-    blocks = F.lit([size // _BLOCK_TOKENS + 1.0 for size in sizes])[F.col("queue")]
+    blocks = [size // _BLOCK_TOKENS + 1.0 for size in sizes]
+    ranked = encoded.withColumns(
+        {"queue": _queue_of(sources), "rank": rank, "progress": rank / 2.0**63}
+    )
+    if sizes[-1]:
+        is_small = F.col("queue") == len(sources)
+        small = _spread_by_source(ranked.where(is_small), blocks[-1], seed)
+        ranked = ranked.where(~is_small).unionByName(small)
     queued = with_running(
-        encoded.withColumns({"queue": _queue_of(sources), "rank": rank}),
+        ranked,
         keys=["queue"],
-        order=["rank", "doc_id", "source"],
-        block=F.floor(F.col("rank") / 2.0**63 * blocks),
+        order=["progress", "rank", "doc_id", "source"],
+        block=F.floor(F.col("progress") * F.lit(blocks)[F.col("queue")]),
         first=sum_before("doc_tokens"),
     )
     return queued.mapInArrow(partial(_cut, mixture=mixture, narrow=narrow), _PIECES)
@@ -140,6 +147,26 @@ def _queue_of(sources: list[str]) -> Column:
     return F.when(place > 0, place - 1).otherwise(len(sources)).cast("int")
 
 
+def _spread_by_source(ranked: DataFrame, blocks: float, seed: int) -> DataFrame:
+    """Turn ``progress`` into the fraction of its source's tokens at which each document stands.
+
+    Each source measures at a point of its own inside its documents. With one point for all, the
+    sources of a single document would crowd together there.
+    """
+    keys = {"has_source": F.col("source").isNotNull(), "name": F.coalesce("source", F.lit(""))}
+    summed = with_running(
+        ranked.withColumns(keys),
+        keys=list(keys),
+        order=["rank", "doc_id"],
+        block=F.floor(F.col("progress") * blocks),
+        before=sum_before("doc_tokens"),
+        source_tokens=sum_overall("doc_tokens"),
+    )
+    point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 1) / 2.0**63
+    progress = (F.col("before") + point * F.col("doc_tokens")) / F.col("source_tokens")
+    return summed.withColumn("progress", progress).select(*ranked.columns)
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], mixture: Mixture, narrow: np.dtype
 ) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,20 @@ def test_sequences_keep_the_target_shares_until_a_source_runs_out(spark, encoder
         assert mixes[number] == pytest.approx(dict(source1=76.8, source2=51.2), abs=2)
 
 
+def test_small_sources_keep_their_proportions_throughout(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_TOKENS", 100)
+    small = [None, "", *(f"small{number}" for number in range(38))]
+    rows = [(doc_id, "a", None, source) for doc_id, source in enumerate(small * 10)]
+    rows.append((len(rows), corpus.prose(1, 6_000), None, "large"))
+    pieces = pack_documents(corpus.table_of(spark, rows, corpus.DOCUMENTS), encoder).collect()
+    assert_gapless(pieces, 4_096)
+    assert 20 < packing.MIN_QUEUE_SHARE * sum(piece.length for piece in pieces)
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+    served = [piece.source for piece in pieces if piece.source != "large" and piece.start == 0]
+    for tenth in range(10):
+        assert Counter(served[tenth * len(small) : (tenth + 1) * len(small)]) == Counter(small)
+
+
 def test_odd_rows_are_packed_whole_however_they_are_split(spark, encoder, plain_ids, monkeypatch):
     rows = [(n, text, None, ["a", "b", None][n % 3]) for n, text in enumerate(corpus.ODD_TEXTS)]
     rows += [(None, "no id", None, "tiny"), (99, corpus.prose(1, 20_000), None, "a")]
