@@ -9,9 +9,6 @@ from functools import cached_property
 
 import numpy as np
 
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_NTH_ONE_OF_BYTE = np.argsort(1 - _BITS_OF_BYTE, axis=1, kind="stable").astype(np.uint8)
-
 
 class PackedInts:
     """A view of numbers of one width, up to 56 bits, as ``encode`` lays them out."""
@@ -39,7 +36,6 @@ class EliasFano:
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self._low, self._high = PackedInts(low), high
-        self._ones = _Select(high)
 
     @staticmethod
     def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,13 +48,13 @@ class EliasFano:
         return PackedInts.encode(values, width), np.packbits(bits, bitorder="little")
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones.find(places) - places - 1) << self._low.width | self._low[places]
+        return (self._ones[places] - places - 1) << self._low.width | self._low[places]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The place of the first number that is at least each target; the length if none is."""
-        buckets = np.minimum(targets >> self._low.width, self._zeros.count - 2)
-        begin = self._zeros.find(buckets) - buckets
-        end = self._zeros.find(buckets + 1) - buckets - 1
+        buckets = np.minimum(targets >> self._low.width, len(self._zeros) - 2)
+        begin = self._zeros[buckets] - buckets
+        end = self._zeros[buckets + 1] - buckets - 1
         wanted = targets & (2**self._low.width - 1)
         searching = np.flatnonzero(begin < end)
         while len(searching):
@@ -71,18 +67,14 @@ class EliasFano:
         return begin
 
     @cached_property
-    def _zeros(self) -> "_Select":
-        return _Select(~self._high)
-
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self._high)
 
-class _Select:
-    """Finds the n-th set bit of a bit string, by a count of the bits before each byte."""
+    @cached_property
+    def _zeros(self) -> np.ndarray:
+        return _set_bits(~self._high)
 
-    def __init__(self, data: np.ndarray):
-        self._data = data
-        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(data), dtype=np.int64)])
-        self.count = int(self._before[-1])
 
-    def find(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, side="right") - 1
-        return 8 * byte + _NTH_ONE_OF_BYTE[self._data[byte], ranks - self._before[byte]]
+def _set_bits(data: np.ndarray) -> np.ndarray:
+    """Where the set bits of a bit string lie. Listing them once makes every select one look-up."""
+    return np.flatnonzero(np.unpackbits(data, bitorder="little").view(bool))

@@ -55,7 +55,9 @@ def sort_order(paths: Paths) -> np.ndarray:
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Two ids as one number that sorts by the first."""
-    return first.astype(np.uint64) << ID_BITS | second.astype(np.uint64)
+    halves = np.empty((len(first), 2), "<u4")
+    halves[:, 1], halves[:, 0] = first, second
+    return halves.view("<u8").ravel()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

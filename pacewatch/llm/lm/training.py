@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -253,7 +254,7 @@ def _levels(smoothing: Smoothing, nodes: pa.Table) -> list[tuple[Paths, np.ndarr
     (words,), probabilities, backoffs, reserves = _of_order(nodes, 1, "backoff", "reserve")
     pairs, counts, pair_backoffs = _of_order(nodes, 2, "backoff")
     triples, weights = _of_order(nodes, 3)
-    w, v = (np.searchsorted(words, ids) for ids in pairs)
+    w, v = (pc.index_in(ids, value_set=pa.array(words)).to_numpy() for ids in pairs)
 
     # Each of these is a probability divided by the backoffs that the previous token paid.
     own_mass = (counts - smoothing.bigram_discount).clip(min=0) / reserves[v]
@@ -273,6 +274,6 @@ def _of_order(nodes: pa.Table, order: int, *further: str) -> tuple:
     """The sorted paths of one order, then their weights and any further columns."""
     chosen = nodes.select([*PATH, "weight", *further]).filter(nodes["order"].to_numpy() == order)
     paths = paths_of(chosen)
-    places = sort_order(paths)
+    places = sort_order(paths) if order == 3 else np.argsort(joined(*paths[:2]))
     values = (chosen[name].to_numpy()[places].astype(float) for name in ("weight", *further))
     return [ids[places] for ids in paths[:order]], *values
