@@ -77,7 +77,7 @@ def misread_candidates(sightings: DataFrame, vehicles: DataFrame) -> DataFrame:
     seen = (
         passes.groupBy("car_plate")
         .agg(F.count("*").alias("pass_count"))
-        .join(vehicles, "car_plate", "left_anti")
+        .join(vehicles.hint("merge"), "car_plate", "left_anti")
         .withColumnRenamed("car_plate", "seen_plate")
     )
     registered = vehicles.select(F.col("car_plate").alias("registered_plate"))

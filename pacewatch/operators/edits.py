@@ -13,16 +13,19 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text
     those two parts. Texts that share a key differ in one position only, which limits a key's
     rows to the size of the alphabet. Only hashes go through that join, however long the texts
     are. The edit distance guards against their collisions.
+
+    No side is broadcast. Spark would judge the keys by the size of their texts' files, although
+    a text has two of them for every character.
     """
     candidates = (
         _edit_keys(left, left_text, "_left")
-        .join(_edit_keys(right, right_text, "_right"), "_edit_key")
+        .join(_edit_keys(right, right_text, "_right").hint("merge"), "_edit_key")
         .select("_left", "_right")
         .distinct()
     )
     return (
-        candidates.join(left, F.col("_left") == F.xxhash64(left_text))
-        .join(right, F.col("_right") == F.xxhash64(right_text))
+        candidates.join(left.hint("merge"), F.col("_left") == F.xxhash64(left_text))
+        .join(right.hint("merge"), F.col("_right") == F.xxhash64(right_text))
         .where(F.levenshtein(left_text, right_text, threshold=1) == 1)
         .drop("_left", "_right")
     )

@@ -164,6 +164,14 @@ def test_one_edit_pairs_equal_comparing_everything(spark):
     assert_same_rows(one_edit_pairs(left, left.toDF("b"), "a", "b"), expected)
 
 
+def test_edit_keys_are_not_broadcast_for_coming_from_a_small_file(spark, tmp_path, capsys):
+    spark.range(1000).select(F.hex("id").alias("a")).write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    one_edit_pairs(texts, texts.toDF("b"), "a", "b").explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_bloom_filter_of_many_shards_misses_no_key_and_admits_few_others(spark):
     keys = spark.range(40_000).select("id", F.concat(F.lit("K"), "id").alias("key"))
     bloom_filter = build_bloom_filter(keys.where("id < 20000").select("key"))
