@@ -1,5 +1,6 @@
 """Turning text into token ids with the ``tokenizers`` library."""
 
+import re
 import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,13 +23,20 @@ _SLICE_BYTES = 2 * 1024 * 1024
 
 _SPACING_PROBE = " It's  12 o'clock,\tn'est-ce pas ?\n\nNew York ́x\r\n"
 
+# A plain word is made of Latin or Cyrillic letters that Unicode normalisation leaves as they are,
+# and may end in one punctuation mark.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0134-\u017e\u0400-\u045f"
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+
 
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer and the id that ends each document.
 
     It travels with the tasks, so only the machine that creates it needs the tokenizer's file.
-    A ``frugal`` one gives the same ids with less memory, but takes longer.
+    A ``frugal`` one gives the same ids with less memory, but takes longer. One that works
+    ``by_stem`` encodes "The", "the" and "the," as a single word, and the comma as another.
     """
 
     definition: str = field(repr=False)
@@ -35,6 +44,7 @@ class TextEncoder:
     by_word: bool
     largest_id: int
     frugal: bool = False
+    by_stem: bool = False
 
     @classmethod
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "TextEncoder":
@@ -48,7 +58,9 @@ class TextEncoder:
         whole, *words = _encode(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         if by_word and whole != [token for word in words for token in word]:
             raise ValueError(f"{path} depends on white space and cannot be applied word by word")
-        return cls(definition, end_id, by_word, max(end_id, *tokenizer.get_vocab().values()))
+        largest_id = max(end_id, *tokenizer.get_vocab().values())
+        by_stem = by_word and _sees_only_stems(tokenizer)
+        return cls(definition, end_id, by_word, largest_id, by_stem=by_stem)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids without special tokens, then the end id. Null counts as empty."""
@@ -64,7 +76,8 @@ class TextEncoder:
         tokenizer, cache = _worker_state(self.definition)
         if self.by_word:
             words = split_words(texts)
-            of_word = cache.values_of(words.distinct)
+            look_up = partial(_ids_by_stem, cache) if self.by_stem else cache.values_of
+            of_word = look_up(words.distinct)
             ids = of_word.take(words.codes).flatten()
             lengths = words.totals(of_word.value_lengths().to_numpy())
         else:
@@ -98,6 +111,46 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return pa.array([encoding.ids for encoding in encodings], IDS)
 
 
+def _stems(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Distinct parts, and for each word the places of its two parts among them.
+
+    Those of a plain word are its letters in lower case and its mark. Any other word stays whole.
+    Where no mark is split off, the second part is empty.
+    """
+    is_plain, marks = pc.match_substring_regex(words, _PLAIN_WORD), pa.array(["", *_MARKS])
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    last = pc.index_in(pc.utf8_slice_codeunits(words, -1), value_set=marks).fill_null(0)
+    parts = pa.concat_arrays([marks, stems]).dictionary_encode()
+    of_mark, of_stem = np.split(parts.indices.to_numpy(), [len(marks)])
+    endings = of_mark[pc.if_else(is_plain, last, 0).to_numpy()]
+    return parts.dictionary, np.column_stack([of_stem, endings])
+
+
+def _ids_by_stem(cache: WordCache, words: pa.Array) -> pa.ListArray:
+    parts, places = _stems(words)
+    ids = cache.values_of(parts).take(places.ravel())
+    return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+
+def _sees_only_stems(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's model is handed the same pieces for a word as for its two parts."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    in_plain_word = re.compile(f"[{_LETTERS}]*[{_MARKS}]?").fullmatch
+    if normalizer is None or splitter is None or any(map(in_plain_word, added)):
+        return False
+
+    def pieces(*texts: str) -> list[str]:
+        normal = map(normalizer.normalize_str, filter(None, texts))
+        return [piece for text in normal for piece, _ in splitter.pre_tokenize_str(text)]
+
+    letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(ord(max(_LETTERS)) + 1))))
+    probes = [f"{letter}e{letter}{mark}" for letter in letters for mark in ["", *_MARKS]]
+    parts, places = _stems(pa.array(probes))
+    split = parts.to_numpy(zero_copy_only=False)[places]
+    return all(pieces(word) == pieces(*halves) for word, halves in zip(probes, split))
+
+
 @lru_cache(maxsize=1)
 def _worker_state(definition: str) -> tuple[Tokenizer, WordCache]:
     """The tokenizer and its known words, which a worker keeps from one task to the next."""

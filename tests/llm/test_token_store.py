@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from pacewatch.llm import encoding, queries, words
 from pacewatch.llm.encoding import TextEncoder
@@ -34,6 +34,44 @@ def test_encoding_word_by_word_changes_no_id(encoder, plain_ids, texts):
     assert found == [[*plain_ids(text), 1] for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("aAJsßÉéİıĲŉЖЙёΣ\u030c'1.,;:!? ") | st.text(st.characters(max_codepoint=0x4FF)))
+def test_encoding_by_stem_changes_no_id(encoder, plain_ids, text):
+    texts = [text, f"{text}.", f"A{text}<|endoftext|>, <|ENDOFTEXT|>"]
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert found == [[*plain_ids(one), 1] for one in texts]
+
+
+def test_spellings_of_one_word_reach_the_tokenizer_once(encoder, plain_ids, monkeypatch):
+    tokenizer, asked = Tokenizer.from_str(encoder.definition), []
+
+    def encode(batch):
+        asked.extend(batch)
+        return pa.array(map(plain_ids, batch), encoding.IDS)
+
+    monkeypatch.setattr(encoding, "_worker_state", lambda _: (tokenizer, words.WordCache(encode)))
+    text = "Road road, ROAD. road Дорога дорога!"
+    assert encoder.encode(pa.array([text])).to_pylist() == [[*plain_ids(text), 1]]
+    assert [word for word in asked if len(word) > 1] == ["road", "дорога"]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_special_tokens(["Mr."]),
+    ],
+    ids=["case", "marks", "added"],
+)
+def test_a_tokenizer_that_tells_spellings_apart_gets_whole_words(encoder, tmp_path, change):
+    tokenizer, path = Tokenizer.from_str(encoder.definition), f"{tmp_path}/tokenizer.json"
+    change(tokenizer)
+    tokenizer.save(path)
+    found = TextEncoder.from_file(path, 1, by_word=True).encode(pa.array(["Mr. Road, road"]))
+    assert found.to_pylist() == [[*tokenizer.encode("Mr. Road, road").ids, 1]]
+
+
 @pytest.mark.parametrize("frugal", [False, True])
 def test_a_large_batch_is_encoded_in_slices(encoder, plain_ids, monkeypatch, frugal):
     monkeypatch.setattr(words, "BATCH_BYTES", 50)
