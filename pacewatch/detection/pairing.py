@@ -16,6 +16,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pacewatch.detection.segments import road_segments
 from pacewatch.detection.sightings import PASS_KEY, distinct_passes, usable_sightings
@@ -23,6 +24,7 @@ from pacewatch.functions.times import HOUR, MINUTE, SECOND, elapsed_micros
 from pacewatch.functions.values import floor_to
 from pacewatch.operators.copies import fold_copies, is_flooded, unfold_copies
 from pacewatch.operators.sizing import broadcast_if_small
+from pacewatch.schemas import DOUBLE, LONG, TEXT, TIME, record
 from pacewatch.sources.scratch import written
 
 # The same for all ordinary segments, so that waiting sightings still pair after limits change.
@@ -43,10 +45,26 @@ PAIR_COLUMNS = (
     "processing_time",
 )
 
+# A sighting as the start of possible pairs, or as their end in one slot.
+SIDE = record(
+    is_start=BooleanType(),
+    meeting=LONG,
+    car_plate=TEXT,
+    segment=LONG,
+    camera_id=LONG,
+    event_time=TIME,
+    speed_reading=DOUBLE,
+    producer_id=TEXT,
+    processing_time=TIME,
+    distance_km=DOUBLE,
+    min_travel_us=LONG,
+)
+
 # Longer than any two timestamps can lie apart, yet safe for 64-bit microsecond arithmetic.
 _FOREVER = 10**18
 
 _MEETING_KEY = ("meeting", "car_plate", "segment")
+_OF_START = ("producer_id", "processing_time", "distance_km", "min_travel_us")
 
 
 def pair_sightings(
@@ -66,29 +84,45 @@ def pair_sightings(
     return pairs.select(*PAIR_COLUMNS, "distance_km")
 
 
-def pair_streams(
-    starts: DataFrame,
-    ends: DataFrame,
-    cameras: DataFrame,
-    how: str = "inner",
-    start_cameras: Collection[int] | None = None,
-) -> DataFrame:
-    """As ``pair_sightings``, for pairs that start on one stream and end on another or the same.
+def live_segments(
+    cameras: DataFrame, start_cameras: Collection[int] | None = None
+) -> tuple[DataFrame, int]:
+    """The segments as they are now, and more microseconds than any pair on them can span.
 
-    Both need a watermark on ``event_time``. A start without a partner gives its row once its time
-    has run out. ``start_cameras`` limits the work to the segments that begin at those cameras.
+    ``start_cameras`` limits them to the segments that begin at those cameras.
     """
     segments = _segments(cameras)
     if start_cameras is not None:
         segments = segments.where(F.col("segment").isin(list(start_cameras)))
     segments = written(segments, "segments")
-    starts, ends = _join_sides(usable_sightings(starts), usable_sightings(ends), segments)
-    same = [F.col(name) == F.col(f"end_{name}") for name in _MEETING_KEY]
-    # Spark can tell when to forget a sighting only from a bound that is a literal.
-    longest = F.expr(f"INTERVAL {_longest(segments) // SECOND + 2} SECONDS")
-    in_reach = F.col("timestamp_end") < F.col("timestamp_start") + longest
-    pairs = starts.join(ends, [*same, _is_too_fast(), in_reach], how)
-    return pairs.select(*PAIR_COLUMNS, "distance_km")
+    return segments, (_longest(segments) // SECOND + 2) * SECOND
+
+
+def as_sides(starts: DataFrame, ends: DataFrame, segments: DataFrame) -> DataFrame:
+    """Usable sightings as rows of ``SIDE`` on some ``live_segments``."""
+    bound, shared = F.col("min_travel_us"), ("meeting", "segment", *PASS_KEY, "speed_reading")
+    starts = _starts(starts, segments, bound).select(*shared, *_OF_START)
+    ends = _ends(ends, segments, bound).select(*shared)
+    return _told_apart(starts, ends, "is_start").select(*SIDE.names)
+
+
+def pair_streams(
+    waiting: DataFrame, arrived: DataFrame, expiry: Column, how: str = "inner"
+) -> tuple[DataFrame, DataFrame]:
+    """As ``pair_sightings``, for a micro-batch: the pairs that it completes, and what waits on.
+
+    Both tables hold rows of ``SIDE``, and those up to the instant ``expiry`` are forgotten. A start
+    without a partner gives its row at that moment. Its ends are later than itself, so none of them
+    has been forgotten before.
+    """
+    present = _told_apart(arrived, waiting, "is_new")
+    starts = _as_starts(present.where("is_start"), F.col("is_new"))
+    ends = _as_ends(present.where(~F.col("is_start")), F.col("is_new").alias("end_is_new"))
+    has_run_out, is_new = F.col("timestamp_start") <= expiry, F.col("is_new") | F.col("end_is_new")
+    is_due = F.when(F.isnull("timestamp_end"), has_run_out).otherwise(is_new)
+    pairs = starts.join(ends.hint("merge"), _is_pair(), how).where(is_due)
+    still_waiting = present.where(F.col("event_time") > expiry).drop("is_new")
+    return pairs.select(*PAIR_COLUMNS, "distance_km"), still_waiting
 
 
 def longest_bound(cameras: DataFrame) -> int:
@@ -137,17 +171,26 @@ def paired_rows(rows: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def _pair_batch(sightings: DataFrame, cameras: DataFrame, how: str, fold: bool) -> DataFrame:
     starts, ends = _join_sides(sightings, sightings, _segments(cameras))
+    if not fold:
+        return starts.join(ends, _is_pair(), how)
+    folded = fold_copies(starts, "starts").join(fold_copies(ends, "ends"), _is_pair(), how)
+    return unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
+
+
+def _told_apart(these: DataFrame, others: DataFrame, flag: str) -> DataFrame:
+    """Two tables as one, in which ``flag`` is true for the rows of the first."""
+    others = others.withColumn(flag, F.lit(False))
+    return these.withColumn(flag, F.lit(True)).unionByName(others, allowMissingColumns=True)
+
+
+def _is_pair() -> list[Column]:
     # Written with "between", an equality does not become one more key for Spark to sort by.
-    condition = [
+    return [
         F.col("meeting") == F.col("end_meeting"),
         F.col("car_plate").between(F.col("end_car_plate"), F.col("end_car_plate")),
         F.col("camera_id_start").between(F.col("end_segment"), F.col("end_segment")),
         _is_too_fast(),
     ]
-    if not fold:
-        return starts.join(ends, condition, how)
-    folded = fold_copies(starts, "starts").join(fold_copies(ends, "ends"), condition, how)
-    return unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
 
 
 def _longest(segments: DataFrame) -> int:
@@ -198,23 +241,28 @@ def _join_sides(
 ) -> tuple[DataFrame, DataFrame]:
     """The starts and the ends, under the column names that they have in a pair."""
     bound = F.col("min_travel_us")
-    starts = _starts(starts, segments, bound).select(
+    return _as_starts(_starts(starts, segments, bound)), _as_ends(_ends(ends, segments, bound))
+
+
+def _as_starts(rows: DataFrame, *more: Column) -> DataFrame:
+    return rows.select(
         *_MEETING_KEY,
         F.col("camera_id").alias("camera_id_start"),
         F.col("event_time").alias("timestamp_start"),
         F.col("speed_reading").alias("speed_start"),
-        "producer_id",
-        "processing_time",
-        "distance_km",
-        "min_travel_us",
+        *_OF_START,
+        *more,
     )
-    ends = _ends(ends, segments, bound).select(
+
+
+def _as_ends(rows: DataFrame, *more: Column) -> DataFrame:
+    return rows.select(
         *(F.col(name).alias(f"end_{name}") for name in _MEETING_KEY),
         F.col("camera_id").alias("camera_id_end"),
         F.col("event_time").alias("timestamp_end"),
         F.col("speed_reading").alias("speed_end"),
+        *more,
     )
-    return starts, ends
 
 
 def _timeline(

@@ -103,6 +103,10 @@ class StoredTable:
         """How many changes the table has had."""
         return self._manifest().version
 
+    def holds(self, delivery: Delivery) -> bool:
+        """Whether the table has already taken ``delivery``."""
+        return self._manifest().holds(delivery)
+
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
         return sorted(self._manifest().folders)

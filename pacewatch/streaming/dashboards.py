@@ -14,7 +14,7 @@ from pacewatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, VIOLATION, record
 from pacewatch.sources.scratch import staged
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
-from pacewatch.streaming.detector import violation_stream
+from pacewatch.streaming.detector import violation_job
 from pacewatch.streaming.jobs import StreamJob
 from pacewatch.streaming.repeats import already_stored
 from pacewatch.streaming.watermarks import FeedStream, however_late, real_time, watermarked
@@ -86,7 +86,8 @@ def violation_counts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob
     counts = violation_counts(store)
     counted = store.live_table("counted_violations", record(VIOLATION, day=DATE), "day")
 
-    def write(batch: DataFrame, delivery: Delivery) -> None:
+    def write(violations: DataFrame, delivery: Delivery) -> None:
+        batch = violations.withColumn("day", utc_day("timestamp_start"))
         days = counted.partitions_of(batch)
         known = already_stored(counted, batch, VIOLATION.names, "timestamp_start")
         uncounted = batch.distinct().join(known, VIOLATION.names, "left_anti")
@@ -94,8 +95,7 @@ def violation_counts_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob
             counts.rewrite(lambda stored: _add_to_counts(stored, fresh), days, delivery)
             counted.append(fresh, delivery)
 
-    violations = violation_stream(store, name, feeds).withColumn("day", utc_day("timestamp_start"))
-    return StreamJob(name, violations, write)
+    return violation_job(store, name, feeds, write)
 
 
 def camera_silence_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:

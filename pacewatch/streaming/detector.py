@@ -8,7 +8,7 @@ The other jobs each do one part of the work.
 A job reads the stored cameras once, when it is declared. New limits need a restart.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewatch import schemas
-from pacewatch.detection.pairing import pair_streams
-from pacewatch.detection.sightings import usable_sightings
 from pacewatch.detection.violations import (
     as_average_violations,
     as_instant_violations,
@@ -27,19 +25,14 @@ from pacewatch.detection.violations import (
 from pacewatch.feeds import FEEDS, Feed
 from pacewatch.functions.times import utc_day
 from pacewatch.ledger.writer import Retry, upsert_violations
-from pacewatch.session import concurrently, union_all
+from pacewatch.session import concurrently
 from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery, StoredTable
 from pacewatch.sources.topics import Topics
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
 from pacewatch.streaming.jobs import Job, StreamJob
-from pacewatch.streaming.watermarks import (
-    FeedStream,
-    counting_late,
-    each_watermarked,
-    however_late,
-    real_time,
-)
+from pacewatch.streaming.waiting import pairing_job
+from pacewatch.streaming.watermarks import FeedStream, however_late
 
 DETECTOR = "detector"
 
@@ -92,10 +85,11 @@ def ledger_job(
     Detectors of different names save their progress apart and can share a store; each sighting
     at a segment's start should be judged by only one of them.
     """
-    pairs = _live_pairs(store, name, feeds, end_feeds, "left", segments)
-    findings = as_average_violations(pairs, "producer_id", "processing_time").unionByName(
-        detect_instant(however_late(feeds), store.cameras_in_force()), allowMissingColumns=True
-    )
+    cameras = store.cameras_in_force()
+
+    def findings(pairs: DataFrame, sightings: DataFrame) -> DataFrame:
+        average = as_average_violations(pairs, "producer_id", "processing_time")
+        return average.unionByName(detect_instant(sightings, cameras), allowMissingColumns=True)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
         has_end = F.isnotnull("timestamp_end")
@@ -106,19 +100,29 @@ def ledger_job(
             lambda: retry.run(lambda: unmatched_audit(store).append(unmatched, delivery)),
         )
 
-    return StreamJob(name, findings, write, waits_for_watermark=True)
+    return pairing_job(
+        store, name, feeds, findings, write, end_feeds=end_feeds, how="left", segments=segments
+    )
+
 
+def violation_job(
+    store: Store,
+    name: str,
+    feeds: Sequence[FeedStream],
+    write: Callable[[DataFrame, Delivery], object],
+) -> StreamJob:
+    """Hand violations of both kinds to ``write`` as they are found, repeats included."""
+    cameras = store.cameras_in_force()
 
-def violation_stream(store: Store, job: str, feeds: Sequence[FeedStream]) -> DataFrame:
-    """Violations of both kinds as they are found, repeats included, for the named job."""
-    average = as_average_violations(_live_pairs(store, job, feeds))
-    return average.unionByName(detect_instant(however_late(feeds), store.cameras_in_force()))
+    def findings(pairs: DataFrame, sightings: DataFrame) -> DataFrame:
+        return as_average_violations(pairs).unionByName(detect_instant(sightings, cameras))
+
+    return pairing_job(store, name, feeds, findings, write)
 
 
 def ledger_only_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Fill the ledger without the audit, in which nearly every sighting ends up."""
-    name = "ledger_only"
-    return StreamJob(name, violation_stream(store, name, feeds), partial(upsert_violations, store))
+    return violation_job(store, "ledger_only", feeds, partial(upsert_violations, store))
 
 
 def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
@@ -131,33 +135,21 @@ def instant_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
 
 def average_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Log each too-fast pair as soon as both sightings have arrived, in whichever order."""
-    name = "average_violations"
-    rows = as_average_violations(_live_pairs(store, name, feeds))
-    return StreamJob(name, _dated(rows), average_log(store).append)
+
+    def findings(pairs: DataFrame, _: DataFrame) -> DataFrame:
+        return _dated(as_average_violations(pairs))
+
+    return pairing_job(store, "average_violations", feeds, findings, average_log(store).append)
 
 
 def unmatched_job(store: Store, feeds: Sequence[FeedStream]) -> StreamJob:
     """Fill the unmatched audit alone. Not to be run beside ``ledger_job``, which fills it too."""
-    name = "unmatched_audit"
-    pairs = _live_pairs(store, name, feeds, how="left")
-    rows = pairs.where(F.isnull("timestamp_end")).select(*UNMATCHED.names)
-    return StreamJob(name, _dated(rows), unmatched_audit(store).append, waits_for_watermark=True)
 
+    def findings(pairs: DataFrame, _: DataFrame) -> DataFrame:
+        return _dated(pairs.where(F.isnull("timestamp_end")).select(*UNMATCHED.names))
 
-def _live_pairs(
-    store: Store,
-    job: str,
-    feeds: Sequence[FeedStream],
-    end_feeds: Sequence[FeedStream] | None = None,
-    how: str = "inner",
-    segments: Collection[int] | None = None,
-) -> DataFrame:
-    sides = feeds, end_feeds or feeds
-    streams = each_watermarked(store, job, [feed for side in sides for feed in side])
-    starts, ends = (union_all(streams[feed] for feed in side) for side in sides)
-    pairs = pair_streams(starts, ends, store.cameras_in_force(), how, segments)
-    times = {name: real_time(name) for name in ("timestamp_start", "timestamp_end")}
-    return counting_late(pairs.withColumns(times), usable_sightings(union_all(streams.values())))
+    write = unmatched_audit(store).append
+    return pairing_job(store, "unmatched_audit", feeds, findings, write, how="left")
 
 
 def _dated(rows: DataFrame) -> DataFrame:

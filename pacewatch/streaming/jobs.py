@@ -1,6 +1,7 @@
 """The two kinds of named streaming query that a runner can start."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,6 +13,8 @@ from pacewatch.sources.store import Store
 from pacewatch.sources.tables import Delivery
 from pacewatch.streaming.watermarks import FeedStream
 
+Step = Callable[[DataFrame, Delivery], AbstractContextManager[DataFrame]]
+
 
 @dataclass(frozen=True)
 class LandingJob:
@@ -35,6 +38,8 @@ class StreamJob:
 
     ``write`` gets each non-empty micro-batch and must be safe to call twice with the same one.
     ``waits_for_watermark`` marks a query that holds rows back until time has passed.
+    ``step`` turns every micro-batch, even an empty one, into the rows that ``write`` gets. Its
+    block ends once they are written.
     """
 
     name: str
@@ -42,16 +47,18 @@ class StreamJob:
     write: Callable[[DataFrame, Delivery], object]
     output_mode: str = "append"
     waits_for_watermark: bool = False
+    step: Step = lambda batch, _: nullcontext(batch)
 
     def writer(self, store: Store) -> DataStreamWriter:
         """The query's sink."""
         progress_id = store.progress_id(self.name)
 
         def write_batch(batch: DataFrame, number: int) -> None:
+            delivery = Delivery(progress_id, number)
             # Staging runs the stateful steps exactly once, however often the job reads the batch.
-            with staged(store.spark, batch) as rows:
+            with staged(store.spark, batch) as arrived, self.step(arrived, delivery) as rows:
                 if not rows.isEmpty():
-                    self.write(rows, Delivery(progress_id, number))
+                    self.write(rows, delivery)
 
         return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)
 

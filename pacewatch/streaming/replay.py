@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.operators.ordered import sum_before, sum_overall, with_running
+from pacewatch.session import PLAIN_TIMESTAMPS, fallback_settings
 from pacewatch.sources import files
 from pacewatch.sources.scratch import scratch_path
 
@@ -26,7 +27,8 @@ class Replay:
         self.count = len(cuts) + 1
         passed_cuts = F.filter(F.lit(self.cuts).cast("array<bigint>"), lambda cut: cut < order)
         numbered = rows.withColumn("delivery", F.size(passed_cuts) + 1)
-        numbered.write.parquet(f"{self._folder}/held", partitionBy="delivery")
+        with fallback_settings(self._spark, PLAIN_TIMESTAMPS):
+            numbered.write.parquet(f"{self._folder}/held", partitionBy="delivery")
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(files.make_folder(self._spark, f"{self._folder}/inbox"))
 

@@ -5,6 +5,7 @@ has been reset reports just such times. So the stateful steps run on a clock tha
 number of days ahead, and ``real_time`` turns their results back.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
@@ -77,11 +78,28 @@ def real_time(time: ColumnOrName) -> Column:
     return shifted(time, -_CLOCK_LEAD)
 
 
+def checkpoint_path(store: Store, job: str) -> str:
+    """The folder in which Spark logs the micro-batches of ``job``."""
+    return f"{store.progress_path(job)}/checkpoint"
+
+
+def watermark_of(store: Store, job: str, batch: int) -> Column:
+    """The instant that the watermark stood for when a micro-batch began; ancient before the first.
+
+    Spark logs it before the batch runs, so a replayed batch finds the same.
+    """
+    millis = 0
+    if batch >= 0:
+        entry = files.read_text(store.spark, f"{checkpoint_path(store, job)}/offsets/{batch}")
+        millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+    return real_time(F.timestamp_millis(F.lit(millis)))
+
+
 def counting_late(result: DataFrame, sightings: DataFrame) -> DataFrame:
     """``result`` unchanged, in a query that reports each late row of ``sightings`` exactly once.
 
-    A join counts a late sighting for every side and slot that it was offered to. So the sightings
-    also pass a deduplication on a few fixed keys, which yields nothing but its own count.
+    Spark counts late rows only in its stateful steps. So the sightings pass a deduplication on a
+    few fixed keys, which yields nothing but its own count.
     """
     key = F.pmod(F.xxhash64("car_plate", "event_time"), _GAUGE_KEYS).alias("key")
     gauge = sightings.select(key, "event_time").dropDuplicates(["key"])

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -22,6 +24,7 @@ from pacewatch.streaming import detector
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
 from pacewatch.streaming.replay import Replay
 from pacewatch.streaming.runner import Runner, late_total
+from pacewatch.streaming.waiting import waiting_sightings
 from tests.builders import at, cameras, sighting, table
 from tests.comparison import assert_same_result, assert_same_rows, rows_of, run_sql
 from tests.live import HandFeed, crashing_after_write
@@ -105,6 +108,46 @@ def test_waiting_sighting_still_pairs_after_limits_change(spark, store, runner,
     assert_same_rows(detector.average_log(store).read().select("speed_reading"), [(120.0,)])
 
 
+def test_state_store_does_not_grow_with_the_sightings(spark, store, runner, feed):
+    job = detector.average_job(store, [feed.stream])
+    for camera, second in [(1, 0), (2, 30)]:
+        feed.send(*(sighting(camera, second, plate=f"P{number}") for number in range(10_000)))
+        runner.drain(job)
+    assert detector.average_log(store).read().count() == 10_000
+    checkpoint = f"{store.progress_path(job.name)}/checkpoint"
+    steps = spark.read.format("state-metadata").load(checkpoint)
+    assert_same_rows(steps.select("operatorName"), [("dedupe",)])
+    assert spark.read.format("statestore").load(checkpoint).count() < 5_000
+
+
+def test_sightings_are_forgotten_once_the_allowance_has_passed(store, runner, feed):
+    job = detector.unmatched_job(store, [feed.stream])
+    for row in [(1, 0), (2, 30), (3, 95), sighting(1, 1000, plate="recent")]:
+        feed.send(row)
+        runner.drain(job)
+    waiting = waiting_sightings(store, job.name)
+    assert_same_rows(waiting.read().select("car_plate"), [("recent",)])
+    assert waiting.unused_folders() == []
+    assert_same_rows(unmatched(store), [("P", 2)])
+
+
+def test_batch_replayed_after_its_sightings_began_to_wait_pairs_once(store, runner, feed):
+    job = detector.average_job(store, [feed.stream])
+
+    @contextmanager
+    def crashing_step(batch, delivery):
+        with job.step(batch, delivery) as rows:
+            yield rows
+        raise RuntimeError("power cut")
+
+    feed.send((1, 0))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        runner.drain(replace(job, step=crashing_step))
+    feed.send((2, 30))
+    runner.drain(job)
+    assert_same_rows(detector.average_log(store).read().select("speed_reading"), [(120.0,)])
+
+
 def test_when_one_query_fails_all_stop(spark, store, runner, feed):
     feed.send((1, 0, 130.0))
     healthy = detector.average_job(store, [feed.stream])
