@@ -30,12 +30,23 @@ class PackedInts:
         first = places * self.width
         return (self._words[first >> 3] >> (first & 7)) & (2**self.width - 1)
 
+    def unpacked(self, count: int) -> np.ndarray:
+        """The first ``count`` numbers, in the narrowest signed type that holds them."""
+        numbers = np.zeros(count, np.min_scalar_type(-(2**self.width)))
+        # Every eighth number begins at the same bit of a byte.
+        for place in range(8 if self.width else 0):
+            byte, bit = divmod(place * self.width, 8)
+            words = self._words[byte :: self.width][: len(numbers[place::8])]
+            numbers[place::8] = (words >> bit) & (2**self.width - 1)
+        return numbers
+
 
 class EliasFano:
     """A view of a non-empty sequence that never falls. The arrays may be memory-mapped."""
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
-        self._low, self._high = PackedInts(low), high
+        self._packed, self._high = PackedInts(low), high
+        self._width = self._packed.width
 
     @staticmethod
     def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,31 +59,47 @@ class EliasFano:
         return PackedInts.encode(values, width), np.packbits(bits, bitorder="little")
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones[places] - places - 1) << self._low.width | self._low[places]
+        return (self._ones.take(places) - places - 1) << self._width | self._low.take(places)
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The place of the first number that is at least each target; the length if none is."""
-        buckets = np.minimum(targets >> self._low.width, len(self._zeros) - 2)
-        begin = self._zeros[buckets] - buckets
-        end = self._zeros[buckets + 1] - buckets - 1
-        wanted = targets & (2**self._low.width - 1)
-        searching = np.flatnonzero(begin < end)
+        return self._search(targets)[0]
+
+    def find(self, targets: np.ndarray) -> np.ndarray:
+        """The first place of each target, or -1 if the sequence does not hold it."""
+        places, end, wanted = self._search(targets)
+        is_there = (places < end) & (self._low.take(places, mode="clip") == wanted)
+        return np.where(is_there, places, -1)
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each target's successor, the end of its bucket, and its low bits."""
+        buckets = np.minimum(targets >> self._width, len(self._bucket_starts) - 2)
+        begin, end = self._bucket_starts.take(buckets), self._bucket_starts[1:].take(buckets)
+        wanted = (targets & (2**self._width - 1)).astype(self._low.dtype)
+        searching = np.flatnonzero((begin < end) & (self._low.take(begin, mode="clip") < wanted))
+        first, last = begin.take(searching) + 1, end.take(searching)
         while len(searching):
-            first, last = begin[searching], end[searching]
+            begin[searching] = first
+            undecided = np.flatnonzero(first < last)
+            searching, first, last = (one.take(undecided) for one in (searching, first, last))
             middle = (first + last) >> 1
-            below = self._low[middle] < wanted[searching]
-            begin[searching] = first = np.where(below, middle + 1, first)
-            end[searching] = last = np.where(below, last, middle)
-            searching = searching[first < last]
-        return begin
+            below = self._low.take(middle) < wanted.take(searching)
+            first, last = np.where(below, middle + 1, first), np.where(below, last, middle)
+        return begin, end, wanted
+
+    @cached_property
+    def _low(self) -> np.ndarray:
+        return self._packed.unpacked(len(self._ones))
 
     @cached_property
     def _ones(self) -> np.ndarray:
         return _set_bits(self._high)
 
     @cached_property
-    def _zeros(self) -> np.ndarray:
-        return _set_bits(~self._high)
+    def _bucket_starts(self) -> np.ndarray:
+        zeros = _set_bits(~self._high)
+        zeros -= np.arange(len(zeros))
+        return zeros
 
 
 def _set_bits(data: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ PARCELS = "target int, parcel binary"
 
 _TABLE_BYTES = 8 * 1024 * 1024
 _MAX_TASKS = 100_000
+_VALUES_PER_WRITE = 65_536
 
 Batches = Iterator[pa.RecordBatch]
 Tables = Iterator[pa.Table]
@@ -79,29 +80,38 @@ def answered(
     return _further_hops(answers, back)
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The remainder of each key. NumPy divides many numbers at once, but not for its ``%``."""
+    return keys - keys // shards * shards
+
+
 def pack(table: pa.Table, target: int = 0) -> pa.RecordBatch:
     """A table as one row of ``PARCELS``."""
     return pa.record_batch({"target": np.int32([target]), "parcel": [to_parcel(table)]})
 
 
 def to_parcel(table: pa.Table) -> bytes:
-    """A table as compressed bytes."""
+    """A table as compressed bytes. No time goes into nulls or dictionaries that are not needed."""
+    fields = [field.with_nullable(table[field.name].null_count > 0) for field in table.schema]
+    floats = (field.name for field in fields if pa.types.is_floating(field.type))
     sink = pa.BufferOutputStream()
     pq.write_table(
-        table,
+        pa.Table.from_arrays(table.columns, schema=pa.schema(fields)),
         sink,
         compression="zstd",
-        use_dictionary=["doc_id", *(f.name for f in table.schema if pa.types.is_floating(f.type))],
-        use_byte_stream_split=[f.name for f in table.schema if pa.types.is_primitive(f.type)],
+        use_dictionary=["doc_id", *(name for name in floats if table[name].to_numpy().any())],
+        use_byte_stream_split=[f.name for f in fields if pa.types.is_primitive(f.type)],
         write_statistics=False,
         store_schema=False,
+        write_batch_size=_VALUES_PER_WRITE,
     )
     return sink.getvalue().to_pybytes()
 
 
 def from_parcel(parcel: pa.Buffer) -> pa.Table:
     """The inverse of ``to_parcel``."""
-    return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
+    table = pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
+    return pa.Table.from_arrays(table.columns, table.column_names)
 
 
 def unpack(batches: Batches) -> Tables:
@@ -139,7 +149,7 @@ def _balanced(parcels: DataFrame) -> DataFrame:
 
 def _divide(route: Route, span: int, _origin: int, tables: Tables) -> Batches:
     for table in filter(len, tables):
-        targets = route.key(table) % route.shards // span
+        targets = shard_of(route.key(table), route.shards) // span
         lowest = int(targets.min())
         targets = (targets - lowest).astype(np.uint16)
         ordered, first = table.take(np.argsort(targets, kind="stable")), 0

@@ -46,11 +46,35 @@ def paths_of(table: pa.Table, places: str = "wvu") -> Paths:
 
 
 def sort_order(paths: Paths) -> np.ndarray:
-    """The order that sorts by the first id, then the second, then the third."""
-    first, second, third = paths
-    pairs = joined(first, second)
-    order = np.argsort(pairs)
-    return order[np.argsort(joined(np.cumsum(run_starts(pairs[order])), third[order]))]
+    """The stable order that sorts by the first id, then the second, and so on.
+
+    Sorting numbers is several times faster than finding their order. So each pass packs as many
+    bits of the ids as fit above the row's place into one number, the last bits first.
+    """
+    places = np.arange(len(paths[0]), dtype=np.uint64)
+    place_bits, order = len(places).bit_length(), None
+    for digit in _digits(paths, 64 - place_bits):
+        keys = digit if order is None else digit.take(order)
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= 2**place_bits - 1
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
+    return order
+
+
+def _digits(paths: Paths, width: int) -> Iterator[np.ndarray]:
+    """Each path as one long number, in pieces of ``width`` bits from its low end."""
+    digit, filled = np.zeros(len(paths[0]), np.uint64), 0
+    for ids in reversed(paths):
+        bits = int(ids.max(initial=0)).bit_length()
+        digit |= np.left_shift(ids, filled, dtype=np.uint64, casting="unsafe")
+        filled += bits
+        while filled > width:
+            yield digit & (2**width - 1)
+            filled -= width
+            digit = (ids >> (bits - filled)).astype(np.uint64)
+    yield digit
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -25,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.llm.lm import tokens
-from pacewatch.llm.lm.exchange import PARCELS, Batches, Route, Tables, pack, to_whole_shards, unpack
+from pacewatch.llm.lm.exchange import (
+    PARCELS,
+    Batches,
+    Route,
+    Tables,
+    pack,
+    shard_of,
+    to_whole_shards,
+    unpack,
+)
 from pacewatch.llm.lm.model import TIDY_SHUFFLES, NgramModel, full_location, save_arrays
 from pacewatch.llm.lm.tokens import END_ID, PATH, Paths, joined, paths_of, run_starts, sort_order
 from pacewatch.llm.lm.trie import encode_trie, quantise
@@ -154,13 +163,16 @@ def _discount(smoothing: Smoothing, shards: int, shard: int, tables: Tables) ->
     yield from _nodes(2, shards, w=v[new], v=u[new], weight=totals, backoff=backoffs)
 
     kept = np.flatnonzero((counts > smoothing.trigram_discount) & (v != END_ID))
-    kept = kept[np.argsort(joined(w[kept], v[kept]))]
+    kept = kept[sort_order([w[kept], v[kept]])]
     weights = (counts[kept] - smoothing.trigram_discount) / reserves[context[kept]]
     yield from _nodes(3, shards, w=w[kept], v=v[kept], u=u[kept], weight=weights)
 
 
 def _shares(smoothing: Smoothing, trie: int, bigrams: Paths, counts: np.ndarray) -> pa.Table:
-    words, places = np.unique(np.concatenate(bigrams), return_inverse=True)
+    ids = np.concatenate(bigrams)
+    order = sort_order([ids])
+    new, places = run_starts(ids[order]), np.empty_like(order)
+    words, places[order] = ids[order[new]], np.cumsum(new) - 1
     last, first = np.split(places, 2)
     parts = [(first, counts), (first, counts.clip(max=smoothing.bigram_discount)), (last, None)]
     sums = (np.bincount(*part, minlength=len(words)).astype(float) for part in parts)
@@ -174,7 +186,7 @@ def _nodes(order: int, shards: int, **columns: np.ndarray) -> Batches:
     kinds = {field.name: field.type.to_pandas_dtype() for field in _NODES}
     arrays = [np.asarray(columns.get(name, zeros.view(kind)), kind) for name, kind in kinds.items()]
     nodes = pa.table(arrays, schema=_NODES)
-    turns = _trie_of(shards, nodes) % _TURNS
+    turns = shard_of(_trie_of(shards, nodes), _TURNS)
     for turn in range(_TURNS):
         yield from _counted(nodes.filter(turns == turn), order, turn)
 
@@ -234,7 +246,7 @@ def _build_tries(nodes: DataFrame, model: NgramModel, smoothing: Smoothing) -> N
 
 def _trie_of(shards: int, nodes: pa.Table) -> np.ndarray:
     is_unigram = nodes["order"].to_numpy() == 1
-    return np.where(is_unigram, nodes["trie"].to_numpy(), tokens.by_ending(nodes) % shards)
+    return np.where(is_unigram, nodes["trie"].to_numpy(), shard_of(tokens.by_ending(nodes), shards))
 
 
 def _place_in_turn(shards: int, nodes: pa.Table) -> np.ndarray:
@@ -274,6 +286,6 @@ def _of_order(nodes: pa.Table, order: int, *further: str) -> tuple:
     """The sorted paths of one order, then their weights and any further columns."""
     chosen = nodes.select([*PATH, "weight", *further]).filter(nodes["order"].to_numpy() == order)
     paths = paths_of(chosen)
-    places = sort_order(paths) if order == 3 else np.argsort(joined(*paths[:2]))
+    places = sort_order(paths[:order])
     values = (chosen[name].to_numpy()[places].astype(float) for name in ("weight", *further))
     return [ids[places] for ids in paths[:order]], *values

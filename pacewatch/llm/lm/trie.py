@@ -19,6 +19,9 @@ VALUE_STEP = 1 / 64
 
 _ZERO = 2 ** (VALUE_BITS - 1)
 
+# Few enough for the arrays of a search to stay in the processor's cache.
+_PATHS_PER_DESCENT = 16_384
+
 
 def quantise(logarithms: np.ndarray) -> np.ndarray:
     """Logarithms as packed numbers of ``VALUE_STEP``."""
@@ -69,23 +72,35 @@ class Trie:
     def longest_match(self, paths: Paths, otherwise: np.ndarray) -> np.ndarray:
         """For sorted paths, the steps at the deepest node that each one reaches."""
         steps = otherwise.copy()
+        for first in range(0, len(steps), _PATHS_PER_DESCENT):
+            part = slice(first, first + _PATHS_PER_DESCENT)
+            self._descend([words[part] for words in paths], steps[part])
+        return steps
+
+    def _descend(self, paths: Paths, steps: np.ndarray) -> None:
         alive, nodes = np.arange(len(steps)), np.zeros(len(steps), np.int64)
         for (pointers, ids, values), words in zip(self._levels, paths):
-            words = words[alive]
-            new = run_starts(nodes, words)
-            children = _children(pointers, ids, nodes[new], words[new])
-            nodes = children[np.cumsum(new) - 1]
-            alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
-            steps[alive] = steps_at(values, nodes)
-        return steps
+            words = words.take(alive)
+            new, which = _runs(nodes, words)
+            children = _children(pointers, ids, nodes.take(new), words.take(new))
+            found = np.flatnonzero((children >= 0).take(which))
+            alive, which = alive.take(found), which.take(found)
+            nodes = children.take(which)
+            steps[alive] = steps_at(values, children.clip(min=0)).take(which)
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal rows begins, and the run of each row."""
+    starts = run_starts(*columns)
+    return np.flatnonzero(starts), np.cumsum(starts) - 1
 
 
 def _children(
     pointers: EliasFano, ids: EliasFano, parents: np.ndarray, words: np.ndarray
 ) -> np.ndarray:
     """The node of each word under its parent, or -1."""
-    new = run_starts(parents)
-    contexts, which = parents[new], np.cumsum(new) - 1
-    targets = ids[pointers[contexts]][which] + words + 1
-    places = np.minimum(ids.successor(targets), pointers[contexts + 1][which])
-    return np.where(ids[places] == targets, places - 1, -1)
+    new, which = _runs(parents)
+    contexts = parents.take(new)
+    places = ids.find(ids[pointers[contexts]].take(which) + words + 1)
+    is_child = (places > 0) & (places <= pointers[contexts + 1].take(which))
+    return np.where(is_child, places - 1, -1)

@@ -163,7 +163,7 @@ def _spell(batches: Batches) -> Batches:
         parcels = block["answers"].values
         words = pa.concat_tables(from_parcel(parcel.as_buffer()) for parcel in parcels)
         codes = from_parcel(block["codes"].as_buffer())["code"].to_numpy()
-        places, texts = np.argsort(words["code"].to_numpy())[codes], owners(block)
+        places, texts = tokens.sort_order([words["code"].to_numpy()])[codes], owners(block)
         lists = {name: block[name].values for name in ("doc_id", "n_tokens")}
         for name in words.column_names[len(_ANSWERS) :]:
             lists[name] = np.bincount(texts, words[name].to_numpy()[places]).astype(float)

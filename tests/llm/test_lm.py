@@ -6,6 +6,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,6 +79,15 @@ def test_a_coded_sequence_answers_as_the_plain_one(numbers):
     assert coded.successor(targets).tolist() == np.searchsorted(plain, targets).tolist()
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**45), min_size=1))
+def test_a_coded_sequence_finds_only_what_it_holds(numbers):
+    plain = sorted(numbers)
+    targets = [0, 2**60, *(number + step for number in plain for step in (0, 1, 2**20))]
+    found = EliasFano(*EliasFano.encode(np.array(plain))).find(np.array(targets))
+    assert found.tolist() == [plain.index(one) if one in plain else -1 for one in targets]
+
+
 def test_a_coded_sequence_is_near_its_bound_in_size():
     plain = np.sort(np.random.default_rng(1).integers(0, 2**10 * 100_000, 100_000))
     assert 8 * sum(map(len, EliasFano.encode(plain))) <= (2 + 10.01) * len(plain)
@@ -107,6 +118,21 @@ def test_paths_sort_by_all_bits_of_their_ids(paths):
     assert [paths[place] for place in order] == sorted(paths)
 
 
+@pytest.mark.parametrize("bits", [[0], [3], [32, 32], [2, 17, 32], [1, 0, 2], [32, 32, 32]])
+def test_paths_of_any_length_sort_stably(bits):
+    chance = np.random.default_rng(1)
+    paths = [chance.choice(chance.integers(0, 2**size, 9, np.uint32), 20_000) for size in bits]
+    assert sort_order(paths).tolist() == np.lexsort(paths[::-1]).tolist()
+
+
+def test_a_parcel_marks_nulls_only_in_columns_that_have_some():
+    table = pa.table({"doc_id": [7, None], "w": np.uint32([1, 2]), "weight": np.float32([0, 0])})
+    parcel = pa.py_buffer(exchange.to_parcel(table))
+    stored = pq.read_schema(pa.BufferReader(parcel))
+    assert [field.nullable for field in stored] == [True, False, False]
+    assert exchange.from_parcel(parcel).equals(table)
+
+
 def test_the_formula_is_a_distribution():
     model = PlainModel(["a b a b c", "a b", "", "c c c c"])
     words = [*model.follows, b"unseen"]
