@@ -17,6 +17,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
+        # Tests read their stages' metrics, and Spark drops skipped stages first once it has many.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
