@@ -1,7 +1,9 @@
 """Turning text into token ids with the ``tokenizers`` library."""
 
+import json
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -29,6 +31,25 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0134-\u017e\u0400-\u0
 _MARKS = ".,;:!?"
 _PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
 
+# The steps with which a CLIP tokenizer prepares text for its model. On printable ASCII and those
+# letters they come down to lowering the case, finding each _PIECE and spelling it in bytes.
+_CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": _CONTRACTIONS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_PIECE = re.compile(f"[{_LETTERS}]+|{_CONTRACTIONS}|[0-9]|[^0-9{_LETTERS}]+")
+
 
 @dataclass(frozen=True)
 class TextEncoder:
@@ -144,15 +165,58 @@ def _sees_only_stems(tokenizer: Tokenizer) -> bool:
         normal = map(normalizer.normalize_str, filter(None, texts))
         return [piece for text in normal for piece, _ in splitter.pre_tokenize_str(text)]
 
-    letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(ord(max(_LETTERS)) + 1))))
-    probes = [f"{letter}e{letter}{mark}" for letter in letters for mark in ["", *_MARKS]]
+    probes = [f"{letter}e{letter}{mark}" for letter in _letters() for mark in ["", *_MARKS]]
     parts, places = _stems(pa.array(probes))
     split = parts.to_numpy(zero_copy_only=False)[places]
     return all(pieces(word) == pieces(*halves) for word, halves in zip(probes, split))
 
 
+def _prepares_like_clip(definition: str) -> bool:
+    """Whether text takes exactly the known steps to the model, unless it spells an added token."""
+    settings = json.loads(definition)
+    return (
+        (settings.get("normalizer") or {}).get("normalizers") == _CLIP_NORMALIZERS
+        and (settings.get("pre_tokenizer") or {}).get("pretokenizers") == _CLIP_SPLITTERS
+        and not any(token["normalized"] for token in settings.get("added_tokens", []))
+    )
+
+
+def _through_model(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray]:
+    """Like ``_encode``, for words and a tokenizer that prepares them like CLIP.
+
+    The library spends several times longer on preparing a word, for which it tracks every
+    character's offset, than on merging it. So its model is handed the pieces directly, except for
+    words with an added token or with characters that ``_PIECE`` does not know.
+    """
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    is_unusual = re.compile("|".join([f"[^!-~{_LETTERS}]", *added])).search
+    split, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    in_bytes = {ord(letter): split(letter)[0][0] for letter in _letters()}
+
+    def ids_of(word: str) -> list[int]:
+        lower = word.lower()
+        return [
+            token.id
+            for piece in ([lower] if lower.isalpha() else _PIECE.findall(lower))
+            for token in tokenize(piece if piece.isascii() else piece.translate(in_bytes))
+        ]
+
+    def encode(words: list[str]) -> pa.ListArray:
+        unusual = list(filter(is_unusual, words))
+        whole = dict(zip(unusual, tokenizer.encode_batch_fast(unusual, add_special_tokens=False)))
+        return pa.array([whole[word].ids if word in whole else ids_of(word) for word in words], IDS)
+
+    return encode
+
+
+def _letters() -> list[str]:
+    return re.findall(f"[{_LETTERS}]", "".join(map(chr, range(ord(max(_LETTERS)) + 1))))
+
+
 @lru_cache(maxsize=1)
 def _worker_state(definition: str) -> tuple[Tokenizer, WordCache]:
     """The tokenizer and its known words, which a worker keeps from one task to the next."""
     tokenizer = _load(definition)
+    if _prepares_like_clip(definition):
+        return tokenizer, WordCache(_through_model(tokenizer))
     return tokenizer, WordCache(partial(_encode, tokenizer))

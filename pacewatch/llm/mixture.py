@@ -7,14 +7,19 @@ every window fills exactly. Credit is kept in whole numbers, so nothing drifts.
 
 Credit adds up: two rounds leave the same totals and deficits as one round with the room of both.
 So a task finds the deficits that all earlier windows hand on to it by playing a single large
-round, without waiting for the tasks that fill those windows.
+round, without waiting for the tasks that fill those windows. For the same reason the totals at
+the ends of many windows can be computed side by side, as one array.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+
+_ROUNDS_AT_ONCE = 4_096
+
 
 class _Phase(NamedTuple):
     """A stretch of the stream in which no queue runs dry. Empty queues have weight 0."""
@@ -24,15 +29,16 @@ class _Phase(NamedTuple):
     weights: list[int]
     weights_from: list[int]
 
-    def play(self, room: int, deficits: list[int]) -> list[int]:
-        """One round among the first queues: what each sends. Their ``deficits`` are updated."""
-        sent = []
-        for queue, deficit in enumerate(deficits):
-            credit = deficit + room * self.weights[queue]
-            tokens, deficits[queue] = divmod(credit, self.weights_from[queue] or 1)
+    def play(self, room: int | np.ndarray, deficits: list[int]) -> tuple[list, list]:
+        """One round among the first queues, for each ``room``: what they send, and new deficits."""
+        sent, kept = [], []
+        for deficit, weight, price in zip(deficits, self.weights, self.weights_from):
+            credit = deficit + room * weight
+            tokens = credit // (price or 1)
             sent.append(tokens)
-            room -= tokens
-        return sent
+            kept.append(credit - tokens * price)
+            room = room - tokens
+        return sent, kept
 
     def room_for(self, queue: int, tokens: int) -> int:
         """The least room in which ``queue`` gets to send so many tokens."""
@@ -58,29 +64,38 @@ class Mixture:
             phase = _Phase(sum(sent), sent, active, list(accumulate(active[::-1]))[::-1])
             self._phases.append(phase)
             length = min(phase.room_for(queue, tokens) for queue, tokens in waiting.items())
-            sent = [a + b for a, b in zip(sent, phase.play(length, [0] * len(sizes)))]
+            sent = [a + b for a, b in zip(sent, phase.play(length, [0] * len(sizes))[0])]
         self._ends = [phase.begin for phase in self._phases[1:]] + [sum(sizes)]
 
-    def pieces(self, queue: int, first: int, count: int) -> Iterator[tuple[int, int]]:
+    def pieces(self, queue: int, first: int, count: int) -> np.ndarray:
         """Cut ``count`` tokens of a queue, from its ``first``, into (place in stream, length)."""
-        for sent, place, tokens in self._turns(queue, first):
-            begin, end = max(sent, first), min(sent + tokens, first + count)
-            if begin < end:
-                yield place + begin - sent, end - begin
-            if end == first + count:
-                return
-
-    def _turns(self, queue: int, first: int) -> Iterator[tuple[int, int, int]]:
-        """(Sent before, place in stream, tokens) for each turn from that which sends ``first``."""
+        found, last = [np.empty((0, 2), np.int64)], first + count
+        while first < last:
+            places, sent = self._turns(queue, first, last)
+            cuts = sent.clip(first, last)
+            lengths = np.diff(cuts)
+            found.append(np.column_stack([places + (cuts - sent)[:-1], lengths])[lengths > 0])
+            first = int(cuts[-1])
+        return np.concatenate(found)
+
+    def _turns(self, queue: int, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Some turns of one phase, from that which sends ``first`` towards ``last``.
+
+        Returns their places in the stream, and the tokens sent before each and after them all.
+        """
         current = bisect_right(self._phases, first, key=lambda p: p.sent_before[queue]) - 1
-        phase = self._phases[current]
-        reached = phase.begin + phase.room_for(queue, first - phase.sent_before[queue] + 1) - 1
-        place = max(phase.begin, reached - reached % self.window)
-        for phase, end in zip(self._phases[current:], self._ends[current:]):
-            deficits = [0] * (queue + 1)
-            sent = phase.sent_before[queue] + phase.play(place - phase.begin, deficits)[queue]
-            while place < end:
-                room = min(self.window - place % self.window, end - place)
-                *earlier, tokens = phase.play(room, deficits)
-                yield sent, place + sum(earlier), tokens
-                sent, place = sent + tokens, place + room
+        phase, end = self._phases[current], self._ends[current]
+        before = phase.sent_before[queue]
+        opening = (phase.begin + phase.room_for(queue, first - before + 1) - 1) // self.window
+        closing = -(-min(phase.begin + phase.room_for(queue, last - before), end) // self.window)
+        windows = np.arange(opening, min(closing, opening + _ROUNDS_AT_ONCE) + 1)
+        edges = (windows * self.window).clip(phase.begin, end)
+
+        skipped, deficits = phase.play(int(edges[0]) - phase.begin, [0] * (queue + 1))
+        rooms = edges - edges[0]
+        # In a very large corpus the credit outgrows 64 bits, and needs Python's integers.
+        if (int(rooms[-1]) + 1) * phase.weights_from[0] >= 2**63:
+            rooms = rooms.astype(object)
+        totals = np.array(phase.play(rooms, deficits)[0], np.int64)
+        places = edges[:-1] + np.diff(totals[:queue].sum(axis=0))
+        return places, before + skipped[queue] + totals[queue]

@@ -8,7 +8,6 @@ once and the ids are shuffled once, or twice for the small sources, which share
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -170,13 +169,17 @@ def _spread_by_source(ranked: DataFrame, blocks: float, seed: int) -> DataFrame:
 def _cut(
     batches: Iterator[pa.RecordBatch], mixture: Mixture, narrow: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in bounded_slices(batch["ids"])):
-        queued = zip(*(rows[name].to_pylist() for name in ("queue", "first", "doc_tokens")))
-        pieces = chain.from_iterable(mixture.pieces(*document) for document in queued)
-        places, lengths = np.fromiter(chain.from_iterable(pieces), np.int64).reshape(-1, 2).T
-        # The pieces tile the documents in order, so their ids are the documents' cut anew.
-        piece_starts = bounds_of(lengths)[:-1]
+    parts = (batch[part] for batch in batches for part in bounded_slices(batch["ids"]))
+    for rows in filter(len, parts):
         document_starts = bounds_of(rows["doc_tokens"].to_numpy())
+        turns = np.concatenate([mixture.pieces(*stretch) for stretch in _stretches(rows)])
+        turn_starts = bounds_of(turns[:, 1])
+        # Documents and turns both tile the ids in order, and a piece ends where either does.
+        cuts = np.sort(np.concatenate([document_starts, turn_starts]))
+        gaps = np.diff(cuts)
+        piece_starts, lengths = cuts[:-1][gaps > 0], gaps[gaps > 0]
+        turn = np.searchsorted(turn_starts, piece_starts, side="right") - 1
+        places = turns[turn, 0] + piece_starts - turn_starts[turn]
         owners = np.searchsorted(document_starts, piece_starts, side="right") - 1
         ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), narrow).astype(_ID)
         yield pa.record_batch(
@@ -191,6 +194,15 @@ def _cut(
         )
 
 
+def _stretches(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
+    """(Queue, first token, tokens) for each run of rows that follow one another in a queue."""
+    queues, firsts, counts = (rows[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
+    follows = (np.diff(queues) == 0) & (np.diff(firsts) == counts[:-1])
+    heads = np.flatnonzero(np.append(True, ~follows))
+    sizes = np.add.reduceat(counts, heads)
+    return zip(queues[heads].tolist(), firsts[heads].tolist(), sizes.tolist())
+
+
 def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ``values`` as byte strings, without copying them."""
     offsets = pa.array(bounds_of(lengths) * values.itemsize, pa.int32()).buffers()[1]

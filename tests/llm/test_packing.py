@@ -4,12 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pacewatch.llm import packing, queries
-from pacewatch.llm.mixture import Mixture
+from pacewatch.llm.mixture import Mixture, _Phase
 from pacewatch.llm.packing import assemble_sequences, pack_documents
 from tests.llm import corpus
 
@@ -67,6 +68,43 @@ def test_deficits_carry_over_as_in_one_sequential_run():
         assert places_of(mixture, queue, 100, len(expected)) == expected
 
 
+@pytest.mark.parametrize("scale", [1, 10**17])
+def test_long_stretches_match_one_round_after_another(scale):
+    weights, window = [7 * scale, 3 * scale + 1, 11 * scale], 4
+    deficits, stream = [0] * 3, []
+    for _ in range(10_000):
+        room = window
+        for queue, weight in enumerate(weights):
+            tokens, deficits[queue] = divmod(deficits[queue] + room * weight, sum(weights[queue:]))
+            stream += [queue] * tokens
+            room -= tokens
+    mixture = Mixture([10**15] * 3, weights, window)
+    for queue in range(3):
+        expected = [place for place, owner in enumerate(stream) if owner == queue][100:]
+        assert places_of(mixture, queue, 100, len(expected)) == expected
+
+
+def test_neighbouring_documents_share_their_rounds(monkeypatch):
+    mixture, play, rounds = Mixture([10_000, 10_000], [1, 1], 16), _Phase.play, []
+    queued = [(0, first) for first in range(0, 5_000, 10) if first != 70]
+    queued += [(1, first) for first in range(5_000, 10_000, 10)]
+    expected = [
+        (doc_id, *divmod(place, 16), length)
+        for doc_id, (queue, first) in enumerate(queued)
+        for place, length in mixture.pieces(queue, first, 10)
+    ]
+    rows = [
+        dict(doc_id=doc_id, source="s", queue=queue, first=first, doc_tokens=10, ids=bytes(20))
+        for doc_id, (queue, first) in enumerate(queued)
+    ]
+    monkeypatch.setattr(_Phase, "play", lambda *given: rounds.append(given) or play(*given))
+    batch = pa.RecordBatch.from_pylist(rows)
+    cut = pa.Table.from_batches(packing._cut([batch[:0], batch], mixture, np.dtype("<u2")))
+    columns = (cut[name].to_pylist() for name in ("doc_id", "sequence_id", "offset", "length"))
+    assert list(zip(*columns)) == expected
+    assert len(rounds) < 10
+
+
 def test_sequences_keep_the_target_shares_until_a_source_runs_out(spark, encoder):
     documents = corpus.documents_of(spark, [corpus.prose(seed, 60) for seed in range(45)])
     pieces = pack_documents(documents, encoder, {"source0": 0.5, "source1": 0.3}, 128).collect()

@@ -2,7 +2,8 @@
 
 import zlib
 from dataclasses import replace
-from itertools import accumulate
+from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,44 @@ def test_a_tokenizer_that_tells_spellings_apart_gets_whole_words(encoder, tmp_pa
     assert found.to_pylist() == [[*tokenizer.encode("Mr. Road, road").ids, 1]]
 
 
+def test_only_unusual_words_are_prepared_by_the_tokenizer(encoder, plain_ids, monkeypatch):
+    watched = Mock(wraps=Tokenizer.from_str(encoder.definition))
+    monkeypatch.setattr(encoding, "_load", lambda _: watched)
+    monkeypatch.setattr(encoding, "_worker_state", encoding._worker_state.__wrapped__)
+    unusual = ["道路", "cafe\u0301", "end<|endoftext|>"]
+    text = " ".join(["Straße, (A7) isn't north-bound... Дорога", *unusual])
+    assert encoder.encode(pa.array([text])).to_pylist() == [[*plain_ids(text), 1]]
+    calls = watched.encode_batch_fast.call_args_list
+    assert [word for call in calls for word in call.args[0]] == unusual
+
+
+def test_every_pair_of_usual_characters_keeps_its_ids(encoder, plain_ids):
+    characters = [*map(chr, range(ord("!"), ord("~") + 1)), *encoding._letters()]
+    texts = [" ".join(first + second for second in characters) for first in characters]
+    parts = ["'", "S", "t", "re", "Ve", "m", "ll", "d", "é", "7", "-", "<|endoftext|>"]
+    texts += map("".join, product(parts, repeat=4))
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert found == [[*plain_ids(text), 1] for text in texts]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("oa", "o")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Whitespace()),
+        lambda tokenizer: tokenizer.add_tokens(["oad"]),
+    ],
+    ids=["normalizer", "splitter", "added"],
+)
+def test_a_tokenizer_with_other_steps_prepares_every_word(encoder, tmp_path, change):
+    tokenizer, path = Tokenizer.from_str(encoder.definition), f"{tmp_path}/tokenizer.json"
+    change(tokenizer)
+    tokenizer.save(path)
+    text = "ROAD road's A70"
+    found = TextEncoder.from_file(path, 1, by_word=True).encode(pa.array([text]))
+    assert found.to_pylist() == [[*tokenizer.encode(text).ids, 1]]
+
+
 @pytest.mark.parametrize("frugal", [False, True])
 def test_a_large_batch_is_encoded_in_slices(encoder, plain_ids, monkeypatch, frugal):
     monkeypatch.setattr(words, "BATCH_BYTES", 50)
