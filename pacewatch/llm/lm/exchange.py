@@ -46,8 +46,7 @@ def to_whole_shards(
     """
     roll_call = rows.sparkSession.range(0, route.shards, 1, 1).selectExpr("int(id)", "binary(NULL)")
     parcels = _send(rows, produce, route).union(roll_call)
-    tasks = min(route.shards, _MAX_TASKS)
-    return _receive(parcels.repartitionById(tasks, "target"), route, use, result)
+    return _receive(dealt_out(parcels, route.shards), route, use, result)
 
 
 def round_trip(
@@ -80,6 +79,11 @@ def answered(
     return _further_hops(answers, back)
 
 
+def dealt_out(rows: DataFrame, tasks: int) -> DataFrame:
+    """Rows partitioned by ``target``, with equally many targets for each of some tasks."""
+    return rows.repartitionById(min(tasks, _MAX_TASKS), "target")
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The remainder of each key. NumPy divides many numbers at once, but not for its ``%``."""
     return keys - keys // shards * shards

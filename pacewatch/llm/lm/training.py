@@ -35,14 +35,21 @@ from pacewatch.llm.lm.exchange import (
     to_whole_shards,
     unpack,
 )
-from pacewatch.llm.lm.model import TIDY_SHUFFLES, NgramModel, full_location, save_arrays
+from pacewatch.llm.lm.model import (
+    TIDY_SHUFFLES,
+    NgramModel,
+    full_location,
+    load_table,
+    save_arrays,
+    save_table,
+)
 from pacewatch.llm.lm.tokens import END_ID, PATH, Paths, joined, paths_of, run_starts, sort_order
 from pacewatch.llm.lm.trie import encode_trie, quantise
 from pacewatch.llm.lm.vocabulary import build_words, ids_of_blocks, numbered, staged_blocks
 from pacewatch.llm.workers import prepare_workers
 from pacewatch.session import fallback_settings
 from pacewatch.sources import files
-from pacewatch.sources.scratch import staged
+from pacewatch.sources.scratch import staged, working_folder
 
 # About a million and a half tokens.
 TEXT_BYTES_PER_SHARD = 10 * 1024 * 1024
@@ -54,12 +61,15 @@ _PARCEL_ROWS = 250_000
 _TURNS = 3
 
 _TRIGRAMS = pa.schema({**PATH, "count": pa.int64()})
-# A unigram's weight is its probability, a bigram's its count, and a trigram's its discounted count
-# over its context's reserve. Only a unigram has a reserve, and names the trie that it is meant for.
+# A unigram's weight is its probability, and a trigram's its discounted count over its context's
+# reserve. Only a unigram has a backoff and a reserve, and names the trie that it is meant for.
 _NODES = pa.schema(
     {**PATH, "order": pa.int32(), "trie": pa.int32()}
     | dict.fromkeys(["weight", "backoff", "reserve"], pa.float32())
 )
+_BIGRAMS = pa.schema(
+    dict.fromkeys("wv", pa.uint32()) | dict.fromkeys(["count", "backoff"], pa.float32())
+)
 # What the bigrams of one trie add to a word's sums.
 _SHARES = pa.schema(
     {"w": pa.uint32(), "trie": pa.int32()}
@@ -103,8 +113,9 @@ def train_model(
     word_shards = -(-shards // _TRIES_PER_WORD_SHARD)
 
     by_context = Route(_TRIGRAMS, tokens.by_context, shards)
-    discount = partial(_discount, smoothing, shards)
     with fallback_settings(spark, TIDY_SHUFFLES), ExitStack() as until_built:
+        bigram_folder = until_built.enter_context(working_folder(spark, "bigrams"))
+        discount = partial(_discount, smoothing, bigram_folder, shards)
         with ExitStack() as until_counted:
             with staged_blocks(texts) as blocks:
                 sizes = build_words(blocks, path, word_shards)
@@ -113,7 +124,8 @@ def train_model(
             counted = to_whole_shards(ids, _count_trigrams, by_context, discount, _COUNTED)
             counted = until_built.enter_context(staged(spark, counted))
         with staged(spark, _unigrams(counted, model, smoothing)) as unigrams:
-            _build_tries(counted.where("level > 1").union(unigrams), model, smoothing)
+            nodes = counted.where("level = 3").union(unigrams)
+            _build_tries(nodes, bigram_folder, model, smoothing)
     model.save(spark)
     return model
 
@@ -144,10 +156,13 @@ def _summed(tables: Tables) -> pa.Table:
     return _folded(held)
 
 
-def _discount(smoothing: Smoothing, shards: int, shard: int, tables: Tables) -> Batches:
+def _discount(
+    smoothing: Smoothing, bigram_folder: str, shards: int, shard: int, tables: Tables
+) -> Batches:
     """From all trigrams of some contexts, the nodes of both, and the shares of the words.
 
-    These contexts are the bigrams of the trie with the same number.
+    These contexts are the bigrams of the trie with the same number. They need no shuffle, so they
+    are saved for that trie's task and only their number is returned.
     """
     trigrams = _summed(tables)
     (w, v, u), counts = paths_of(trigrams), trigrams["count"].to_numpy()
@@ -160,7 +175,11 @@ def _discount(smoothing: Smoothing, shards: int, shard: int, tables: Tables) ->
 
     # No context reaches across the end of a document.
     backoffs = np.where(v[new] == END_ID, 1, reserves / (totals + smoothing.strength))
-    yield from _nodes(2, shards, w=v[new], v=u[new], weight=totals, backoff=backoffs)
+    save_table(
+        f"{bigram_folder}/{shard}.parquet",
+        pa.table([v[new], u[new], np.float32(totals), np.float32(backoffs)], schema=_BIGRAMS),
+    )
+    yield _labelled(pack(_NODES.empty_table()), level=2, turn=0, size=len(totals))
 
     kept = np.flatnonzero((counts > smoothing.trigram_discount) & (v != END_ID))
     kept = kept[sort_order([w[kept], v[kept]])]
@@ -193,10 +212,13 @@ def _nodes(order: int, shards: int, **columns: np.ndarray) -> Batches:
 
 def _counted(table: pa.Table, level: int, turn: int = 0) -> Batches:
     for part in table.to_batches(_PARCEL_ROWS):
-        row = pack(pa.table(part))
-        for name, value in {"level": level, "turn": turn, "size": len(part)}.items():
-            row = row.append_column(name, pa.array([value]))
-        yield row
+        yield _labelled(pack(pa.table(part)), level=level, turn=turn, size=len(part))
+
+
+def _labelled(row: pa.RecordBatch, **labels: int) -> pa.RecordBatch:
+    for name, value in labels.items():
+        row = row.append_column(name, pa.array([value]))
+    return row
 
 
 def _unigrams(counted: DataFrame, model: NgramModel, smoothing: Smoothing) -> DataFrame:
@@ -235,11 +257,13 @@ def _store_root(
     return _nodes(1, model.trie_shards, w=ids, trie=shares["trie"].to_numpy(), **asked)
 
 
-def _build_tries(nodes: DataFrame, model: NgramModel, smoothing: Smoothing) -> None:
+def _build_tries(
+    nodes: DataFrame, bigram_folder: str, model: NgramModel, smoothing: Smoothing
+) -> None:
     for turn in range(min(_TURNS, model.trie_shards)):
         tries = range(turn, model.trie_shards, _TURNS)
         route = Route(_NODES, partial(_place_in_turn, model.trie_shards), len(tries))
-        store = partial(_store_trie, model.path, smoothing, tries)
+        store = partial(_store_trie, model.path, bigram_folder, smoothing, tries)
         own = nodes.where(F.col("turn") == turn)
         to_whole_shards(own, unpack, route, store, "nodes long").agg(F.sum("nodes")).collect()
 
@@ -254,17 +278,22 @@ def _place_in_turn(shards: int, nodes: pa.Table) -> np.ndarray:
 
 
 def _store_trie(
-    path: str, smoothing: Smoothing, tries: range, place: int, tables: Tables
+    path: str, bigram_folder: str, smoothing: Smoothing, tries: range, place: int, tables: Tables
 ) -> Batches:
     """Save the trie of the n-grams ``u v w`` and ``v w`` that end in one shard's pairs."""
-    levels = _levels(smoothing, pa.concat_tables(tables))
+    bigrams = load_table(f"{bigram_folder}/{tries[place]}.parquet")
+    levels = _levels(smoothing, pa.concat_tables(tables), bigrams)
     save_arrays(f"{path}/trie-{tries[place]}.arrow", encode_trie(levels))
     yield pa.record_batch({"nodes": [sum(len(values) for _, values in levels)]})
 
 
-def _levels(smoothing: Smoothing, nodes: pa.Table) -> list[tuple[Paths, np.ndarray]]:
+def _levels(
+    smoothing: Smoothing, nodes: pa.Table, bigrams: pa.Table
+) -> list[tuple[Paths, np.ndarray]]:
+    """A trie's levels, from its unigram and trigram ``nodes`` and its sorted ``bigrams``."""
     (words,), probabilities, backoffs, reserves = _of_order(nodes, 1, "backoff", "reserve")
-    pairs, counts, pair_backoffs = _of_order(nodes, 2, "backoff")
+    pairs = paths_of(bigrams, "wv")
+    counts, pair_backoffs = (bigrams[name].to_numpy().astype(float) for name in _BIGRAMS.names[2:])
     triples, weights = _of_order(nodes, 3)
     w, v = (pc.index_in(ids, value_set=pa.array(words)).to_numpy() for ids in pairs)
 

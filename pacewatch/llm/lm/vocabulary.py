@@ -2,9 +2,11 @@
 
 The vocabulary grows with the corpus, so no task holds it. A hash of a word only picks its shard,
 where the spelling is kept; its id follows from its place there. Texts are cut into blocks of a
-few megabytes, and each block asks the shards about its distinct words.
+few megabytes, and each block asks the shards about its distinct words. The block's running text,
+as codes of those words, waits in a scratch file for the one task that gets the answers.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -23,15 +25,18 @@ from pacewatch.llm.lm.exchange import (
     Route,
     Tables,
     answered,
+    dealt_out,
     from_parcel,
     to_parcel,
     to_whole_shards,
 )
-from pacewatch.llm.lm.model import NgramModel, map_arrays, save_arrays
+from pacewatch.llm.lm.model import NgramModel, load_table, map_arrays, save_arrays, save_table
 from pacewatch.llm.lm.tokens import END_WORD, UNSEEN_ID
-from pacewatch.sources.scratch import staged
+from pacewatch.sources.scratch import staged, working_folder
 
-_BLOCKS = "place int, words binary, codes binary, doc_id array<long>, n_tokens array<long>"
+_BLOCKS_PER_TASK = 3
+
+_BLOCKS = "place int, words binary, codes_file string, doc_id array<long>, n_tokens array<long>"
 _WORDS = pa.schema({"word": pa.string(), "count": pa.int64()})
 _QUESTIONS = pa.schema({"block": pa.int32(), "code": pa.int32(), "word": pa.string()})
 _ANSWERS = pa.schema({"block": pa.int32(), "code": pa.int32(), "id": pa.uint32()})
@@ -49,12 +54,14 @@ class Blocks(NamedTuple):
 @contextmanager
 def staged_blocks(documents: DataFrame) -> Iterator[Blocks]:
     """Rows of ``doc_id`` and ``text`` as blocks, written so that every reader sees the same cuts."""
-    cut = documents.mapInArrow(_cut, _BLOCKS).withColumn("task", F.spark_partition_id())
-    with staged(documents.sparkSession, cut) as rows:
-        sizes = dict(rows.groupBy("task").count().collect())
-        firsts = [0, *accumulate(sizes.get(task, 0) for task in range(max(sizes, default=0)))]
-        target = F.lit(firsts)[F.col("task")] + F.col("place")
-        yield Blocks(rows.withColumn("target", target), sum(sizes.values()))
+    spark = documents.sparkSession
+    with working_folder(spark, "token-codes") as folder:
+        cut = documents.mapInArrow(partial(_cut, folder), _BLOCKS)
+        with staged(spark, cut.withColumn("task", F.spark_partition_id())) as rows:
+            sizes = dict(rows.groupBy("task").count().collect())
+            firsts = [0, *accumulate(sizes.get(task, 0) for task in range(max(sizes, default=0)))]
+            target = F.lit(firsts)[F.col("task")] + F.col("place")
+            yield Blocks(rows.withColumn("target", target), sum(sizes.values()))
 
 
 def build_words(blocks: Blocks, path: str, shards: int) -> tuple[int, int]:
@@ -75,8 +82,11 @@ def numbered(blocks: Blocks, model: NgramModel, **measures: Measure) -> DataFram
     back = Route(_ANSWERS, _by_block, blocks.size)
     answer = partial(_answer, model, measures)
     answers = answered(blocks.rows.select("target", "words"), _ask, there, answer, back)
+    texts = blocks.rows.select("target", "codes_file", "doc_id", "n_tokens")
+    # Spark would size these tasks by the answers, which weigh less than the ids made of them.
+    tasks = blocks.size // _BLOCKS_PER_TASK + 1
+    answers, texts = dealt_out(answers, tasks), dealt_out(texts, tasks)
     gathered = answers.groupBy("target").agg(F.collect_list("parcel").alias("answers"))
-    texts = blocks.rows.select("target", "codes", "doc_id", "n_tokens")
     sums = (f"{name} array<double>" for name in measures)
     result = ", ".join(["ids binary, doc_id array<long>, n_tokens array<long>", *sums])
     return texts.join(gathered.hint("merge"), "target").mapInArrow(_spell, result)
@@ -106,11 +116,14 @@ def _row(tables: dict[str, pa.Table], lists: dict[str, np.ndarray | pa.Array]) -
     )
 
 
-def _cut(batches: Batches) -> Batches:
+def _cut(folder: str, batches: Batches) -> Batches:
     for place, (rows, (distinct, codes, bounds)) in enumerate(tokens.tokenize(batches)):
         words = pa.table([distinct, np.bincount(codes, minlength=len(distinct))], schema=_WORDS)
-        tables = {"words": words, "codes": pa.table({"code": codes})}
-        row = _row(tables, {"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds)})
+        # A task that runs twice may cut elsewhere, so each attempt has files of its own.
+        codes_file = f"{folder}/{uuid.uuid4().hex}.parquet"
+        save_table(codes_file, pa.table({"code": codes}))
+        row = _row({"words": words}, {"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds)})
+        row = row.add_column(1, "codes_file", pa.array([codes_file]))
         yield row.add_column(0, "place", pa.array([place], pa.int32()))
 
 
@@ -162,7 +175,7 @@ def _spell(batches: Batches) -> Batches:
     for block in _each(batches):
         parcels = block["answers"].values
         words = pa.concat_tables(from_parcel(parcel.as_buffer()) for parcel in parcels)
-        codes = from_parcel(block["codes"].as_buffer())["code"].to_numpy()
+        codes = load_table(block["codes_file"].as_py())["code"].to_numpy()
         places, texts = tokens.sort_order([words["code"].to_numpy()])[codes], owners(block)
         lists = {name: block[name].values for name in ("doc_id", "n_tokens")}
         for name in words.column_names[len(_ANSWERS) :]:

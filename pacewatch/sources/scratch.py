@@ -56,6 +56,17 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(located, True)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that all tasks share, which is removed again at the end of the block."""
+    own_folder = files.make_folder(spark, scratch_path(spark, purpose))
+    system, located = files.resolve(spark, own_folder)
+    try:
+        yield system.makeQualified(located).toString()
+    finally:
+        system.delete(located, True)
+
+
 def _through_parquet(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -20,7 +20,11 @@ from pacewatch.llm.lm.scoring import score_documents
 from pacewatch.llm.lm.tokens import sort_order
 from pacewatch.llm.lm.training import Smoothing, train_model
 from pacewatch.llm.lm.trie import VALUE_STEP, Trie, encode_trie
+from pacewatch.llm.lm.vocabulary import numbered, staged_blocks
+from pacewatch.sources import files
+from pacewatch.sources.scratch import shared_folder
 from tests.llm import corpus
+from tests.metrics import shuffled_bytes
 
 
 def tokens_of(text):
@@ -185,6 +189,28 @@ def test_an_empty_model_and_rows_that_share_an_id(spark, tmp_path):
     assert score_documents(documents.limit(0), model).collect() == []
 
 
+def test_numbering_shuffles_the_distinct_words_but_not_the_running_text(spark, tmp_path):
+    words = random.Random(1).choices([f"w{number}" for number in range(256)], k=200_000)
+    documents = corpus.documents_of(spark, [" ".join(words)])
+    model = train_model(documents, str(tmp_path))
+    with staged_blocks(documents.select("doc_id", "text")) as blocks:
+        sent = shuffled_bytes(spark, numbered(blocks, model).collect)
+    # No coding of the text could take less than a byte for each word.
+    assert sum(sent) < len(words) / 10
+
+
+def test_shards_without_bigrams_score_alike_and_leave_no_working_files(spark, tmp_path):
+    rows = [(None, "a a"), (None, ""), (1, None), (2, "a"), (2, "a")]
+    documents, scores = corpus.table_of(spark, rows, corpus.TEXTS), []
+    for shards in (1, 9):
+        before = files.list_names(spark, shared_folder(spark))
+        model = train_model(documents, str(tmp_path / str(shards)), shards=shards)
+        assert set(files.list_names(spark, shared_folder(spark))) <= set(before)
+        scores.append(score_documents(documents, model).orderBy("doc_id").collect())
+    assert scores[0] == scores[1]
+    assert [row[:3] for row in scores[0]] == [(None, 4, 4), (1, 1, 1), (2, 4, 4)]
+
+
 def test_query_beats_word_counts_on_held_out_documents(spark):
     found = corpus.by_id(queries.language_model_scores(spark, corpus.given_folder()))
     texts = {row["doc_id"]: row["text"] for row in corpus.given_rows("documents")}
