stream_restart_resume: skip waiting sightings that can no longer pair

Symptom: After a restart the detector read, shuffled and paired all sightings of the previous batch again, then threw those pairs away.
Evidence: On 1.5 M sightings the second run's join read all 1,592,343 waiting rows and shuffled 104 MB, against 52 MB in the first run.
Fix: Jobs that report no unmatched sightings now join only the waiting rows that wait on or lie within reach of the batch's earliest arrival. Parquet skips the others by its statistics, as far as the files are in time order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 666 s, shuffle 3.26 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.66 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3361 -> 2295 s, shuffle 29.00 -> 25.89 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 16.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 682 -> 532 s, shuffle 2.69 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -9,7 +9,7 @@ and counts the late rows.
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.detection.pairing import SIDE, as_sides, live_segments, pair_streams
@@ -66,7 +66,10 @@ def pairing_job(
         before, now = (watermark_of(store, name, delivery.number - back) for back in (1, 0))
         in_time, expiry = batch.where(F.col("event_time") > before), shifted(now, -reach)
         arrived = as_sides(in_time.where("may_start"), in_time.where("may_end"), stretches)
-        pairs, still_waiting = pair_streams(waiting.read(), arrived, expiry, how)
+        held = waiting.read()
+        if how == "inner" and waiting.version():
+            held = _within_reach(held, in_time, now, reach)
+        pairs, still_waiting = pair_streams(held, arrived, expiry, how)
         with staged(store.spark, findings(pairs, batch.where("may_start"))) as rows:
             yield rows
         waiting.rewrite(lambda _: still_waiting, delivery=delivery)
@@ -75,3 +78,15 @@ def pairing_job(
     timed = usable_sightings(watermarked(store, name, all_feeds))
     sightings = counting_late(union_all(map(with_roles, all_feeds)), timed)
     return StreamJob(name, sightings, write, waits_for_watermark=how == "left", step=pair)
+
+
+def _within_reach(held: DataFrame, arrived: DataFrame, watermark: Column, reach: int) -> DataFrame:
+    """The held sightings that wait on, or are recent enough to pair with one that has arrived.
+
+    After a large batch those are few. Both filters let Parquet skip the rest by its statistics.
+    """
+    behind = arrived.where(F.col("event_time") < watermark)
+    (earliest,) = behind.agg(F.unix_micros(F.coalesce(F.min("event_time"), watermark))).first()
+    is_recent = F.col("event_time") > F.timestamp_micros(F.lit(earliest - reach))
+    # A start that arrived under earlier limits keeps its bound, which may be the longer one.
+    return held.where(is_recent | (F.col("min_travel_us") > reach))

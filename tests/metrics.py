@@ -11,13 +11,19 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> list[in
     return [stage.shuffleWriteBytes() for stage in _stages(spark, action)]
 
 
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The rows that each stage of an action read from files."""
+    return [stage.inputRecords() for stage in _stages(spark, action)]
+
+
 def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     group, context = uuid.uuid4().hex, spark.sparkContext
+    outer_group = context.getLocalProperty("spark.jobGroup.id")
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.jobGroup.id", outer_group)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))

@@ -28,6 +28,7 @@ from pacewatch.streaming.waiting import waiting_sightings
 from tests.builders import at, cameras, sighting, table
 from tests.comparison import assert_same_result, assert_same_rows, rows_of, run_sql
 from tests.live import HandFeed, crashing_after_write
+from tests.metrics import scanned_rows
 
 
 @pytest.fixture
@@ -44,6 +45,23 @@ def unmatched(store):
     return detector.unmatched_audit(store).read().select("car_plate", "camera_id_start")
 
 
+def rows_read_in_step(runner, job) -> int:
+    """Drain a job, and count the rows that it reads to pair its micro-batches."""
+    counts = []
+
+    @contextmanager
+    def counting_step(batch, delivery):
+        def pair():
+            with job.step(batch, delivery):
+                pass
+
+        counts.extend(scanned_rows(runner.store.spark, pair))
+        yield batch.limit(0)
+
+    runner.drain(replace(job, step=counting_step))
+    return sum(counts)
+
+
 def test_waiting_sighting_survives_a_restart_with_state_on_disk(store, feed):
     def restart():
         return Runner(store).drain(detector.ledger_job(store, [feed.stream]))["detector"]
@@ -108,6 +126,34 @@ def test_waiting_sighting_still_pairs_after_limits_change(spark, store, runner,
     assert_same_rows(detector.average_log(store).read().select("speed_reading"), [(120.0,)])
 
 
+def test_restart_does_not_read_waiting_sightings_that_are_out_of_reach(store, runner, feed):
+    job, size = detector.ledger_only_job(store, [feed.stream]), 100_000
+    feed.send(*(sighting(1, second, plate=f"P{second}") for second in range(size)))
+    runner.drain(job)
+    feed.send((2, size))
+    assert 0 < rows_read_in_step(runner, job) < size
+
+
+def test_sighting_just_behind_the_watermark_still_finds_an_old_partner(store, runner, feed):
+    job = detector.average_job(store, [feed.stream])
+    feed.send((1, 0), (1, 0), sighting(2, 530, plate="Q"), sighting(1, 0, plate=None), (3, 9000))
+    runner.drain(job)
+    feed.send((2, 30), sighting(1, 500, plate="Q"), sighting(2, 30, plate=None))
+    runner.drain(job)
+    found = detector.average_log(store).read().select("car_plate")
+    assert_same_rows(found, [("P",), ("P",), ("Q",)])
+
+
+def test_waiting_start_keeps_its_longer_bound_after_limits_rise(spark, store, runner, feed):
+    store.cameras.replace(cameras(spark, [(1, 10.0, 10), (2, 11.0, 10)]))
+    feed.send((1, 0), sighting(1, 300, plate="Q"))
+    runner.drain(detector.average_job(store, [feed.stream]))
+    store.cameras.replace(cameras(spark))
+    feed.send((2, 300))
+    runner.drain(detector.average_job(store, [feed.stream]))
+    assert_same_rows(detector.average_log(store).read().select("speed_reading"), [(12.0,)])
+
+
 def test_state_store_does_not_grow_with_the_sightings(spark, store, runner, feed):
     job = detector.average_job(store, [feed.stream])
     for camera, second in [(1, 0), (2, 30)]:
