plate_misread_candidates: shuffle all sightings only once

Symptom: Suggesting candidates for misread plates shuffled 230 MB for 0.06 GB of input.
Evidence: All 1.5 M sightings were scanned four times and went through five shuffles of 30 to 39 MB each, to drop copies, count passes and find witnesses, before anything limited them to the plates that have a candidate.
Fix: Find the candidates from one row per plate, then keep in one join only those plates' sightings in the period in question. Copies, counts and support are worked out on that remainder. Nothing is marked for broadcast, and Spark can split a busy plate in that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 320 s, shuffle 2.33 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 571 -> 218 MB; at 6 GB of input CPU 1681 -> 839 s, shuffle 15.25 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 738 -> 739 MB; with hot keys, at 1 GB of input CPU 435 -> 323 s, shuffle 2.02 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.34 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 437 -> 218 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacewatch.analytics.trips import consecutive_passes
 from pacewatch.detection.segments import at_known_cameras
-from pacewatch.detection.sightings import distinct_passes
+from pacewatch.detection.sightings import PASS_KEY, distinct_passes, is_located
 from pacewatch.functions.geo import great_circle_km, has_coordinates
 from pacewatch.functions.plates import is_read, plain_form
 from pacewatch.functions.speed import TOP_PLAUSIBLE_SPEED
@@ -73,19 +73,23 @@ def misread_candidates(sightings: DataFrame, vehicles: DataFrame) -> DataFrame:
     registered plate, as it would if both were the same car.
     """
     pair = ["seen_plate", "registered_plate"]
-    passes = distinct_passes(sightings)
-    seen = (
-        passes.groupBy("car_plate")
-        .agg(F.count("*").alias("pass_count"))
-        .join(vehicles.hint("merge"), "car_plate", "left_anti")
-        .withColumnRenamed("car_plate", "seen_plate")
-    )
+    located = sightings.where(is_located()).select(*PASS_KEY)
+    seen = checkpointed(_seen_plates(located, vehicles))
     registered = vehicles.select(F.col("car_plate").alias("registered_plate"))
     candidates = checkpointed(one_edit_pairs(seen, registered, *pair))
-    rivals = candidates.groupBy("seen_plate").agg(F.count("*").alias("candidate_count"))
+    doubtful, witnessed = _evidence(candidates, located)
+    passes = distinct_passes(doubtful).withColumnRenamed("car_plate", "seen_plate")
+    counts = (
+        passes.unionByName(candidates, allowMissingColumns=True)
+        .groupBy("seen_plate")
+        .agg(
+            F.count("event_time").alias("pass_count"),
+            F.count("registered_plate").alias("candidate_count"),
+        )
+    )
     return (
-        candidates.join(_support(candidates.select(*pair), passes), pair, "left")
-        .join(rivals, "seen_plate")
+        candidates.join(_support(candidates.select(*pair), passes, witnessed), pair, "left")
+        .join(counts, "seen_plate")
         .select(*pair, "pass_count", or_zero("supported_passes"), "candidate_count")
     )
 
@@ -132,7 +136,48 @@ def _sighted_plates(sightings: DataFrame) -> DataFrame:
     return with_plate.groupBy("car_plate").agg(F.count("*").alias("sighting_count"))
 
 
-def _support(candidates: DataFrame, passes: DataFrame) -> DataFrame:
+def _seen_plates(sightings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each sighted plate that is not registered, and when it was first and last seen.
+
+    Spark may move an anti join below the aggregate, and then shuffles every sighting for it.
+    """
+    registered = vehicles.select("car_plate", F.lit(True).alias("is_registered"))
+    return (
+        sightings.unionByName(registered, allowMissingColumns=True)
+        .groupBy(F.col("car_plate").alias("seen_plate"))
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("is_registered").alias("registrations"),
+        )
+        .where(F.col("registrations") == 0)
+        .drop("registrations")
+    )
+
+
+def _evidence(candidates: DataFrame, sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sightings of the seen plates, and those of their candidates in the same period.
+
+    This is the only shuffle of all sightings. The periods are computed beforehand, since Spark
+    splits a busy plate among tasks only if nothing is aggregated in the join's stage.
+    """
+    periods = (
+        candidates.withColumn("car_plate", F.explode(F.array("seen_plate", "registered_plate")))
+        .groupBy("car_plate", (F.col("car_plate") == F.col("seen_plate")).alias("is_doubtful"))
+        .agg(
+            (F.unix_micros(F.min("first_seen")) - SUPPORT_WINDOW).alias("since"),
+            (F.unix_micros(F.max("last_seen")) + SUPPORT_WINDOW).alias("until"),
+        )
+    )
+    evidence = checkpointed(
+        sightings.join(checkpointed(periods).hint("merge"), "car_plate")
+        .where(F.unix_micros("event_time").between(F.col("since"), F.col("until")))
+        .select(*PASS_KEY, "is_doubtful")
+    )
+    return evidence.where("is_doubtful"), evidence.where(~F.col("is_doubtful"))
+
+
+def _support(candidates: DataFrame, passes: DataFrame, witnessed: DataFrame) -> DataFrame:
     """``supported_passes`` of the candidates that have any.
 
     Time is cut into slots as long as the support window. If any pass of a slot is close enough
@@ -140,11 +185,11 @@ def _support(candidates: DataFrame, passes: DataFrame) -> DataFrame:
     """
     slot = time_slot("event_time", SUPPORT_WINDOW)
     witnesses = (
-        passes.groupBy(F.col("car_plate").alias("witness"), "camera_id", slot.alias("own_slot"))
+        witnessed.groupBy(F.col("car_plate").alias("witness"), "camera_id", slot.alias("own_slot"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .withColumnRenamed("camera_id", "other_camera")
     )
-    doubts = candidates.join(passes, F.col("seen_plate") == F.col("car_plate")).withColumn(
+    doubts = candidates.join(passes, "seen_plate").withColumn(
         "slot", F.explode(F.array(slot - SUPPORT_WINDOW, slot, slot + SUPPORT_WINDOW))
     )
     nearest = F.least(*(F.abs(elapsed_micros("event_time", end)) for end in ("first", "last")))
