stream_restart_resume: let each sighting wait as one row

Symptom: The detector scanned every micro-batch twice just to save the sightings that wait for a partner, and saved about two rows for each.
Evidence: On 1.5 M sightings that step of the first run read 1,490,056 rows and wrote 1,592,343 for a batch of 745,028, because starts and ends were derived and stored apart.
Fix: Look up a camera's two segments in one join and store both roles in one row. Waiting rows saved in the earlier layout still pair, so progress needs no reset.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 666 s, shuffle 3.26 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.66 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3361 -> 2295 s, shuffle 29.00 -> 25.89 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 16.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 682 -> 532 s, shuffle 2.69 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -45,7 +45,7 @@ PAIR_COLUMNS = (
     "processing_time",
 )
 
-# A sighting as the start of possible pairs, or as their end in one slot.
+# A sighting as the start of possible pairs, and as their end in its own slot and the one before.
 SIDE = record(
     is_start=BooleanType(),
     meeting=LONG,
@@ -58,6 +58,9 @@ SIDE = record(
     processing_time=TIME,
     distance_km=DOUBLE,
     min_travel_us=LONG,
+    end_segment=LONG,
+    end_meeting=LONG,
+    earlier_meeting=LONG,
 )
 
 # Longer than any two timestamps can lie apart, yet safe for 64-bit microsecond arithmetic.
@@ -87,7 +90,7 @@ def pair_sightings(
 def live_segments(
     cameras: DataFrame, start_cameras: Collection[int] | None = None
 ) -> tuple[DataFrame, int]:
-    """The segments as they are now, and more microseconds than any pair on them can span.
+    """The segments from and to each camera, and more microseconds than any pair on them can span.
 
     ``start_cameras`` limits them to the segments that begin at those cameras.
     """
@@ -95,15 +98,28 @@ def live_segments(
     if start_cameras is not None:
         segments = segments.where(F.col("segment").isin(list(start_cameras)))
     segments = written(segments, "segments")
-    return segments, (_longest(segments) // SECOND + 2) * SECOND
+    return written(_by_camera(segments), "segments"), (_longest(segments) // SECOND + 2) * SECOND
 
 
-def as_sides(starts: DataFrame, ends: DataFrame, segments: DataFrame) -> DataFrame:
-    """Usable sightings as rows of ``SIDE`` on some ``live_segments``."""
-    bound, shared = F.col("min_travel_us"), ("meeting", "segment", *PASS_KEY, "speed_reading")
-    starts = _starts(starts, segments, bound).select(*shared, *_OF_START)
-    ends = _ends(ends, segments, bound).select(*shared)
-    return _told_apart(starts, ends, "is_start").select(*SIDE.names)
+def as_sides(sightings: DataFrame, segments: DataFrame) -> DataFrame:
+    """Usable sightings as rows of ``SIDE`` on some ``live_segments``.
+
+    Their columns ``may_start`` and ``may_end`` say which sides of a pair they can be.
+    """
+    micros, end_bound = F.unix_micros("event_time"), F.col("end_travel_us")
+    is_start = F.col("may_start") & F.isnotnull("start_segment")
+    is_end = F.col("may_end") & end_bound.isNotNull()
+    own, earliest = _slot(micros, end_bound), _slot(micros - end_bound, end_bound)
+    return (
+        sightings.join(broadcast_if_small(segments), "camera_id")
+        .where(is_start | is_end)
+        .withColumn("segment", F.col("end_segment"))
+        .withColumn("end_meeting", F.when(is_end, _meeting(own)))
+        .withColumn("earlier_meeting", F.when(is_end & (earliest != own), _meeting(earliest)))
+        .withColumns({"segment": F.col("start_segment"), "is_start": is_start})
+        .withColumn("meeting", _meeting(_slot(micros, F.col("min_travel_us"))))
+        .select(*SIDE.names)
+    )
 
 
 def pair_streams(
@@ -115,9 +131,9 @@ def pair_streams(
     without a partner gives its row at that moment. Its ends are later than itself, so none of them
     has been forgotten before.
     """
-    present = _told_apart(arrived, waiting, "is_new")
+    present = _told_apart(arrived, _with_end_columns(waiting), "is_new")
     starts = _as_starts(present.where("is_start"), F.col("is_new"))
-    ends = _as_ends(present.where(~F.col("is_start")), F.col("is_new").alias("end_is_new"))
+    ends = _as_ends(_offered_ends(present), F.col("is_new").alias("end_is_new"))
     has_run_out, is_new = F.col("timestamp_start") <= expiry, F.col("is_new") | F.col("end_is_new")
     is_due = F.when(F.isnull("timestamp_end"), has_run_out).otherwise(is_new)
     pairs = starts.join(ends.hint("merge"), _is_pair(), how).where(is_due)
@@ -177,6 +193,49 @@ def _pair_batch(sightings: DataFrame, cameras: DataFrame, how: str, fold: bool)
     return unfold_copies(folded, F.col("starts") * F.coalesce("ends", F.lit(1)))
 
 
+def _by_camera(segments: DataFrame) -> DataFrame:
+    """Each camera with the segment that starts there and the one that ends there.
+
+    Every segment is listed once at its start and once at its end, even if a camera id repeats.
+    """
+    along = Window.orderBy("segment_end")
+    follows_on = F.lag("segment_end").over(along) == F.col("segment")
+    linked = segments.withColumns(
+        {
+            "segment_before": F.when(follows_on, F.lag("segment").over(along)),
+            "bound_before": F.when(follows_on, F.lag("min_travel_us").over(along)),
+            "is_last": ~F.equal_null(F.lead("segment").over(along), "segment_end"),
+        }
+    )
+    places = linked.withColumn("at_start", F.explode(F.lit([True, False])))
+    return places.where("at_start OR is_last").selectExpr(
+        "if(at_start, segment, segment_end) AS camera_id",
+        "if(at_start, segment, NULL) AS start_segment",
+        "distance_km",
+        "min_travel_us",
+        "if(at_start, segment_before, segment) AS end_segment",
+        "if(at_start, bound_before, min_travel_us) AS end_travel_us",
+    )
+
+
+def _with_end_columns(waiting: DataFrame) -> DataFrame:
+    """Earlier versions saved an end as one row for each slot, in the columns of a start."""
+    is_such_end = ~F.col("is_start") & F.isnull("end_meeting")
+    return waiting.withColumns(
+        {
+            f"end_{name}": F.when(is_such_end, F.col(name)).otherwise(F.col(f"end_{name}"))
+            for name in ("segment", "meeting")
+        }
+    )
+
+
+def _offered_ends(sides: DataFrame) -> DataFrame:
+    """Each end among some rows of ``SIDE``, once for each of its meetings."""
+    meetings = F.explode(F.array("end_meeting", "earlier_meeting"))
+    offered = sides.withColumn("meeting", meetings).where(F.isnotnull("meeting"))
+    return offered.withColumn("segment", F.col("end_segment"))
+
+
 def _told_apart(these: DataFrame, others: DataFrame, flag: str) -> DataFrame:
     """Two tables as one, in which ``flag`` is true for the rows of the first."""
     others = others.withColumn(flag, F.lit(False))

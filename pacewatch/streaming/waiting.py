@@ -65,7 +65,7 @@ def pairing_job(
         # Spark counts a row as late by the previous batch's watermark.
         before, now = (watermark_of(store, name, delivery.number - back) for back in (1, 0))
         in_time, expiry = batch.where(F.col("event_time") > before), shifted(now, -reach)
-        arrived = as_sides(in_time.where("may_start"), in_time.where("may_end"), stretches)
+        arrived = as_sides(in_time, stretches)
         held = waiting.read()
         if how == "inner" and waiting.version():
             held = _within_reach(held, in_time, now, reach)

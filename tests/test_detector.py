@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pacewatch.detection.pairing import SIDE
 from pacewatch.feeds import FEEDS
 from pacewatch.ingest.quarantine import message_quarantine
 from pacewatch.plans import shared_sql as sql
@@ -19,6 +20,7 @@ from pacewatch.plans.live_detection import (
     stream_late_data,
 )
 from pacewatch.schemas import MESSAGE
+from pacewatch.sources.tables import StoredTable
 from pacewatch.sources.topics import FolderTopics
 from pacewatch.streaming import detector
 from pacewatch.streaming.intake import intake_jobs, landed_feeds
@@ -154,6 +156,34 @@ def test_waiting_start_keeps_its_longer_bound_after_limits_rise(spark, store, ru
     assert_same_rows(detector.average_log(store).read().select("speed_reading"), [(12.0,)])
 
 
+def test_batch_is_scanned_once_to_wait_and_waits_as_one_row_per_sighting(store, runner, feed):
+    job, size = detector.average_job(store, [feed.stream]), 1000
+    feed.send(*(sighting(2, 0, plate=f"P{number}") for number in range(size)))
+    # The other two scans are the sides of the join.
+    assert rows_read_in_step(runner, job) // size == 3
+    assert waiting_sightings(store, job.name).read().count() == size
+
+
+def test_repeated_camera_id_does_not_repeat_pairs(spark, store, runner, feed):
+    store.cameras.replace(cameras(spark).union(cameras(spark)))
+    job = detector.average_job(store, [feed.stream])
+    feed.send((1, 280), (2, 310), (3, 346))
+    runner.drain(job)
+    found = detector.average_log(store).read().select("speed_reading")
+    assert_same_rows(found, [(100.0,), (120.0,)])
+
+
+def test_end_that_was_saved_without_end_columns_still_pairs(spark, store, runner, feed):
+    job = detector.average_job(store, [feed.stream])
+    earlier_schema = SIDE[: SIDE.names.index("end_segment")]
+    end = table(spark, earlier_schema, [sighting(2, 30, is_start=False, segment=1)])
+    end = end.withColumn("meeting", F.xxhash64("car_plate", "segment", F.unix_micros(F.lit(at(0)))))
+    StoredTable(spark, waiting_sightings(store, job.name).path, earlier_schema).replace(end)
+    feed.send((1, 0))
+    runner.drain(job)
+    assert_same_rows(detector.average_log(store).read().select("speed_reading"), [(120.0,)])
+
+
 def test_state_store_does_not_grow_with_the_sightings(spark, store, runner, feed):
     job = detector.average_job(store, [feed.stream])
     for camera, second in [(1, 0), (2, 30)]:
